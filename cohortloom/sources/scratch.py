@@ -1,0 +1,42 @@
+"""Working storage in the cluster's shared checkpoint folder.
+
+Intermediate results are written there rather than kept on executors, so that losing an executor
+costs only its running tasks.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none gets a temporary."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/cohortloom/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts their lineage, and lets later plans prune their columns and see their true size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
