@@ -97,7 +97,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], key: str, seed: int) -> D
     """
     sharded = [*group, "_shard"]
     lot = F.xxhash64(F.lit(seed), key)
-    rows = rows.withColumn("_shard", F.pmod(lot, F.lit(4 * shuffle_partitions(rows))))
+    # Shards are ranges of the lot, so the positions do not depend on how many shards there are.
+    shard_bits = (2 * shuffle_partitions(rows)).bit_length()
+    rows = rows.withColumn("_shard", F.shiftright(lot, 64 - shard_bits))
     offsets = (
         rows.groupBy(sharded)
         .count()

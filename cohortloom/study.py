@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
 
 LABEL_PREFIX = "target_"
 
@@ -104,3 +106,15 @@ class Study:
 
 
 DEFAULT_STUDY = Study()
+
+
+def read_study(path: str | Path) -> Study:
+    """A study from a TOML file whose keys are the attributes of ``Study``; all are optional."""
+    given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if "outcome" in given:
+        given["outcome"] = Outcome(**given["outcome"])
+    if "criteria" in given:
+        given["criteria"] = Criteria(**given["criteria"])
+    if "labs" in given:
+        given["labs"] = tuple(Lab(**lab) for lab in given["labs"])
+    return Study(**given)

@@ -41,11 +41,13 @@ cells AS (
         split_part(spec, ':', 1) AS declared_name,
         trim(field[declared_name], ' ') AS cell,
         CASE rtrim(split_part(spec, ':', 2), '!')
-            WHEN 'bigint' THEN cell ~ '[+-]?[0-9]+' AND try_cast(cell AS BIGINT) IS NOT NULL
-            WHEN 'int' THEN cell ~ '[+-]?[0-9]+' AND try_cast(cell AS INT) IS NOT NULL
-            WHEN 'double' THEN cell ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+            WHEN 'bigint' THEN regexp_full_match(cell, '[+-]?[0-9]+')
+                AND try_cast(cell AS BIGINT) IS NOT NULL
+            WHEN 'int' THEN regexp_full_match(cell, '[+-]?[0-9]+')
+                AND try_cast(cell AS INT) IS NOT NULL
+            WHEN 'double' THEN regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 AND isfinite(try_cast(cell AS DOUBLE)) IS TRUE
-            WHEN 'date' THEN cell ~ '[0-9]{8}' AND cell >= '0001'
+            WHEN 'date' THEN regexp_full_match(cell, '[0-9]{8}') AND cell >= '0001'
                 AND try_strptime(cell, '%Y%m%d') IS NOT NULL
         END AS fits,
         CASE

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -99,3 +100,20 @@ def auc_by_ranks(scores: Iterable[float], labels: Iterable[int]) -> float:
     ranks, is_case = pd.Series(list(scores)).rank().to_numpy(), np.array(list(labels)) == 1
     cases, controls = is_case.sum(), (~is_case).sum()
     return (ranks[is_case].sum() - cases * (cases + 1) / 2) / (cases * controls)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def newton_fit(features: pd.DataFrame, labels: pd.Series) -> list[float]:
+    """Textbook logistic regression: the coefficients, then the intercept."""
+    design = np.column_stack([features, np.ones(len(features))]).astype(float)
+    weights = np.zeros(design.shape[1])
+    for _ in range(50):
+        risk = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T @ (design * (risk * (1 - risk))[:, None])
+        weights += np.linalg.solve(curvature, design.T @ (labels.to_numpy(float) - risk))
+    return weights.tolist()
