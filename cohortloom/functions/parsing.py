@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType
 
-# What a field may look like, once surrounding spaces are removed. Dates are yyyyMMdd.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DOUBLE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
+# A bare cast is too forgiving: it takes NaN, 1d and digits wrapped in control characters for
+# numbers. So each type has a test that the text must pass first. Dates are yyyyMMdd.
+_INTEGER = """
+    IF(ascii({text}) BETWEEN ascii('+') AND ascii('9') AND right({text}, 1) BETWEEN '0' AND '9',
+       try_cast({text} AS {type}), NULL)"""
+_DOUBLE = r"""
+    IF({text} RLIKE r'\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z'
+       AND abs(try_cast({text} AS DOUBLE)) < double('inf'),
+       try_cast({text} AS DOUBLE), NULL)"""
+_COMPACT_DATE = r"""
+    IF({text} RLIKE r'\A(?!0000)[0-9]{{8}}\z',
+       try_cast(concat_ws('-', left({text}, 4), substr({text}, 5, 2), substr({text}, 7)) AS DATE),
+       NULL)"""
+_PARSERS = {"bigint": _INTEGER, "int": _INTEGER, "double": _DOUBLE, "date": _COMPACT_DATE}
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """The value that ``text`` spells, or null if it spells no value of the type.
+def parse_field(column: str, data_type: DataType) -> Column:
+    """The value that a text column spells, or null if it spells no value of the type.
 
-    A bare cast is too forgiving here: it takes ``NaN``, ``1d`` and digits with control
-    characters around them for numbers.
+    Spaces around a number or a date are ignored; text is kept as it is.
     """
-    if isinstance(data_type, StringType):
-        return text
-    text = F.trim(text)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-    if isinstance(data_type, DoubleType):
-        number = text.try_cast(data_type)
-        return F.when(text.rlike(_DOUBLE) & (F.abs(number) < float("inf")), number)
-    if isinstance(data_type, DateType):
-        dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-        return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast(data_type))
-    raise TypeError(f"no text form is defined for {data_type.simpleString()}")
+    kind = data_type.simpleString()
+    if kind == "string":
+        return F.col(column)
+    return F.expr(_PARSERS[kind].format(text=f"trim({column})", type=kind))

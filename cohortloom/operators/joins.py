@@ -22,6 +22,7 @@ SMALL_INPUT_BYTES = "spark.cohortloom.smallInputBytes"
 BROADCAST_BYTES = "spark.cohortloom.broadcastBytes"
 _DEFAULT_BYTES = {SMALL_INPUT_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20}
 
+_DECODED_GROWTH = 4
 _KEY_SAMPLE_BYTES = 16 << 20
 _MIN_KEY_SAMPLE = 1e-6
 _SALTS_PER_PARTITION = 4
@@ -68,11 +69,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one or few rows per key, without overloading any task.
 
-    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and
-    keys that would crowd a partition are spread over many. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    The lookup is broadcast if the files it comes from are tiny, or if its measured size allows.
+    Otherwise both sides are shuffled, and keys that would crowd a partition are spread over many.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
+    if input_bytes(lookup) * _DECODED_GROWTH <= _setting(rows, BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup), keys, how)
     if not is_large(rows):
         return rows.join(lookup, keys, how)
     if fits_broadcast(lookup):

@@ -44,15 +44,16 @@ def barred_codes(tables: Tables, study: Study) -> DataFrame:
     return codesets.descendants(tables["concept_ancestor"], study.outcome.root_concept_id)
 
 
-def milestones(tables: Tables, study: Study) -> DataFrame:
-    """Each person's first outcome diagnosis and last visit."""
-    diagnoses = cohorts.outcome_diagnoses(tables["condition_occurrence"], case_codes(tables, study))
+def milestones(tables: Tables, codes: DataFrame) -> DataFrame:
+    """Each person's first diagnosis with one of the codes, and their last visit."""
+    diagnoses = cohorts.outcome_diagnoses(tables["condition_occurrence"], codes)
     return cohorts.person_milestones(tables["visit_occurrence"], diagnoses, tables["person"])
 
 
 def listed_index(tables: Tables, study: Study) -> DataFrame:
     """The rows of ``patient_index`` for the persons in the person table, ready for reuse."""
-    return reusable(cohorts.anchor_persons(milestones(tables, study).where("listed")), "index")
+    listed = milestones(tables, case_codes(tables, study)).where("listed")
+    return reusable(cohorts.anchor_persons(listed), "index")
 
 
 def all_features(tables: Tables, index: DataFrame, study: Study) -> DataFrame:
@@ -104,7 +105,8 @@ def descendant_concepts(
 
 def patient_index(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Anchor each person: cases at their first outcome diagnosis, controls at their last visit."""
-    return cohorts.anchor_persons(milestones(open_tables(spark, source), study))
+    tables = open_tables(spark, source)
+    return cohorts.anchor_persons(milestones(tables, case_codes(tables, study)))
 
 
 def case_index(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortloom.plans import hospital, omop
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
-from cohortloom.vocabulary.hierarchy import MAPS_TO, valid_links
+from cohortloom.vocabulary.hierarchy import MAPS_TO, ancestry_of, valid_links
 from cohortloom.vocabulary.lines import newest_release, typed_rows
 
 # Billing codes are concepts of the code systems named ICD and their version, such as ICD10.
@@ -26,13 +26,14 @@ def code_set_agreement(
 ) -> DataFrame:
     """The newest release's outcome codes by hierarchy, name and synonym, with their persons."""
     tables, outcome = open_tables(spark, source), study.outcome
-    newest = newest_release(tables["vocabulary_lines"])
+    newest, root = newest_release(tables["vocabulary_lines"]), outcome.root_concept_id
 
     def mentions(table: str, text: str) -> DataFrame:
-        return typed_rows(newest, table).where(contains_phrase(text, outcome.phrase))
+        candidates = typed_rows(newest, table, contains_phrase("line_text", outcome.phrase))
+        return candidates.where(contains_phrase(text, outcome.phrase))
 
     ways = {
-        "by_hierarchy": descendants(typed_rows(newest, "concept_ancestor"), outcome.root_concept_id),
+        "by_hierarchy": descendants(ancestry_of(newest, root), root),
         "by_name": mentions("concept", "concept_name"),
         "by_synonym": mentions("concept_synonym", "concept_synonym_name"),
     }
@@ -48,15 +49,15 @@ def code_set_agreement(
     return codes.join(persons, "concept_id", "left").fillna({"person_count": 0})
 
 
-def billing_code_map(checked: DataFrame) -> DataFrame:
+def billing_code_map(lines: DataFrame) -> DataFrame:
     """Billing code and version, as a hospital writes them, with each ``concept_id`` they map to."""
-    billing = typed_rows(checked, "concept").select(
+    billing = typed_rows(lines, "concept", F.col("line_text").contains("ICD")).select(
         F.col("concept_id").alias("source"),
         F.replace("concept_code", F.lit(".")).alias("icd_code"),
         F.regexp_extract("vocabulary_id", _BILLING_SYSTEM, 1).alias("icd_version"),
     )
     billing = billing.where(F.col("icd_version") != "").distinct()
-    return billing.join(valid_links(checked, MAPS_TO).distinct(), "source").select(
+    return billing.join(valid_links(lines, MAPS_TO).distinct(), "source").select(
         "icd_code", F.col("icd_version").try_cast("int"), F.col("target").alias("concept_id")
     )
 

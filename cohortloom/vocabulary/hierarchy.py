@@ -20,9 +20,14 @@ MAPS_TO = "Maps to"
 REPLACED_BY = "Concept replaced by"
 
 
-def valid_links(checked: DataFrame, relationship: str) -> DataFrame:
+def ancestry_of(lines: DataFrame, root: int | None) -> DataFrame:
+    """The shipped hierarchy, or rather the few lines of it that can concern ``root``."""
+    return typed_rows(lines, "concept_ancestor", only=F.col("line_text").contains(str(root)))
+
+
+def valid_links(lines: DataFrame, relationship: str) -> DataFrame:
     """``source`` and ``target`` concept of the links of one kind that are not deprecated."""
-    links = typed_rows(checked, "concept_relationship")
+    links = typed_rows(lines, "concept_relationship", F.col("line_text").contains(relationship))
     wanted = (F.col("relationship_id") == relationship) & F.col("invalid_reason").isNull()
     return links.where(wanted).selectExpr("concept_id_1 AS source", "concept_id_2 AS target")
 

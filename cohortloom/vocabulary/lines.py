@@ -6,15 +6,14 @@ that a short line lacks and a column that the header lacks are all null.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import StringType
 
 from cohortloom.functions.parsing import parse_field
-from cohortloom.operators.frames import collect_bounded, constant
+from cohortloom.operators.frames import collect_bounded
 from cohortloom.operators.joins import join_lookup
 from cohortloom.sources.release_files import file_name
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
@@ -23,102 +22,73 @@ from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
 # be split is skipped, rather than holding up a release.
 TOLERANT_TABLE = "concept_synonym"
 
-_CHECKED_TYPES = (LongType(), IntegerType(), DateType(), DoubleType())
-_RULE = "array<struct<at: int, name: string, type: string>>"
+_IS_DATA = "line_no > 1 AND line_text != ''"
 _MAX_RELEASES = 100_000
 
 
-def _rules() -> tuple[Column, Column]:
-    """For a line's file: the columns that must be filled, and those that must fit a type."""
-    required, typed = {}, {}
-    for table, schema in VOCABULARY_SCHEMAS.items():
-        for at, field in enumerate(schema if table != TOLERANT_TABLE else []):
-            rule = {"at": at, "name": field.name, "type": field.dataType.simpleString()}
-            if not field.nullable:
-                required.setdefault(file_name(table), []).append(rule)
-            if field.dataType in _CHECKED_TYPES:
-                typed.setdefault(file_name(table), []).append(rule)
-    by_file = f"map<string, {_RULE}>"
-    return tuple(constant(rules, by_file)[F.col("file_name")] for rules in (required, typed))
+def parse_lines(lines: DataFrame, table: str, only: Column | None = None) -> DataFrame:
+    """The lines of one table, each with the table's typed columns and its first ``problem``.
 
-
-def _field(at: Column | int) -> Column:
-    """The text of a table's ``at``-th declared column; empty or null if the line has none."""
-    return F.get("fields", F.col("positions")[at])
+    ``problem`` holds a ``fault`` and a ``column_name``; it is null for sound lines, headers and
+    empty lines. ``only`` is a cheap test of ``line_text`` that spares parsing unwanted lines.
+    """
+    schema = VOCABULARY_SCHEMAS[table]
+    lines = lines.where(F.col("file_name") == file_name(table))
+    headers = (
+        lines.where("line_no = 1")
+        .selectExpr("file_id", r"split(lower(line_text), '\t') AS names")
+        .selectExpr(
+            "file_id",
+            "size(names) AS width",
+            *[f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in schema.names],
+        )
+    )
+    texts = [f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in schema.names]
+    values = [parse_field(f"{f.name}_text", f.dataType).alias(f.name) for f in schema]
+    return (
+        join_lookup(lines if only is None else lines.where(only), headers, ["file_id"])
+        .select("*", _once([F.split("line_text", "\t").alias("fields")]))
+        .selectExpr(*lines.columns, "size(fields) > width AS overlong", *texts)
+        .select("*", _once(values))
+        .selectExpr(*lines.columns, *schema.names, f"{_first_problem(table)} AS problem")
+    )
 
 
-def _is_data() -> Column:
-    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+def _once(columns: list[Column]) -> Column:
+    """Columns as a generator, which Spark computes once instead of again in each later filter."""
+    return F.inline(F.array(F.struct(columns)))
 
 
-def split_lines(lines: DataFrame, tables: Iterable[str] = VOCABULARY_SCHEMAS) -> DataFrame:
-    """The lines of some tables, each with its ``fields`` and what its header says about them."""
-    lines = lines.where(F.col("file_name").isin([file_name(table) for table in tables]))
-    declared = {file_name(table): schema.names for table, schema in VOCABULARY_SCHEMAS.items()}
-    positions = F.transform(
-        constant(declared, "map<string, array<string>>")[F.col("file_name")],
-        lambda name: F.array_position("header", name).cast("int") - 1,
-    )
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .withColumn("header", F.split(F.lower("line_text"), "\t"))
-        .select("file_id", F.size("header").alias("width"), positions.alias("positions"))
-    )
-    # As a generator, the split runs once per line; as a plain column, Spark would copy it into
-    # every later filter on a field.
-    fields = F.explode(F.array(F.split("line_text", "\t")))
-    return join_lookup(lines, headers, ["file_id"]).withColumn("fields", fields)
-
-
-def check_lines(lines: DataFrame, tables: Iterable[str] = VOCABULARY_SCHEMAS) -> DataFrame:
-    """``split_lines`` plus each data line's first ``problem``: its fault and column, or null."""
-    required, typed = _rules()
-
-    def is_missing(rule: Column) -> Column:
-        return F.coalesce(_field(rule["at"]), F.lit("")) == ""
-
-    def is_bad(rule: Column) -> Column:
-        text = _field(rule["at"])
-        unparsed = [
-            F.when(rule["type"] == kind.simpleString(), parse_field(text, kind).isNull())
-            for kind in _CHECKED_TYPES
-        ]
-        return (text != "") & F.coalesce(*unparsed)
-
-    def problem(fault: str, column: Column) -> Column:
-        return F.struct(F.lit(fault).alias("fault"), column.alias("column_name"))
-
-    def first(fault: str, broken: Column) -> Column:
-        return F.get(F.transform(broken, lambda rule: problem(fault, rule["name"])), 0)
-
-    too_long = F.size("fields") > F.col("width")
-    found = F.coalesce(
-        F.when(too_long, problem("extra_fields", F.lit(None).cast("string"))),
-        first("missing_required", F.filter(required, is_missing)),
-        first("bad_value", F.filter(typed, is_bad)),
+def _first_problem(table: str) -> str:
+    checked = [] if table == TOLERANT_TABLE else VOCABULARY_SCHEMAS[table].fields
+    required = [field.name for field in checked if not field.nullable]
+    typed = [field.name for field in checked if field.dataType != StringType()]
+    faults = [
+        ("overlong", "extra_fields", "string(NULL)"),
+        *[(f"{name}_text IS NULL", "missing_required", f"'{name}'") for name in required],
+        *[(f"{name}_text IS NOT NULL AND {name} IS NULL", "bad_value", f"'{name}'") for name in typed],
+    ]
+    cases = " ".join(
+        f"WHEN {test} THEN struct('{fault}' AS fault, {column} AS column_name)"
+        for test, fault, column in faults
     )
-    return split_lines(lines, tables).withColumn("problem", F.when(_is_data(), found))
+    return f"CASE WHEN NOT ({_IS_DATA}) THEN NULL {cases} END"
 
 
-def faulty_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that have a problem, with their text, ``fault`` and ``column_name``."""
-    return checked.where(F.col("problem").isNotNull()).select(*VOCABULARY_LINES.names, "problem.*")
+def faulty_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that have a problem, with their text, ``fault`` and ``column_name``."""
+    return parsed.where("problem IS NOT NULL").select(*VOCABULARY_LINES.names, "problem.*")
 
 
-def typed_rows(split: DataFrame, table: str, *leading: str) -> DataFrame:
-    """A table's typed columns, after any ``leading`` line columns, from its split lines.
+def sound_rows(parsed: DataFrame, table: str, *leading: str) -> DataFrame:
+    """The typed rows of the parsed lines without a problem, after any ``leading`` line columns."""
+    sound = parsed.where(f"{_IS_DATA} AND problem IS NULL")
+    return sound.selectExpr(*leading, *VOCABULARY_SCHEMAS[table].names)
 
-    Lines with a problem are left out if they were checked, and overlong ones in any case.
-    """
-    is_sound = F.size("fields") <= F.col("width")
-    if "problem" in split.columns:
-        is_sound = F.col("problem").isNull()
-    values = [
-        parse_field(F.nullif(_field(at), F.lit("")), field.dataType).alias(field.name)
-        for at, field in enumerate(VOCABULARY_SCHEMAS[table])
-    ]
-    own = F.col("file_name") == file_name(table)
-    return split.where(own & _is_data() & is_sound).select(*leading, *values)
+
+def typed_rows(lines: DataFrame, table: str, only: Column | None = None) -> DataFrame:
+    """A table as a load would store it, straight from its lines."""
+    return sound_rows(parse_lines(lines, table, only), table)
 
 
 def release_dates(lines: DataFrame) -> list[date]:
@@ -128,6 +98,6 @@ def release_dates(lines: DataFrame) -> list[date]:
 
 
 def newest_release(lines: DataFrame) -> DataFrame:
-    """The checked lines of the latest release. Its date becomes a filter on the scan."""
+    """The lines of the latest release. Its date is looked up first, so that it filters the scan."""
     newest = lines.agg(F.max("release_date")).first()[0]
-    return check_lines(lines.where(F.col("release_date") == newest))
+    return lines.where(F.col("release_date") == newest)

@@ -20,13 +20,7 @@ from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Snapshot, TableStore, Update
 from cohortloom.sources.tables import Source, Tables, open_tables
-from cohortloom.vocabulary.lines import (
-    TOLERANT_TABLE,
-    check_lines,
-    faulty_lines,
-    split_lines,
-    typed_rows,
-)
+from cohortloom.vocabulary.lines import TOLERANT_TABLE, faulty_lines, parse_lines, sound_rows
 
 log = logging.getLogger(__name__)
 
@@ -74,22 +68,30 @@ def vocabulary_create_tables(
 
 
 def publish_release(store: TableStore, folder: str) -> None:
-    """Replace all nine tables with the files in ``folder``, or raise ``ReleaseRefused``."""
+    """Replace all nine tables with the files in ``folder``, or raise ``ReleaseRefused``.
+
+    Lines are checked in the same pass that writes them, and published only if all nine pass.
+    """
     lines = materialize(read_release(store.spark, folder), "release")
-    located = F.when(F.col("problem").isNotNull(), F.struct("path", "line_no", "problem.*"))
-    first_faults = dict(check_lines(lines).groupBy("file_name").agg(F.min(located)).collect())
-    reasons = []
-    for table in VOCABULARY_SCHEMAS:
-        if file_name(table) not in first_faults:
-            reasons.append(f"{file_name(table)} is missing")
-        elif (found := first_faults[file_name(table)]) and table != TOLERANT_TABLE:
-            column = f" in {found.column_name}" if found.column_name else ""
-            reasons.append(f"{found.path}, line {found.line_no}: {found.fault}{column}")
-    if reasons:
-        raise ReleaseRefused("; ".join(reasons))
-    split = split_lines(lines)
     with store.update() as update:
-        update.replace_all({table: typed_rows(split, table) for table in VOCABULARY_SCHEMAS})
+        writes = [partial(_write_checked, update, lines, table) for table in VOCABULARY_SCHEMAS]
+        if objections := list(filter(None, run_together(store.spark, writes))):
+            raise ReleaseRefused("; ".join(objections))
+
+
+def _write_checked(update: Update, lines: DataFrame, table: str) -> str | None:
+    """Write one table of a release, and return what speaks against publishing it, if anything."""
+    place = F.when(F.isnotnull("problem"), F.struct("path", "line_no", "problem"))
+    seen = Observation()
+    parsed = parse_lines(lines, table).observe(seen, F.count("*"), F.min(place))
+    update.replace(table, sound_rows(parsed, table))
+    line_count, first_fault = seen.get.values()
+    if not line_count:
+        return f"{file_name(table)} is missing"
+    if first_fault is None or table == TOLERANT_TABLE:
+        return None
+    path, line_no, (fault, column) = first_fault
+    return f"{path}, line {line_no}: {fault}" + (f" in {column}" if column else "")
 
 
 def vocabulary_refresh(
@@ -121,7 +123,8 @@ def vocabulary_line_faults(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Store, with their text, and list the lines that a load would fail on or skip."""
-    faults = faulty_lines(check_lines(open_tables(spark, source)["vocabulary_lines"]))
+    lines = open_tables(spark, source)["vocabulary_lines"]
+    faults = union_all(faulty_lines(parse_lines(lines, table)) for table in VOCABULARY_SCHEMAS)
     return TableStore(spark, out_dir).replace(LINE_FAULTS, faults).drop("line_text")
 
 
@@ -136,21 +139,20 @@ def load_tables(store: TableStore, lines: DataFrame, tables: Sequence[str]) -> S
     The releases among ``lines`` replace earlier loads of themselves; others stay. The same pass
     marks releases with faulty lines as not fit to publish, which ``release_status`` shows.
     """
-    checked = check_lines(lines, tables)
     with store.update() as update:
-        run_together(store.spark, [partial(_load, update, checked, table) for table in tables])
+        run_together(store.spark, [partial(_load, update, lines, table) for table in tables])
     return store.snapshot()
 
 
-def _load(update: Update, checked: DataFrame, table: str) -> None:
+def _load(update: Update, lines: DataFrame, table: str) -> None:
     release, seen = F.col("release_date"), Observation()
     blocks_release = F.col("problem").isNotNull() & F.lit(table != TOLERANT_TABLE)
-    observed = checked.where(F.col("file_name") == file_name(table)).observe(
+    observed = parse_lines(lines, table).observe(
         seen,
         F.collect_set(release).cast("array<string>").alias("loaded"),
         F.collect_set(F.when(blocks_release, release)).cast("array<string>").alias("faulty"),
     )
-    name, rows = by_release(table), typed_rows(observed, table, "release_date")
+    name, rows = by_release(table), sound_rows(observed, table, "release_date")
     with_rows = update.replace_partitions(name, rows, "release_date")
     loaded, faulty = map(set, seen.get.values())
     update.drop_partitions(name, loaded - with_rows)

@@ -8,19 +8,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.operators import cohorts
 from cohortloom.operators.changes import compare_states
+from cohortloom.operators.codesets import valid_descendants
 from cohortloom.operators.temporal import INDEX_DATE, latest_per_group
 from cohortloom.plans import omop
 from cohortloom.session import run_together
 from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
+from cohortloom.vocabulary.hierarchy import ancestry_of
 from cohortloom.vocabulary.lines import (
-    check_lines,
     faulty_lines,
     newest_release,
+    parse_lines,
     release_dates,
+    sound_rows,
     typed_rows,
 )
 
@@ -30,15 +35,15 @@ MERGED_CONCEPTS = "concept_merged"
 CONCEPT_FAULTS = "concept_faults"
 
 
-def _release_concepts(checked: DataFrame) -> DataFrame:
+def _release_concepts(parsed: DataFrame) -> DataFrame:
     """One row per concept of a release; of repeated ids, the last line of the last file."""
     place = ["file_id", "line_no"]
-    rows = typed_rows(checked, "concept", *place)
+    rows = sound_rows(parsed, "concept", *place)
     return latest_per_group(rows, ["concept_id"], place).drop(*place)
 
 
-def merge_release(store: TableStore, checked: DataFrame, release: date) -> None:
-    """Merge one release of the checked lines into the stored dictionary, by ``concept_id``.
+def merge_release(store: TableStore, lines: DataFrame, release: date) -> None:
+    """Merge the concept lines of one release into the stored dictionary, by ``concept_id``.
 
     Its faulty lines are stored apart, in the same version. A release older than the last one
     merged is passed over, so that a rerun never turns the dictionary back.
@@ -46,8 +51,9 @@ def merge_release(store: TableStore, checked: DataFrame, release: date) -> None:
     if release.isoformat() < store.snapshot().notes(MERGED_CONCEPTS).get("release", ""):
         log.info("release %s is older than the stored dictionary", release)
         return
-    lines = checked.where(F.col("release_date") == release)
-    concepts = _release_concepts(lines).withColumn("release_date", F.lit(release))
+    parsed = parse_lines(lines.where(F.col("release_date") == release), "concept")
+    faults = faulty_lines(parsed)
+    concepts = _release_concepts(parsed).withColumn("release_date", F.lit(release))
     with store.update() as update:
         if CONCEPT_FAULTS in update:
             update.drop_partitions(CONCEPT_FAULTS, [release.isoformat()])
@@ -55,9 +61,7 @@ def merge_release(store: TableStore, checked: DataFrame, release: date) -> None:
             store.spark,
             [
                 lambda: update.upsert(MERGED_CONCEPTS, concepts, ["concept_id"]),
-                lambda: update.replace_partitions(
-                    CONCEPT_FAULTS, faulty_lines(lines), "release_date"
-                ),
+                lambda: update.replace_partitions(CONCEPT_FAULTS, faults, "release_date"),
             ],
         )
         update.note(MERGED_CONCEPTS, release=release.isoformat())
@@ -73,16 +77,15 @@ def concept_upsert(spark: SparkSession, source: Source, out_dir: str | None = No
     if MERGED_CONCEPTS not in store:
         installed = tables["concept"].select(VOCABULARY_SCHEMAS["concept"].names)
         store.replace(MERGED_CONCEPTS, installed.selectExpr("*", "date(NULL) AS release_date"))
-    checked = check_lines(tables["vocabulary_lines"], ["concept"])
     for release in release_dates(tables["vocabulary_lines"]):
-        merge_release(store, checked, release)
+        merge_release(store, tables["vocabulary_lines"], release)
     return store.read(MERGED_CONCEPTS)
 
 
 def vocabulary_release_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The concepts in which the newest release differs from the installed dictionary, and how."""
     tables = open_tables(spark, source)
-    newest = _release_concepts(newest_release(tables["vocabulary_lines"]))
+    newest = _release_concepts(parse_lines(newest_release(tables["vocabulary_lines"]), "concept"))
     was_valid, is_valid = F.isnull("old.invalid_reason"), F.isnull("new.invalid_reason")
     change_type = (
         F.when(F.isnull("old"), "added")
@@ -110,10 +113,12 @@ def vocabulary_label_drift(
     """The persons whose label or index date would change under the newest release."""
     installed = open_tables(spark, source)
     newest = newest_release(installed["vocabulary_lines"])
-    refreshed = installed.replacing(
-        **{table: typed_rows(newest, table) for table in ("concept", "concept_ancestor")}
+    root = study.outcome.root_concept_id
+    new_codes = valid_descendants(typed_rows(newest, "concept"), ancestry_of(newest, root), root)
+    old, new = (
+        cohorts.anchor_persons(omop.milestones(installed, codes))
+        for codes in (omop.case_codes(installed, study), materialize(new_codes, "codes"))
     )
-    old, new = (omop.patient_index(spark, tables, study) for tables in (installed, refreshed))
     sides = [
         F.col(side)[name].alias(f"{side}_{name}")
         for name in ("is_target", INDEX_DATE)
