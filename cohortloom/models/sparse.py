@@ -45,10 +45,6 @@ OUTCOME_SCORES = "omop_outcome_scores"
 FOLDS = 5
 MAX_FEATURES = 200_000
 
-# The ridge penalty is a normal prior with this deviation on every coefficient. It holds back
-# rare features in a small cohort, and fades as the cohort grows.
-PRIOR_SD = 0.15
-
 _NEGLIGIBLE_SD = 1e-9
 
 
@@ -157,7 +153,11 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 def fit_sparse_model(matrix: SparseMatrix, folds: Collection[int]) -> SparseModel:
-    """Ridge logistic regression on the persons of some folds."""
+    """Elastic-net logistic regression on the persons of some folds.
+
+    The penalty is about as large as a chance association, so it silences most of the noise in a
+    small cohort and fades as the cohort grows.
+    """
     scaling, width = matrix.scaling(folds), len(matrix.features)
     rows = matrix.rows.where(F.col("fold").isin(list(folds)))
     persons, cases = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -169,9 +169,7 @@ def fit_sparse_model(matrix: SparseMatrix, folds: Collection[int]) -> SparseMode
         F.concat("positions", F.transform("positions", lambda at: at + width)),
         F.concat(F.array_repeat(F.lit(1.0), F.size("positions")), scaling.values()),
     )
-    solver = LogisticRegression(
-        regParam=1 / (persons * PRIOR_SD**2), standardization=False, maxIter=100, tol=1e-4
-    )
+    solver = LogisticRegression(regParam=persons**-0.5, elasticNetParam=0.5, tol=1e-4)
     training = rows.select("label", vector.alias("features")).persist()
     try:
         model = solver.fit(training)
