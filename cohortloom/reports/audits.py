@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.statistics import sample_sd
 from cohortloom.operators.codesets import valid_concepts
 from cohortloom.operators.features import MEASUREMENT_PREFIX
-from cohortloom.operators.frames import literal_table, one_row_each, union_all
+from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.joins import join_lookup, reusable
 from cohortloom.operators.reshape import FEATURE_NAME
 from cohortloom.operators.temporal import INDEX_DATE, point_in_time_join
@@ -16,23 +16,20 @@ from cohortloom.plans import hospital, omop
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 
-# For each table, the columns that point into another table, and that table.
+# Each column that points into another table, and that table.
 FOREIGN_KEYS = {
-    "person": {"gender_concept_id": "concept"},
-    "visit_occurrence": {"person_id": "person"},
-    "condition_occurrence": {"person_id": "person", "condition_concept_id": "concept"},
-    "measurement": {
-        "person_id": "person",
-        "measurement_concept_id": "concept",
-        "unit_concept_id": "concept",
-    },
-    "admissions": {"subject_id": "patients"},
-    "diagnoses_icd": {
-        "subject_id": "patients",
-        "hadm_id": "admissions",
-        "icd_code": "d_icd_diagnoses",
-    },
-    "labevents": {"subject_id": "patients"},
+    "visit_occurrence.person_id": "person",
+    "condition_occurrence.person_id": "person",
+    "measurement.person_id": "person",
+    "person.gender_concept_id": "concept",
+    "condition_occurrence.condition_concept_id": "concept",
+    "measurement.measurement_concept_id": "concept",
+    "measurement.unit_concept_id": "concept",
+    "admissions.subject_id": "patients",
+    "diagnoses_icd.subject_id": "patients",
+    "labevents.subject_id": "patients",
+    "diagnoses_icd.hadm_id": "admissions",
+    "diagnoses_icd.icd_code": "d_icd_diagnoses",
 }
 PRIMARY_KEYS = {
     "person": "person_id",
@@ -43,43 +40,31 @@ PRIMARY_KEYS = {
 }
 
 
-def _key(column: str) -> dict[str, Column]:
+def _key(column: str) -> list[str]:
     """Any key as a number and a code; a billing code is only complete with its version."""
     if column == "icd_code":
-        return {"number": F.col("icd_version").cast("bigint"), "code": F.col("icd_code")}
-    return {"number": F.col(column).cast("bigint"), "code": F.lit("")}
+        return ["bigint(icd_version) AS number", "icd_code AS code"]
+    return [f"bigint({column}) AS number", "'' AS code"]
 
 
 def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, the rows in which it is null, unknown or a deprecated concept.
 
-    Every table is read once and reduced to counts per distinct key, and only those are looked up.
+    Each column is read once and reduced to counts per distinct key; only those are looked up.
     """
     tables = open_tables(spark, source)
-    links = [(table, *link) for table, columns in FOREIGN_KEYS.items() for link in columns.items()]
-    names = literal_table(
-        spark,
-        [(at, f"{table}.{column}") for at, (table, column, _) in enumerate(links)],
-        "link int, reference_name string",
-    )
-    pointers = union_all(
-        tables[table].select(
-            one_row_each(
-                {"link": at} | _key(column)
-                for at, (owner, column, _) in enumerate(links)
-                if owner == table
-            )
-        )
-        for table in FOREIGN_KEYS
-    )
-    keys = union_all(
-        tables[table].select(
-            F.lit(table).alias("target"),
-            *[part.alias(name) for name, part in _key(column).items()],
-            (F.isnotnull("invalid_reason") if table == "concept" else F.lit(False)).alias("retired"),
-        )
-        for table, column in PRIMARY_KEYS.items()
-    )
+
+    def pointers_of(link: int, name: str) -> DataFrame:
+        table, column = name.split(".")
+        return tables[table].selectExpr(f"{link} AS link", *_key(column))
+
+    def keys_of(table: str, column: str) -> DataFrame:
+        retired = "invalid_reason IS NOT NULL" if table == "concept" else "false"
+        return tables[table].selectExpr(f"'{table}' target", f"{retired} retired", *_key(column))
+
+    names = literal_table(spark, enumerate(FOREIGN_KEYS), "link int, reference_name string")
+    pointers = union_all(pointers_of(*link) for link in enumerate(FOREIGN_KEYS))
+    keys = union_all(keys_of(*key) for key in PRIMARY_KEYS.items())
     is_null = F.col("number").isNull() | F.col("code").isNull()
     conditions = {
         "row_count": F.lit(True),
@@ -90,7 +75,7 @@ def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     counts = (
         pointers.groupBy("link", "number", "code")
         .count()
-        .withColumn("target", F.lit([target for _, _, target in links])[F.col("link")])
+        .withColumn("target", F.lit(list(FOREIGN_KEYS.values()))[F.col("link")])
         .join(keys, ["target", "number", "code"], "left")
         .groupBy("link")
         .agg(*[F.sum(F.when(met, F.col("count"))).alias(name) for name, met in conditions.items()])
@@ -108,11 +93,9 @@ def lookahead_audit(spark: SparkSession, source: Source, study: Study = DEFAULT_
     patients = hospital.labelled(tables, hospital.anchors(tables), [study.outcome])
     group = ["source_table", "label", "timing"]
 
-    def per_patient(table: str, time: str, index: DataFrame, event_id: str = "") -> DataFrame:
+    def per_patient(table: str, time: str, index: DataFrame, *event_id: str) -> DataFrame:
         key, _, label = index.columns
-        events = tables[table].select(key, time)
-        if event_id:
-            events = tables[table].select(key, time, event_id)
+        events = tables[table].select(key, time, *event_id)
         timing = (
             F.when(F.col(time) < F.col(INDEX_DATE), "before")
             .when(F.col(time) == F.col(INDEX_DATE), "at")
@@ -122,7 +105,7 @@ def lookahead_audit(spark: SparkSession, source: Source, study: Study = DEFAULT_
         return (
             join_lookup(events, index, [key])
             .groupBy(F.col(label).alias("label"), timing.alias("timing"), key)
-            .agg((F.count_distinct(event_id) if event_id else F.count("*")).alias("events"))
+            .agg((F.count_distinct(*event_id) if event_id else F.count("*")).alias("events"))
             .withColumn("source_table", F.lit(table))
             .select(*group, "events")
         )

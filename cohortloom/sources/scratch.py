@@ -27,8 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/cohortloom/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, under the application's id so that it can expire."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/cohortloom/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -71,9 +71,10 @@ def keep_diagnosis_labels(
         all_stays, all_billed = update.read(_ADMISSIONS), update.read(_BILLED)
         newly_dated = restrict_to(all_billed, new_stays.select("hadm_id"))
         touched = union_all(r.select("subject_id") for r in (new_stays, new_billed, newly_dated))
-        patients = restrict_to(static["patients"].select("subject_id"), touched.distinct())
-        index = cohorts.last_admissions(all_stays, patients)
-        labels = cohorts.with_labels(reusable(index, "index"), all_billed, all_stays)
+        known = restrict_to(static["patients"].select("subject_id"), touched.distinct())
+        patients = reusable(known, "affected")
+        index = cohorts.last_admissions(restrict_to(all_stays, patients), patients)
+        labels = cohorts.with_labels(index, restrict_to(all_billed, patients), all_stays)
         update.upsert(DIAGNOSIS_LABELS, labels, ["subject_id"])
 
     return maintain(store, DIAGNOSIS_LABELS, feed, union_all([stays, billed]), merge)

@@ -179,6 +179,28 @@ def load_table(
     return load_tables(TableStore(spark, out_dir), lines, [table]).read(by_release(table))
 
 
+def load_vocabulary(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Load the list of code systems."""
+    return load_table(spark, source, "vocabulary", out_dir)
+
+
+def load_domain(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Load the list of domains, such as conditions and measurements."""
+    return load_table(spark, source, "domain", out_dir)
+
+
+def load_concept_class(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Load the list of concept classes."""
+    return load_table(spark, source, "concept_class", out_dir)
+
+
+def load_relationship(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Load the list of link types; their two flags stay text."""
+    return load_table(spark, source, "relationship", out_dir)
+
+
 def load_concept(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Load the concept dictionary, deprecated concepts included."""
     return load_table(spark, source, "concept", out_dir)

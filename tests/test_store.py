@@ -80,7 +80,7 @@ def test_rows_of_another_shape_are_refused(store, rows):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_DIR: folder})
 
     assert scratch.new_folder(session("hdfs://shared/"), "x").startswith("hdfs://shared/cohortloom/")
