@@ -16,7 +16,7 @@ def contains_phrase(text: str, phrase: str) -> Column:
     return F.lower(text).contains(phrase.lower())
 
 
-def number_text(value: Column, decimals: int) -> Column:
+def number_text(column: str, decimals: int) -> Column:
     """A number for a report: no exponent, and between one and ``decimals`` decimal places."""
     pattern = "0.0" + "#" * (decimals - 1)
-    return F.call_function("format_number", F.round(value, decimals), F.lit(pattern))
+    return F.call_function("format_number", F.round(column, decimals), F.lit(pattern))

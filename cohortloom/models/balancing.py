@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.chance import lot
 from cohortloom.functions.statistics import decade, moments, sigmoid, standardized_difference
 from cohortloom.models.logistic import fit_logistic
 from cohortloom.operators import cohorts
@@ -152,7 +153,7 @@ def match_members(members: DataFrame, seed: int, caliper_sds: float = 0.2) -> Da
     position = F.col("position")
     run = F.get(F.filter("runs", lambda run: position < run["stop"]), 0)
     numbered = (
-        number_rows(members, stratum, "member_id", seed)
+        number_rows(members, stratum, "member_id", lot("member_id", seed))
         .join(runs, stratum)
         .withColumn("run", run)
         .withColumn("pair", F.col("run.first_pair") + position - F.col("run.start"))
@@ -260,9 +261,8 @@ def cohort_raking_weights(
     variables = [*_COVARIATES, "label"]
     strata = _strata(members, variables)
     categories = [[stratum[name] for name in variables] for stratum in strata]
-    sizes, target_sizes = (
-        np.array([s.size if s.cohort == cohort else 0 for s in strata]) for cohort in (EXTRACT, OMOP)
-    )
+    sizes = np.array([s.size if s.cohort == EXTRACT else 0 for s in strata])
+    target_sizes = np.array([s.size if s.cohort == OMOP else 0 for s in strata])
     weights = rake(np.array(categories), sizes, target_sizes) if target_sizes.any() else []
     by_stratum = literal_table(
         spark,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortloom.functions.chance import uniform_choice
 from cohortloom.functions.statistics import sigmoid, signed_log, standardize
 from cohortloom.operators.features import feature_cells
 from cohortloom.operators.frames import (
@@ -29,7 +30,6 @@ from cohortloom.operators.frames import (
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.ranks import area_under_curve
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
-from cohortloom.operators.sampling import uniform_choice
 from cohortloom.plans import omop
 from cohortloom.session import run_together
 from cohortloom.sources.scratch import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.codesets import BILLING_CODE
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import join_lookup
+from cohortloom.operators.joins import join_lookup, reusable
 from cohortloom.operators.temporal import INDEX_DATE, latest
 from cohortloom.study import Criteria
 
@@ -85,12 +85,13 @@ def with_labels(index: DataFrame, billed: DataFrame, admissions: DataFrame) -> D
     subject's earliest time matters, so the index may hold several rows per subject.
     """
     labels = [name for name in billed.columns if name not in ("subject_id", "hadm_id")]
+    times = admissions.select("hadm_id", "admittime")
     onsets = (
-        join_lookup(billed, admissions.select("hadm_id", "admittime"), ["hadm_id"])
+        join_lookup(reusable(billed, "billed"), times, ["hadm_id"])
         .groupBy("subject_id")
         .agg(*[F.min(F.when(F.col(label), F.col("admittime"))).alias(label) for label in labels])
     )
-    return join_lookup(index, onsets, ["subject_id"], "left").withColumns(
+    return join_lookup(index, reusable(onsets, "onsets"), ["subject_id"], "left").withColumns(
         {label: F.when(F.col(label) <= F.col(INDEX_DATE), 1).otherwise(0) for label in labels}
     )
 

@@ -2,8 +2,8 @@
 
 Spark's adaptive skew handling does not split a join whose other side is an aggregate, and it
 learns that a filtered dictionary is tiny only after it has shuffled the large side. Both shapes
-are everywhere in cohort work. So on large inputs these helpers measure first and then choose;
-on small inputs they run nothing and leave the choice to Spark.
+are everywhere in cohort work. So these helpers measure first and then choose, except on inputs
+so small that no choice can go wrong.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ SMALL_INPUT_BYTES = "spark.cohortloom.smallInputBytes"
 BROADCAST_BYTES = "spark.cohortloom.broadcastBytes"
 _DEFAULT_BYTES = {SMALL_INPUT_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20}
 
-_DECODED_GROWTH = 4
+_TINY_SHARE_OF_SMALL = 1 / 16
 _KEY_SAMPLE_BYTES = 16 << 20
 _MIN_KEY_SAMPLE = 1e-6
 _SALTS_PER_PARTITION = 4
@@ -44,8 +44,8 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_large(rows: DataFrame) -> bool:
-    """Whether a batch plan reads so much that extra passes to lay it out well pay off."""
-    return not rows.isStreaming and input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES)
+    """Whether a plan reads so much that extra passes to lay it out well pay off."""
+    return input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES)
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
@@ -64,19 +64,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(rows, BROADCAST_BYTES)
 
 
+def _can_leave_to_spark(rows: DataFrame, lookup: DataFrame) -> bool:
+    """Whether the rows are too few to matter, or Spark already knows that the lookup is small."""
+    if input_bytes(rows) <= _TINY_SHARE_OF_SMALL * _setting(rows, SMALL_INPUT_BYTES):
+        return True
+    estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table with one or few rows per key, without overloading any task.
 
-    The lookup is broadcast if the files it comes from are tiny, or if its measured size allows.
-    Otherwise both sides are shuffled, and keys that would crowd a partition are spread over many.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and
+    keys that would crowd a partition are spread over many. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if input_bytes(lookup) * _DECODED_GROWTH <= _setting(rows, BROADCAST_BYTES):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if not is_large(rows):
+    if rows.isStreaming or _can_leave_to_spark(rows, lookup):
         return rows.join(lookup, keys, how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)

@@ -12,12 +12,13 @@ from cohortloom.operators.frames import one_row_each, union_all
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name``, ``column_count`` and ``row_count`` of each table, empty ones included."""
-    tagged = union_all(rows.select(F.lit(at).alias("at")) for at, rows in enumerate(tables.values()))
-    counted = tagged.agg(F.array([F.count_if(F.col("at") == at) for at in range(len(tables))]))
-    return counted.toDF("counts").select(
+    listed = list(enumerate(tables.items()))
+    tagged = union_all(rows.select(F.lit(at).alias("at")) for at, (_, rows) in listed)
+    counted = tagged.agg(*[F.count_if(F.col("at") == at).alias(name) for at, (name, _) in listed])
+    return counted.select(
         one_row_each(
-            {"table_name": name, "column_count": len(rows.columns), "row_count": F.col("counts")[at]}
-            for at, (name, rows) in enumerate(tables.items())
+            {"table_name": name, "column_count": len(rows.columns), "row_count": F.col(name)}
+            for name, rows in tables.items()
         )
     )
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortloom.functions.chance import LOT_BITS
 from cohortloom.operators.frames import join_null_safe
 from cohortloom.operators.joins import shuffle_partitions
 
@@ -80,8 +81,9 @@ def area_under_curve(rows: DataFrame, group: Sequence[str], score: str, label: s
         )
         .withColumn("_band", _band(F.col(score)))
     )
+    beaten = sum_before("_controls", banded, score) + controls / 2
     by_band = (
-        by_score.withColumn("_wins", cases * (sum_before("_controls", banded, score) + controls / 2))
+        by_score.withColumn("_wins", cases * beaten)
         .groupBy(banded)
         .agg(*[F.sum(name).alias(name) for name in ("_wins", "_cases", "_controls")])
         .withColumn("_wins", F.col("_wins") + cases * sum_before("_controls", group, "_band"))
@@ -90,16 +92,15 @@ def area_under_curve(rows: DataFrame, group: Sequence[str], score: str, label: s
     return by_band.groupBy(*group).agg(auc.alias("auc"))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], key: str, seed: int) -> DataFrame:
-    """Add ``position``, from 0 without gaps in each group, in an order shuffled by the seed.
+def number_rows(rows: DataFrame, group: Sequence[str], key: str, lot: Column) -> DataFrame:
+    """Add ``position``, from 0 without gaps in each group, in the order of a random ``lot``.
 
     ``key`` is unique within a group, and no group column is null.
     """
     sharded = [*group, "_shard"]
-    lot = F.xxhash64(F.lit(seed), key)
     # Shards are ranges of the lot, so the positions do not depend on how many shards there are.
     shard_bits = (2 * shuffle_partitions(rows)).bit_length()
-    rows = rows.withColumn("_shard", F.shiftright(lot, 64 - shard_bits))
+    rows = rows.withColumn("_shard", F.shiftright(lot, LOT_BITS - shard_bits))
     offsets = (
         rows.groupBy(sharded)
         .count()

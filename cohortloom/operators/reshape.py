@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
 from cohortloom.operators.frames import collect_bounded, literal_table
+from cohortloom.operators.joins import shuffle_partitions
 
 FEATURE_NAME = "feature_name"
 FEATURE_VALUE = "feature_value"
@@ -60,8 +61,10 @@ def pivot_features(
     if not columns:
         return subjects
     cells = tall.groupBy(key, FEATURE_NAME).agg(F.max(FEATURE_VALUE).alias(FEATURE_VALUE))
+    # Without a fixed count, Spark would merge these small partitions just before they grow wide.
+    cells = cells.repartition(shuffle_partitions(cells), key).hint("merge")
     wide = (
-        subjects.join(cells.hint("merge"), key, "left")
+        subjects.join(cells, key, "left")
         .groupBy(subjects.columns)
         .pivot(FEATURE_NAME, list(columns))
         .agg(F.max(FEATURE_VALUE))
@@ -85,11 +88,3 @@ def matrix_cells(wide: DataFrame, fixed: Sequence[str]) -> DataFrame:
     cells = packed.select(*fixed, "_empty", F.posexplode("_values").alias("_at", FEATURE_VALUE))
     kept = F.col(FEATURE_VALUE).isNotNull() | (F.col("_empty") & (F.col("_at") == len(columns)))
     return cells.where(kept).join(names, "_at", "left").select(*fixed, FEATURE_NAME, FEATURE_VALUE)
-
-
-def unpivot_matching(rows: DataFrame, pattern: str, name: str, value: str) -> DataFrame:
-    """One row per cell, null or not, of the columns whose names match a regular expression."""
-    columns = [quoted(column) for column in rows.columns if re.search(pattern, column)]
-    if not columns:
-        raise ValueError(f"no column matches {pattern!r}")
-    return rows.unpivot([], columns, name, value)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.chance import lot, uniform_choice
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.ranks import number_rows, sum_before
-from cohortloom.operators.sampling import uniform_choice
 from cohortloom.operators.temporal import INDEX_DATE
 
 # A block of level k holds the 2^k days whose day number, shifted right by k, is its number.
@@ -42,11 +42,11 @@ def draw_controls(cases: DataFrame, at_risk: DataFrame, seed: int) -> DataFrame:
             F.collect_list(F.struct("offset", *_BLOCK)).alias("blocks"),
         )
     )
-    lot = F.col("lot")
+    pick = F.col("pick")
     draws = (
         join_lookup(cases, blocks_by_day, [INDEX_DATE], "left")
-        .withColumn("lot", uniform_choice("case_id", F.col("risk_set_size"), seed))
-        .withColumn("drawn", F.array_max(F.filter("blocks", lambda block: block["offset"] <= lot)))
+        .withColumn("pick", uniform_choice("case_id", F.col("risk_set_size"), seed))
+        .withColumn("drawn", F.array_max(F.filter("blocks", lambda b: b["offset"] <= pick)))
         .select(
             "case_id",
             INDEX_DATE,
@@ -54,10 +54,10 @@ def draw_controls(cases: DataFrame, at_risk: DataFrame, seed: int) -> DataFrame:
             "drawn.level",
             "drawn.block",
             # Cases without a draw match nothing; their own ids keep them out of one partition.
-            F.coalesce(lot - F.col("drawn.offset"), "case_id").alias("position"),
+            F.coalesce(pick - F.col("drawn.offset"), "case_id").alias("position"),
         )
     )
-    numbered = number_rows(members, _BLOCK, "control_id", seed)
+    numbered = number_rows(members, _BLOCK, "control_id", lot("control_id", seed))
     return draws.join(numbered, [*_BLOCK, "position"], "left").select(
         "case_id", INDEX_DATE, "risk_set_size", "control_id"
     )

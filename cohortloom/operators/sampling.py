@@ -1,21 +1,24 @@
-"""Random choices that depend only on a seed and a row's key, never on row order or retries."""
+"""Samples of a fixed size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.chance import portable_lot
+from cohortloom.operators.ranks import number_rows
+
+# Up to this size each task keeps its own best rows and one task merges those.
+MAX_MERGED_SAMPLE = 50_000
+
 
 def fixed_size_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly ``size`` rows, or all if there are fewer; ``key`` is unique.
 
-    The rows with the smallest MD5 of ``<seed>:<key>`` are drawn, so any tool can repeat the draw.
-    Each task keeps only its own smallest ``size`` rows; nothing is sorted in full.
+    The rows with the smallest lots are drawn, so a larger sample contains every smaller one.
     """
-    lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return rows.withColumn("_lot", lot).orderBy("_lot", key).limit(size).drop("_lot")
-
-
-def uniform_choice(key: str, choices: Column | int, seed: int) -> Column:
-    """A number from 0 to ``choices - 1``, independent between keys; null without any choice."""
-    return F.when(F.lit(choices) > 0, F.pmod(F.xxhash64(F.lit(seed), key), F.lit(choices)))
+    rows = rows.withColumn("_lot", portable_lot(key, seed))
+    if size <= MAX_MERGED_SAMPLE:
+        return rows.orderBy("_lot", key).limit(size).drop("_lot")
+    numbered = number_rows(rows, [], key, F.col("_lot"))
+    return numbered.where(F.col("position") < size).drop("position", "_lot")

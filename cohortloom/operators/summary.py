@@ -1,16 +1,17 @@
-"""The rows of a cohort description: means for measurements and shares for categories."""
+"""Descriptions of a cohort: means for measurements and shares for categories."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.statistics import moments, percent
 from cohortloom.functions.text import number_text, quoted
-from cohortloom.operators.frames import union_all
-from cohortloom.operators.reshape import unpivot_matching
+from cohortloom.operators.frames import literal_table, one_row_each
 from cohortloom.study import LABEL_PREFIX
 
 # The fixed wording of a summary: variable roles, data types and the category of a continuous row.
@@ -22,6 +23,25 @@ CATEGORICAL = "Categorical"
 NO_CATEGORY = "N/A"
 
 
+@dataclass(frozen=True)
+class Variable:
+    """A column to summarise, with the role, name and data type under which it is reported."""
+
+    role: str
+    name: str
+    data_type: str
+    column: str
+
+
+def target_variables(rows: DataFrame, pattern: str = f"^{LABEL_PREFIX}") -> list[Variable]:
+    """A variable for each column that matches ``pattern``, named without ``target_``."""
+    return [
+        Variable(TARGET, column.replace(LABEL_PREFIX, ""), CATEGORICAL, column)
+        for column in rows.columns
+        if re.search(pattern, column)
+    ]
+
+
 def describe(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     """``variable_name``, ``n``, ``mean`` and ``sd`` for each named column, in one pass."""
     described = [
@@ -31,59 +51,60 @@ def describe(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     return rows.agg(F.array(described).alias("variables")).select(F.inline("variables"))
 
 
-def _shares(cells: DataFrame, value: str) -> DataFrame:
-    counts = cells.groupBy("variable_name", value).agg(F.count("*").alias("patient_count"))
-    cohort = F.sum("patient_count").over(Window.partitionBy("variable_name"))
-    return counts.withColumn("percent_of_cohort", percent(F.col("patient_count"), cohort))
-
-
-def label_shares(rows: DataFrame, pattern: str = f"^{LABEL_PREFIX}") -> DataFrame:
-    """Count, and percent of all rows, for each non-null value of each column matching ``pattern``.
+def measure(rows: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    """The numbers of a summary, for all variables in one pass.
 
-    ``variable_name`` is the column's name without ``target_``.
+    A continuous variable gets one row, with ``mean`` and ``sd`` of its non-null values. A
+    categorical one gets a row per ``category_value``, with its ``patient_count`` and
+    ``percent_of_cohort``. Null is a category, except that a missing label is no outcome.
     """
-    shares = _shares(unpivot_matching(rows, pattern, "variable_name", "label"), "label")
-    return shares.where(F.col("label").isNotNull()).withColumn(
-        "variable_name", F.replace("variable_name", F.lit(LABEL_PREFIX))
-    )
-
 
-def continuous_summary(rows: DataFrame, variables: Mapping[str, str], role: str) -> DataFrame:
-    """A summary row with mean and sample deviation for each named column."""
-    return describe(rows, variables).select(
-        F.lit(role).alias("variable_role"),
-        "variable_name",
-        F.lit(CONTINUOUS).alias("data_type"),
-        F.lit(NO_CATEGORY).alias("category_value"),
-        number_text(F.col("mean"), 2).alias("metric_mean_or_count"),
-        number_text(F.col("sd"), 2).alias("metric_sd_or_proportion"),
+    def cell(at: int, variable: Variable) -> dict:
+        value, absent = F.col(quoted(variable.column)), F.lit(None)
+        category, number = (absent, value) if variable.data_type == CONTINUOUS else (value, absent)
+        return {"at": at, "category_value": category.cast("string"), "x": number.cast("double")}
+
+    cohort = F.sum("patient_count").over(Window.partitionBy("at"))
+    numbers = (
+        rows.select(one_row_each(cell(*variable) for variable in enumerate(variables)))
+        .groupBy("at", "category_value")
+        .agg(F.count("*").alias("patient_count"), *moments(F.col("x")))
+        .withColumn("percent_of_cohort", percent(F.col("patient_count"), cohort))
     )
-
-
-def _category_rows(shares: DataFrame, value: str, role: str) -> DataFrame:
-    return shares.select(
-        F.lit(role).alias("variable_role"),
+    headings = literal_table(
+        rows.sparkSession,
+        [(at, v.role, v.name, v.data_type) for at, v in enumerate(variables)],
+        "at int, variable_role string, variable_name string, data_type string",
+    )
+    is_reported = (
+        F.when(F.col("data_type") == CONTINUOUS, True)
+        .when(F.col("variable_role") == TARGET, F.isnotnull("category_value"))
+        .otherwise(F.isnotnull("patient_count"))
+    )
+    return headings.join(numbers, "at", "left").where(is_reported).drop("at")
+
+
+def summarize(rows: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    """``measure`` as the text of a report: mean and deviation, or count and percent."""
+    is_continuous = F.col("data_type") == CONTINUOUS
+    texts = {
+        "category_value": (F.lit(NO_CATEGORY), F.col("category_value")),
+        "metric_mean_or_count": (number_text("mean", 2), F.col("patient_count").cast("string")),
+        "metric_sd_or_proportion": (number_text("sd", 2), number_text("percent_of_cohort", 1)),
+    }
+    return measure(rows, variables).select(
+        "variable_role",
         "variable_name",
-        F.lit(CATEGORICAL).alias("data_type"),
-        F.col(value).cast("string").alias("category_value"),
-        F.col("patient_count").cast("string").alias("metric_mean_or_count"),
-        number_text(F.col("percent_of_cohort"), 1).alias("metric_sd_or_proportion"),
+        "data_type",
+        *[
+            F.when(is_continuous, continuous).otherwise(categorical).alias(name)
+            for name, (continuous, categorical) in texts.items()
+        ],
     )
 
 
-def categorical_summary(rows: DataFrame, name: str, column: str, role: str) -> DataFrame:
-    """A summary row with count and percent for each value of a column; null is a category."""
-    cells = rows.select(F.lit(name).alias("variable_name"), F.col(quoted(column)).alias("category"))
-    return _category_rows(_shares(cells, "category"), "category", role)
-
-
-def target_summary(rows: DataFrame, pattern: str = f"^{LABEL_PREFIX}") -> DataFrame:
-    """Summary rows for ``label_shares``."""
-    return _category_rows(label_shares(rows, pattern), "label", TARGET)
-
-
-def in_report_order(sections: Iterable[DataFrame]) -> DataFrame:
-    """Stack summary rows: continuous ones first, then by role, name and category, nulls last."""
-    return union_all(sections).orderBy(
+def in_report_order(report: DataFrame) -> DataFrame:
+    """Continuous rows first, then by role, name and category, nulls last."""
+    return report.orderBy(
         F.desc("data_type"), "variable_role", "variable_name", F.asc_nulls_last("category_value")
     )

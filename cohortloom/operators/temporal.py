@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.time import add_days, in_window, period
 from cohortloom.operators.frames import one_row_each, union_all
-from cohortloom.operators.joins import join_lookup, restrict_to
+from cohortloom.operators.joins import is_large, join_lookup, restrict_to, reusable
 
 INDEX_DATE = "index_date"
 
@@ -51,6 +51,27 @@ def point_in_time_join(
     return joined.where(in_window(F.col(time), F.col(anchor_time), days_before, days_after))
 
 
+def skip_distant(
+    events: DataFrame,
+    time: str,
+    anchors: DataFrame,
+    days_before: int = 0,
+    days_after: int = 0,
+    anchor_time: str = INDEX_DATE,
+) -> DataFrame:
+    """Spare reading the part of a long history that lies outside the span of all anchors' windows.
+
+    Events are usually stored in the order of their arrival, so the filter rules out most files by
+    their footers. It only saves work: a short history is returned whole, and undated events stay.
+    """
+    if not is_large(events):
+        return events
+    ends = (add_days(F.min(anchor_time), -days_before), add_days(F.max(anchor_time), days_after))
+    span = anchors.agg(*[end.cast("string") for end in ends]).first()
+    first, last = (F.lit(end).cast(events.schema[time].dataType) for end in span)
+    return events.where(F.col(time).between(first, last) | F.col(time).isNull())
+
+
 def latest_values(
     events: DataFrame,
     anchors: DataFrame,
@@ -138,16 +159,17 @@ def activity_after(
     )
     probes = anchors.select("*", edges).withColumn("_period", period(F.col("_time"), days))
     timed = events.select(key, kind, time, period(F.col(time), days).alias("_period"))
-    timed = restrict_to(timed, probes.select(slot).distinct())
+    timed = reusable(restrict_to(timed, probes.select(slot).distinct()), "events")
 
-    def on_inner_side(aggregate: Column) -> Column:
+    def inside_window(aggregate: Column) -> Column:
         later, earlier = (Window.partitionBy(slot).orderBy(by("_time")) for by in (F.desc, F.asc))
         return F.when(F.col("_opens"), aggregate.over(later)).otherwise(aggregate.over(earlier))
 
     moments = timed.groupBy(*slot, time).count().withColumn("_time", F.col(time))
+    running = {"_count": inside_window(F.sum("count")), "_first": inside_window(F.min(time))}
     totals = (
         union_all([moments, probes])
-        .withColumns({"_count": on_inner_side(F.sum("count")), "_first": on_inner_side(F.min(time))})
+        .withColumns(running)
         .where(F.col("_opens").isNotNull())
         .select(*anchors.columns, "_count", "_first")
     )
@@ -168,7 +190,9 @@ def activity_after(
     )
 
 
-def anchors_near(anchors: DataFrame, events: DataFrame, key: str, time: str, days: int) -> DataFrame:
+def anchors_near(
+    anchors: DataFrame, events: DataFrame, key: str, time: str, days: int
+) -> DataFrame:
     """At least those anchors, some twice, whose ``activity_after`` these events can change."""
     busy = events.select(key, period(F.col(time), days).alias("_period")).distinct()
     first = period(F.col(INDEX_DATE), days)

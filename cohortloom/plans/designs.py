@@ -26,7 +26,7 @@ def under_ancestors(tables: Tables, rows: DataFrame) -> DataFrame:
 
 
 def multi_outcome_case_index(spark: SparkSession, source: Source) -> DataFrame:
-    """The cases and first diagnosis dates of every concept in the hierarchy, taken as an outcome."""
+    """The cases and first diagnosis dates of every concept of the hierarchy as an outcome."""
     tables = open_tables(spark, source)
     per_code = (
         tables["condition_occurrence"]

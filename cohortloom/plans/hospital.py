@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.text import contains_phrase
 from cohortloom.operators import codesets, cohorts, features
-from cohortloom.operators.joins import join_lookup, reusable
+from cohortloom.operators.joins import restrict_to, reusable
 from cohortloom.operators.sampling import fixed_size_sample
 from cohortloom.operators.temporal import INDEX_DATE, asof_join
 from cohortloom.sources.tables import Source, Tables, open_tables
@@ -28,6 +28,16 @@ INPUT_COLUMNS = {
 }
 
 
+def for_patients(tables: Tables, subjects: DataFrame) -> Tables:
+    """The inputs narrowed to the patients in a table of ``subject_id``.
+
+    Admissions stay whole, because a diagnosis can name another patient's. Lab results need no
+    narrowing, since they are only ever joined to an index.
+    """
+    narrowed = {name: restrict_to(tables[name], subjects) for name in ("patients", "diagnoses_icd")}
+    return tables.replacing(**narrowed)
+
+
 def anchors(tables: Tables) -> DataFrame:
     """``subject_id`` and ``index_date`` of every admitted patient, ready for reuse."""
     index = cohorts.last_admissions(tables["admissions"], tables["patients"])
@@ -45,9 +55,9 @@ def labelled(tables: Tables, index: DataFrame, outcomes: Sequence[Outcome]) -> D
     return cohorts.with_labels(index, billed(tables, outcomes), tables["admissions"])
 
 
-def with_labs(tables: Tables, cohort: DataFrame, index: DataFrame, study: Study) -> DataFrame:
+def with_labs(labevents: DataFrame, cohort: DataFrame, index: DataFrame, study: Study) -> DataFrame:
     """``cohort`` with the labs as of ``index``; patients without any stay, with nulls."""
-    labs = features.lookback_labs(tables["labevents"], index, study.labs, study.lookback_days)
+    labs = features.lookback_labs(labevents, index, study.labs, study.lookback_days)
     return cohort.join(labs, "subject_id", "left")
 
 
@@ -96,7 +106,7 @@ def lab_feature_matrix(
     """One row per admitted patient: index time, outcome label and a column for each lab."""
     tables = open_tables(spark, source)
     index = anchors(tables)
-    return with_labs(tables, labelled(tables, index, [study.outcome]), index, study)
+    return with_labs(tables["labevents"], labelled(tables, index, [study.outcome]), index, study)
 
 
 def included_patients(
@@ -113,13 +123,8 @@ def admission_lab_matrix(
 ) -> DataFrame:
     """The labelled lab matrix with every admission as an anchor, not only the last."""
     tables = open_tables(spark, source)
-    admissions = tables["admissions"].withColumnRenamed("admittime", INDEX_DATE)
-    stays = join_lookup(
-        admissions.select("hadm_id", "subject_id", INDEX_DATE),
-        tables["patients"].select("subject_id"),
-        ["subject_id"],
-        "left_semi",
-    )
+    stays = tables["admissions"].selectExpr("hadm_id", "subject_id", f"admittime AS {INDEX_DATE}")
+    stays = restrict_to(stays, tables["patients"].select("subject_id"))
     stays = labelled(tables, stays, [study.outcome])
     return asof_join(
         stays.select("hadm_id", "subject_id", INDEX_DATE, study.label),
@@ -143,4 +148,4 @@ def incident_lab_matrix(
     stays, patients = tables["admissions"], tables["patients"]
     cases = billed(tables, [study.outcome])
     index = reusable(cohorts.incident_admissions(stays, patients, cases, study.label), "index")
-    return with_labs(tables, index, index, study)
+    return with_labs(tables["labevents"], index, index, study)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.frames import union_all
+from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.profile import case_counts, column_profile
 from cohortloom.operators.reshape import matrix_cells
 from cohortloom.operators.summary import in_report_order
@@ -124,12 +124,12 @@ def run_studies(
     def omop_study() -> DataFrame:
         persons = run.omop_matrix().select(omop.person_columns(study))
         summary = summarize_omop_matrix(persons, tables["concept"], study)
-        return in_report_order([store.replace(OMOP_SUMMARY, summary)])
+        return in_report_order(store.replace(OMOP_SUMMARY, summary))
 
     def hospital_study() -> DataFrame:
         run.lab_matrix(sampled)
         summary = summarize_lab_matrix(with_lab_columns(run.filtered_matrix(), study), study)
-        return in_report_order([store.replace(LAB_SUMMARY, summary)])
+        return in_report_order(store.replace(LAB_SUMMARY, summary))
 
     summaries = run_together(spark, [omop_study, hospital_study])
     return StudyResults(store.snapshot(), run.built, *summaries)
@@ -151,17 +151,27 @@ def study_run_with_restart(
 
 def study_inventory(stored: Snapshot, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Rows, distinct patients and, where there is a label, cases of each stored study table."""
-
-    def count(name: str) -> DataFrame:
+    names = [name for name in stages.STUDY_TABLES if name in stored]
+    headings, patients = [], []
+    for at, name in enumerate(names):
         rows = stored.read(name)
         key = "person_id" if "person_id" in rows.columns else "subject_id"
         flag = next((c for c in ("is_target", study.label) if c in rows.columns), None)
-        cases = F.count_if(F.col(flag) == 1) if flag else F.lit(None).cast("bigint")
-        return rows.agg(
-            F.lit(name).alias("table_name"),
+        headings.append((at, name, flag is not None))
+        patients.append(rows.selectExpr(f"{at} AS at", f"{key} AS patient", f"{flag or 0} AS flag"))
+    counts = (
+        union_all(patients)
+        .groupBy("at")
+        .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("patient_count"),
-            cases.alias("case_count"),
+            F.count_distinct("patient").alias("patient_count"),
+            F.sum("flag").alias("case_count"),
         )
-
-    return union_all(count(name) for name in stages.STUDY_TABLES if name in stored)
+    )
+    return (
+        literal_table(stored.spark, headings, "at int, table_name string, labelled boolean")
+        .join(counts, "at", "left")
+        .fillna(0)
+        .withColumn("case_count", F.when(F.col("labelled"), F.col("case_count")))
+        .drop("at", "labelled")
+    )

@@ -109,26 +109,25 @@ class StudyRun:
             (study.sample_size, study.seed) if sampled else None,
         ).select("subject_id", INDEX_DATE)
 
+        outcome, window = (study.label, study.outcome.phrase), (study.labs, study.lookback_days)
+
         def labels() -> DataFrame:
-            return self._stage(
-                DIAGNOSIS_LABELS,
-                lambda: hospital.labelled(tables, index, [study.outcome]).drop(INDEX_DATE),
-                [ADMISSION_INDEX, "diagnoses_icd", "d_icd_diagnoses"],
-                (study.label, study.outcome.phrase),
-            )
+            own = hospital.for_patients(tables, index.select("subject_id")) if sampled else tables
+            return hospital.labelled(own, index, [study.outcome]).drop(INDEX_DATE)
 
         def lab_features() -> DataFrame:
-            window = (study.labs, study.lookback_days)
-            return self._stage(
-                LAB_FEATURES,
-                lambda: features.labs_to_tall(
-                    features.lookback_labs(tables["labevents"], index, *window), study.labs
-                ),
-                [ADMISSION_INDEX, "labevents"],
-                window,
-            )
-
-        stored_labels, tall = run_together(spark, [labels, lab_features])
+            labs = features.lookback_labs(tables["labevents"], index, *window)
+            return features.labs_to_tall(labs, study.labs)
+
+        billing = [ADMISSION_INDEX, "diagnoses_icd", "d_icd_diagnoses"]
+        results = [ADMISSION_INDEX, "labevents"]
+        stored_labels, tall = run_together(
+            spark,
+            [
+                lambda: self._stage(DIAGNOSIS_LABELS, labels, billing, outcome),
+                lambda: self._stage(LAB_FEATURES, lab_features, results, window),
+            ],
+        )
 
         def matrix() -> DataFrame:
             labs = features.labs_to_wide(tall, study.labs)

@@ -8,8 +8,6 @@ really differ are written, and merging a delivery twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from cohortloom.operators import features
@@ -17,7 +15,7 @@ from cohortloom.operators.changes import change_set
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import restrict_to, reusable
 from cohortloom.operators.reshape import FEATURE_NAME
-from cohortloom.operators.temporal import INDEX_DATE, point_in_time_join
+from cohortloom.operators.temporal import INDEX_DATE, point_in_time_join, skip_distant
 from cohortloom.plans import hospital, omop
 from cohortloom.plans.stages import LAB_MATRIX, PATIENT_INDEX, with_lab_names
 from cohortloom.session import run_together
@@ -29,10 +27,6 @@ from cohortloom.study import DEFAULT_STUDY, Study
 FEATURE_CELLS = "feature_cells"
 
 
-def _narrowed(tables: Tables, names: Iterable[str], patients: DataFrame) -> Tables:
-    return tables.replacing(**{name: restrict_to(tables[name], patients) for name in names})
-
-
 def store_lab_matrix(store: TableStore, history: Tables, study: Study = DEFAULT_STUDY) -> None:
     """Store the unsampled lab matrix, into which deliveries can then be merged."""
     matrix = hospital.lab_feature_matrix(store.spark, history, study)
@@ -53,16 +47,19 @@ def merge_hospital_delivery(
         touched.append(restrict_to(hospital.billed(history, [study.outcome]), arrived))
     if "labevents" in delivery:
         results = features.panel_results(delivery["labevents"], study.labs)
-        index = stored.select("subject_id", INDEX_DATE)
+        anchored = stored.select("subject_id", INDEX_DATE)
         touched.append(
-            point_in_time_join(results, index, "subject_id", "charttime", study.lookback_days)
+            point_in_time_join(results, anchored, "subject_id", "charttime", study.lookback_days)
         )
     if not touched:
         return
     affected = union_all(rows.select("subject_id") for rows in touched).distinct()
     affected = materialize(affected, "affected")
-    narrowed = _narrowed(history, ["patients", "diagnoses_icd"], affected)
-    rebuilt = with_lab_names(hospital.lab_feature_matrix(store.spark, narrowed, study), study)
+    theirs = hospital.for_patients(history, affected)
+    index = hospital.anchors(theirs)
+    recent = skip_distant(history["labevents"], "charttime", index, study.lookback_days)
+    cohort = hospital.labelled(theirs, index, [study.outcome])
+    rebuilt = with_lab_names(hospital.with_labs(recent, cohort, index, study), study)
     with store.update() as update:
         key = ["subject_id"]
         update.upsert(LAB_MATRIX, change_set(restrict_to(stored, affected), rebuilt, key), key)
@@ -94,8 +91,8 @@ def merge_omop_delivery(
         return
     affected = union_all(rows.select("person_id") for rows in touched).distinct()
     affected = materialize(affected, "affected")
-    index = omop.patient_index(store.spark, _narrowed(history, indexed, affected), study)
-    index = materialize(index, "index")
+    theirs = history.replacing(**{name: restrict_to(history[name], affected) for name in indexed})
+    index = materialize(omop.patient_index(store.spark, theirs, study), "index")
     with store.update() as update:
 
         def merge(name: str, rebuilt: DataFrame, key: list[str]) -> None:

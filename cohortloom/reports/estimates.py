@@ -9,6 +9,7 @@ from cohortloom.operators.codesets import BILLING_CODE
 from cohortloom.operators.summary import describe
 from cohortloom.plans import hospital
 from cohortloom.plans.designs import under_ancestors
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 
@@ -96,7 +97,8 @@ def sampled_cohort_estimates(
 ) -> DataFrame:
     """Outcome prevalence and lab means in the patient sample, with their standard errors."""
     tables = open_tables(spark, source)
-    sample = tables.replacing(patients=hospital.sample_subjects(spark, tables, study))
+    drawn = materialize(hospital.sample_subjects(spark, tables, study), "sample")
+    sample = hospital.for_patients(tables, drawn)
     matrix = hospital.lab_feature_matrix(spark, sample, study)
     return describe(matrix, {study.label: study.label} | study.lab_columns).select(
         "variable_name",

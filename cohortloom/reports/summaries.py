@@ -12,8 +12,15 @@ from cohortloom.operators import cohorts, summary
 from cohortloom.operators.codesets import standard_names
 from cohortloom.operators.features import MEASUREMENT_PREFIX, measurement_features
 from cohortloom.operators.frames import one_row_each
-from cohortloom.operators.joins import reusable
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.operators.summary import (
+    CATEGORICAL,
+    CONTINUOUS,
+    DEMOGRAPHICS,
+    LAB_FEATURE,
+    TARGET,
+    Variable,
+)
 from cohortloom.operators.temporal import INDEX_DATE
 from cohortloom.plans import hospital, omop
 from cohortloom.sources.store import TableStore
@@ -22,6 +29,8 @@ from cohortloom.study import ATRIAL_FIBRILLATION, DEFAULT_STUDY, Criteria, Outco
 
 OUTCOME_LABELS = "outcome_labels"
 
+GENDER = Variable(DEMOGRAPHICS, "Gender", CATEGORICAL, "gender")
+
 RELATED_OUTCOMES = (
     ATRIAL_FIBRILLATION,
     Outcome("target_heart_failure", "heart failure"),
@@ -56,35 +65,31 @@ def summarize_omop_matrix(matrix: DataFrame, concept: DataFrame, study: Study) -
 
     A gender's id is looked up by name, so it need not be the id that the persons carry.
     """
-    births = summary.continuous_summary(
-        matrix, {"Year of Birth": "year_of_birth"}, summary.DEMOGRAPHICS
-    )
-    genders = (
-        summary.categorical_summary(matrix, "Gender", "gender", summary.DEMOGRAPHICS)
-        .join(standard_names(concept), F.lower("category_value") == F.col("match_name"), "left")
-        .withColumnRenamed("matched_concept_id", "omop_concept_id")
-    )
-    targets = summary.target_summary(matrix.select(study.label)).withColumns(
-        {
-            "variable_name": F.lit(f"{study.outcome.title} (Target)"),
-            "omop_concept_id": F.lit(study.outcome.root_concept_id).cast("bigint"),
-        }
+    report = summary.summarize(
+        matrix,
+        [
+            Variable(DEMOGRAPHICS, "Year of Birth", CONTINUOUS, "year_of_birth"),
+            GENDER,
+            Variable(TARGET, f"{study.outcome.title} (Target)", CATEGORICAL, study.label),
+        ],
     )
-    role, name, *measures = births.columns
-    report = summary.in_report_order([births, genders, targets])
-    return report.select(role, name, "omop_concept_id", *measures)
+    gender = F.when(F.col("variable_name") == GENDER.name, F.lower("category_value"))
+    root = F.when(F.col("variable_role") == TARGET, study.outcome.root_concept_id)
+    concept_id = F.coalesce(root, "matched_concept_id").alias("omop_concept_id")
+    role, name, *texts = report.columns
+    annotated = report.join(standard_names(concept), gender == F.col("match_name"), "left")
+    return summary.in_report_order(annotated.select(role, name, concept_id, *texts))
 
 
 def summarize_lab_matrix(matrix: DataFrame, study: Study) -> DataFrame:
     """Age, gender, every label and each lab of a filtered hospital matrix."""
-    return summary.in_report_order(
-        [
-            summary.continuous_summary(matrix, {"Anchor Age": "age"}, summary.DEMOGRAPHICS),
-            summary.continuous_summary(matrix, study.lab_columns, summary.LAB_FEATURE),
-            summary.categorical_summary(matrix, "Gender", "gender", summary.DEMOGRAPHICS),
-            summary.target_summary(matrix),
-        ]
-    )
+    variables = [
+        Variable(DEMOGRAPHICS, "Anchor Age", CONTINUOUS, "age"),
+        GENDER,
+        *summary.target_variables(matrix),
+        *[Variable(LAB_FEATURE, lab.name, CONTINUOUS, lab.column) for lab in study.labs],
+    ]
+    return summary.in_report_order(summary.summarize(matrix, variables))
 
 
 def standard_concept_lookup(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,8 +110,7 @@ def lab_cohort_summary(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The profile of the hospital patients who meet the inclusion criteria."""
-    included = reusable(hospital.included_patients(spark, source, study), "cohort")
-    return summarize_lab_matrix(included, study)
+    return summarize_lab_matrix(hospital.included_patients(spark, source, study), study)
 
 
 def multi_target_summary(
@@ -118,7 +122,10 @@ def multi_target_summary(
     """Store a label per outcome for every admitted patient, and count each label's values."""
     tables = open_tables(spark, source)
     labels = hospital.labelled(tables, hospital.anchors(tables), outcomes).drop(INDEX_DATE)
-    return summary.label_shares(TableStore(spark, out_dir).replace(OUTCOME_LABELS, labels))
+    stored = TableStore(spark, out_dir).replace(OUTCOME_LABELS, labels)
+    return summary.measure(stored, summary.target_variables(stored)).selectExpr(
+        "variable_name", "int(category_value) AS label", "patient_count", "percent_of_cohort"
+    )
 
 
 def cohort_comparison(

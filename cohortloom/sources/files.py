@@ -28,12 +28,12 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
-    def signature(self, path: str) -> list[int]:
-        """Bytes, file count and modification time, which change when an input is replaced."""
+    def signature(self, path: str) -> list:
+        """Path, bytes, file count and modification time: they change when an input does."""
         system, located = self._locate(path)
         content = system.getContentSummary(located)
         modified = system.getFileStatus(located).getModificationTime()
-        return [content.getLength(), content.getFileCount(), modified]
+        return [path, content.getLength(), content.getFileCount(), modified]
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, decompressed if need be; ``None`` if it is empty."""

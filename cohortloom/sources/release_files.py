@@ -1,10 +1,11 @@
-"""A folder of downloaded vocabulary files, read as numbered lines of text."""
+"""Folders of downloaded vocabulary files, read as numbered lines of text."""
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import literal_table
@@ -12,6 +13,10 @@ from cohortloom.operators.joins import join_lookup, reusable
 from cohortloom.operators.ranks import sum_before
 from cohortloom.sources.files import Files
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
+from cohortloom.sources.scratch import materialize
+
+# In the path of a file: the folder of its release, and the name of its table's file.
+_RELEASE_AND_NAME = r".*/([^/]+)/([A-Z_]+\.csv)(/|$)"
 
 
 def file_name(table: str) -> str:
@@ -19,24 +24,35 @@ def file_name(table: str) -> str:
     return f"{table.upper()}.csv"
 
 
-def read_release(spark: SparkSession, folder: str, release_date: date | None = None) -> DataFrame:
-    """The lines of a release in the form of ``vocabulary_lines``, plus each file's ``path``.
+def release_folders(spark: SparkSession, downloads: str) -> dict[date, str]:
+    """The subfolders that are named by a release date, such as ``2024-02-29``, oldest first."""
+    return {
+        date.fromisoformat(name): f"{downloads}/{name}"
+        for name in Files(spark).names(downloads)
+        if re.fullmatch(r"\d{4}-\d\d-\d\d", name)
+    }
+
 
-    Each of ``CONCEPT.csv``, ``DOMAIN.csv`` and so on is a file or a folder of files. They are
-    read as text, because no mode of Spark's CSV reader pads short lines yet notices long ones.
-    A large file is read by many tasks; a first pass counts the lines of each piece, so that all
-    lines get their number without being shuffled.
+def read_releases(spark: SparkSession, *folders: str) -> DataFrame:
+    """The lines of some releases in the form of ``vocabulary_lines``, plus each file's ``path``.
+
+    In a release's folder, each of ``CONCEPT.csv``, ``DOMAIN.csv`` and so on is a file or a folder
+    of files. They are read as text, because no mode of Spark's CSV reader pads short lines yet
+    notices long ones. A large file is read by many tasks; a first pass counts the lines of each
+    piece, so that all lines get their number without being shuffled.
     """
-    expected = set(map(file_name, VOCABULARY_SCHEMAS))
-    paths = [f"{folder}/{name}" for name in Files(spark).names(folder) if name in expected]
+    files, names = Files(spark), [file_name(table) for table in VOCABULARY_SCHEMAS]
+    paths = [f"{folder}/{n}" for folder in folders for n in files.names(folder) if n in names]
     if not paths:
-        return literal_table(spark, [], VOCABULARY_LINES).withColumn("path", F.lit(folder))
+        return literal_table(spark, [], VOCABULARY_LINES).withColumn("path", F.lit(""))
     text = spark.read.text(paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    release, name = (F.regexp_extract("path", _RELEASE_AND_NAME, group) for group in (1, 2))
+    place = F.dense_rank().over(Window.partitionBy(name).orderBy("path"))
     pieces = (
         text.groupBy("path", "piece")
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
@@ -44,15 +60,11 @@ def read_release(spark: SparkSession, folder: str, release_date: date | None = N
             "path",
             "piece",
             (sum_before("lines", ["path"], "piece") + 1 - F.col("first")).alias("shift"),
-            F.xxhash64("path").alias("file_id"),
-            F.regexp_extract("path", r".*/([A-Z_]+\.csv)(/|$)", 1).alias("file_name"),
+            (place * len(names) + F.array_position(F.lit(names), name)).alias("file_id"),
+            release.try_cast("date").alias("release_date"),
+            name.alias("file_name"),
         )
     )
-    return join_lookup(text, reusable(pieces, "pieces"), ["path", "piece"]).select(
-        "file_id",
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        F.lit(release_date).cast("date").alias("release_date"),
-        "file_name",
-        "line_text",
-        "path",
-    )
+    lines = join_lookup(text, reusable(pieces, "pieces"), ["path", "piece"])
+    lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
+    return materialize(lines.select(*VOCABULARY_LINES.names, "path"), "lines")

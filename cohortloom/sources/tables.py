@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.csv_files import read_csv_table
 from cohortloom.sources.files import Files
+from cohortloom.sources.release_files import read_releases, release_folders
 from cohortloom.sources.schemas import SCHEMAS
-from cohortloom.sources.store import Snapshot, TableStore
-
-_SUFFIXES = (".parquet", ".csv.gz", ".csv")
+from cohortloom.sources.store import TableStore
 
 
 class MissingInput(LookupError):
@@ -70,51 +71,62 @@ class Tables:
             raise MissingInput(f"missing input: {', '.join(missing)}")
 
 
+@dataclass(frozen=True)
+class _Found:
+    """How to read a table that was found, and how to tell its state and its real columns."""
+
+    read: Callable[[], DataFrame]
+    signature: Callable[[], list]
+    read_undeclared: Callable[[], DataFrame] | None = None
+
+
 class FolderTables(Tables):
     """Tables found in folders, the first folder that has one winning.
 
     A folder holds ``<table>.parquet``, ``<table>.csv.gz`` or ``<table>.csv``, each one file or a
-    folder of files, or it is the root of a ``TableStore``. Parquet is opened with its declared
-    schema, which costs no Spark job; ``require`` looks at the files themselves.
+    folder of files. It may also be the root of a ``TableStore``, or hold downloaded releases in
+    dated subfolders, which are read as ``vocabulary_lines``. Parquet is opened with its declared
+    schema, which costs no Spark job but shows an absent column as null; ``require`` looks at the
+    files themselves.
     """
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]) -> None:
-        super().__init__(self._read)
+        super().__init__(lambda name: self._find(name).read())
         self._spark = spark
         self._files = Files(spark)
         self._folders = [str(folder).rstrip("/") for folder in folders]
-        self._snapshots: dict[str, Snapshot] = {}
 
     def columns(self, name: str) -> list[str]:
-        place = self._find(name)
-        if isinstance(place, str) and place.endswith(".parquet"):
-            return self._spark.read.parquet(place).columns
-        return super().columns(name)
+        read = self._find(name).read_undeclared
+        return read().columns if read else super().columns(name)
 
     def signature(self, name: str) -> list:
-        place = self._find(name)
-        if isinstance(place, Snapshot):
-            return place.folders(name)
-        return [place, *self._files.signature(place)]
-
-    def _read(self, name: str) -> DataFrame:
-        place = self._find(name)
-        if isinstance(place, Snapshot):
-            return place.read(name)
-        if place.endswith(".parquet"):
-            return self._spark.read.schema(SCHEMAS[name]).parquet(place)
-        return read_csv_table(self._spark, place, SCHEMAS[name])
-
-    def _find(self, name: str) -> str | Snapshot:
+        return self._find(name).signature()
+
+    def _find(self, name: str) -> _Found:
         for folder in self._folders:
-            for suffix in _SUFFIXES:
-                if self._files.exists(f"{folder}/{name}{suffix}"):
-                    return f"{folder}/{name}{suffix}"
-            if folder not in self._snapshots:
-                self._snapshots[folder] = TableStore(self._spark, folder).snapshot()
-            if name in self._snapshots[folder]:
-                return self._snapshots[folder]
-        raise MissingInput(f"table {name} is not in {', '.join(self._folders)}")
+            if found := self._find_in(folder, name):
+                return found
+        raise MissingInput(f"table {name} is in none of the input folders {self._folders}")
+
+    def _find_in(self, folder: str, name: str) -> _Found | None:
+        spark, files, schema = self._spark, self._files, SCHEMAS[name]
+        if files.exists(path := f"{folder}/{name}.parquet"):
+            return _Found(
+                lambda: spark.read.schema(schema).parquet(path),
+                partial(files.signature, path),
+                lambda: spark.read.parquet(path),
+            )
+        for path in (f"{folder}/{name}.csv.gz", f"{folder}/{name}.csv"):
+            if files.exists(path):
+                read = partial(read_csv_table, spark, path, schema)
+                return _Found(read, partial(files.signature, path))
+        if name in (stored := TableStore(spark, folder).snapshot()):
+            return _Found(partial(stored.read, name), partial(stored.folders, name))
+        if name == "vocabulary_lines" and (releases := release_folders(spark, folder)):
+            read = partial(read_releases, spark, *releases.values())
+            return _Found(read, partial(files.signature, folder))
+        return None
 
 
 Source = str | os.PathLike | Sequence[str] | Tables

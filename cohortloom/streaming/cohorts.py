@@ -11,6 +11,7 @@ from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import restrict_to, reusable
 from cohortloom.plans import hospital, omop
 from cohortloom.session import run_together
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore, Update
 from cohortloom.sources.tables import Tables
 from cohortloom.streaming.feed import Feed, maintain
@@ -35,7 +36,7 @@ def keep_patient_index(
     if PATIENT_INDEX not in store:
         unseen = person.selectExpr("*", "date(NULL) AS onset", "date(NULL) AS last_visit")
         store.replace(PATIENT_INDEX, cohorts.anchor_persons(unseen))
-    codes = reusable(omop.case_codes(static, study), "codes")
+    codes = materialize(omop.case_codes(static, study), "codes")
     diagnoses = cohorts.outcome_diagnoses(feed.read(spark, "condition_occurrence"), codes)
     milestones = cohorts.person_milestones(feed.read(spark, "visit_occurrence"), diagnoses)
 

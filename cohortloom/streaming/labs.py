@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortloom.functions.time import add_days
 from cohortloom.operators import features
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import is_large, restrict_to, reusable
-from cohortloom.operators.reshape import FEATURE_NAME
-from cohortloom.operators.temporal import INDEX_DATE, activity_after, anchors_near
+from cohortloom.operators.joins import restrict_to, reusable
+from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.operators.temporal import (
+    INDEX_DATE,
+    activity_after,
+    anchors_near,
+    latest_per_group,
+    point_in_time_join,
+    skip_distant,
+)
 from cohortloom.plans import hospital
 from cohortloom.session import run_together
 from cohortloom.sources.scratch import materialize
@@ -31,18 +37,6 @@ _EARLY_STAYS = f"{EARLY_LABS}_admissions"
 _EARLY_RESULTS = f"{EARLY_LABS}_results"
 
 
-def _charted_around(history: DataFrame, rows: DataFrame, time: str, days_after: int) -> DataFrame:
-    """Skip the part of a long history that was charted outside the times that ``rows`` span.
-
-    Results are stored in order of arrival, so the filter rules out most files by their footers.
-    """
-    if not is_large(history):
-        return history
-    span = rows.agg(F.min(time), add_days(F.max(time), days_after)).first()
-    first, last = (F.lit(moment and moment.isoformat()).cast("timestamp_ntz") for moment in span)
-    return history.where(F.col("charttime").between(first, last) | F.col("charttime").isNull())
-
-
 def _append_unseen(update: Update, table: str, batch: DataFrame) -> DataFrame:
     """Append the results whose ``labevent_id`` a table lacks, and return them.
 
@@ -51,8 +45,8 @@ def _append_unseen(update: Update, table: str, batch: DataFrame) -> DataFrame:
     """
     fresh = batch.dropDuplicates(["labevent_id"])
     if table in update:
-        seen = _charted_around(update.read(table), batch, "charttime", 0).select("labevent_id")
-        fresh = fresh.join(seen, "labevent_id", "left_anti")
+        seen = skip_distant(update.read(table), "charttime", batch, anchor_time="charttime")
+        fresh = fresh.join(seen.select("labevent_id"), "labevent_id", "left_anti")
     return update.append(table, fresh.select(batch.columns))
 
 
@@ -70,19 +64,27 @@ def keep_lab_features(
 ) -> StreamingQuery:
     """Keep the lab features of a fixed cohort current; chart time decides, never arrival.
 
-    The cohort's index is stored at the first start and kept from then on. The stream's state is
-    one time and value per patient and lab.
+    The cohort's index is stored at the first start and kept from then on. Each stored value
+    carries its ``charttime``, against which later arrivals compete.
     """
     if _FIXED_INDEX not in store:
         store.replace(_FIXED_INDEX, hospital.anchors(static))
-    results, index = feed.read(store.spark, "labevents"), store.read(_FIXED_INDEX)
-    last = features.lookback_labs(results, index, study.labs, study.lookback_days)
+    index, cell = store.read(_FIXED_INDEX), ["subject_id", FEATURE_NAME]
+    name = F.coalesce(*[F.when(F.col("itemid") == lab.itemid, lab.name) for lab in study.labs])
+    results = features.panel_results(feed.read(store.spark, "labevents"), study.labs).select(
+        "subject_id", name.alias(FEATURE_NAME), F.col("valuenum").alias(FEATURE_VALUE), "charttime"
+    )
 
-    def merge(touched: DataFrame, update: Update) -> None:
-        cells = features.labs_to_tall(touched, study.labs)
-        update.upsert(LAB_FEATURES, cells, ["subject_id", FEATURE_NAME])
+    def merge(batch: DataFrame, update: Update) -> None:
+        visible = point_in_time_join(batch, index, "subject_id", "charttime", study.lookback_days)
+        rivals = reusable(visible.drop(INDEX_DATE), "results")
+        if LAB_FEATURES in update:
+            stored = restrict_to(update.read(LAB_FEATURES), rivals.select(cell).distinct())
+            rivals = union_all([rivals, stored])
+        winners = latest_per_group(rivals, cell, ["charttime", FEATURE_VALUE])
+        update.upsert(LAB_FEATURES, winners, cell)
 
-    return maintain(store, LAB_FEATURES, feed, last, merge, output_mode="update")
+    return maintain(store, LAB_FEATURES, feed, results, merge)
 
 
 def keep_daily_density(store: TableStore, feed: Feed) -> StreamingQuery:
@@ -148,7 +150,7 @@ def keep_early_admission_labs(store: TableStore, feed: Feed, days: int = 2) -> S
         )
         near = anchors_near(update.read(_EARLY_STAYS), new_results, "subject_id", "charttime", days)
         touched = materialize(union_all([new_stays, near]).distinct(), "admissions")
-        history = _charted_around(update.read(_EARLY_RESULTS), touched, INDEX_DATE, days)
+        history = skip_distant(update.read(_EARLY_RESULTS), "charttime", touched, days_after=days)
         counts = activity_after(touched, history, "subject_id", "charttime", "itemid", days).select(
             "hadm_id",
             "subject_id",

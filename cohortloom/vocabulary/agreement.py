@@ -40,9 +40,11 @@ def code_set_agreement(
     found = union_all(rows.select("concept_id", F.lit(w).alias("way")) for w, rows in ways.items())
     flags = [F.bool_or(F.col("way") == way).alias(way) for way in ways]
     codes = materialize(found.dropna().groupBy("concept_id").agg(*flags), "codes")
-    diagnoses = tables["condition_occurrence"].withColumnRenamed("condition_concept_id", "concept_id")
+    diagnoses = tables["condition_occurrence"].selectExpr(
+        "condition_concept_id AS concept_id", "person_id"
+    )
     persons = (
-        restrict_to(diagnoses.select("concept_id", "person_id"), codes.select("concept_id"))
+        restrict_to(diagnoses, codes.select("concept_id"))
         .groupBy("concept_id")
         .agg(F.count_distinct("person_id").alias("person_count"))
     )

@@ -65,8 +65,8 @@ def _first_problem(table: str) -> str:
     typed = [field.name for field in checked if field.dataType != StringType()]
     faults = [
         ("overlong", "extra_fields", "string(NULL)"),
-        *[(f"{name}_text IS NULL", "missing_required", f"'{name}'") for name in required],
-        *[(f"{name}_text IS NOT NULL AND {name} IS NULL", "bad_value", f"'{name}'") for name in typed],
+        *[(f"{c}_text IS NULL", "missing_required", f"'{c}'") for c in required],
+        *[(f"{c}_text IS NOT NULL AND {c} IS NULL", "bad_value", f"'{c}'") for c in typed],
     ]
     cases = " ".join(
         f"WHEN {test} THEN struct('{fault}' AS fault, {column} AS column_name)"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -14,10 +13,8 @@ from pyspark.sql import functions as F
 from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.profile import row_counts
 from cohortloom.session import run_together
-from cohortloom.sources.files import Files
-from cohortloom.sources.release_files import file_name, read_release
+from cohortloom.sources.release_files import file_name, read_releases, release_folders
 from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import Snapshot, TableStore, Update
 from cohortloom.sources.tables import Source, Tables, open_tables
 from cohortloom.vocabulary.lines import TOLERANT_TABLE, faulty_lines, parse_lines, sound_rows
@@ -72,7 +69,7 @@ def publish_release(store: TableStore, folder: str) -> None:
 
     Lines are checked in the same pass that writes them, and published only if all nine pass.
     """
-    lines = materialize(read_release(store.spark, folder), "release")
+    lines = read_releases(store.spark, folder)
     with store.update() as update:
         writes = [partial(_write_checked, update, lines, table) for table in VOCABULARY_SCHEMAS]
         if objections := list(filter(None, run_together(store.spark, writes))):
@@ -105,16 +102,14 @@ def vocabulary_refresh(
     create_tables(store)
     columns = "release_date date, table_name string, accepted boolean, row_count bigint"
     attempts = [literal_table(spark, [], columns)]
-    for name in Files(spark).names(releases_dir):
-        if not re.fullmatch(r"\d{4}-\d\d-\d\d", name):
-            continue
+    for release, folder in release_folders(spark, releases_dir).items():
         try:
-            publish_release(store, f"{releases_dir}/{name}")
+            publish_release(store, folder)
             accepted = True
         except ReleaseRefused as refusal:
-            log.warning("release %s was refused: %s", name, refusal)
+            log.warning("release %s was refused: %s", release, refusal)
             accepted = False
-        outcome = {"release_date": F.lit(date.fromisoformat(name)), "accepted": F.lit(accepted)}
+        outcome = {"release_date": F.lit(release), "accepted": F.lit(accepted)}
         attempts.append(_stored_counts(store.snapshot()).drop("column_count").withColumns(outcome))
     return union_all(attempts)
 

@@ -45,7 +45,8 @@ cells AS (
                 AND try_cast(cell AS BIGINT) IS NOT NULL
             WHEN 'int' THEN regexp_full_match(cell, '[+-]?[0-9]+')
                 AND try_cast(cell AS INT) IS NOT NULL
-            WHEN 'double' THEN regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            WHEN 'double'
+                THEN regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 AND isfinite(try_cast(cell AS DOUBLE)) IS TRUE
             WHEN 'date' THEN regexp_full_match(cell, '[0-9]{8}') AND cell >= '0001'
                 AND try_strptime(cell, '%Y%m%d') IS NOT NULL
@@ -57,7 +58,8 @@ cells AS (
         END AS severity
     FROM $vocabulary_fields
     JOIN (
-        SELECT file_name, unnest(specs) AS spec, generate_subscripts(specs, 1) AS place FROM declared
+        SELECT file_name, unnest(specs) AS spec, generate_subscripts(specs, 1) AS place
+        FROM declared
     ) USING (file_name)
 )
 SELECT

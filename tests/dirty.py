@@ -9,90 +9,97 @@ from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
 from cohortloom.study import LAB_PANEL
 from tests.examples import ROOT, concept_line, file_lines, link_line
 
-PATIENTS = 40
-NAMES = [lab.name for lab in LAB_PANEL] + ["RDW", "rdw", "RDW ", "a.b", "`q`", "É", "Atrial Fibrillation"]
+PATIENTS = range(40)
+CONCEPTS = [ROOT, *range(24)]
+NAMES = [*[lab.name for lab in LAB_PANEL], "rdw", "RDW ", "a.b", "`q`", "É", "Atrial Fibrillation"]
 TITLES = ["ATRIAL FIBRILLATION and heart failure", "No atrial fibrillation", "Kidney disease", None]
-CODES = ["001", "01", "1", "I48", "I48 "]
+CODES = ["001", "01", "1", "I48"]
+ITEMS = [5, *[lab.itemid for lab in LAB_PANEL]]
 VALUES = [None, -1.5, 0.0, 0.1, 0.1, 7.25, 14.0, 999999.0]
 
 
-def dirty_tables(seed: int) -> dict[str, list[tuple]]:
-    rng = random.Random(seed)
-    pick = rng.choice
-    concepts = [ROOT, *range(24)]
+class DirtyTables:
+    def __init__(self, seed: int) -> None:
+        self.rng = random.Random(seed)
 
-    def patient() -> int:
-        """One patient has a third of all rows, and some ids are unknown."""
-        return pick([1, *rng.sample(range(-2, PATIENTS + 3), 2)])
+    def all(self) -> dict[str, list[tuple]]:
+        return self.standard_model() | self.hospital() | {"vocabulary_lines": self.downloads()}
+
+    def pick(self, *choices):
+        return self.rng.choice(choices)
 
-    def day() -> date:
-        return date(2019, 1, 1) + timedelta(90 * rng.randrange(9) + rng.randrange(4))
+    def repeated(self, rows: list) -> list:
+        return rows + self.rng.choices(rows, k=len(rows) // 4)
+
+    def patient(self) -> int:
+        """One patient has a third of all rows, and some ids are unknown."""
+        return self.pick(1, *self.rng.sample([-1, 99, *PATIENTS], 2))
 
-    def time() -> datetime:
-        return datetime.combine(day(), datetime.min.time()) + timedelta(microseconds=pick([0, 0, 1]))
+    def day(self) -> date:
+        return date(2019, 1, 1) + timedelta(90 * self.rng.randrange(9) + self.rng.randrange(4))
 
-    def many(count: int, make) -> list[tuple]:
-        return [make(number) for number in range(count)]
+    def time(self) -> datetime:
+        return datetime(*self.day().timetuple()[:3], microsecond=self.pick(0, 0, 1))
 
-    def repeated(rows: list) -> list:
-        return rows + rng.choices(rows, k=len(rows) // 4)
+    def standard_model(self) -> dict[str, list[tuple]]:
+        pick, patient, day = self.pick, self.patient, self.day
+        known = [(c, pick(*NAMES), pick("S", None), pick(None, None, "U")) for c in CONCEPTS[3:-2]]
+        known += [(c, "Outcome", "S") for c in CONCEPTS[:3]]
+        links = [(ROOT, 0), (ROOT, 5), *[(pick(*CONCEPTS), pick(*CONCEPTS)) for _ in range(40)]]
+        return {
+            "concept": [*known, (100, "FEMALE", "S"), (101, "MALE", None), (99, "male", "S", "D")],
+            "concept_ancestor": self.repeated(links),
+            "person": [(n, pick(*range(1930, 2030)), pick(100, 101, 101, 99, 7)) for n in PATIENTS],
+            "visit_occurrence": [(patient(), day()) for _ in range(150)],
+            "condition_occurrence": [(patient(), pick(*CONCEPTS), day()) for _ in range(300)],
+            "measurement": [
+                (patient(), pick(*CONCEPTS), day(), pick(*VALUES), pick(None, 3, 77))
+                for _ in range(2000)
+            ],
+        }
 
-    def levels() -> str:
-        return f"{rng.randrange(3)}\t{rng.randrange(3)}"
+    def hospital(self) -> dict[str, list[tuple]]:
+        pick, patient, time = self.pick, self.patient, self.time
+        bills = [
+            (patient(), pick(*range(130)), pick(*CODES, "I48 ", None), pick(9, 10, None))
+            for _ in range(150)
+        ]
+        results = [
+            (n, patient(), pick(*ITEMS), pick(None, *[time()] * 9), pick(*VALUES), pick(None, ""))
+            for n in range(1200)
+        ]
+        return {
+            "patients": [
+                (n, pick("F", "F", "M", "M", "f", None), pick(None, -1, 0, 18, 55, 89, 90))
+                for n in PATIENTS
+            ],
+            "admissions": [(patient(), n, time()) for n in range(120)],
+            "d_icd_diagnoses": [(code, v, pick(*TITLES)) for code in CODES for v in (9, 10)],
+            "diagnoses_icd": self.repeated(bills),
+            "labevents": self.repeated(results),
+        }
 
-    makers = {
-        "concept": lambda _: concept_line(
-            pick(concepts), pick(NAMES), pick(["", "", "D"]), pick(["ICD9", "ICD10", "x"]), "0.01"
-        ),
-        "concept_ancestor": lambda _: f"{pick([ROOT, pick(concepts)])}\t{pick(concepts)}\t{levels()}",
-        "concept_relationship": lambda _: link_line(
-            pick(concepts), pick(concepts), pick(["Is a", "Maps to", "Concept replaced by"])
-        ),
-        "concept_synonym": lambda _: f"{pick([*concepts, 'x'])}\t{pick(NAMES)}\t1",
-        "domain": lambda number: f"d{number}\t{pick(NAMES)}\t{number}",
-    }
+    def downloads(self) -> list[tuple]:
+        pick, lines = self.pick, []
+        makers = {
+            "concept": lambda c: concept_line(
+                c, pick(*NAMES), pick("", "", "D"), pick("ICD9", "ICD10", "x"), pick("0.01", "1")
+            ),
+            "concept_ancestor": lambda c: f"{pick(*CONCEPTS)}\t{c}\t{pick(0, 1)}\t{pick(0, 1, 2)}",
+            "concept_relationship": lambda c: link_line(
+                c, pick(*CONCEPTS), pick("Is a", "Maps to", "Concept replaced by")
+            ),
+            "concept_synonym": lambda c: f"{pick(c, c, 'x')}\t{pick(*NAMES)}\t1",
+        }
+        for release in (date(2023, 1, 1), date(2024, 1, 1), date(2024, 1, 1)):
+            for table, make in makers.items():
+                rows = self.repeated([make(pick(*CONCEPTS)).split("\t") for _ in range(40)])
+                lines += self.damaged_file(release, table, rows)
+        return lines
 
-    def release_file(release: date, table: str) -> list[tuple]:
+    def damaged_file(self, release: date, table: str, rows: list[list[str]]) -> list[tuple]:
         names = VOCABULARY_SCHEMAS[table].names
-        order = rng.sample(range(len(names)), len(names))
-        rows = [names, *[line.split("\t") for line in repeated(many(40, makers[table]))]]
-        first, *lines = ["\t".join(row[at] for at in order) for row in rows]
-        damaged = [pick([*[line] * 12, "", line + "\t", line[:-3], " " + line]) for line in lines]
-        return file_lines(release, table, first, *damaged)
-
-    releases = [date(2023, 1, 1), date(2024, 1, 1), date(2024, 1, 1)]
-    return {
-        "concept": [(c, pick(NAMES), pick(["S", None]), pick([None, None, None, "U"])) for c in concepts[:-2]]
-        + [(100, "FEMALE", "S"), (101, "MALE", None), (99, "male", "S", "D")],
-        "concept_ancestor": repeated(
-            [(ROOT, 0), (ROOT, 1), *many(50, lambda _: (pick(concepts), pick(concepts)))]
-        ),
-        "person": many(PATIENTS, lambda n: (n, rng.randrange(1930, 2030), pick([100, 100, 101, 99, 5]))),
-        "visit_occurrence": many(150, lambda _: (patient(), day())),
-        "condition_occurrence": repeated(many(250, lambda _: (patient(), pick(concepts), day()))),
-        "measurement": repeated(
-            many(1500, lambda _: (patient(), pick(concepts), day(), pick(VALUES), pick([None, 3, 77])))
-        ),
-        "patients": many(
-            PATIENTS, lambda n: (n, pick(["F", "F", "M", "M", "f", None]), pick([None, -1, 0, 18, 55, 89, 90]))
-        ),
-        "admissions": many(120, lambda n: (patient(), n, time())),
-        "d_icd_diagnoses": [(code, version, pick(TITLES)) for code in CODES[:-1] for version in (9, 10)],
-        "diagnoses_icd": repeated(
-            many(150, lambda _: (patient(), rng.randrange(130), pick([*CODES, None]), pick([9, 10, None])))
-        ),
-        "labevents": repeated(
-            many(
-                1200,
-                lambda n: (
-                    n,
-                    patient(),
-                    pick([5, *[lab.itemid for lab in LAB_PANEL]]),
-                    pick([None, *[time()] * 9]),
-                    pick(VALUES),
-                    pick([None, "", " ", "NULL", 'a,"b"\nc\\']),
-                ),
-            )
-        ),
-        "vocabulary_lines": [line for r in releases for table in makers for line in release_file(r, table)],
-    }
+        order = self.rng.sample(range(len(names)), len(names))
+        first, *lines = ["\t".join(row[at] for at in order) for row in [names, *rows]]
+        lines = [self.pick(*[line] * 12, "", line + "\t", line[:-3], " " + line) for line in lines]
+        return file_lines(release, table, first, *lines)

@@ -20,7 +20,7 @@ def test_blocks_pool_to_the_exact_pairwise_correlations(spark):
     subjects += [{"lonely": 1.0}, {"once": 1.0, "plain": 2.0}]
     expected = []
     for a, b in combinations(sorted({name for subject in subjects for name in subject}), 2):
-        if both := [(subject[a], subject[b]) for subject in subjects if a in subject and b in subject]:
+        if both := [(has[a], has[b]) for has in subjects if a in has and b in has]:
             x, y = zip(*both)
             varies = len(set(x)) > 1 and len(set(y)) > 1
             expected.append((a, b, len(both), statistics.correlation(x, y) if varies else None))

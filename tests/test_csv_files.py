@@ -35,7 +35,7 @@ def test_files_of_one_table_may_order_their_columns_differently(spark, tmp_path)
     folder = tmp_path / "a delivery"
     folder.mkdir()
     (folder / "1.csv.gz").write_bytes(gzip.compress(b"icd_code,icd_version,long_title\n0389,9,A\n"))
-    second = '﻿LONG_TITLE,extra,icd_version,icd_code\r\n"B, ""b""",x,10,007\r\n"",x,9,1\r\n'
+    second = '\ufeffLONG_TITLE,extra,icd_version,icd_code\r\n"B, ""b""",x,10,007\r\n"",x,9,1\r\n'
     (folder / "2.csv").write_bytes(second.encode())
     (folder / "3.csv").write_bytes(b"")
     assert_rows(
@@ -52,7 +52,8 @@ def test_ingest_keeps_every_value_and_fails_whole_on_a_bad_one(spark, folder_of,
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for name in HOSPITAL_SCHEMAS:
             write_csv_table(given[name], f"{delivery}/{name}.csv.gz")
-        profile = {r[:2]: r[2:] for r in jobs.hospital_extract_ingest(spark, delivery, root).collect()}
+        report = jobs.hospital_extract_ingest(spark, delivery, root).collect()
+    profile = {row[:2]: row[2:] for row in report}
     stored = TableStore(spark, root).snapshot()
     for name in HOSPITAL_SCHEMAS:
         assert_rows(stored.read(name), given[name], tolerance=0)
@@ -62,7 +63,8 @@ def test_ingest_keeps_every_value_and_fails_whole_on_a_bad_one(spark, folder_of,
     assert profile["patients", "anchor_age"] == (4, 1, 3, None)
     assert_rows(hospital.diagnosis_labels(spark, root), [(1, 1), (2, 0), (3, 0)])
 
-    (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_age,anchor_year\n1,F,1.5,2150\n")
+    bad_age = "subject_id,gender,anchor_age,anchor_year\n1,F,1.5,2150\n"
+    (tmp_path / "patients.csv").write_text(bad_age)
     with pytest.raises(Exception, match="patients.csv"):
         jobs.hospital_extract_ingest(spark, [tmp_path, delivery], root)
     assert TableStore(spark, root).snapshot().folders("admissions") == stored.folders("admissions")

@@ -7,7 +7,9 @@ import pytest
 from cohortloom.reports import estimates
 from tests.support import data_dir, run_sql
 
-PERSONS_PER_CONCEPT = "SELECT outcome_concept_id, count(*) FROM $multi_outcome_case_index GROUP BY 1"
+PERSONS_PER_CONCEPT = """
+    SELECT outcome_concept_id, count(*) FROM $multi_outcome_case_index GROUP BY ALL
+"""
 PATIENTS_PER_TEST = """
     SELECT itemid, coalesce(year(charttime)::TEXT, 'all'), count(DISTINCT subject_id)
     FROM labevents

@@ -27,10 +27,10 @@ def closure_by_walking(edges):
     ]
 
 
-def random_hierarchy(seed, first, size):
+def random_hierarchy(seed, size):
     rng = random.Random(seed)
-    nodes = range(first + 1, first + size)
-    return [(n, rng.randrange(max(first, n - 4), n)) for n in nodes for _ in range(rng.randint(1, 2))]
+    children = [node for node in range(1, size) for _ in range(rng.randint(1, 2))]
+    return [(child, rng.randrange(max(0, child - 4), child)) for child in children]
 
 
 # Every pair has a direct edge, yet the longest path has eleven.
@@ -42,7 +42,7 @@ CYCLES = [(200, 201), (201, 202), (202, 200), (203, 200), (202, 204), (203, 204)
     "edges",
     [
         [(1, 1)],
-        random_hierarchy(1, 0, 25) + [(3, 3)],
+        random_hierarchy(1, 25) + [(3, 3)],
         SHORTCUTS + CYCLES + [(204, 111), (300, 301), (301, 300)],
     ],
     ids=["self edge", "hierarchy", "shortcuts and cycles"],

@@ -3,6 +3,7 @@
 import pytest
 
 from cohortloom import Criteria, Lab, Study, Tables
+from cohortloom.operators import sampling
 from cohortloom.plans import hospital
 from cohortloom.reports import exploration, summaries
 from tests.examples import HOSPITAL, WBC, moment
@@ -114,7 +115,7 @@ def test_coverage_lists_a_label_that_nobody_has(spark, folder_of):
     assert {row[3:] for row in coverage if row.target_ecg_afib == 1} == {(0, 0, None)}
 
 
-def test_sample_is_exact_uniform_and_independent_of_layout(spark):
+def test_sample_is_exact_uniform_and_independent_of_layout(spark, monkeypatch):
     patients = spark.range(40_000).toDF("subject_id")
 
     def draw(rows, **parameters):
@@ -127,3 +128,5 @@ def test_sample_is_exact_uniform_and_independent_of_layout(spark):
     for tenth in range(10):
         assert sum(subject // 4000 == tenth for subject in drawn) == pytest.approx(1000, abs=120)
     assert draw(patients.limit(5)) == list(range(5))
+    monkeypatch.setattr(sampling, "MAX_MERGED_SAMPLE", 0)
+    assert draw(patients) == drawn

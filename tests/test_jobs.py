@@ -43,7 +43,8 @@ def test_a_run_rebuilds_only_what_is_unfinished_or_out_of_date(spark, folder_of,
     assert built() == []
     assert built(criteria=Criteria(min_age=18)) == [stages.FILTERED_MATRIX]
     pq.write_table(arrow_table("measurement", []), Path(folder) / "measurement.parquet")
-    assert built(lookback_days=30) == sorted([stages.TALL_FEATURES, stages.WIDE_MATRIX, *after_labs])
+    after_measurements = [stages.TALL_FEATURES, stages.WIDE_MATRIX]
+    assert built(lookback_days=30) == sorted(after_measurements + after_labs)
 
 
 def test_a_run_refuses_to_start_without_a_needed_column(spark, folder_of, tmp_path):
@@ -72,7 +73,7 @@ def test_all_stages_hold_one_draw_and_filters_reuse_its_matrix(spark, example, t
 
 @pytest.fixture
 def delivered(spark, folder_of):
-    """Turns earlier and newly arrived rows into the earlier tables, the history and the delivery."""
+    """Turns earlier and newly arrived rows into earlier tables, history and delivery."""
 
     def make(earlier, arrived):
         whole = folder_of(**{name: rows + arrived.get(name, []) for name, rows in earlier.items()})

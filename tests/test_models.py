@@ -11,6 +11,8 @@ from tests.support import auc_by_ranks, data_dir, newton_fit, run_sql
 
 STUDY = Study()
 LAB_COLUMNS = list(STUDY.lab_columns.values())
+TERMS = [*STUDY.lab_columns, "intercept"]
+MATRIX_COLUMNS = ", ".join([f"{STUDY.label} int", *[f"{lab} double" for lab in LAB_COLUMNS]])
 CELL_COLUMNS = "person_id bigint, feature_name string, feature_value double"
 
 
@@ -30,10 +32,10 @@ def best_single_auc(features: pd.DataFrame, labels) -> float:
 
 
 def test_lab_models_are_the_maximum_likelihood_fits(spark, matrices):
-    fitted = labs.lab_outcome_model(spark, data_dir("sf0.01")).toPandas().set_index(["cohort", "term"])
+    fitted = labs.lab_outcome_model(spark, data_dir("sf0.01")).toPandas()
     assert len(fitted) == 10
     for cohort, matrix in matrices.items():
-        terms = fitted.loc[cohort].loc[[*STUDY.lab_columns, "intercept"]]
+        terms = fitted[fitted.cohort == cohort].set_index("term").loc[TERMS]
         expected = newton_fit(standardized(matrix, matrix), matrix[STUDY.label])
         assert list(terms.coefficient) == pytest.approx(expected, abs=1e-8)
         assert list(terms.lab_mean[:4]) == pytest.approx(list(matrix[LAB_COLUMNS].mean()))
@@ -56,7 +58,7 @@ def test_validation_scores_both_cohorts_with_the_first_cohorts_model(spark, matr
 @pytest.mark.parametrize("labels", [[0, 1, 0, 1, 1], [0, 0, 1, 1, 1], [1] * 5], ids=str)
 def test_constant_absent_and_duplicate_labs_do_not_break_the_fit(spark, labels):
     rows = [(label, 0.1, None, float(n), float(n)) for n, label in enumerate(labels)]
-    matrix = literal_table(spark, rows, f"{STUDY.label} int, {' double, '.join(LAB_COLUMNS)} double")
+    matrix = literal_table(spark, rows, MATRIX_COLUMNS)
     model = labs.fit_lab_model(matrix, STUDY)
     assert [term.coefficient for term in model[:2]] == [0, 0]
     scores = [score for (score,) in matrix.select(labs.risk(model, STUDY)).collect()]
@@ -68,14 +70,17 @@ def test_portable_scores_beat_every_single_lab_in_the_other_cohort(spark, matric
     patients = matrices["extract"].merge(scores, on=["subject_id", STUDY.label], validate="1:1")
     assert len(patients) == len(scores) == len(matrices["extract"])
     assert patients.score.between(0, 1).all()
-    filled, label = patients[LAB_COLUMNS].fillna(patients[LAB_COLUMNS].mean()), patients[STUDY.label]
+    values, label = patients[LAB_COLUMNS], patients[STUDY.label]
+    filled = values.fillna(values.mean())
     assert auc_by_ranks(patients.score, label) >= best_single_auc(filled, label)
-    assert TableStore(spark, tmp_path).snapshot().names == [labs.PORTABLE_MODEL, labs.PORTABLE_SCORES]
+    stored = TableStore(spark, tmp_path).snapshot()
+    assert stored.names == [labs.PORTABLE_MODEL, labs.PORTABLE_SCORES]
 
 
 def test_held_out_scores_beat_every_single_feature(spark, tmp_path):
     folder = data_dir("sf0.01")
-    scores = sparse.omop_outcome_scores(spark, folder, str(tmp_path)).toPandas().set_index("person_id")
+    scores = sparse.omop_outcome_scores(spark, folder, str(tmp_path)).toPandas()
+    scores = scores.set_index("person_id")
     cells = run_sql(folder, "FROM $omop_matrix_build").df()
     assert sorted(scores.index) == sorted(cells.person_id.unique())
     wide = cells.pivot_table("feature_value", "person_id", "feature_name").reindex(scores.index)

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from cohortloom.functions.chance import lot
 from cohortloom.operators import ranks
 from cohortloom.operators.frames import literal_table
 from tests.support import assert_rows, settings
@@ -37,7 +38,8 @@ def by_group(readings):
 
 def test_exact_median(spark, readings, either_size):
     rows = literal_table(spark, readings, "name string, value double, label int")
-    expected = [(g, statistics.median(v for v, _ in seen)) for g, seen in by_group(readings).items()]
+    groups = by_group(readings).items()
+    expected = [(group, statistics.median(value for value, _ in seen)) for group, seen in groups]
     assert_rows(ranks.exact_median(rows, ["name"], "value"), expected, tolerance=1e-15)
 
 
@@ -53,8 +55,8 @@ def test_area_under_curve_counts_every_pair(spark, readings):
 
 def test_rows_are_numbered_without_gaps_whatever_the_partitioning(spark):
     rows = spark.range(900).selectExpr("id", "least(id % 10, 2) AS team")
-    numbered = ranks.number_rows(rows, ["team"], "id", seed=1).collect()
+    numbered = ranks.number_rows(rows, ["team"], "id", lot("id", 1)).collect()
     for team, size in enumerate([90, 90, 720]):
         assert sorted(row.position for row in numbered if row.team == team) == list(range(size))
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert_rows(ranks.number_rows(rows.repartition(5), ["team"], "id", seed=1), numbered)
+        assert_rows(ranks.number_rows(rows.repartition(5), ["team"], "id", lot("id", 1)), numbered)

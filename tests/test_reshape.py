@@ -7,7 +7,7 @@ from cohortloom.operators.frames import literal_table
 from cohortloom.sources.scratch import materialize
 from tests.support import assert_rows, settings
 
-AWKWARD_NAMES = ["Hb", "HB", "hb", "Hb ", "a.b", "a%2Eb", "`tick`", 'say "x"', "back\\", "Hb#2", "µ"]
+AWKWARD_NAMES = ["Hb", "HB", "hb", "Hb ", "a.b", "a%2Eb", "`q`", 'a "b"', "back\\", "Hb#2", "µ"]
 TALL_COLUMNS = "id bigint, feature_name string, feature_value double"
 
 

@@ -16,11 +16,13 @@ ALL_RISK_SETS = """
         FROM person JOIN visit_occurrence USING (person_id) GROUP BY ALL
     ),
     candidates AS (
-        SELECT observed.*, index_date AS onset FROM observed LEFT JOIN $case_index ON person_id = other
+        SELECT observed.*, index_date AS onset
+        FROM observed LEFT JOIN $case_index ON person_id = other
     )
     SELECT person_id, coalesce(list(other ORDER BY other) FILTER (other IS NOT NULL), [])
     FROM person JOIN $case_index USING (person_id)
-    LEFT JOIN candidates ON index_date BETWEEN since AND till AND (onset IS NULL OR onset > index_date)
+    LEFT JOIN candidates
+        ON index_date BETWEEN since AND till AND (onset IS NULL OR onset > index_date)
     GROUP BY ALL
 """
 

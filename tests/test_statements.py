@@ -4,8 +4,41 @@ import pytest
 
 from cohortloom.catalog import QUERIES
 from cohortloom.statements import has_statement
+from tests.dirty import DirtyTables
+from tests.examples import write_tables
 from tests.support import assert_matches_sql, data_dir, plan_of
 
+# The queries in which ties, nulls, repeats and cycles have most to decide.
+SENSITIVE_TO_DIRT = [
+    "admission_lab_matrix",
+    "cohort_comparison",
+    "concept_closure_rebuild",
+    "first_admission_measurement_profile",
+    "inclusion_attrition",
+    "lookahead_audit",
+    "measurement_screening",
+    "measurement_unit_audit",
+    "omop_lookback_lab_matrix",
+    "omop_matrix_build",
+    "reference_integrity_audit",
+]
+
+# The reports whose rows are fixed, and how many they have.
+FIXED_ROWS = {
+    "case_count_reconciliation": 1,
+    "cohort_comparison": 7,
+    "inclusion_attrition": 6,
+    "lab_cohort_summary": 5,
+    "lookback_window_coverage": 40,
+    "portable_model_validation": 2,
+    "reference_integrity_audit": 12,
+}
+
+
+@pytest.fixture(scope="module")
+def dirty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("dirty"), **DirtyTables(seed=1).all())
+
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_statement(spark, name):
@@ -15,3 +48,13 @@ def test_query_matches_its_statement(spark, name):
     plan = plan_of(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_DIRT)
+def test_query_matches_its_statement_on_dirty_tables(spark, dirty, name):
+    assert_matches_sql(QUERIES[name](spark, dirty), dirty, f"FROM ${name}")
+
+
+@pytest.mark.parametrize("name", FIXED_ROWS)
+def test_a_report_keeps_its_rows_when_there_are_no_patients(spark, folder_of, name):
+    assert len(QUERIES[name](spark, folder_of()).collect()) == FIXED_ROWS[name]

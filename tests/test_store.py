@@ -83,6 +83,7 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_DIR: folder})
 
-    assert scratch.new_folder(session("hdfs://shared/"), "x").startswith("hdfs://shared/cohortloom/")
+    folder = scratch.new_folder(session("hdfs://shared/"), "index")
+    assert folder.startswith("hdfs://shared/cohortloom/app/index-")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.shared_folder(session(None))

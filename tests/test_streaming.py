@@ -1,6 +1,5 @@
-"""Streams end in the state that a batch job gives, however the rows arrive and wherever they stop."""
+"""Streams end as a batch job would, however the rows arrive and wherever they are stopped."""
 
-import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cohortloom import TableStore, open_tables
 from cohortloom.streaming import cohorts, labs
 from cohortloom.streaming.feed import Feed
-from tests.examples import BOTH_STUDIES, HOSPITAL, MCHC, RDW, UREA, WBC, arrow_table, moment
+from tests.examples import HOSPITAL, MCHC, RDW, STANDARD_MODEL, UREA, WBC, arrow_table, moment
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -31,19 +30,13 @@ def deliver(feed, **tables):
         pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def replay(feed, names, start):
-    """Deliver the example tables shuffled and in two halves, restarting the stream in between."""
-    shuffled = {n: random.Random(1).sample(BOTH_STUDIES[n], len(BOTH_STUDIES[n])) for n in names}
-    for half in (0, 1):
-        deliver(feed, **{name: rows[half::2] for name, rows in shuffled.items()})
-        start().awaitTermination()
-
-
-def test_patient_index(spark, example, store, feed):
-    static = open_tables(spark, example)
-    streamed = ["visit_occurrence", "condition_occurrence"]
-    replay(feed, streamed, lambda: cohorts.keep_patient_index(store, feed, static))
-    assert_matches_sql(store.read(cohorts.PATIENT_INDEX), example, "FROM $patient_index")
+def test_chart_time_decides_between_lab_results_not_arrival(spark, example, store, feed):
+    results = HOSPITAL["labevents"]
+    for rows in (results[5:], results[3:5], results[:3]):
+        deliver(feed, labevents=rows)
+        labs.keep_lab_features(store, feed, open_tables(spark, example)).awaitTermination()
+    stored = store.read(labs.LAB_FEATURES).drop("charttime")
+    assert_matches_sql(stored, example, "FROM $lookback_lab_features")
 
 
 def test_a_diagnosis_counts_once_its_admission_arrives(spark, example, store, feed):
@@ -75,20 +68,18 @@ def crash_once(monkeypatch, published):
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_lab_features_survive_a_crash(spark, example, store, feed, monkeypatch, published):
-    def run():
-        labs.keep_lab_features(store, feed, open_tables(spark, example)).awaitTermination()
+def test_patient_index_survives_a_crash(spark, example, store, feed, monkeypatch, published):
+    def deliver_and_run(third):
+        streamed = ("visit_occurrence", "condition_occurrence")
+        deliver(feed, **{name: STANDARD_MODEL[name][third::3] for name in streamed})
+        cohorts.keep_patient_index(store, feed, open_tables(spark, example)).awaitTermination()
 
-    results = HOSPITAL["labevents"]
-    deliver(feed, labevents=results[8:])
-    run()
-    deliver(feed, labevents=results[3:8])
+    deliver_and_run(1)
     crash_once(monkeypatch, published)
     with pytest.raises(StreamingQueryException, match="cluster lost"):
-        run()
-    deliver(feed, labevents=results[:3])
-    run()
-    assert_matches_sql(store.read(labs.LAB_FEATURES), example, "FROM $lookback_lab_features")
+        deliver_and_run(0)
+    deliver_and_run(2)
+    assert_matches_sql(store.read(cohorts.PATIENT_INDEX), example, "FROM $patient_index")
 
 
 def test_results_delivered_again_are_stored_once(example, store, feed, either_size):

@@ -27,10 +27,9 @@ def timeline():
         return rng.choice([1, 1, 1, 2, 3, rng.randrange(30)])
 
     anchors = [(number, key(), time()) for number in range(200)]
-    events = [
-        (key(), rng.choice([None, *[time()] * 9]), rng.randrange(4), rng.choice([None, -1.0, 2.0, 5.5]))
-        for _ in range(500)
-    ]
+    values = [None, -1.0, 2.0, 5.5]
+    events = [(key(), time(), rng.randrange(4), rng.choice(values)) for _ in range(450)]
+    events += [(key(), None, 0, 9.0) for _ in range(20)]
     return anchors, events + events[:50]
 
 
@@ -68,7 +67,10 @@ def test_activity_after(spark, timeline, days, either_size):
         seen = within(events, key, time, time + timedelta(days))
         first = min((event[1] for event in seen), default=None)
         expected.append((number, key, time, len(seen), len({event[2] for event in seen}), first))
-    frames = literal_table(spark, anchors, ANCHOR_COLUMNS), literal_table(spark, events, EVENT_COLUMNS)
+    frames = (
+        literal_table(spark, anchors, ANCHOR_COLUMNS),
+        literal_table(spark, events, EVENT_COLUMNS),
+    )
     assert_rows(temporal.activity_after(*frames, "key", "at", "kind", days), expected)
     near = {row.anchor for row in temporal.anchors_near(*frames, "key", "at", days).collect()}
     assert near >= {row[0] for row in expected if row[3]}

@@ -1,11 +1,11 @@
-"""Vocabulary releases. The lines below are made up for the tests, many of them broken on purpose."""
+"""Vocabulary releases. The lines below are made up for the tests, many broken on purpose."""
 
 from datetime import date
 
 import pytest
 
 from cohortloom import TableStore, open_tables
-from cohortloom.sources.release_files import file_name, read_release
+from cohortloom.sources.release_files import file_name, read_releases
 from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
 from cohortloom.vocabulary import agreement, loads, releases
 from tests.examples import (
@@ -105,7 +105,7 @@ def test_lines_of_a_file_read_by_many_tasks_keep_their_numbers(spark, tmp_path,
     lines = [f"{n}\tsynonym {n}\t1" if n % 50 else "" for n in range(2, 600)]
     folder = write_release(tmp_path / "release", concept_synonym=lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = read_release(spark, folder).where("file_name = 'CONCEPT_SYNONYM.csv'")
+        read = read_releases(spark, folder).where("file_name = 'CONCEPT_SYNONYM.csv'")
         expected = enumerate([header("concept_synonym"), *lines], 1)
         assert_rows(read.select("line_no", "line_text"), expected)
 
@@ -116,9 +116,11 @@ def test_a_refresh_replaces_all_nine_tables_or_none(spark, tmp_path, caplog):
     write_release(tmp_path / "in/2023-01-01", concept=good, domain=None)
     write_release(tmp_path / "in/2023-02-01", concept=good, concept_synonym=synonyms)
     write_release(tmp_path / "in/2023-03-01", domain=["A\ta\t1"], drug_strength=["1\t2"])
-    report = loads.vocabulary_refresh(spark, str(tmp_path / "in"), str(tmp_path / "store")).collect()
+    counts = loads.vocabulary_refresh(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    report = counts.collect()
     assert len(report) == 27
-    assert {(r.release_date.month, r.accepted) for r in report} == {(1, False), (2, True), (3, False)}
+    verdicts = {(row.release_date.month, row.accepted) for row in report}
+    assert verdicts == {(1, False), (2, True), (3, False)}
     assert_rows(
         [(r.release_date.month, r.table_name, r.row_count) for r in report if r.row_count],
         [(month, table, 2) for month in (2, 3) for table in ("concept", "concept_synonym")],
@@ -127,12 +129,19 @@ def test_a_refresh_replaces_all_nine_tables_or_none(spark, tmp_path, caplog):
     assert "DRUG_STRENGTH.csv, line 2: missing_required in valid_start_date" in caplog.text
 
 
+def test_queries_read_a_folder_of_downloads_as_their_lines(spark, tmp_path):
+    write_release(tmp_path / str(SPRING), domain=["A\ta\t1", "B\tb\ttwo"])
+    write_release(tmp_path / str(AUTUMN), domain=["C\tc\t3"])
+    assert_rows(loads.load_domain(spark, tmp_path), [(SPRING, "A", "a", 1), (AUTUMN, "C", "c", 3)])
+
+
 def test_creating_tables_leaves_existing_ones_alone(spark, example, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("concept", open_tables(spark, example)["concept"].where("concept_id = 11"))
     listed = loads.vocabulary_create_tables(spark, example, store.root).collect()
     assert [row.table_name for row in listed] == sorted(VOCABULARY_SCHEMAS)
-    assert [row for row in listed if row.row_count] == [("concept", 10, 1), ("concept_ancestor", 4, 8)]
+    filled = [row for row in listed if row.row_count]
+    assert filled == [("concept", 10, 1), ("concept_ancestor", 4, 8)]
     before = store.snapshot()
     loads.create_tables(store)
     assert all(store.snapshot().folders(name) == before.folders(name) for name in before.names)
@@ -143,7 +152,8 @@ def two_releases(folder_of):
     def concepts(release, *lines):
         return file_lines(release, "concept", header("concept"), *lines)
 
-    installed = [(1, "Same"), (2, "Gone"), (3, "Old"), (4, "Dead", None, "D"), (5, "Live"), (6, "Six")]
+    installed = [(1, "Same"), (2, "Gone"), (3, "Old"), (5, "Live"), (6, "Six")]
+    installed.append((4, "Dead", None, "D"))
     autumn = [
         concept_line(1, "Same"),
         concept_line(3, "Overruled"),
@@ -153,7 +163,8 @@ def two_releases(folder_of):
         concept_line(7, "Broken", start="20201301"),
     ]
     lines = concepts(SPRING, concept_line(7, "Seven"), concept_line(3, "Spring"))
-    lines += concepts(AUTUMN, *autumn) + concepts(AUTUMN, concept_line(3, "old"), concept_line(8, "New"))
+    lines += concepts(AUTUMN, *autumn)
+    lines += concepts(AUTUMN, concept_line(3, "old"), concept_line(8, "New"))
     return folder_of(concept=installed, vocabulary_lines=lines)
 
 
