@@ -67,8 +67,7 @@ def fit_lab_model(matrix: DataFrame, study: Study, robust: bool = False) -> list
         for lab in describe(scaled, study.lab_columns).collect()
     }
     varying = [term for term in terms.values() if term.lab_sd]
-    features = [term.feature(study) for term in varying] or [F.lit(0.0)]
-    fit = fit_logistic(matrix, features, study.label)
+    fit = fit_logistic(matrix, [term.feature(study) for term in varying], study.label)
     for term, coefficient in zip(varying, fit.coefficients):
         terms[term.term] = replace(term, coefficient=coefficient)
     return [*terms.values(), Term(INTERCEPT, coefficient=fit.intercept)]

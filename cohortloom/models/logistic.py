@@ -1,20 +1,28 @@
-"""Logistic regression on a few columns, fitted by Spark and applied as a plain expression."""
+"""Logistic regression on a few columns, fitted by aggregates and applied as a plain expression."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.statistics import sigmoid
+
+log = logging.getLogger(__name__)
+
+_MAX_PASSES = 100
+_NEGLIGIBLE_GAIN = 1e-9
+_LOSS_NOISE = 1e-9
+
 
 @dataclass(frozen=True)
 class LogisticFit:
     intercept: float
-    coefficients: list[float]
+    coefficients: Sequence[float]
 
     def log_odds(self, features: Sequence[Column]) -> Column:
         terms = [value * weight for value, weight in zip(features, self.coefficients, strict=True)]
@@ -22,20 +30,52 @@ class LogisticFit:
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[Column], label: str, weight: str | None = None
+    rows: DataFrame,
+    features: Sequence[Column],
+    label: str,
+    weight: str | None = None,
+    start: LogisticFit | None = None,
 ) -> LogisticFit:
     """The unpenalised maximum-likelihood fit of a 0/1 label, with an intercept.
 
-    Newton steps reach full precision in a handful of passes, and each pass sends back only a
-    small matrix per task. Without any rows all coefficients are 0.
+    With ``weight``, a row stands for that many subjects. Each pass is one aggregate of loss, slope
+    and curvature, and Newton's method needs only a handful. A step that makes the fit worse is
+    halved: Spark's own Newton solver never does that, and a filler such as 999999 can make it
+    diverge. Coefficients that the rows leave open stay at their ``start``, by default 0.
     """
-    training = rows.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        F.col(label).cast("double").alias("label"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
-    )
-    if training.isEmpty():
-        return LogisticFit(0.0, [0.0] * len(features))
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=50)
-    model = solver.fit(training)
-    return LogisticFit(model.intercept, model.coefficients.toArray().tolist())
+    names = [f"x{at}" for at in range(len(features))]
+    given = [*features, F.col(label), F.col(weight) if weight else F.lit(1)]
+    design = rows.select([value.cast("double") for value in given]).toDF(*names, "y", "w")
+    y, w, eta, risk, *inputs = map(F.col, ["y", "w", "eta", "risk", *names])
+    terms, upper = [F.lit(1.0), *inputs], np.triu_indices(len(inputs) + 1)
+    softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+    residual, variance = w * (y - risk), w * risk * (1 - risk)
+    sums = [
+        F.sum(w * (softplus - y * eta)),
+        F.array([F.sum(residual * term) for term in terms]),
+        F.array([F.sum(variance * terms[i] * terms[j]) for i, j in zip(*upper)]),
+    ]
+
+    def as_fit(point: np.ndarray) -> LogisticFit:
+        return LogisticFit(float(point[0]), point[1:].tolist())
+
+    step = np.zeros(len(terms))
+    best = np.array([start.intercept, *start.coefficients]) if start else step
+    best_loss = np.inf
+    for _ in range(_MAX_PASSES):
+        scored = design.withColumn("eta", as_fit(best + step).log_odds(inputs))
+        loss, slope, triangle = scored.withColumn("risk", sigmoid(eta)).agg(*sums).collect()[0]
+        if loss is None:
+            break
+        if loss > best_loss * (1 + _LOSS_NOISE):
+            step = step / 2
+            continue
+        best, best_loss = best + step, loss
+        curvature = np.zeros((len(terms), len(terms)))
+        curvature[upper] = curvature.T[upper] = triangle
+        step = np.linalg.lstsq(curvature, slope, rcond=1e-13)[0]
+        if step @ slope < _NEGLIGIBLE_GAIN:
+            break
+    else:
+        log.warning("the fit of %s had not settled after %d passes", label, _MAX_PASSES)
+    return as_fit(best + step)

@@ -45,7 +45,8 @@ def forward_selection(matrix: SparseMatrix, size: int) -> DataFrame:
             break
         chosen[int(statistics.argmax())] = float(statistics.max())
         inputs = [_value_at(position) for position in chosen]
-        fit = fit_logistic(rows, inputs, "label")
+        extended = LogisticFit(fit.intercept, [*fit.coefficients, 0.0])
+        fit = fit_logistic(rows, inputs, "label", start=extended)
         panels.append(fit.log_odds(inputs))
 
     having = matrix.moments[0].sum(axis=0)

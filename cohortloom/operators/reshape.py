@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
 from cohortloom.operators.frames import collect_bounded, literal_table
-from cohortloom.operators.joins import shuffle_partitions
+from cohortloom.operators.joins import is_large, shuffle_partitions
 
 FEATURE_NAME = "feature_name"
 FEATURE_VALUE = "feature_value"
@@ -62,7 +62,9 @@ def pivot_features(
         return subjects
     cells = tall.groupBy(key, FEATURE_NAME).agg(F.max(FEATURE_VALUE).alias(FEATURE_VALUE))
     # Without a fixed count, Spark would merge these small partitions just before they grow wide.
-    cells = cells.repartition(shuffle_partitions(cells), key).hint("merge")
+    cores = tall.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, shuffle_partitions(tall)) if is_large(tall) else cores
+    cells = cells.repartition(partitions, key).hint("merge")
     wide = (
         subjects.join(cells, key, "left")
         .groupBy(subjects.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,18 @@ class Files:
         finally:
             stream.close()
 
+    def parquet_has(self, path: str, columns: Iterable[str]) -> bool:
+        """Whether the footer of the first Parquet file at or below a path names all the columns."""
+        system, located = self._locate(path)
+        listing = system.listFiles(located, True)
+        while listing.hasNext():
+            file = listing.next().getPath()
+            if file.getName().endswith(".parquet") and "/_temporary/" not in file.toString():
+                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                schema = reader.readFooter(self._conf, file).getFileMetaData().getSchema()
+                return all(schema.containsField(column) for column in columns)
+        return False
+
     def create(self, path: str, text: str) -> None:
         """Write a small file that must not exist yet."""
         system, located = self._locate(path)

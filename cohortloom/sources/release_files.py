@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import literal_table
-from cohortloom.operators.joins import join_lookup, reusable
+from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.ranks import sum_before
 from cohortloom.sources.files import Files
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
@@ -24,6 +24,9 @@ def file_name(table: str) -> str:
     return f"{table.upper()}.csv"
 
 
+_FILE_NAMES = [file_name(table) for table in VOCABULARY_SCHEMAS]
+
+
 def release_folders(spark: SparkSession, downloads: str) -> dict[date, str]:
     """The subfolders that are named by a release date, such as ``2024-02-29``, oldest first."""
     return {
@@ -41,8 +44,8 @@ def read_releases(spark: SparkSession, *folders: str) -> DataFrame:
     notices long ones. A large file is read by many tasks; a first pass counts the lines of each
     piece, so that all lines get their number without being shuffled.
     """
-    files, names = Files(spark), [file_name(table) for table in VOCABULARY_SCHEMAS]
-    paths = [f"{folder}/{n}" for folder in folders for n in files.names(folder) if n in names]
+    files = Files(spark)
+    paths = [f"{folder}/{n}" for folder in folders for n in files.names(folder) if n in _FILE_NAMES]
     if not paths:
         return literal_table(spark, [], VOCABULARY_LINES).withColumn("path", F.lit(""))
     text = spark.read.text(paths, recursiveFileLookup=True).select(
@@ -51,20 +54,31 @@ def read_releases(spark: SparkSession, *folders: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    # Persisting pins how the files are split, which otherwise follows the number of executors and
+    # could change between the two passes.
+    text.persist()
+    try:
+        lines = join_lookup(text, _pieces(text), ["path", "piece"])
+        lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
+        return materialize(lines.select(*VOCABULARY_LINES.names, "path"), "lines")
+    finally:
+        text.unpersist()
+
+
+def _pieces(text: DataFrame) -> DataFrame:
+    """For each piece of a file: which file it is, and the ``shift`` from serial to line number."""
     release, name = (F.regexp_extract("path", _RELEASE_AND_NAME, group) for group in (1, 2))
     place = F.dense_rank().over(Window.partitionBy(name).orderBy("path"))
-    pieces = (
+    file_id = place * len(_FILE_NAMES) + F.array_position(F.lit(_FILE_NAMES), name)
+    return (
         text.groupBy("path", "piece")
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
         .select(
             "path",
             "piece",
             (sum_before("lines", ["path"], "piece") + 1 - F.col("first")).alias("shift"),
-            (place * len(names) + F.array_position(F.lit(names), name)).alias("file_id"),
+            file_id.alias("file_id"),
             release.try_cast("date").alias("release_date"),
             name.alias("file_name"),
         )
     )
-    lines = join_lookup(text, reusable(pieces, "pieces"), ["path", "piece"])
-    lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
-    return materialize(lines.select(*VOCABULARY_LINES.names, "path"), "lines")

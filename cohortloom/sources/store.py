@@ -34,8 +34,18 @@ VERSIONS = "_versions"
 MAX_CHANGE_SETS = 12
 
 
+class ConcurrentUpdate(RuntimeError):
+    """A table changed while an update to it was being prepared, so that update was dropped."""
+
+
 @dataclass(frozen=True)
 class _Table:
+    """A table's entry in a version file.
+
+    ``parts`` are the folders of its rows, each under its partition value or else its own name;
+    ``changes`` are the folders of later upserts by ``key``, oldest first.
+    """
+
     schema: dict
     parts: dict[str, str] = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
@@ -64,8 +74,8 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table. They differ after every change to its rows."""
-        table = self._tables[name]
-        return [*table.parts.values(), *table.changes]
+        table = self._tables.get(name)
+        return [*table.parts.values(), *table.changes] if table else []
 
     def read(self, name: str) -> DataFrame:
         if name not in self:
@@ -150,6 +160,13 @@ class Update(Snapshot):
         kept = {value: folder for value, folder in table.parts.items() if value not in values}
         self._set(name, replace(table, parts=kept))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder, unless it already has just one per partition."""
+        table = self._tables[name]
+        if all(label == folder for label, folder in table.parts.items()):
+            folder = self._write(name, self.read(name))
+            self._set(name, replace(table, parts={folder: folder}, changes=[]))
+
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values about a table; they become visible together with its rows."""
         table = self._tables[name]
@@ -206,17 +223,16 @@ class TableStore:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Publish every change made in the block at its end, or none if it raises."""
-        update = Update(self.snapshot())
+        base = self.snapshot()
+        update = Update(base)
         yield update
         if update.changed:
-            self._publish(update.changed)
+            self._publish(base, update.changed)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that appends or upserts have spread over many folders as one folder."""
         with self.update() as update:
-            notes = update.notes(name)
-            update.replace(name, update.read(name))
-            update.note(name, **notes)
+            update.compact(name)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to expire."""
@@ -233,9 +249,11 @@ class TableStore:
             if f"{name}/{write}" not in used
         ]
 
-    def _publish(self, changed: Mapping[str, _Table]) -> None:
+    def _publish(self, base: Snapshot, changed: Mapping[str, _Table]) -> None:
         with self._lock:
-            self.snapshot()
+            current = self.snapshot()
+            if moved := [name for name in changed if current.folders(name) != base.folders(name)]:
+                raise ConcurrentUpdate(f"another writer has changed {', '.join(moved)}")
             tables = {**self._tables, **changed}
             draft = f"{self.root}/{VERSIONS}/draft-{uuid.uuid4().hex}"
             self._files.create(draft, json.dumps({name: asdict(t) for name, t in tables.items()}))

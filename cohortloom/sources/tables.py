@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.csv_files import read_csv_table
 from cohortloom.sources.files import Files
+from cohortloom.sources.parquet_files import read_parquet_table
 from cohortloom.sources.release_files import read_releases, release_folders
 from cohortloom.sources.schemas import SCHEMAS
 from cohortloom.sources.store import TableStore
 
+_READERS = {".parquet": read_parquet_table, ".csv.gz": read_csv_table, ".csv": read_csv_table}
+
 
 class MissingInput(LookupError):
     """A table or column that a job needs is not among its inputs."""
@@ -50,10 +53,6 @@ class Tables:
         """The same inputs with some tables exchanged."""
         return Tables(self.__getitem__, **frames)
 
-    def columns(self, name: str) -> list[str]:
-        """The columns that a table really has."""
-        return self[name].columns
-
     def signature(self, name: str) -> list | None:
         """A value that changes when the table does, or ``None`` if that cannot be told."""
         return None
@@ -65,7 +64,7 @@ class Tables:
             if name not in self:
                 missing.append(name)
                 continue
-            present = {column.lower() for column in self.columns(name)}
+            present = {column.lower() for column in self[name].columns}
             missing += [f"{name}.{column}" for column in columns if column not in present]
         if missing:
             raise MissingInput(f"missing input: {', '.join(missing)}")
@@ -73,11 +72,10 @@ class Tables:
 
 @dataclass(frozen=True)
 class _Found:
-    """How to read a table that was found, and how to tell its state and its real columns."""
+    """How to read a table that was found, and how to tell its state."""
 
     read: Callable[[], DataFrame]
     signature: Callable[[], list]
-    read_undeclared: Callable[[], DataFrame] | None = None
 
 
 class FolderTables(Tables):
@@ -85,9 +83,7 @@ class FolderTables(Tables):
 
     A folder holds ``<table>.parquet``, ``<table>.csv.gz`` or ``<table>.csv``, each one file or a
     folder of files. It may also be the root of a ``TableStore``, or hold downloaded releases in
-    dated subfolders, which are read as ``vocabulary_lines``. Parquet is opened with its declared
-    schema, which costs no Spark job but shows an absent column as null; ``require`` looks at the
-    files themselves.
+    dated subfolders, which are read as ``vocabulary_lines``.
     """
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]) -> None:
@@ -96,10 +92,6 @@ class FolderTables(Tables):
         self._files = Files(spark)
         self._folders = [str(folder).rstrip("/") for folder in folders]
 
-    def columns(self, name: str) -> list[str]:
-        read = self._find(name).read_undeclared
-        return read().columns if read else super().columns(name)
-
     def signature(self, name: str) -> list:
         return self._find(name).signature()
 
@@ -111,16 +103,9 @@ class FolderTables(Tables):
 
     def _find_in(self, folder: str, name: str) -> _Found | None:
         spark, files, schema = self._spark, self._files, SCHEMAS[name]
-        if files.exists(path := f"{folder}/{name}.parquet"):
-            return _Found(
-                lambda: spark.read.schema(schema).parquet(path),
-                partial(files.signature, path),
-                lambda: spark.read.parquet(path),
-            )
-        for path in (f"{folder}/{name}.csv.gz", f"{folder}/{name}.csv"):
-            if files.exists(path):
-                read = partial(read_csv_table, spark, path, schema)
-                return _Found(read, partial(files.signature, path))
+        for suffix, reader in _READERS.items():
+            if files.exists(path := f"{folder}/{name}{suffix}"):
+                return _Found(partial(reader, spark, path, schema), partial(files.signature, path))
         if name in (stored := TableStore(spark, folder).snapshot()):
             return _Found(partial(stored.read, name), partial(stored.folders, name))
         if name == "vocabulary_lines" and (releases := release_folders(spark, folder)):

@@ -65,6 +65,20 @@ def test_constant_absent_and_duplicate_labs_do_not_break_the_fit(spark, labels):
     assert sum(scores) == pytest.approx(sum(labels), abs=1e-3)
 
 
+def test_fillers_do_not_throw_the_fit_off(spark):
+    # With this seed, unguarded Newton steps overshoot and diverge.
+    rng = np.random.default_rng(22)
+    values = pd.DataFrame(rng.normal(20, 3, (120, 4)), columns=LAB_COLUMNS)
+    labels = (rng.random(120) < 1 / (1 + np.exp(2.5 - (values.rdw - 20) / 2))).astype(int)
+    for name in LAB_COLUMNS:
+        values.loc[rng.integers(0, 120, 2), name] = rng.choice([999999, -999, 3000], 2)
+    rows = [(label, *row) for label, row in zip(labels, values.itertuples(index=False))]
+    model = labs.fit_lab_model(literal_table(spark, rows, MATRIX_COLUMNS), STUDY)
+    design = standardized(values, values).assign(intercept=1)
+    risk = (1 + np.tanh(design @ [term.coefficient for term in model] / 2)) / 2
+    assert list(design.T @ (labels - risk)) == pytest.approx([0] * 5, abs=1e-7)
+
+
 def test_portable_scores_beat_every_single_lab_in_the_other_cohort(spark, matrices, tmp_path):
     scores = labs.portable_risk_scores(spark, data_dir("sf0.01"), str(tmp_path)).toPandas()
     patients = matrices["extract"].merge(scores, on=["subject_id", STUDY.label], validate="1:1")

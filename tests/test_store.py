@@ -72,6 +72,14 @@ def test_compacting_keeps_rows_and_notes(store, rows):
     assert_rows(compacted.read("log"), [(0, "x"), (1, "x"), (2, "x")])
 
 
+def test_an_update_cannot_undo_one_that_overtook_it(spark, store, rows):
+    store.replace("a", rows((1, "first")))
+    with pytest.raises(store_module.ConcurrentUpdate), store.update() as slow:
+        slow.append("a", rows((2, "slow")))
+        TableStore(spark, store.root).replace("a", rows((3, "quick")))
+    assert_rows(store.read("a"), [(3, "quick")])
+
+
 def test_rows_of_another_shape_are_refused(store, rows):
     store.replace("a", rows())
     with pytest.raises(ValueError, match="holds struct<id:int"), store.update() as update:

@@ -58,10 +58,10 @@ def crash_once(monkeypatch, published):
     """Stop the next batch just before, or just after, the store publishes it."""
     publish = TableStore._publish
 
-    def failing(self, changed):
+    def failing(*arguments):
         monkeypatch.undo()
         if published:
-            publish(self, changed)
+            publish(*arguments)
         raise ConnectionError("cluster lost")
 
     monkeypatch.setattr(TableStore, "_publish", failing)
