@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
 from cohortloom.operators.frames import collect_bounded, literal_table
-from cohortloom.operators.joins import is_large, shuffle_partitions
+from cohortloom.operators.joins import input_bytes, shuffle_partitions
 
 FEATURE_NAME = "feature_name"
 FEATURE_VALUE = "feature_value"
 
+_TALL_BYTES_PER_TASK = 256 << 10
 _UNSAFE_IN_COLUMN = re.compile(r'[.`"\\%#\x00-\x1f]')
 
 
@@ -61,10 +62,7 @@ def pivot_features(
     if not columns:
         return subjects
     cells = tall.groupBy(key, FEATURE_NAME).agg(F.max(FEATURE_VALUE).alias(FEATURE_VALUE))
-    # Without a fixed count, Spark would merge these small partitions just before they grow wide.
-    cores = tall.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, shuffle_partitions(tall)) if is_large(tall) else cores
-    cells = cells.repartition(partitions, key).hint("merge")
+    cells = cells.repartition(_pivot_tasks(tall), key).hint("merge")
     wide = (
         subjects.join(cells, key, "left")
         .groupBy(subjects.columns)
@@ -74,6 +72,12 @@ def pivot_features(
     return wide.toDF(*subjects.columns, *columns.values())
 
 
+def _pivot_tasks(tall: DataFrame) -> int:
+    """Left to itself, Spark would merge small partitions just before their rows grow wide."""
+    most = max(tall.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(tall))
+    return min(most, 1 + input_bytes(tall) // _TALL_BYTES_PER_TASK)
+
+
 def matrix_cells(wide: DataFrame, fixed: Sequence[str]) -> DataFrame:
     """Undo ``pivot_features``: the ``fixed`` columns with each non-null feature and its value.
 

@@ -77,7 +77,8 @@ def _first_problem(table: str) -> str:
 
 def faulty_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that have a problem, with their text, ``fault`` and ``column_name``."""
-    return parsed.where("problem IS NOT NULL").select(*VOCABULARY_LINES.names, "problem.*")
+    line = [name for name in [*VOCABULARY_LINES.names, "path"] if name in parsed.columns]
+    return parsed.where("problem IS NOT NULL").selectExpr(*line, "problem.*")
 
 
 def sound_rows(parsed: DataFrame, table: str, *leading: str) -> DataFrame:
