@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.catalog import QUERIES
 from cohortloom.plans.jobs import run_studies, study_inventory
 from cohortloom.session import create_session
+from cohortloom.sources.release_files import read_releases
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import MissingInput, open_tables
 from cohortloom.streaming import cohorts, labs
@@ -50,7 +51,7 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _vocabulary(spark: SparkSession, args: argparse.Namespace) -> None:
-    publish_release(TableStore(spark, args.store), args.release)
+    publish_release(TableStore(spark, args.store), read_releases(spark, args.release))
     _show(table_row_counts(spark, args.store))
 
 

@@ -169,7 +169,7 @@ def fit_sparse_model(matrix: SparseMatrix, folds: Collection[int]) -> SparseMode
         F.concat("positions", F.transform("positions", lambda at: at + width)),
         F.concat(F.array_repeat(F.lit(1.0), F.size("positions")), scaling.values()),
     )
-    solver = LogisticRegression(regParam=persons**-0.5, elasticNetParam=0.5, tol=1e-4)
+    solver = LogisticRegression(regParam=persons**-0.5, elasticNetParam=0.5, maxIter=25, tol=1e-4)
     training = rows.select("label", vector.alias("features")).persist()
     try:
         model = solver.fit(training)

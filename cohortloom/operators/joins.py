@@ -94,6 +94,19 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(rows, keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
+def skip_outside(history: DataFrame, column: str, span: DataFrame) -> DataFrame:
+    """Spare a join the part of a long history that lies outside ``span``, one row of two ends.
+
+    Rows are usually stored in the order of their arrival, so a filter on time or id rules out most
+    files by their footers. It only saves work: a short history is returned whole.
+    """
+    if not is_large(history):
+        return history
+    ends = span.toDF("first", "last").selectExpr("string(first)", "string(last)").first()
+    kind = history.schema[column].dataType
+    return history.where(F.col(column).between(*[F.lit(end).cast(kind) for end in ends]))
+
+
 def entries_in_use(dictionary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Cut a dictionary that is too big to broadcast down to the keys that ``rows`` use.
 

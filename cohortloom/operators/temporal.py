@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.time import add_days, in_window, period
 from cohortloom.operators.frames import one_row_each, union_all
-from cohortloom.operators.joins import is_large, join_lookup, restrict_to, reusable
+from cohortloom.operators.joins import join_lookup, restrict_to, reusable, skip_outside
 
 INDEX_DATE = "index_date"
 
@@ -52,24 +52,11 @@ def point_in_time_join(
 
 
 def skip_distant(
-    events: DataFrame,
-    time: str,
-    anchors: DataFrame,
-    days_before: int = 0,
-    days_after: int = 0,
-    anchor_time: str = INDEX_DATE,
+    events: DataFrame, time: str, anchors: DataFrame, days_before: int = 0, days_after: int = 0
 ) -> DataFrame:
-    """Spare reading the part of a long history that lies outside the span of all anchors' windows.
-
-    Events are usually stored in the order of their arrival, so the filter rules out most files by
-    their footers. It only saves work: a short history is returned whole, and undated events stay.
-    """
-    if not is_large(events):
-        return events
-    ends = (add_days(F.min(anchor_time), -days_before), add_days(F.max(anchor_time), days_after))
-    span = anchors.agg(*[end.cast("string") for end in ends]).first()
-    first, last = (F.lit(end).cast(events.schema[time].dataType) for end in span)
-    return events.where(F.col(time).between(first, last) | F.col(time).isNull())
+    """``skip_outside`` the span of time that the windows of all anchors cover."""
+    first, last = add_days(F.min(INDEX_DATE), -days_before), add_days(F.max(INDEX_DATE), days_after)
+    return skip_outside(events, time, anchors.agg(first, last))
 
 
 def latest_values(

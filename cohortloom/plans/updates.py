@@ -36,7 +36,10 @@ def store_lab_matrix(store: TableStore, history: Tables, study: Study = DEFAULT_
 def merge_hospital_delivery(
     store: TableStore, history: Tables, delivery: Tables, study: Study = DEFAULT_STUDY
 ) -> None:
-    """Merge new patients, admissions, diagnoses or lab results into the stored lab matrix."""
+    """Merge new patients, admissions, diagnoses or lab results into the stored lab matrix.
+
+    The ``patients`` of the history decide who belongs in it; for a sampled matrix, give the sample.
+    """
     stored = store.read(LAB_MATRIX)
     touched = [
         delivery[name] for name in ("patients", "admissions", "diagnoses_icd") if name in delivery

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators import features
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import restrict_to, reusable
+from cohortloom.operators.joins import restrict_to, reusable, skip_outside
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
 from cohortloom.operators.temporal import (
     INDEX_DATE,
@@ -41,12 +41,13 @@ def _append_unseen(update: Update, table: str, batch: DataFrame) -> DataFrame:
     """Append the results whose ``labevent_id`` a table lacks, and return them.
 
     The table itself remembers what was seen, since a repeat can come years later and stream state
-    would have to hold every id for ever. A repeat has the chart time of its original.
+    would have to hold every id for ever.
     """
     fresh = batch.dropDuplicates(["labevent_id"])
     if table in update:
-        seen = skip_distant(update.read(table), "charttime", batch, anchor_time="charttime")
-        fresh = fresh.join(seen.select("labevent_id"), "labevent_id", "left_anti")
+        span = batch.agg(F.min("labevent_id"), F.max("labevent_id"))
+        seen = skip_outside(update.read(table).select("labevent_id"), "labevent_id", span)
+        fresh = fresh.join(seen, "labevent_id", "left_anti")
     return update.append(table, fresh.select(batch.columns))
 
 

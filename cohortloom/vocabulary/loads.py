@@ -64,12 +64,11 @@ def vocabulary_create_tables(
     return _stored_counts(store.snapshot())
 
 
-def publish_release(store: TableStore, folder: str) -> None:
-    """Replace all nine tables with the files in ``folder``, or raise ``ReleaseRefused``.
+def publish_release(store: TableStore, lines: DataFrame) -> None:
+    """Replace all nine tables with the lines of one release, or raise ``ReleaseRefused``.
 
     Lines are checked in the same pass that writes them, and published only if all nine pass.
     """
-    lines = read_releases(store.spark, folder)
     with store.update() as update:
         writes = [partial(_write_checked, update, lines, table) for table in VOCABULARY_SCHEMAS]
         if objections := list(filter(None, run_together(store.spark, writes))):
@@ -78,7 +77,8 @@ def publish_release(store: TableStore, folder: str) -> None:
 
 def _write_checked(update: Update, lines: DataFrame, table: str) -> str | None:
     """Write one table of a release, and return what speaks against publishing it, if anything."""
-    place = F.when(F.isnotnull("problem"), F.struct("path", "line_no", "problem"))
+    file = "path" if "path" in lines.columns else "file_name"
+    place = F.when(F.isnotnull("problem"), F.struct(file, "line_no", "problem"))
     seen = Observation()
     parsed = parse_lines(lines, table).observe(seen, F.count("*"), F.min(place))
     update.replace(table, sound_rows(parsed, table))
@@ -102,9 +102,11 @@ def vocabulary_refresh(
     create_tables(store)
     columns = "release_date date, table_name string, accepted boolean, row_count bigint"
     attempts = [literal_table(spark, [], columns)]
-    for release, folder in release_folders(spark, releases_dir).items():
+    folders = release_folders(spark, releases_dir)
+    lines = read_releases(spark, *folders.values())
+    for release in folders:
         try:
-            publish_release(store, folder)
+            publish_release(store, lines.where(F.col("release_date") == release))
             accepted = True
         except ReleaseRefused as refusal:
             log.warning("release %s was refused: %s", release, refusal)

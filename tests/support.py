@@ -20,6 +20,13 @@ from cohortloom.statements import expand
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# The tests run many short jobs, for which the JVM's quick compiler alone is fastest.
+_SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+}
+
 # Settings under which small tables take the paths meant for huge ones: nothing is broadcast,
 # hot keys are salted and shared results are written out.
 AS_IF_HUGE = {
@@ -31,8 +38,7 @@ AS_IF_HUGE = {
 
 
 def start_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    spark = create_session("local[*]", settings)
+    spark = create_session("local[*]", _SESSION_SETTINGS)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
