@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.catalog import QUERIES
 from cohortloom.plans.jobs import run_studies, study_inventory
 from cohortloom.session import create_session
+from cohortloom.sources.csv_files import write_csv_table
 from cohortloom.sources.release_files import read_releases
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import MissingInput, open_tables
@@ -58,10 +59,12 @@ def _vocabulary(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = open_tables(spark, args.input)
     result = _call(QUERIES[args.name], spark, tables, study=args.study, out_dir=args.store)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
+    if not args.save:
         _show(result, args.rows)
+    elif args.save.endswith((".csv", ".csv.gz")):
+        write_csv_table(result, args.save)
+    else:
+        result.write.parquet(args.save)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run one query", "input")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--save", help="write the result to this new Parquet folder")
+    query.add_argument("--save", help="new folder for the result: Parquet, .csv or .csv.gz")
     query.add_argument("--rows", type=int, default=50, help="rows to print without --save")
 
     stream = command("stream", _stream, "keep a stored table current as files arrive", "store")

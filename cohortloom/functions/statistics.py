@@ -35,11 +35,6 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def decade(age: Column) -> Column:
-    """The multiple of ten at or below an age."""
-    return (F.floor(age / 10) * 10).cast("int")
-
-
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

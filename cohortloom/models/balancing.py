@@ -18,15 +18,21 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.chance import lot
-from cohortloom.functions.statistics import decade, moments, sigmoid, standardized_difference
+from cohortloom.functions.demographics import (
+    HOSPITAL_GENDERS,
+    OMOP_GENDERS,
+    age_at_index,
+    decade,
+    female,
+)
+from cohortloom.functions.statistics import moments, sigmoid, standardized_difference
 from cohortloom.models.logistic import fit_logistic
 from cohortloom.operators import cohorts
 from cohortloom.operators.frames import collect_bounded, literal_table, one_row_each, union_all
-from cohortloom.operators.joins import reusable
 from cohortloom.operators.ranks import number_rows
+from cohortloom.operators.sizing import reusable
 from cohortloom.plans import hospital, omop
-from cohortloom.reports.summaries import HOSPITAL_GENDERS, OMOP_GENDERS, age_at_index, female
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, Tables, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study

@@ -15,8 +15,8 @@ from cohortloom.operators.ranks import area_under_curve
 from cohortloom.operators.summary import describe
 from cohortloom.plans.hospital import lab_feature_matrix
 from cohortloom.plans.omop import omop_lookback_lab_matrix
+from cohortloom.scratch import materialize
 from cohortloom.session import run_together
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study

@@ -14,7 +14,7 @@ from cohortloom.models.sparse import SparseMatrix
 from cohortloom.operators.frames import literal_table, one_row_each
 from cohortloom.operators.ranks import area_under_curve
 from cohortloom.plans import omop
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 

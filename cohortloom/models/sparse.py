@@ -31,8 +31,8 @@ from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.ranks import area_under_curve
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
 from cohortloom.plans import omop
+from cohortloom.scratch import materialize
 from cohortloom.session import run_together
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study

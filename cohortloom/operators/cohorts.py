@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.codesets import BILLING_CODE
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import join_lookup, reusable
+from cohortloom.operators.joins import join_lookup
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, latest
 from cohortloom.study import Criteria
 

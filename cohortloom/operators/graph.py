@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import join_lookup
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 
 _PAIR = ["source", "target"]
 

@@ -14,64 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
-from cohortloom.sources.scratch import materialize
+from cohortloom.operators.sizing import (
+    fits_broadcast,
+    input_bytes,
+    is_large,
+    is_tiny,
+    shuffle_partitions,
+    spark_will_broadcast,
+)
+from cohortloom.scratch import materialize
 
-# Session settings, in bytes: the input that one task handles with ease, and the largest lookup
-# table that is sent to every executor.
-SMALL_INPUT_BYTES = "spark.cohortloom.smallInputBytes"
-BROADCAST_BYTES = "spark.cohortloom.broadcastBytes"
-_DEFAULT_BYTES = {SMALL_INPUT_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20}
-
-_TINY_SHARE_OF_SMALL = 1 / 16
 _KEY_SAMPLE_BYTES = 16 << 20
 _MIN_KEY_SAMPLE = 1e-6
 _SALTS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 500
 
 
-def _setting(rows: DataFrame, key: str) -> int:
-    return int(rows.sparkSession.conf.get(key, str(_DEFAULT_BYTES[key])))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """Size of everything that a plan reads, from file sizes; very large where it is unknown."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
-
-
-def is_large(rows: DataFrame) -> bool:
-    """Whether a plan reads so much that extra passes to lay it out well pay off."""
-    return input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES)
-
-
-def reusable(rows: DataFrame, purpose: str) -> DataFrame:
-    """Rows that several branches of a plan read: written once if they are costly to compute."""
-    return materialize(rows, purpose) if is_large(rows) else rows
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table, text and nested values included, against the broadcast limit."""
-    row_bytes = F.lit(8 * (len(rows.columns) + 1))
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
-        elif kind.startswith(("array", "map", "struct")):
-            row_bytes += F.coalesce(F.octet_length(F.to_json(quoted(name))), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(rows, BROADCAST_BYTES)
-
-
-def _can_leave_to_spark(rows: DataFrame, lookup: DataFrame) -> bool:
-    """Whether the rows are too few to matter, or Spark already knows that the lookup is small."""
-    if input_bytes(rows) <= _TINY_SHARE_OF_SMALL * _setting(rows, SMALL_INPUT_BYTES):
-        return True
-    estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -82,7 +40,7 @@ def join_lookup(
     ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if rows.isStreaming or _can_leave_to_spark(rows, lookup):
+    if rows.isStreaming or is_tiny(rows) or spark_will_broadcast(lookup):
         return rows.join(lookup, keys, how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.chance import LOT_BITS
 from cohortloom.operators.frames import join_null_safe
-from cohortloom.operators.joins import shuffle_partitions
+from cohortloom.operators.sizing import shuffle_partitions
 
 _BANDS_PER_DOUBLING = 4096
 _BELOW_ANY_EXPONENT = 1100

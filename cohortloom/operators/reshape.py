@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
 from cohortloom.operators.frames import collect_bounded, literal_table
-from cohortloom.operators.joins import input_bytes, shuffle_partitions
+from cohortloom.operators.sizing import input_bytes, shuffle_partitions
 
 FEATURE_NAME = "feature_name"
 FEATURE_VALUE = "feature_value"

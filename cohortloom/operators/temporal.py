@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.time import add_days, in_window, period
 from cohortloom.operators.frames import one_row_each, union_all
-from cohortloom.operators.joins import join_lookup, restrict_to, reusable, skip_outside
+from cohortloom.operators.joins import join_lookup, restrict_to, skip_outside
+from cohortloom.operators.sizing import reusable
 
 INDEX_DATE = "index_date"
 

@@ -10,7 +10,7 @@ from cohortloom.operators.joins import entries_in_use, join_lookup
 from cohortloom.operators.risk_sets import draw_controls
 from cohortloom.operators.temporal import INDEX_DATE
 from cohortloom.plans.omop import case_index
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 from cohortloom.sources.tables import Source, Tables, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 

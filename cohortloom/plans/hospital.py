@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.text import contains_phrase
 from cohortloom.operators import codesets, cohorts, features
-from cohortloom.operators.joins import restrict_to, reusable
+from cohortloom.operators.joins import restrict_to
 from cohortloom.operators.sampling import fixed_size_sample
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, asof_join
 from cohortloom.sources.tables import Source, Tables, open_tables
 from cohortloom.study import DEFAULT_STUDY, Outcome, Study

@@ -8,17 +8,19 @@ features.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators import codesets, cohorts, features
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import reusable
 from cohortloom.operators.profile import case_counts
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE, pivot_features
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, latest_values
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
+from cohortloom.session import run_together
 from cohortloom.sources.tables import Source, Tables, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 
@@ -170,9 +172,11 @@ def omop_wide_matrix(
     tables = open_tables(spark, source)
     index = reusable(patient_index(spark, tables, study), "index")
     tall = all_features(tables, index.drop("is_target"), study)
+    persons = described_persons(tables, index, study)
     if feature_names is None:
-        tall = materialize(tall, "features")
-    return pivot_features(described_persons(tables, index, study), tall, "person_id", feature_names)
+        writes = [partial(materialize, persons, "persons"), partial(materialize, tall, "features")]
+        persons, tall = run_together(spark, writes)
+    return pivot_features(persons, tall, "person_id", feature_names)
 
 
 def case_count_reconciliation(

@@ -54,7 +54,8 @@ class StudyRun:
 
     Each table is stored with a fingerprint of the parameters, input files and earlier tables
     that it was built from. With ``resume``, a table whose fingerprint still holds is kept;
-    without, every table is replaced. ``built`` lists the tables that this run wrote.
+    without, every table is replaced. Inputs given as DataFrames rather than folders cannot be
+    fingerprinted, and always count as changed. ``built`` lists the tables that this run wrote.
     """
 
     tables: Tables

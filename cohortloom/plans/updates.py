@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from cohortloom.operators import features
 from cohortloom.operators.changes import change_set
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import restrict_to, reusable
+from cohortloom.operators.joins import restrict_to
 from cohortloom.operators.reshape import FEATURE_NAME
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, point_in_time_join, skip_distant
 from cohortloom.plans import hospital, omop
 from cohortloom.plans.stages import LAB_MATRIX, PATIENT_INDEX, with_lab_names
+from cohortloom.scratch import materialize
 from cohortloom.session import run_together
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Tables
 from cohortloom.study import DEFAULT_STUDY, Study

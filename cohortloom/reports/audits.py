@@ -9,8 +9,9 @@ from cohortloom.functions.statistics import sample_sd
 from cohortloom.operators.codesets import valid_concepts
 from cohortloom.operators.features import MEASUREMENT_PREFIX
 from cohortloom.operators.frames import literal_table, union_all
-from cohortloom.operators.joins import join_lookup, reusable
+from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.reshape import FEATURE_NAME
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, point_in_time_join
 from cohortloom.plans import hospital, omop
 from cohortloom.sources.tables import Source, open_tables

@@ -9,7 +9,7 @@ from cohortloom.operators.codesets import BILLING_CODE
 from cohortloom.operators.summary import describe
 from cohortloom.plans import hospital
 from cohortloom.plans.designs import under_ancestors
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 

@@ -12,9 +12,10 @@ from cohortloom.functions.time import in_window
 from cohortloom.operators.codesets import concept_names
 from cohortloom.operators.features import panel_results, result_values
 from cohortloom.operators.frames import join_null_safe, one_row_each, union_all
-from cohortloom.operators.joins import join_lookup, reusable
+from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.ranks import exact_median
 from cohortloom.operators.reshape import FEATURE_NAME
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, latest, point_in_time_join
 from cohortloom.plans import hospital
 from cohortloom.sources.tables import Source, Tables, open_tables

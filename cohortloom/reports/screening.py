@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.statistics import moments, standardized_difference
 from cohortloom.operators import features
 from cohortloom.operators.correlation import pairwise_correlations
-from cohortloom.operators.joins import reusable
 from cohortloom.operators.ranks import area_under_curve
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.operators.sizing import reusable
 from cohortloom.plans import omop
 from cohortloom.plans.designs import under_ancestors
 from cohortloom.sources.tables import Source, open_tables

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.statistics import decade, moments, percent, standardized_difference
+from cohortloom.functions.demographics import (
+    HOSPITAL_GENDERS,
+    OMOP_GENDERS,
+    age_at_index,
+    decade,
+    female,
+)
+from cohortloom.functions.statistics import moments, percent, standardized_difference
 from cohortloom.operators import cohorts, summary
 from cohortloom.operators.codesets import standard_names
 from cohortloom.operators.features import MEASUREMENT_PREFIX, measurement_features
@@ -45,20 +52,6 @@ ATTRITION_STEPS = (
     ("age_up_to_89", Criteria(max_age=89)),
 )
 
-# How each source writes the female and the male gender.
-OMOP_GENDERS = ("FEMALE", "MALE")
-HOSPITAL_GENDERS = ("F", "M")
-
-
-def female(spellings: tuple[str, str]) -> Column:
-    """1 or 0 where ``gender`` is exactly the female or the male spelling, else null."""
-    return F.when(F.col("gender") == spellings[0], 1).when(F.col("gender") == spellings[1], 0)
-
-
-def age_at_index() -> Column:
-    """Age in the standard model, which records only the year of birth."""
-    return F.year(INDEX_DATE) - F.col("year_of_birth")
-
 
 def summarize_omop_matrix(matrix: DataFrame, concept: DataFrame, study: Study) -> DataFrame:
     """Birth year, gender and outcome of a standard-model matrix, with their concept ids.

@@ -43,11 +43,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def write_csv_table(rows: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a new folder of CSV files in the dialect that ``read_csv_table`` reads."""
-    rows.write.options(
-        **_DIALECT, compression=compression, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path)
+def write_csv_table(rows: DataFrame, path: str) -> None:
+    """Write a new folder of files that ``read_csv_table`` reads, gzipped if it ends in ``.gz``."""
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if path.endswith(".gz"):
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+    writer.csv(path)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:

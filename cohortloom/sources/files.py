@@ -54,14 +54,15 @@ class Files:
     def parquet_has(self, path: str, columns: Iterable[str]) -> bool:
         """Whether the footer of the first Parquet file at or below a path names all the columns."""
         system, located = self._locate(path)
-        listing = system.listFiles(located, True)
-        while listing.hasNext():
-            file = listing.next().getPath()
-            if file.getName().endswith(".parquet") and "/_temporary/" not in file.toString():
-                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                schema = reader.readFooter(self._conf, file).getFileMetaData().getSchema()
-                return all(schema.containsField(column) for column in columns)
-        return False
+        entry = system.getFileStatus(located)
+        while entry is not None and entry.isDirectory():
+            inside = system.listStatus(entry.getPath())
+            entry = next((e for e in inside if e.getPath().getName()[0] not in "._"), None)
+        if entry is None:
+            return False
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._conf, entry).getFileMetaData().getSchema()
+        return all(schema.containsField(column) for column in columns)
 
     def create(self, path: str, text: str) -> None:
         """Write a small file that must not exist yet."""

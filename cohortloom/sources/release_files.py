@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cohortloom.operators.frames import literal_table
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.ranks import sum_before
+from cohortloom.scratch import materialize
 from cohortloom.sources.files import Files
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
-from cohortloom.sources.scratch import materialize
 
 # In the path of a file: the folder of its release, and the name of its table's file.
 _RELEASE_AND_NAME = r".*/([^/]+)/([A-Z_]+\.csv)(/|$)"

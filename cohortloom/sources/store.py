@@ -24,9 +24,9 @@ from pyspark.sql.types import StructType
 
 from cohortloom.operators.changes import DELETED, apply_changes
 from cohortloom.operators.frames import literal_table
+from cohortloom.scratch import new_folder
 from cohortloom.session import run_together
 from cohortloom.sources.files import Files
-from cohortloom.sources.scratch import new_folder
 
 VERSIONS = "_versions"
 
@@ -88,6 +88,11 @@ class Snapshot:
         change_sets = [self._scan(flagged, [folder]) for folder in table.changes]
         return apply_changes(rows, change_sets, table.key)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.names:
+            self.read(name).createOrReplaceTempView(name)
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._root}/{folder}" for folder in folders]
         if not paths:

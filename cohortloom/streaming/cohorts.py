@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators import cohorts
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import restrict_to, reusable
+from cohortloom.operators.joins import restrict_to
+from cohortloom.operators.sizing import reusable
 from cohortloom.plans import hospital, omop
+from cohortloom.scratch import materialize
 from cohortloom.session import run_together
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore, Update
 from cohortloom.sources.tables import Tables
 from cohortloom.streaming.feed import Feed, maintain

@@ -33,11 +33,13 @@ class Feed:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows of a table, with its declared schema; no file is too old to be read."""
+        # As a pattern, the folder may be absent until the table's first file arrives.
+        folder = f"{self.inbox}/{{{table}}}"
         return (
             spark.readStream.schema(SCHEMAS[table])
             .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
             .option("maxFileAge", "36500d")
-            .parquet(f"{self.inbox}/{table}")
+            .parquet(folder)
         )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators import features
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import restrict_to, reusable, skip_outside
+from cohortloom.operators.joins import restrict_to, skip_outside
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import (
     INDEX_DATE,
     activity_after,
@@ -19,8 +20,8 @@ from cohortloom.operators.temporal import (
     skip_distant,
 )
 from cohortloom.plans import hospital
+from cohortloom.scratch import materialize
 from cohortloom.session import run_together
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore, Update
 from cohortloom.sources.tables import Tables
 from cohortloom.streaming.feed import Feed, maintain

@@ -11,7 +11,7 @@ from cohortloom.operators.codesets import BILLING_CODE, billing_codes, descendan
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import join_lookup, restrict_to
 from cohortloom.plans import hospital, omop
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 from cohortloom.vocabulary.hierarchy import MAPS_TO, ancestry_of, valid_links

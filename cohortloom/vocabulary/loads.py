@@ -14,7 +14,7 @@ from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.profile import row_counts
 from cohortloom.session import run_together
 from cohortloom.sources.release_files import file_name, read_releases, release_folders
-from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
+from cohortloom.sources.schemas import SCHEMAS, VOCABULARY_SCHEMAS
 from cohortloom.sources.store import Snapshot, TableStore, Update
 from cohortloom.sources.tables import Source, Tables, open_tables
 from cohortloom.vocabulary.lines import TOLERANT_TABLE, faulty_lines, parse_lines, sound_rows
@@ -34,9 +34,9 @@ def _stored_counts(stored: Snapshot) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact row count of each vocabulary table among the inputs, by table name."""
+    """The exact row count of each known table among the inputs: the check that follows a load."""
     tables = open_tables(spark, source)
-    present = {name: tables[name] for name in sorted(VOCABULARY_SCHEMAS) if name in tables}
+    present = {name: tables[name] for name in sorted(SCHEMAS) if name in tables}
     return row_counts(present).drop("column_count")
 
 

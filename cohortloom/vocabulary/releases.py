@@ -13,9 +13,9 @@ from cohortloom.operators.changes import compare_states
 from cohortloom.operators.codesets import valid_descendants
 from cohortloom.operators.temporal import INDEX_DATE, latest_per_group
 from cohortloom.plans import omop
+from cohortloom.scratch import materialize
 from cohortloom.session import run_together
 from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study

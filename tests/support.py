@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators.joins import BROADCAST_BYTES, SMALL_INPUT_BYTES
+from cohortloom.operators.sizing import BROADCAST_BYTES, SMALL_INPUT_BYTES
 from cohortloom.session import create_session
 from cohortloom.statements import expand
 

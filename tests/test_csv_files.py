@@ -26,6 +26,10 @@ COMMENTS = [
     "lone\rreturn",
     "\n",
     "#hash",
+    "ends in a return\r",
+    "\ufeffmarked \u2028\x85",
+    "nul\0, inside",
+    "\0",
     "≥ 5 µL 𝄞",
     "long " * 3000,
 ]
@@ -58,8 +62,8 @@ def test_ingest_keeps_every_value_and_fails_whole_on_a_bad_one(spark, folder_of,
     for name in HOSPITAL_SCHEMAS:
         assert_rows(stored.read(name), given[name], tolerance=0)
     assert len(profile) == sum(len(schema) for schema in HOSPITAL_SCHEMAS.values())
-    assert profile["labevents", "comment_text"] == (28, 13, 15, sum(map(len, COMMENTS)))
-    assert profile["labevents", "valueuom"] == (28, 28, 0, 0)
+    assert profile["labevents", "comment_text"] == (32, 13, 19, sum(map(len, COMMENTS)))
+    assert profile["labevents", "valueuom"] == (32, 32, 0, 0)
     assert profile["patients", "anchor_age"] == (4, 1, 3, None)
     assert_rows(hospital.diagnosis_labels(spark, root), [(1, 1), (2, 0), (3, 0)])
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators import joins
 from cohortloom.operators.frames import collect_bounded, literal_table
+from cohortloom.operators.sizing import BROADCAST_BYTES
 from tests.support import AS_IF_HUGE, assert_rows, plan_of, settings
 
 
@@ -36,7 +37,7 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, skewed, lookup):
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, lookup):
     wordy = lookup.withColumn("name", F.repeat("name", 500))
-    with settings(spark, AS_IF_HUGE | {joins.BROADCAST_BYTES: "50000"}):
+    with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "50000"}):
         assert "BroadcastHashJoin" in plan_of(joins.join_lookup(skewed, lookup, ["key"]))
         assert "Broadcast" not in plan_of(joins.join_lookup(skewed, wordy, ["key"]))
 

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from cohortloom.operators import reshape
 from cohortloom.operators.frames import literal_table
-from cohortloom.sources.scratch import materialize
+from cohortloom.scratch import materialize
 from tests.support import assert_rows, settings
 
 AWKWARD_NAMES = ["Hb", "HB", "hb", "Hb ", "a.b", "a%2Eb", "`q`", 'a "b"', "back\\", "Hb#2", "µ"]

@@ -3,10 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortloom import TableStore
+from cohortloom import TableStore, scratch
 from cohortloom.operators.changes import change_set
 from cohortloom.operators.frames import literal_table
-from cohortloom.sources import scratch
 from cohortloom.sources import store as store_module
 from tests.support import assert_rows
 
@@ -30,7 +29,8 @@ def test_tables_change_together_and_old_snapshots_stay_readable(spark, store, ro
     reopened = TableStore(spark, store.root).snapshot()
     assert reopened.names == ["a", "b"]
     assert_rows(reopened.read("a"), [(1, "new")])
-    assert_rows(before.read("a"), [(1, "old")])
+    before.create_views()
+    assert_rows(spark.sql("SELECT * FROM a"), [(1, "old")])
 
 
 def test_a_stopped_update_publishes_nothing(store, rows):

@@ -45,7 +45,8 @@ def test_a_diagnosis_counts_once_its_admission_arrives(spark, example, store, fe
         cohorts.keep_diagnosis_labels(store, feed, open_tables(spark, example)).awaitTermination()
         return store.read(cohorts.DIAGNOSIS_LABELS).drop("index_date")
 
-    first = labels_after(admissions=HOSPITAL["admissions"], diagnoses_icd=[(3, 999, "I480", 10)])
+    assert_rows(labels_after(diagnoses_icd=[(3, 999, "I480", 10)]), [])
+    first = labels_after(admissions=HOSPITAL["admissions"])
     assert_rows(first, [(1, 102, 0), (2, 202, 0), (3, 301, 0)])
     second = labels_after(
         admissions=[(4, 999, moment("02-01")), (2, 200, moment("01-01"))],
