@@ -7,11 +7,11 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
-from cohortloom.operators.frames import collect_bounded, literal_table
+from cohortloom.operators.frames import collect_bounded, literal_table, union_all
 from cohortloom.operators.sizing import input_bytes, shuffle_partitions
 
 FEATURE_NAME = "feature_name"
@@ -56,15 +56,21 @@ def pivot_features(
     """``subjects``, one row per key, plus a column per feature: its largest value, else null.
 
     ``features`` defaults to all that occur in ``tall``. Only narrow rows are shuffled: cells are
-    reduced and joined to their subject first, and the wide rows are formed last, in place.
+    reduced and brought to their subject first, and the wide rows are formed last, in place.
     """
     columns = feature_columns(observed_features(tall) if features is None else features)
     if not columns:
         return subjects
     cells = tall.groupBy(key, FEATURE_NAME).agg(F.max(FEATURE_VALUE).alias(FEATURE_VALUE))
-    cells = cells.repartition(_pivot_tasks(tall), key).hint("merge")
+    # Stacked rather than joined, because a join would impose its own number of partitions.
+    described = subjects.select(key, F.struct("*").alias("_subject"))
+    subject = F.first("_subject", ignorenulls=True).over(Window.partitionBy(key))
     wide = (
-        subjects.join(cells, key, "left")
+        union_all([described, cells])
+        .repartition(_pivot_tasks(tall), key)
+        .withColumn("_subject", subject)
+        .where(F.col("_subject").isNotNull())
+        .withColumns({name: F.col("_subject")[name] for name in subjects.columns if name != key})
         .groupBy(subjects.columns)
         .pivot(FEATURE_NAME, list(columns))
         .agg(F.max(FEATURE_VALUE))

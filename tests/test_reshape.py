@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from cohortloom.operators import reshape
 from cohortloom.operators.frames import literal_table
 from cohortloom.scratch import materialize
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 AWKWARD_NAMES = ["Hb", "HB", "hb", "Hb ", "a.b", "a%2Eb", "`q`", 'a "b"', "back\\", "Hb#2", "µ"]
 TALL_COLUMNS = "id bigint, feature_name string, feature_value double"
@@ -27,6 +27,14 @@ def test_awkward_names_survive_a_stored_matrix(spark):
     assert_rows(reshape.matrix_cells(wide, ["id"]), [(0, None, None), *cells])
 
 
+def test_wide_rows_are_never_shuffled(spark):
+    tall = literal_table(spark, [(1, "a", 1.0)], TALL_COLUMNS)
+    subjects = spark.range(3).selectExpr("id", "id * 2 AS age")
+    tree = plan_of(reshape.pivot_features(subjects, tall, "id")).partition("\n\n")[0]
+    above_last_shuffle = tree.partition("Exchange")[0]
+    assert above_last_shuffle.count("HashAggregate") == 4
+
+
 def test_too_many_features_fail_with_advice(spark):
     tall = literal_table(spark, [(1, name, 1.0) for name in AWKWARD_NAMES], TALL_COLUMNS)
     with settings(spark, {"spark.sql.pivotMaxValues": "3"}):
