@@ -31,6 +31,7 @@ from cohortloom.operators import cohorts
 from cohortloom.operators.frames import collect_bounded, literal_table, one_row_each, union_all
 from cohortloom.operators.ranks import number_rows
 from cohortloom.operators.sizing import reusable
+from cohortloom.operators.summary import compare
 from cohortloom.plans import hospital, omop
 from cohortloom.scratch import materialize
 from cohortloom.sources.store import TableStore
@@ -226,6 +227,28 @@ def propensity_matched_cohort(
     return pairs
 
 
+def matched_cohort_comparison(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Outcome and labs of the two cohorts among matched pairs, with like lookback windows.
+
+    A difference that remains here is not explained by age or gender, which are listed to show it.
+    """
+    tables = open_tables(spark, source)
+    members = materialize(comparable_members(tables, study).drop("label"), "members")
+    pairs = materialize(match_members(members, study.seed).dropna(), "pairs")
+
+    def matched(cohort: str, key: str, matrix: DataFrame) -> DataFrame:
+        own = members.where(F.col("cohort") == cohort).withColumnRenamed("member_id", key)
+        return own.join(pairs, key, "left_semi").join(matrix, key)
+
+    return compare(
+        matched(OMOP, "person_id", omop.omop_lookback_lab_matrix(spark, tables, study)),
+        matched(EXTRACT, "subject_id", hospital.lab_feature_matrix(spark, tables, study)),
+        {name: name for name in (*_COVARIATES, study.label)} | study.lab_columns,
+    )
+
+
 def rake(
     categories: np.ndarray,
     sizes: np.ndarray,

@@ -91,6 +91,12 @@ def panel_measurements(
     return with_concept_name(_numeric(measurements), panel, "measurement_concept_id", "lab_name")
 
 
+def measurement_values(labs: Sequence[Lab]) -> dict[str, Column]:
+    """For each lab's column, the value of one of ``panel_measurements`` if it is of that lab."""
+    value = F.col("value_as_number")
+    return {lab.column: F.when(F.col("lab_name") == lab.name, value) for lab in labs}
+
+
 def panel_results(labevents: DataFrame, labs: Sequence[Lab]) -> DataFrame:
     """The numeric hospital results of the given labs; the filter reaches the scan."""
     wanted = F.col("itemid").isin([lab.itemid for lab in labs]) & F.col("valuenum").isNotNull()

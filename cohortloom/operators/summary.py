@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.statistics import moments, percent
+from cohortloom.functions.statistics import moments, percent, standardized_difference
 from cohortloom.functions.text import number_text, quoted
 from cohortloom.operators.frames import literal_table, one_row_each
 from cohortloom.study import LABEL_PREFIX
@@ -51,6 +51,17 @@ def describe(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     return rows.agg(F.array(described).alias("variables")).select(F.inline("variables"))
 
 
+def compare(omop: DataFrame, extract: DataFrame, variables: Mapping[str, str]) -> DataFrame:
+    """``describe`` two cohorts side by side, with each variable's ``std_difference``."""
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        renamed = {name: prefix + name for name in ("n", "mean", "sd")}
+        return describe(rows, variables).withColumnsRenamed(renamed)
+
+    both = side(omop, "omop_").join(side(extract, "extract_"), "variable_name")
+    return both.withColumn("std_difference", standardized_difference("omop_", "extract_"))
+
+
 def measure(rows: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     """The numbers of a summary, for all variables in one pass.
 

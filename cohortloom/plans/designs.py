@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.codesets import valid_ancestry
+from cohortloom.operators.features import measurement_values, panel_measurements
+from cohortloom.operators.frames import one_row_each
 from cohortloom.operators.joins import entries_in_use, join_lookup
 from cohortloom.operators.risk_sets import draw_controls
-from cohortloom.operators.temporal import INDEX_DATE
+from cohortloom.operators.temporal import INDEX_DATE, asof_join
 from cohortloom.plans.omop import case_index
 from cohortloom.scratch import materialize
 from cohortloom.sources.tables import Source, Tables, open_tables
@@ -68,3 +70,28 @@ def risk_set_controls(
         F.least("last", F.date_sub(INDEX_DATE, 1)).alias("last_day"),
     )
     return draw_controls(cases, at_risk, study.seed)
+
+
+def risk_set_lab_matrix(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """A nested case-control matrix: each case and its control, with labs as of the same day.
+
+    In the plain matrix, controls are anchored later than cases and so have more history. Here both
+    rows of a pair, which share a ``case_id``, look back from the case's index date. A case with an
+    empty risk set has nothing to be compared with and gives no row.
+    """
+    tables = open_tables(spark, source)
+    pairs = risk_set_controls(spark, tables, study).where(F.col("control_id").isNotNull())
+    members = one_row_each(
+        {"person_id": F.col(member), INDEX_DATE: F.col(INDEX_DATE), study.label: label}
+        for member, label in (("case_id", 1), ("control_id", 0))
+    )
+    return asof_join(
+        pairs.select("case_id", members),
+        panel_measurements(tables["measurement"], tables["concept"], study.labs),
+        "person_id",
+        "measurement_date",
+        measurement_values(study.labs),
+        study.lookback_days,
+    )

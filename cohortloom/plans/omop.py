@@ -204,9 +204,6 @@ def omop_lookback_lab_matrix(
     tables = open_tables(spark, source)
     index = listed_index(tables, study)
     panel = features.panel_measurements(tables["measurement"], tables["concept"], study.labs)
-    values = {
-        column: F.when(F.col("lab_name") == name, F.col("value_as_number"))
-        for name, column in study.lab_columns.items()
-    }
+    values = features.measurement_values(study.labs)
     labs = latest_values(panel, index, "person_id", "measurement_date", values, study.lookback_days)
     return index.withColumnRenamed("is_target", study.label).join(labs, "person_id", "left")

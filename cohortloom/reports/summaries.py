@@ -14,7 +14,7 @@ from cohortloom.functions.demographics import (
     decade,
     female,
 )
-from cohortloom.functions.statistics import moments, percent, standardized_difference
+from cohortloom.functions.statistics import moments, percent
 from cohortloom.operators import cohorts, summary
 from cohortloom.operators.codesets import standard_names
 from cohortloom.operators.features import MEASUREMENT_PREFIX, measurement_features
@@ -140,13 +140,7 @@ def cohort_comparison(
     patients = hospital.included_patients(spark, tables, study)
     patients = patients.withColumn("female", female(HOSPITAL_GENDERS))
     variables = {name: name for name in ("age", "female", study.label)} | study.lab_columns
-
-    def side(rows: DataFrame, prefix: str) -> DataFrame:
-        described = summary.describe(rows, variables)
-        return described.withColumnsRenamed({name: prefix + name for name in ("n", "mean", "sd")})
-
-    both = side(persons, "omop_").join(side(patients, "extract_"), "variable_name")
-    return both.withColumn("std_difference", standardized_difference("omop_", "extract_"))
+    return summary.compare(persons, patients, variables)
 
 
 def inclusion_attrition(

@@ -33,6 +33,9 @@ VERSIONS = "_versions"
 # An upsert writes only the changed rows; after this many, the table is rewritten as one folder.
 MAX_CHANGE_SETS = 12
 
+# After this many appends their folders are gathered into one; no row is rewritten a second time.
+MAX_LOOSE_APPENDS = 64
+
 
 class ConcurrentUpdate(RuntimeError):
     """A table changed while an update to it was being prepared, so that update was dropped."""
@@ -43,11 +46,13 @@ class _Table:
     """A table's entry in a version file.
 
     ``parts`` are the folders of its rows, each under its partition value or else its own name;
-    ``changes`` are the folders of later upserts by ``key``, oldest first.
+    the last ``loose`` of them are single appends. ``changes`` are the folders of later upserts by
+    ``key``, oldest first.
     """
 
     schema: dict
     parts: dict[str, str] = field(default_factory=dict)
+    loose: int = 0
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -121,7 +126,11 @@ class Update(Snapshot):
         """Add rows to a table, creating it if need be, and return just those rows as stored."""
         table = self._existing(name, rows)
         folder = self._write(name, rows)
-        self._set(name, replace(table, parts={**table.parts, folder: folder}))
+        parts, loose = [*table.parts.values(), folder], table.loose + 1
+        if loose >= MAX_LOOSE_APPENDS:
+            gathered = self._write(name, self._scan(rows.schema, parts[-loose:]))
+            parts, loose = [*parts[:-loose], gathered], 0
+        self._set(name, replace(table, parts={part: part for part in parts}, loose=loose))
         return self._scan(rows.schema, [folder])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -141,7 +150,7 @@ class Update(Snapshot):
             else:
                 whole = rows.where(~F.col(DELETED)).drop(DELETED)
             folder = self._write(name, whole)
-            table = replace(table, parts={folder: folder}, changes=[])
+            table = replace(table, parts={folder: folder}, loose=0, changes=[])
         self._set(name, replace(table, key=list(key)))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> set[str]:
@@ -170,7 +179,7 @@ class Update(Snapshot):
         table = self._tables[name]
         if all(label == folder for label, folder in table.parts.items()):
             folder = self._write(name, self.read(name))
-            self._set(name, replace(table, parts={folder: folder}, changes=[]))
+            self._set(name, replace(table, parts={folder: folder}, loose=0, changes=[]))
 
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values about a table; they become visible together with its rows."""

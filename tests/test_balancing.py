@@ -60,6 +60,22 @@ def test_matching_is_nearest_and_improves_balance(spark, members, tmp_path):
     assert abs(age["after"].std_difference) < abs(age["before"].std_difference)
 
 
+def test_matched_cohorts_are_compared_on_their_pairs_alone(spark):
+    folder = data_dir("sf0.001")
+    pairs = balancing.propensity_matched_cohort(spark, folder).dropna().toPandas()
+    report = balancing.matched_cohort_comparison(spark, folder).collect()
+    rows = {row.variable_name: row for row in report}
+    assert len(rows) == 7
+    assert rows["age"].omop_n == rows["age"].extract_n == len(pairs)
+    for cohort, key, name in [
+        ("omop", "person_id", "omop_lookback_lab_matrix"),
+        ("extract", "subject_id", "lab_feature_matrix"),
+    ]:
+        matched = run_sql(folder, f"FROM ${name}").df().merge(pairs, on=key)
+        for variable, column in (("RDW", "rdw"), ("target_ecg_afib", "target_ecg_afib")):
+            assert rows[variable][f"{cohort}_mean"] == pytest.approx(matched[column].mean())
+
+
 def test_a_scarce_pool_leaves_persons_unmatched(spark):
     rng = np.random.default_rng(4)
     rows = [("omop", n, int(rng.choice([60, 60, rng.integers(40, 80)])), n % 2) for n in range(300)]

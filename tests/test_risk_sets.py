@@ -1,14 +1,15 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from cohortloom.operators.frames import literal_table
 from cohortloom.operators.risk_sets import draw_controls
-from cohortloom.plans.designs import risk_set_controls
-from tests.support import data_dir, run_sql
+from cohortloom.plans.designs import risk_set_controls, risk_set_lab_matrix
+from cohortloom.study import LAB_PANEL
+from tests.support import assert_rows, data_dir, run_sql
 
 ALL_RISK_SETS = """
     WITH observed AS (
@@ -25,6 +26,11 @@ ALL_RISK_SETS = """
         ON index_date BETWEEN since AND till AND (onset IS NULL OR onset > index_date)
     GROUP BY ALL
 """
+READINGS = """
+    SELECT person_id, concept_name, measurement_date, value_as_number
+    FROM measurement JOIN concept ON concept_id = measurement_concept_id
+    WHERE invalid_reason IS NULL AND value_as_number IS NOT NULL
+"""
 
 
 def draw(spark, cases, at_risk):
@@ -67,3 +73,21 @@ def test_controls_come_uniformly_from_the_true_risk_sets(spark):
         if row.risk_set_size
     ]
     assert sum(places) / len(places) == pytest.approx(0.5, abs=1 / math.sqrt(len(places)))
+
+
+def test_both_rows_of_a_pair_look_back_from_the_day_of_the_case(spark):
+    folder, readings = data_dir("sf0.01"), defaultdict(list)
+    for person, name, *reading in run_sql(folder, READINGS).fetchall():
+        readings[person, name].append(reading)
+
+    def last(person, lab, day):
+        recent = [r for r in readings[person, lab.name] if 0 <= (day - r[0]).days <= 180]
+        return max(recent)[1] if recent else None
+
+    expected = [
+        (case, person, day, label, *[last(person, lab, day) for lab in LAB_PANEL])
+        for case, day, size, control in risk_set_controls(spark, folder).collect()
+        for person, label in ((case, 1), (control, 0))
+        if size
+    ]
+    assert_rows(risk_set_lab_matrix(spark, folder), expected)

@@ -61,15 +61,17 @@ def test_upserts_insert_update_and_delete_across_a_rewrite(store, rows, monkeypa
     assert len(store.snapshot().folders("t")) == 1
 
 
-def test_compacting_keeps_rows_and_notes(store, rows):
-    for number in range(3):
+def test_appends_are_gathered_and_compacted_without_loss(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LOOSE_APPENDS", 2)
+    for number in range(5):
         with store.update() as update:
-            update.append("log", rows((number, "x")))
+            assert_rows(update.append("log", rows((number, "x"))), [(number, "x")])
             update.note("log", last=number)
+    assert len(store.snapshot().folders("log")) == 3
     store.compact("log")
     compacted = store.snapshot()
-    assert (len(compacted.folders("log")), compacted.notes("log")) == (1, {"last": 2})
-    assert_rows(compacted.read("log"), [(0, "x"), (1, "x"), (2, "x")])
+    assert (len(compacted.folders("log")), compacted.notes("log")) == (1, {"last": 4})
+    assert_rows(compacted.read("log"), [(number, "x") for number in range(5)])
 
 
 def test_an_update_cannot_undo_one_that_overtook_it(spark, store, rows):
