@@ -19,8 +19,8 @@ from cohortloom.operators.sizing import (
     input_bytes,
     is_large,
     is_tiny,
+    looks_broadcastable,
     shuffle_partitions,
-    spark_will_broadcast,
 )
 from cohortloom.scratch import materialize
 
@@ -40,13 +40,18 @@ def join_lookup(
     ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if rows.isStreaming or is_tiny(rows) or spark_will_broadcast(lookup):
+    if rows.isStreaming or _can_leave_to_spark(rows, lookup):
         return rows.join(lookup, keys, how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, hot_key_hashes(rows, keys), how)
 
 
+def _can_leave_to_spark(rows: DataFrame, lookup: DataFrame) -> bool:
+    """Large rows are never left to an estimate: if it proves low, Spark re-plans without salt."""
+    return is_tiny(rows) or (not is_large(rows) and looks_broadcastable(lookup))
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match some row of ``keys`` in all of its columns."""
     return join_lookup(rows, keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))

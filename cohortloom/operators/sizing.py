@@ -43,7 +43,7 @@ def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES)
 
 
-def spark_will_broadcast(rows: DataFrame) -> bool:
+def looks_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's own estimate already puts a table under its broadcast threshold."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

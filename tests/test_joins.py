@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators import joins
 from cohortloom.operators.frames import collect_bounded, literal_table
-from cohortloom.operators.sizing import BROADCAST_BYTES
+from cohortloom.operators.sizing import BROADCAST_BYTES, looks_broadcastable
 from tests.support import AS_IF_HUGE, assert_rows, plan_of, settings
 
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.fixture(scope="module")
 def skewed(spark):
@@ -42,6 +44,15 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, l
         assert "Broadcast" not in plan_of(joins.join_lookup(skewed, wordy, ["key"]))
 
 
+def test_replanning_cannot_undo_the_broadcast_of_an_underestimated_lookup(spark, skewed):
+    totals = spark.range(3000).groupBy(F.expr("id % 3000 AS key")).agg(F.max("id").alias("top"))
+    with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "1000000", THRESHOLD: "50000"}):
+        assert looks_broadcastable(totals)
+        per_key = joins.join_lookup(skewed, totals, ["key"]).groupBy("key").sum("payload", "top")
+        per_key.collect()
+    assert "SortMergeJoin" not in plan_of(per_key)
+
+
 def test_a_big_dictionary_is_cut_down_to_the_keys_in_use(spark, lookup):
     rows = literal_table(spark, [(3,), (3,), (999,), (None,)], "key int")
     with settings(spark, AS_IF_HUGE):
