@@ -19,7 +19,7 @@ from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import MissingInput, open_tables
 from cohortloom.streaming import cohorts, labs
 from cohortloom.streaming.feed import Feed
-from cohortloom.study import DEFAULT_STUDY, read_study
+from cohortloom.study import DEFAULT_STUDY, Study, read_study
 from cohortloom.vocabulary.loads import ReleaseRefused, publish_release, table_row_counts
 
 log = logging.getLogger("cohortloom")
@@ -73,6 +73,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _call(STREAMS[args.name], store, feed, static=static, study=args.study).awaitTermination()
 
 
+def _study_file(path: str) -> Study:
+    try:
+        return read_study(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -87,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
             folders = "folder of input tables; may be given several times"
             sub.add_argument("--input", required="input" in needs, action="append", help=folders)
             parameters = "TOML file of study parameters"
-            sub.add_argument("--study", type=read_study, default=DEFAULT_STUDY, help=parameters)
+            sub.add_argument("--study", type=_study_file, default=DEFAULT_STUDY, help=parameters)
         return sub
 
     study = command("study", _study, "run or resume both studies", "input store")

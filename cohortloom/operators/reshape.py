@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
-from cohortloom.operators.frames import collect_bounded, literal_table, union_all
+from cohortloom.operators.frames import collect_bounded, constant, union_all
 from cohortloom.operators.sizing import input_bytes, shuffle_partitions
 
 FEATURE_NAME = "feature_name"
@@ -90,13 +90,11 @@ def matrix_cells(wide: DataFrame, fixed: Sequence[str]) -> DataFrame:
     A row without any feature stays, once, with null name and value.
     """
     columns = [name for name in wide.columns if name not in fixed]
-    names = literal_table(
-        wide.sparkSession, enumerate(map(feature_of, columns)), f"_at int, {FEATURE_NAME} string"
-    )
     # The null after the last feature is the cell that a row without features keeps.
     values = F.expr(f"array({', '.join([*map(quoted, columns), 'CAST(NULL AS DOUBLE)'])})")
     packed = wide.select(*fixed, values.alias("_values"))
     packed = packed.withColumn("_empty", F.array_max("_values").isNull())
     cells = packed.select(*fixed, "_empty", F.posexplode("_values").alias("_at", FEATURE_VALUE))
     kept = F.col(FEATURE_VALUE).isNotNull() | (F.col("_empty") & (F.col("_at") == len(columns)))
-    return cells.where(kept).join(names, "_at", "left").select(*fixed, FEATURE_NAME, FEATURE_VALUE)
+    name = F.get(constant(list(map(feature_of, columns)), "array<string>"), "_at")
+    return cells.where(kept).select(*fixed, name.alias(FEATURE_NAME), FEATURE_VALUE)

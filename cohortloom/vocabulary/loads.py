@@ -16,7 +16,7 @@ from cohortloom.session import run_together
 from cohortloom.sources.release_files import file_name, read_releases, release_folders
 from cohortloom.sources.schemas import SCHEMAS, VOCABULARY_SCHEMAS
 from cohortloom.sources.store import Snapshot, TableStore, Update
-from cohortloom.sources.tables import Source, Tables, open_tables
+from cohortloom.sources.tables import MissingInput, Source, Tables, open_tables
 from cohortloom.vocabulary.lines import TOLERANT_TABLE, faulty_lines, parse_lines, sound_rows
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,8 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The exact row count of each known table among the inputs: the check that follows a load."""
     tables = open_tables(spark, source)
     present = {name: tables[name] for name in sorted(SCHEMAS) if name in tables}
+    if not present:
+        raise MissingInput("the input holds no known table")
     return row_counts(present).drop("column_count")
 
 

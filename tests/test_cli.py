@@ -48,6 +48,13 @@ def test_a_query_runs_with_a_study_file_and_saves_its_result(spark, example, stu
     assert_rows(result, [(1, 0, 7.0), (2, 1, None), (3, 0, None)])
 
 
+def test_a_misspelt_study_key_is_named(tmp_path, capsys):
+    (tmp_path / "study.toml").write_text("lookback = 3")
+    with pytest.raises(SystemExit):
+        main(["query", "patient_index", "--input", "x", "--study", str(tmp_path / "study.toml")])
+    assert "'lookback'" in capsys.readouterr().err
+
+
 def test_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
     assert main(["vocabulary", str(tmp_path), "--store", str(tmp_path / "store")]) == 1
     assert "CONCEPT.csv is missing" in caplog.text
