@@ -23,6 +23,15 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The path in the absolute form, with its scheme, in which Spark's readers report it."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString().rstrip("/")
+
+    def make_folder(self, folder: str) -> None:
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+
     def names(self, folder: str) -> list[str]:
         """Names of the entries directly inside a folder; none if the folder is absent."""
         system, located = self._locate(folder)
@@ -64,12 +73,12 @@ class Files:
         schema = reader.readFooter(self._conf, entry).getFileMetaData().getSchema()
         return all(schema.containsField(column) for column in columns)
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small file that must not exist yet."""
         system, located = self._locate(path)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
