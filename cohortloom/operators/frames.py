@@ -42,6 +42,14 @@ def one_row_each(rows: Iterable[dict[str, Column | str | int]]) -> Column:
     return F.inline(F.array(structs))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys``, treating null as a value of its own, and keep the left side's keys."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
+from cohortloom.operators.frames import unused_name
 from cohortloom.operators.sizing import (
     fits_broadcast,
     input_bytes,
@@ -27,7 +28,6 @@ from cohortloom.scratch import materialize
 _KEY_SAMPLE_BYTES = 16 << 20
 _MIN_KEY_SAMPLE = 1e-6
 _SALTS_PER_PARTITION = 4
-_MAX_HOT_KEYS = 500
 
 
 def join_lookup(
@@ -87,9 +87,10 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     fraction = min(1.0, max(_MIN_KEY_SAMPLE, _KEY_SAMPLE_BYTES / max(input_bytes(rows), 1)))
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    heaviest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
-    counts = dict(heaviest.collect())
-    crowd = counts.pop(None, 0) / (2 * shuffle_partitions(rows))
+    # Fewer keys than this can hold such a share each, so the limit cuts off none of them.
+    shares = 2 * shuffle_partitions(rows)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(shares).collect())
+    crowd = counts.pop(None, 0) / shares
     return [key for key, count in counts.items() if count > crowd]
 
 
@@ -101,14 +102,12 @@ def salted_join(
     if not hot_hashes:
         return rows.join(lookup, keys, how)
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
-    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
     is_hot = F.xxhash64(*typed_keys).isin(list(hot_hashes))
     # The partition number separates exact copies, and is the same when a task runs again.
     scatter = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
     salt = F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    name = unused_name(rows, "_salt")
+    salted = rows.withColumn(name, salt)
+    return salted.join(lookup.withColumn(name, every_salt), [*keys, name], how).drop(name)
