@@ -18,7 +18,7 @@ _EMAIL = re.compile(rf"{_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _EMAIL_AFTER_GAP = re.compile(rf"(?<!{_MAILBOX}){_EMAIL.pattern}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
-_PHONE = re.compile(r"\+[ ().0-9-]+[0-9]")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _DIGIT_RUN = re.compile(r"[0-9]+")
