@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.identifiers import lexical_patterns, mentions
-from cohortloom.llm.tasks import map_texts, unused_name
+from cohortloom.llm.tasks import map_texts
+from cohortloom.operators.frames import unused_name
 from cohortloom.operators.joins import join_lookup
 from cohortloom.scratch import materialize
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from cohortloom.llm.arrays import changes, from_lists, mix, owners, sums, to_lists
 from cohortloom.llm.counters import count_cells
 from cohortloom.llm.svm import SparseRows, fit_hinge, fit_sigmoid, sigmoid
-from cohortloom.llm.tasks import id_and_text, map_texts, portions, supply_library, unused_name
+from cohortloom.llm.tasks import id_and_text, map_texts, portions, supply_library
 from cohortloom.llm.texts import Texts, Words
+from cohortloom.operators.frames import unused_name
 from cohortloom.operators.joins import join_lookup
 
 FEATURE_BITS = 20
