@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # A bare cast is too forgiving: it takes NaN, 1d and digits wrapped in control characters for
-# numbers. So each type has a test that the text must pass first. Dates are yyyyMMdd.
+# numbers. So each type has a test that the text must pass first.
 _INTEGER = """
     IF(ascii({text}) BETWEEN ascii('+') AND ascii('9') AND right({text}, 1) BETWEEN '0' AND '9',
        try_cast({text} AS {type}), NULL)"""
@@ -19,15 +19,23 @@ _COMPACT_DATE = r"""
     IF({text} RLIKE r'\A(?!0000)[0-9]{{8}}\z',
        try_cast(concat_ws('-', left({text}, 4), substr({text}, 5, 2), substr({text}, 7)) AS DATE),
        NULL)"""
-_PARSERS = {"bigint": _INTEGER, "int": _INTEGER, "double": _DOUBLE, "date": _COMPACT_DATE}
+_ISO_DATE = r"""
+    IF({text} RLIKE r'\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z',
+       try_cast({text} AS DATE), NULL)"""
+_TIMESTAMP = r"""
+    IF({text} RLIKE r'\A(?!0000)\d{{4}}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{{1,6}})?)?)?\z',
+       try_cast({text} AS TIMESTAMP_NTZ), NULL)"""
+_PARSERS = {"bigint": _INTEGER, "int": _INTEGER, "double": _DOUBLE, "timestamp_ntz": _TIMESTAMP}
 
 
-def parse_field(column: str, data_type: DataType) -> Column:
+def parse_field(column: str, data_type: DataType, compact_dates: bool = True) -> Column:
     """The value that a text column spells, or null if it spells no value of the type.
 
+    Dates are ``yyyyMMdd`` if compact, else ``yyyy-MM-dd``; times have that form and no zone.
     Spaces around a number or a date are ignored; text is kept as it is.
     """
     kind = data_type.simpleString()
     if kind == "string":
         return F.col(column)
-    return F.expr(_PARSERS[kind].format(text=f"trim({column})", type=kind))
+    parsers = _PARSERS | {"date": _COMPACT_DATE if compact_dates else _ISO_DATE}
+    return F.expr(parsers[kind].format(text=f"trim({column})", type=kind))

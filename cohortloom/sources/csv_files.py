@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortloom.functions.parsing import parse_field
 from cohortloom.operators.frames import literal_table, union_all
-from cohortloom.sources.files import Files
+from cohortloom.operators.sizing import input_bytes
+from cohortloom.sources.files import files_by_header
 
 # Quotes are doubled inside quoted fields, and outer spaces are data.
 _DIALECT = {
@@ -20,27 +20,28 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_READERS = 16
+# A compressed byte is several bytes of work.
+_TASKS_PER_SPLIT = 4
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one CSV file, or a folder of them, as the declared columns that every file has.
 
-    Spark binds a schema by position, and guessing types would turn the code ``0389`` into 389.
-    So files are grouped by their header, and each group is read with the declared types in its
-    own order. Other columns are ignored, empty text becomes null, and a value that does not fit
-    its type fails the job that reads it.
+    Spark binds a schema by position, and its own conversions take ``98.6F`` for a number. So files
+    are grouped by their header, read as text and converted strictly. Other columns are ignored and
+    empty text becomes null. A ragged row, a value that does not fit its type, or a missing number
+    or time in a required column fails the job that reads it, naming file, column and value.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
+    groups = files_by_header(spark, path)
+    if not groups:
         return literal_table(spark, [], schema)
-    shared = [name for name in schema.names if all(name in header for header in layouts)]
-    return union_all(
-        spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
-        .csv(paths, schema=_in_header_order(schema, header))
-        .select(shared)
-        for header, paths in layouts.items()
-    )
+    shared = [field for field in schema if all(field.name in _names(line) for line in groups)]
+    texts = union_all(_read_texts(spark, paths, line, shared) for line, paths in groups.items())
+    # Neither gzip nor quoted line breaks let a file be split, so large files are dealt out here.
+    tasks = _TASKS_PER_SPLIT * input_bytes(texts) // spark._jconf.filesMaxPartitionBytes()
+    if tasks > _TASKS_PER_SPLIT * sum(map(len, groups.values())):
+        texts = texts.repartition(tasks)
+    return texts.select([_typed(field).alias(field.name) for field in shared])
 
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
@@ -51,22 +52,39 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    paths = sorted(unquote(uri) for uri in listed)
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(paths, pool.map(Files(spark).first_line, paths)):
-            if line is not None:
-                names = next(csv.reader([line.removeprefix("\ufeff")]))
-                layouts[tuple(name.strip().lower() for name in names)].append(file)
-    return layouts
-
-
-def _in_header_order(schema: StructType, header: tuple[str, ...]) -> StructType:
-    return StructType(
-        [
-            schema[name] if name in schema.names else StructField(f"_ignored_{at}", StringType())
-            for at, name in enumerate(header)
-        ]
-    )
+def _names(header: str) -> list[str]:
+    return [name.strip().lower() for name in next(csv.reader([header]))]
+
+
+def _read_texts(
+    spark: SparkSession, paths: list[str], header: str, fields: list[StructField]
+) -> DataFrame:
+    """The wanted fields of files with one header as text, and each row's ``_file``.
+
+    Told that lines end in CRLF, Spark would also rewrite those inside quotes. So lines always end
+    at the line feed, and in such files the return is taken off the last field afterwards.
+    """
+    names = _names(header)
+    places = [f"_{at}" for at in range(len(names))]
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
+    columns = ", ".join(f"{name} string" for name in [*places, "_ragged"])
+    rows = reader.csv(paths, schema=columns, columnNameOfCorruptRecord="_ragged")
+    rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+    is_blank = (F.col(places[0]) == "\r") & ~F.col("_ragged").contains(",")
+    complaint = F.raise_error(F.format_string("%s: ragged row '%s'", "_file", "_ragged"))
+    rows = rows.where(F.when(F.isnull("_ragged"), True).when(is_blank, False).otherwise(complaint))
+    if header.endswith("\r"):
+        rows = rows.withColumn(
+            places[-1], F.nullif(F.regexp_replace(places[-1], r"\r\z", ""), F.lit(""))
+        )
+    return rows.select("_file", *[F.col(places[names.index(f.name)]).alias(f.name) for f in fields])
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType == StringType():
+        return text
+    message = f"%s: {field.name} needs a {field.dataType.simpleString()}, not '%s'"
+    complaint = F.raise_error(F.format_string(message, "_file", F.coalesce(text, F.lit(""))))
+    value = F.coalesce(parse_field(field.name, field.dataType, compact_dates=False), complaint)
+    return F.when(text.isNotNull(), value) if field.nullable else value

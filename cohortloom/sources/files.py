@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_HEADER_READERS = 16
+
 
 class Files:
     """The few Hadoop file-system calls that the library needs. No table data passes through."""
@@ -39,15 +45,29 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
-    def signature(self, path: str) -> list:
-        """Path, bytes, file count and modification time: they change when an input does."""
+    def listing(self, path: str) -> list[tuple[str, int, int]]:
+        """Path, bytes and modification time in milliseconds of every file at or below a path."""
+        system, located = self._locate(path)
+        found = []
+        for entry in system.listStatus(located):
+            name = entry.getPath().toString()
+            if entry.isDirectory():
+                found += self.listing(name)
+            else:
+                found.append((name, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
         system, located = self._locate(path)
-        content = system.getContentSummary(located)
-        modified = system.getFileStatus(located).getModificationTime()
-        return [path, content.getLength(), content.getFileCount(), modified]
+        return system.getContentSummary(located).getLength()
+
+    def signature(self, path: str) -> list:
+        """A value that changes when any file at or below a path comes, goes or is written."""
+        return [path, hashlib.sha256(repr(self.listing(path)).encode()).hexdigest()]
 
     def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file, decompressed if need be; ``None`` if it is empty."""
+        """A UTF-8 file up to its first line feed, decompressed if need be; ``None`` if empty."""
         system, located = self._locate(path)
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._conf).getCodec(located)
@@ -55,8 +75,8 @@ class Files:
         try:
             if codec is not None:
                 stream = codec.createInputStream(stream)
-            text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            return getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+            lines = getattr(self._jvm, "java.util.Scanner")(stream, "UTF-8").useDelimiter("\n")
+            return lines.next() if lines.hasNext() else None
         finally:
             stream.close()
 
@@ -82,6 +102,11 @@ class Files:
         finally:
             stream.close()
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all in it. Only for folders that this run has made itself."""
+        system, located = self._locate(folder)
+        system.delete(located, True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must not be taken yet."""
         system, located = self._locate(target)
@@ -90,3 +115,15 @@ class Files:
         system.mkdirs(located.getParent())
         if not system.rename(self._path(source), located):
             raise OSError(f"could not rename {source} to {target}")
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The text files at or below a path, by their first line. Empty files are left out."""
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    paths = sorted(unquote(uri) for uri in listed)
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, line in zip(paths, pool.map(Files(spark).first_line, paths)):
+            if line is not None:
+                groups[line.removeprefix("\ufeff")].append(file)
+    return dict(groups)

@@ -78,3 +78,50 @@ def test_ingest_names_what_a_delivery_lacks(spark, tmp_path):
     (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_year\n1,F,2150\n")
     with pytest.raises(MissingInput, match="patients.anchor_age, admissions"):
         jobs.hospital_extract_ingest(spark, tmp_path)
+
+
+LAB_HEADER = b"labevent_id,subject_id,charttime,comment_text,valuenum"
+
+
+def read_labs(spark, folder, content):
+    (folder / "labevents.csv").write_bytes(content)
+    return read_csv_table(spark, str(folder / "labevents.csv"), HOSPITAL_SCHEMAS["labevents"])
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        *[
+            (f"1,2,,,{value}", f"valuenum needs a double, not '{value}'")
+            for value in ("98.6F", "12d", "0x1p3", "NaN", "1e999")
+        ],
+        ("1,2,2150,,", "charttime needs a timestamp_ntz, not '2150'"),
+        ("1,2,2150-01-01 08:00:00+02,,", "charttime needs a timestamp_ntz"),
+        ("1,,,,", "subject_id needs a bigint, not ''"),
+        ("1,2,,,,surplus", "ragged row"),
+        ("1,2", "ragged row"),
+    ],
+)
+def test_a_bad_value_is_refused_by_name(spark, tmp_path, line, complaint):
+    with pytest.raises(Exception, match=f"labevents.csv: {complaint}"):
+        read_labs(spark, tmp_path, b"%s\n%s\n" % (LAB_HEADER, line.encode())).collect()
+
+
+def test_line_breaks_in_quotes_survive_in_a_file_with_windows_line_ends(spark, tmp_path):
+    lines = [LAB_HEADER, b'1,2,2150-01-01 08:00,"a\r\nb\nc\r",1.5', b"3,4,,,", b'5,6,,x,"7"']
+    assert_rows(
+        read_labs(spark, tmp_path, b"\r\n".join([*lines, b"", b""])),
+        [
+            (1, 2, moment("01-01 08:00"), 1.5, "a\r\nb\nc\r"),
+            (3, 4, None, None, None),
+            (5, 6, None, 7.0, "x"),
+        ],
+    )
+
+
+def test_one_large_file_is_typed_by_many_tasks(spark, tmp_path):
+    content = b"\n".join([LAB_HEADER, *(b"%d,2,,,0.5" % number for number in range(400))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        results = read_labs(spark, tmp_path, content)
+        assert results.rdd.getNumPartitions() > 8 and results.count() == 400
+        assert results.where("valuenum = 0.5").count() == 400
