@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from collections.abc import Mapping
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from cohortloom.scratch import materialize
 from cohortloom.sources.files import Files
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
 
-# In the path of a file: the folder of its release, and the name of its table's file.
-_RELEASE_AND_NAME = r".*/([^/]+)/([A-Z_]+\.csv)(/|$)"
+# In the path of a file: the date in its release's folder name, and the name of its table's file.
+_RELEASE_AND_NAME = r".*/(?:(\d{4}-\d\d-\d\d)|[^/]+)/([A-Z_]+\.csv)(/|$)"
 
 
 def file_name(table: str) -> str:
@@ -28,44 +29,71 @@ _FILE_NAMES = [file_name(table) for table in VOCABULARY_SCHEMAS]
 
 
 def release_folders(spark: SparkSession, downloads: str) -> dict[date, str]:
-    """The subfolders that are named by a release date, such as ``2024-02-29``, oldest first."""
-    return {
-        date.fromisoformat(name): f"{downloads}/{name}"
-        for name in Files(spark).names(downloads)
-        if re.fullmatch(r"\d{4}-\d\d-\d\d", name)
-    }
+    """The releases in a folder, oldest first.
 
+    They are its subfolders that are named by a date, such as ``2024-02-29``. A folder that holds
+    the files themselves is one release, dated by the day on which the last of them was written.
+    """
+    files = Files(spark)
+    names = files.names(downloads)
+    if flat := [f"{downloads}/{name}" for name in names if name in _FILE_NAMES]:
+        written = max((time for path in flat for *_, time in files.listing(path)), default=0)
+        own_name = downloads.rstrip("/").rpartition("/")[2]
+        return {_day(own_name) or datetime.fromtimestamp(written / 1000, UTC).date(): downloads}
+    return {day: f"{downloads}/{name}" for name in names if (day := _day(name))}
+
+
+def _day(name: str) -> date | None:
+    return date.fromisoformat(name) if re.fullmatch(r"\d{4}-\d\d-\d\d", name) else None
+
+
+def _text_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines with their file, the ``piece`` of it that one task reads, and a rising ``serial``."""
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def line_number(spark: SparkSession, path: str, line_text: str) -> int:
+    """The number of the first line of a file that has this text."""
+    found = F.min(F.when(F.col("line_text") == line_text, F.col("serial"))) - F.min("serial")
+    pieces = _text_pieces(spark, [path]).groupBy("piece").agg(F.count("*"), found)
+    before = 0
+    for _, lines, place in sorted(pieces.collect()):
+        if place is not None:
+            return before + place + 1
+        before += lines
+    raise LookupError(f"{path} has changed while it was read")
 
-def read_releases(spark: SparkSession, *folders: str) -> DataFrame:
-    """The lines of some releases in the form of ``vocabulary_lines``, plus each file's ``path``.
+
+def read_releases(spark: SparkSession, releases: Mapping[date, str]) -> DataFrame:
+    """The lines of ``release_folders`` in the form of ``vocabulary_lines``, plus each ``path``.
 
     In a release's folder, each of ``CONCEPT.csv``, ``DOMAIN.csv`` and so on is a file or a folder
     of files. They are read as text, because no mode of Spark's CSV reader pads short lines yet
     notices long ones. A large file is read by many tasks; a first pass counts the lines of each
     piece, so that all lines get their number without being shuffled.
     """
-    files = Files(spark)
+    files, folders = Files(spark), releases.values()
     paths = [f"{folder}/{n}" for folder in folders for n in files.names(folder) if n in _FILE_NAMES]
     if not paths:
         return literal_table(spark, [], VOCABULARY_LINES).withColumn("path", F.lit(""))
-    text = spark.read.text(paths, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
+    text = _text_pieces(spark, paths)
     # Persisting pins how the files are split, which otherwise follows the number of executors and
     # could change between the two passes.
     text.persist()
     try:
-        lines = join_lookup(text, _pieces(text), ["path", "piece"])
+        lines = join_lookup(text, _pieces(text, max(releases)), ["path", "piece"])
         lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
         return materialize(lines.select(*VOCABULARY_LINES.names, "path"), "lines")
     finally:
         text.unpersist()
 
 
-def _pieces(text: DataFrame) -> DataFrame:
+def _pieces(text: DataFrame, undated: date) -> DataFrame:
     """For each piece of a file: which file it is, and the ``shift`` from serial to line number."""
     release, name = (F.regexp_extract("path", _RELEASE_AND_NAME, group) for group in (1, 2))
     place = F.dense_rank().over(Window.partitionBy(name).orderBy("path"))
@@ -78,7 +106,7 @@ def _pieces(text: DataFrame) -> DataFrame:
             "piece",
             (sum_before("lines", ["path"], "piece") + 1 - F.col("first")).alias("shift"),
             file_id.alias("file_id"),
-            release.try_cast("date").alias("release_date"),
+            F.coalesce(F.try_to_date(release, "yyyy-MM-dd"), F.lit(undated)).alias("release_date"),
             name.alias("file_name"),
         )
     )

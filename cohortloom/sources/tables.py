@@ -82,8 +82,8 @@ class FolderTables(Tables):
     """Tables found in folders, the first folder that has one winning.
 
     A folder holds ``<table>.parquet``, ``<table>.csv.gz`` or ``<table>.csv``, each one file or a
-    folder of files. It may also be the root of a ``TableStore``, or hold downloaded releases in
-    dated subfolders, which are read as ``vocabulary_lines``.
+    folder of files. It may also be the root of a ``TableStore``, or hold the files of a downloaded
+    release, or of several in dated subfolders, which are read as ``vocabulary_lines``.
     """
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]) -> None:
@@ -109,7 +109,7 @@ class FolderTables(Tables):
         if name in (stored := TableStore(spark, folder).snapshot()):
             return _Found(partial(stored.read, name), partial(stored.folders, name))
         if name == "vocabulary_lines" and (releases := release_folders(spark, folder)):
-            read = partial(read_releases, spark, *releases.values())
+            read = partial(read_releases, spark, releases)
             return _Found(read, partial(files.signature, folder))
         return None
 

@@ -6,14 +6,15 @@ that a short line lacks and a column that the header lacks are all null.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cohortloom.functions.parsing import parse_field
-from cohortloom.operators.frames import collect_bounded
+from cohortloom.operators.frames import collect_bounded, union_all
 from cohortloom.operators.joins import join_lookup
 from cohortloom.sources.release_files import file_name
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
@@ -22,7 +23,7 @@ from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
 # be split is skipped, rather than holding up a release.
 TOLERANT_TABLE = "concept_synonym"
 
-_IS_DATA = "line_no > 1 AND line_text != ''"
+IS_DATA = "line_no > 1 AND line_text != ''"
 _MAX_RELEASES = 100_000
 
 
@@ -43,14 +44,45 @@ def parse_lines(lines: DataFrame, table: str, only: Column | None = None) -> Dat
             *[f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in schema.names],
         )
     )
+    wanted = lines if only is None else lines.where(only)
+    return _parse(join_lookup(wanted, headers, ["file_id"]), table, lines.columns)
+
+
+def parse_files(spark: SparkSession, by_header: Mapping[str, list[str]], table: str) -> DataFrame:
+    """Like ``parse_lines``, in one pass straight from files that are grouped by their header.
+
+    Lines have their ``path`` but are not counted: ``line_no`` is 1 for any line that equals its
+    file's header, and 2 for all others.
+    """
+
+    def lines_under(header: str, paths: list[str]) -> DataFrame:
+        header = header.removesuffix("\r")
+        names = header.lower().split("\t")
+        return spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.when(F.col("value") == header, 1).otherwise(2).alias("line_no"),
+            F.col("value").alias("line_text"),
+            F.lit(len(names)).alias("width"),
+            *[
+                F.expr(f"{names.index(name) if name in names else -1} AS {name}_at")
+                for name in VOCABULARY_SCHEMAS[table].names
+            ],
+        )
+
+    lines = union_all(lines_under(header, paths) for header, paths in by_header.items())
+    return _parse(lines, table, ["path", "line_no", "line_text"])
+
+
+def _parse(lines: DataFrame, table: str, kept: list[str]) -> DataFrame:
+    """``lines`` carry the ``width`` of their header and the place of each column in it."""
+    schema = VOCABULARY_SCHEMAS[table]
     texts = [f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in schema.names]
     values = [parse_field(f"{f.name}_text", f.dataType).alias(f.name) for f in schema]
     return (
-        join_lookup(lines if only is None else lines.where(only), headers, ["file_id"])
-        .select("*", _once([F.split("line_text", "\t").alias("fields")]))
-        .selectExpr(*lines.columns, "size(fields) > width AS overlong", *texts)
+        lines.select("*", _once([F.split("line_text", "\t").alias("fields")]))
+        .selectExpr(*kept, "size(fields) > width AS overlong", *texts)
         .select("*", _once(values))
-        .selectExpr(*lines.columns, *schema.names, f"{_first_problem(table)} AS problem")
+        .selectExpr(*kept, *schema.names, f"{_first_problem(table)} AS problem")
     )
 
 
@@ -72,7 +104,7 @@ def _first_problem(table: str) -> str:
         f"WHEN {test} THEN struct('{fault}' AS fault, {column} AS column_name)"
         for test, fault, column in faults
     )
-    return f"CASE WHEN NOT ({_IS_DATA}) THEN NULL {cases} END"
+    return f"CASE WHEN NOT ({IS_DATA}) THEN NULL {cases} END"
 
 
 def faulty_lines(parsed: DataFrame) -> DataFrame:
@@ -83,7 +115,7 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
 
 def sound_rows(parsed: DataFrame, table: str, *leading: str) -> DataFrame:
     """The typed rows of the parsed lines without a problem, after any ``leading`` line columns."""
-    sound = parsed.where(f"{_IS_DATA} AND problem IS NULL")
+    sound = parsed.where(f"{IS_DATA} AND problem IS NULL")
     return sound.selectExpr(*leading, *VOCABULARY_SCHEMAS[table].names)
 
 

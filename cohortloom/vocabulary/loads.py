@@ -6,18 +6,27 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.profile import row_counts
 from cohortloom.session import run_together
-from cohortloom.sources.release_files import file_name, read_releases, release_folders
+from cohortloom.sources.files import Files, files_by_header
+from cohortloom.sources.release_files import file_name, line_number, release_folders
 from cohortloom.sources.schemas import SCHEMAS, VOCABULARY_SCHEMAS
 from cohortloom.sources.store import Snapshot, TableStore, Update
 from cohortloom.sources.tables import MissingInput, Source, Tables, open_tables
-from cohortloom.vocabulary.lines import TOLERANT_TABLE, faulty_lines, parse_lines, sound_rows
+from cohortloom.vocabulary.lines import (
+    IS_DATA,
+    TOLERANT_TABLE,
+    faulty_lines,
+    parse_files,
+    parse_lines,
+    sound_rows,
+)
 
 log = logging.getLogger(__name__)
 
@@ -66,31 +75,56 @@ def vocabulary_create_tables(
     return _stored_counts(store.snapshot())
 
 
-def publish_release(store: TableStore, lines: DataFrame) -> None:
-    """Replace all nine tables with the lines of one release, or raise ``ReleaseRefused``.
+def publish_release(store: TableStore, folder: str) -> None:
+    """Replace all nine tables with the files in a folder, or raise ``ReleaseRefused``.
 
-    Lines are checked in the same pass that writes them, and published only if all nine pass.
+    Each table goes from text to typed Parquet in one pass that also checks its lines, and they
+    are published only if all nine pass.
     """
     with store.update() as update:
-        writes = [partial(_write_checked, update, lines, table) for table in VOCABULARY_SCHEMAS]
+        writes = [partial(_write_checked, update, folder, table) for table in VOCABULARY_SCHEMAS]
         if objections := list(filter(None, run_together(store.spark, writes))):
             raise ReleaseRefused("; ".join(objections))
 
 
-def _write_checked(update: Update, lines: DataFrame, table: str) -> str | None:
+def _write_checked(update: Update, folder: str, table: str) -> str | None:
     """Write one table of a release, and return what speaks against publishing it, if anything."""
-    file = "path" if "path" in lines.columns else "file_name"
-    place = F.when(F.isnotnull("problem"), F.struct(file, "line_no", "problem"))
-    seen = Observation()
-    parsed = parse_lines(lines, table).observe(seen, F.count("*"), F.min(place))
-    update.replace(table, sound_rows(parsed, table))
-    line_count, first_fault = seen.get.values()
-    if not line_count:
+    spark, source = update.spark, f"{folder}/{file_name(table)}"
+    if not (Files(spark).exists(source) and (by_header := files_by_header(spark, source))):
         return f"{file_name(table)} is missing"
+    fault = F.when(F.isnotnull("problem"), F.struct("path", "line_text", "problem"))
+    seen = Observation()
+    parsed = parse_files(spark, by_header, table)
+    observed = parsed.observe(seen, F.count_if(F.col("line_no") == 1), F.min(fault))
+    update.replace(table, sound_rows(observed, table))
+    headers, first_fault = seen.get.values()
+    if headers > sum(map(len, by_header.values())):
+        repeats = _repeated_headers(parsed)
+        if table == TOLERANT_TABLE:
+            update.append(table, repeats.select(VOCABULARY_SCHEMAS[table].names))
+        elif repeat := repeats.first():
+            return f"{unquote(repeat.path)} repeats its header"
     if first_fault is None or table == TOLERANT_TABLE:
         return None
-    path, line_no, (fault, column) = first_fault
-    return f"{path}, line {line_no}: {fault}" + (f" in {column}" if column else "")
+    path, (kind, column) = unquote(first_fault.path), first_fault.problem
+    line_no = line_number(spark, path, first_fault.line_text)
+    return f"{path}, line {line_no}: {kind}" + (f" in {column}" if column else "")
+
+
+def _repeated_headers(parsed: DataFrame) -> DataFrame:
+    """The lines that only look like their file's header, and are in fact data."""
+    alike = parsed.where("line_no = 1")
+    return alike.exceptAll(alike.distinct())
+
+
+def try_release(store: TableStore, folder: str) -> bool:
+    """Publish a release if it is fit, else log why not; returns whether it was."""
+    try:
+        publish_release(store, folder)
+    except ReleaseRefused as refusal:
+        log.warning("the release in %s was refused: %s", folder, refusal)
+        return False
+    return True
 
 
 def vocabulary_refresh(
@@ -98,24 +132,49 @@ def vocabulary_refresh(
 ) -> DataFrame:
     """Try to publish each release, oldest first, and count what readers see after each attempt.
 
-    ``releases_dir`` holds one folder of files per release, named by its date as ``2024-02-29``.
+    ``releases_dir`` holds the files of one release, or one folder of files per release, named by
+    its date as ``2024-02-29``.
     """
+    if not (folders := release_folders(spark, str(releases_dir))):
+        raise MissingInput(f"{releases_dir} holds no vocabulary release")
     store = TableStore(spark, out_dir)
     create_tables(store)
-    columns = "release_date date, table_name string, accepted boolean, row_count bigint"
-    attempts = [literal_table(spark, [], columns)]
-    folders = release_folders(spark, releases_dir)
-    lines = read_releases(spark, *folders.values())
-    for release in folders:
-        try:
-            publish_release(store, lines.where(F.col("release_date") == release))
-            accepted = True
-        except ReleaseRefused as refusal:
-            log.warning("release %s was refused: %s", release, refusal)
-            accepted = False
-        outcome = {"release_date": F.lit(release), "accepted": F.lit(accepted)}
-        attempts.append(_stored_counts(store.snapshot()).drop("column_count").withColumns(outcome))
-    return union_all(attempts)
+    attempts = []
+    for release, folder in folders.items():
+        outcome = {"release_date": F.lit(release), "accepted": F.lit(try_release(store, folder))}
+        attempts.append(_stored_counts(store.snapshot()).withColumns(outcome))
+    return union_all(attempts).select("release_date", "table_name", "accepted", "row_count")
+
+
+def vocabulary_release_status(spark: SparkSession, source: Source) -> DataFrame:
+    """For each release and table: its files, sound and faulty lines, and fitness to be published.
+
+    A table is fit if it has a file and no faulty line, faulty synonyms aside; a release is fit if
+    all nine tables are.
+    """
+    lines = open_tables(spark, source)["vocabulary_lines"]
+    key, is_faulty = ["release_date", "table_name"], F.col("problem").isNotNull()
+    parsed = union_all(
+        parse_lines(lines, table).select(
+            "release_date", F.lit(table).alias("table_name"), "line_no", "line_text", "problem"
+        )
+        for table in VOCABULARY_SCHEMAS
+    )
+    counts = parsed.groupBy(key).agg(
+        F.count_if(F.col("line_no") == 1).alias("file_count"),
+        F.count_if(F.expr(IS_DATA) & ~is_faulty).alias("row_count"),
+        F.count_if(is_faulty).alias("faulty_count"),
+    )
+    is_sound = (F.col("faulty_count") == 0) | (F.col("table_name") == TOLERANT_TABLE)
+    return (
+        lines.select("release_date")
+        .distinct()
+        .withColumn("table_name", F.explode(F.lit(list(VOCABULARY_SCHEMAS))))
+        .join(counts, key, "left")
+        .fillna(0)
+        .withColumn("fit_to_publish", (F.col("file_count") > 0) & is_sound)
+        .withColumn("release_fit", F.min("fit_to_publish").over(Window.partitionBy("release_date")))
+    )
 
 
 def vocabulary_line_faults(

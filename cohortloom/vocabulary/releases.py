@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +28,6 @@ from cohortloom.vocabulary.lines import (
     typed_rows,
 )
 
-log = logging.getLogger(__name__)
-
 MERGED_CONCEPTS = "concept_merged"
 CONCEPT_FAULTS = "concept_faults"
 
@@ -45,15 +42,16 @@ def _release_concepts(parsed: DataFrame) -> DataFrame:
 def merge_release(store: TableStore, lines: DataFrame, release: date) -> None:
     """Merge the concept lines of one release into the stored dictionary, by ``concept_id``.
 
-    Its faulty lines are stored apart, in the same version. A release older than the last one
-    merged is passed over, so that a rerun never turns the dictionary back.
+    Its faulty lines are stored apart, in the same version. No row of a later release is replaced,
+    so the order in which releases arrive does not matter.
     """
-    if release.isoformat() < store.snapshot().notes(MERGED_CONCEPTS).get("release", ""):
-        log.info("release %s is older than the stored dictionary", release)
-        return
     parsed = parse_lines(lines.where(F.col("release_date") == release), "concept")
     faults = faulty_lines(parsed)
     concepts = _release_concepts(parsed).withColumn("release_date", F.lit(release))
+    newest = max(store.snapshot().notes(MERGED_CONCEPTS).get("release", ""), release.isoformat())
+    if newest > release.isoformat():
+        later = store.read(MERGED_CONCEPTS).where(F.col("release_date") > release)
+        concepts = concepts.join(later, "concept_id", "left_anti")
     with store.update() as update:
         if CONCEPT_FAULTS in update:
             update.drop_partitions(CONCEPT_FAULTS, [release.isoformat()])
@@ -64,7 +62,7 @@ def merge_release(store: TableStore, lines: DataFrame, release: date) -> None:
                 lambda: update.replace_partitions(CONCEPT_FAULTS, faults, "release_date"),
             ],
         )
-        update.note(MERGED_CONCEPTS, release=release.isoformat())
+        update.note(MERGED_CONCEPTS, release=newest)
 
 
 def concept_upsert(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from cohortloom import TableStore, open_tables
 from cohortloom.sources.release_files import file_name, read_releases
 from cohortloom.sources.schemas import VOCABULARY_SCHEMAS
+from cohortloom.sources.tables import MissingInput
 from cohortloom.vocabulary import agreement, loads, releases
 from tests.examples import (
     BOTH_STUDIES,
@@ -105,7 +106,7 @@ def test_lines_of_a_file_read_by_many_tasks_keep_their_numbers(spark, tmp_path,
     lines = [f"{n}\tsynonym {n}\t1" if n % 50 else "" for n in range(2, 600)]
     folder = write_release(tmp_path / "release", concept_synonym=lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = read_releases(spark, folder).where("file_name = 'CONCEPT_SYNONYM.csv'")
+        read = read_releases(spark, {SPRING: folder}).where("file_name = 'CONCEPT_SYNONYM.csv'")
         expected = enumerate([header("concept_synonym"), *lines], 1)
         assert_rows(read.select("line_no", "line_text"), expected)
 
@@ -135,6 +136,37 @@ def test_queries_read_a_folder_of_downloads_as_their_lines(spark, tmp_path):
     assert_rows(loads.load_domain(spark, tmp_path), [(SPRING, "A", "a", 1), (AUTUMN, "C", "c", 3)])
 
 
+def test_a_flat_folder_is_one_release_and_an_empty_one_is_none(spark, tmp_path):
+    folder = write_release(tmp_path / "a download", domain=["A\ta\t1\r", "B\tb\t2"])
+    assert_rows(loads.load_domain(spark, folder).dropna().select("domain_id"), [("A",), ("B",)])
+    counts = loads.vocabulary_refresh(spark, folder).where("row_count > 0")
+    assert_rows(counts.drop("release_date"), [("domain", True, 2)])
+    with pytest.raises(MissingInput, match="no vocabulary release"):
+        loads.vocabulary_refresh(spark, tmp_path)
+
+
+def test_a_refusal_names_the_line_even_deep_in_a_large_file(spark, tmp_path):
+    domains = [f"D{n}\td\t{'bad' if n == 444 else n}" for n in range(2, 600)]
+    folder = write_release(tmp_path / "a release", domain=domains, concept=[header("concept")])
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
+        pytest.raises(loads.ReleaseRefused, match="DOMAIN.csv, line 444: bad.*CONCEPT.csv repeats"),
+    ):
+        loads.publish_release(TableStore(spark, tmp_path / "store"), folder)
+
+
+def test_status_of_a_release_that_lacks_files(spark, folder_of):
+    lines = file_lines(SPRING, "domain", header("domain"), "A\ta\t1", "A\ta\t1", "", "B\tb\tx")
+    lines += file_lines(SPRING, "concept_synonym", header("concept_synonym"), "1\ta\tb\t2")
+    lines += file_lines(SPRING, "concept_synonym", header("concept_synonym"))
+    status = loads.vocabulary_release_status(spark, folder_of(vocabulary_lines=lines))
+    special = {"domain": (1, 2, 1, False), "concept_synonym": (2, 0, 1, True)}
+    assert_rows(
+        status,
+        [(SPRING, t, *special.get(t, (0, 0, 0, False)), False) for t in VOCABULARY_SCHEMAS],
+    )
+
+
 def test_creating_tables_leaves_existing_ones_alone(spark, example, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("concept", open_tables(spark, example)["concept"].where("concept_id = 11"))
@@ -202,6 +234,14 @@ def test_merging_releases_again_changes_nothing(spark, two_releases, tmp_path):
         assert_rows(faults.select("line_text"), [(concept_line(7, "Broken", start="20201301"),)])
 
 
+def test_an_older_release_that_arrives_late_is_merged(spark, two_releases, tmp_path):
+    tables = open_tables(spark, two_releases)
+    for release in (AUTUMN, SPRING):
+        lines = tables["vocabulary_lines"].where(f"release_date = '{release}'")
+        merged = releases.concept_upsert(spark, tables.replacing(vocabulary_lines=lines), tmp_path)
+    assert_matches_sql(merged, two_releases, "FROM $concept_upsert")
+
+
 @pytest.fixture
 def narrower_outcome(folder_of):
     """The newest release drops the child code, and maps one billing code to it."""
