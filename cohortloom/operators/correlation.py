@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.scratch import materialize
 
-_PAIR = ["feature_a", "feature_b"]
+_PAIR = ["a", "b"]
 _MOMENTS = (
-    "feature_a string, feature_b string, n bigint, mean_a double, mean_b double, "
+    "a bigint, b bigint, n bigint, mean_a double, mean_b double, "
     "squares_a double, squares_b double, products double"
 )
 
@@ -23,13 +24,15 @@ def pairwise_correlations(cells: DataFrame, key: str) -> DataFrame:
     """Pearson ``correlation`` and subject count ``n`` for each two features seen together.
 
     ``cells`` has one value per ``key`` and feature. The cells are shuffled once, into sparse
-    matrix rows. Each block of rows is reduced in place to its feature-by-feature moments, and
-    Spark pools those; there is never a row per subject and pair. The correlation is null where
-    either feature is constant among the subjects that have both.
+    matrix rows. Each task reduces all its rows to one set of feature-by-feature moments, and Spark
+    pools those; there is never a row per subject and pair. Features travel as numbers, and of each
+    pair the name that sorts first is ``feature_a``. The correlation is null where either feature
+    is constant among the subjects that have both.
     """
-    row = F.sort_array(F.collect_list(F.struct(FEATURE_NAME, FEATURE_VALUE)))
+    cells = materialize(cells, "cells").withColumn("number", F.xxhash64(FEATURE_NAME))
+    row = F.sort_array(F.collect_list(F.struct("number", FEATURE_VALUE)))
     matrix = cells.groupBy(key).agg(row.alias("cells")).select("cells")
-    blocks = matrix.mapInArrow(_block_moments(), _MOMENTS)
+    blocks = matrix.mapInArrow(_task_moments(), _MOMENTS)
 
     n, pair = F.col("n"), Window.partitionBy(_PAIR)
     for side in "ab":
@@ -44,24 +47,32 @@ def pairwise_correlations(cells: DataFrame, key: str) -> DataFrame:
     products = F.sum(F.col("products") + n * F.col("off_a") * F.col("off_b"))
     ratio = F.try_divide(products, spread("a") * spread("b"))
     correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return blocks.groupBy(_PAIR).agg(F.sum(n).alias("n"), correlation.alias("correlation"))
-
-
-def _block_moments() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The per-block reduction, as a closure, so that executors need no copy of this package."""
-
-    def centred(values, partner, n):
+    pairs = blocks.groupBy(_PAIR).agg(F.sum(n).alias("n"), correlation.alias("correlation"))
+    names = cells.select("number", FEATURE_NAME).distinct()
+    for side in _PAIR:
+        pairs = pairs.join(names.toDF(side, f"name_{side}"), side)
+    return pairs.select(
+        F.least("name_a", "name_b").alias("feature_a"),
+        F.greatest("name_a", "name_b").alias("feature_b"),
+        "n",
+        "correlation",
+    )
+
+
+def _task_moments() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The reduction in a task, as a closure, so that executors need no copy of this package."""
+
+    def centred(values, partner, n, weights=1):
         # Measuring from one of each partner's own values makes a constant exactly zero.
         origin = np.zeros(len(n))
         origin[partner] = values
         shifted = values - origin[partner]
-        mean = np.bincount(partner, shifted, len(n)) / np.maximum(n, 1)
+        mean = np.bincount(partner, shifted * weights, len(n)) / np.maximum(n, 1)
         return origin + mean, shifted - mean[partner]
 
     def reduce_block(rows):
-        name, value = rows.flatten().flatten()
-        names = pc.unique(name)
-        feature, value = pc.index_in(name, names).to_numpy(), value.to_numpy()
+        number, value = (column.to_numpy() for column in rows.flatten().flatten())
+        numbers, feature = np.unique(number, return_inverse=True)
         lengths = rows.value_lengths().to_numpy()
         later = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(value)) - 1
         columns = np.split(np.argsort(feature, kind="stable"), np.cumsum(np.bincount(feature))[:-1])
@@ -72,7 +83,7 @@ def _block_moments() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             own = np.repeat(column, widths)
             other = own + 1 + np.arange(len(own)) - np.repeat(np.cumsum(widths) - widths, widths)
             partner = feature[other]
-            n = np.bincount(partner, minlength=len(names))
+            n = np.bincount(partner, minlength=len(numbers))
             mean_a, x = centred(value[own], partner, n)
             mean_b, y = centred(value[other], partner, n)
             sums = [np.bincount(partner, terms, len(n)) for terms in (x * x, y * y, x * y)]
@@ -80,7 +91,24 @@ def _block_moments() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             doubles = [measure[b].astype(float) for measure in (mean_a, mean_b, *sums)]
             found.append([np.full(len(b), a), b, n[b], *doubles])
         a, b, *measures = map(np.concatenate, zip(*found))
-        fields = [field.split()[0] for field in _MOMENTS.split(",")]
-        return pa.record_batch([names.take(a), names.take(b), *measures], names=fields)
-
-    return lambda batches: (reduce_block(batch.column(0)) for batch in batches if batch.num_rows)
+        return [numbers[a], numbers[b], *measures]
+
+    def pool(earlier, later):
+        a, b, *measures = map(np.concatenate, zip(earlier, later))
+        n, mean_a, mean_b, squares_a, squares_b, products = measures
+        numbers, places = np.unique([a, b], return_inverse=True)
+        codes = np.array([len(numbers), 1]) @ places.reshape(2, -1)
+        _, first, pair = np.unique(codes, return_index=True, return_inverse=True)
+        total = np.bincount(pair, n).astype(np.int64)
+        (mean_a, x), (mean_b, y) = (centred(mean, pair, total, n) for mean in (mean_a, mean_b))
+        terms = (squares_a + n * x * x, squares_b + n * y * y, products + n * x * y)
+        sums = [np.bincount(pair, term).astype(float) for term in terms]
+        return [a[first], b[first], total, mean_a, mean_b, *sums]
+
+    def reduce_task(batches):
+        blocks = (reduce_block(batch.column(0)) for batch in batches if batch.num_rows)
+        if first := next(blocks, None):
+            fields = [field.split()[0] for field in _MOMENTS.split(",")]
+            yield pa.record_batch(reduce(pool, blocks, first), names=fields)
+
+    return reduce_task

@@ -7,11 +7,11 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
-from cohortloom.operators.frames import collect_bounded, constant, union_all
+from cohortloom.operators.frames import constant, literal_table, union_all
 from cohortloom.operators.sizing import input_bytes, shuffle_partitions
 
 FEATURE_NAME = "feature_name"
@@ -43,11 +43,8 @@ def feature_of(column: str) -> str:
 
 
 def observed_features(tall: DataFrame) -> list[str]:
-    """The distinct feature names, of which ``spark.sql.pivotMaxValues`` allows only so many."""
-    limit = int(tall.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    names = tall.select(FEATURE_NAME).dropna().distinct()
-    what = "features: raise spark.sql.pivotMaxValues, name the wanted ones or use the tall form"
-    return [name for (name,) in collect_bounded(names, limit, what)]
+    """The distinct feature names. They are to become a schema, which one machine holds anyway."""
+    return [name for (name,) in tall.select(FEATURE_NAME).dropna().distinct().collect()]
 
 
 def pivot_features(
@@ -55,27 +52,44 @@ def pivot_features(
 ) -> DataFrame:
     """``subjects``, one row per key, plus a column per feature: its largest value, else null.
 
-    ``features`` defaults to all that occur in ``tall``. Only narrow rows are shuffled: cells are
-    reduced and brought to their subject first, and the wide rows are formed last, in place.
+    ``features`` defaults to all that occur in ``tall``, however many. Only positions and values
+    are shuffled: cells are reduced and brought to their subject first, and the wide rows are
+    formed last, in place.
     """
     columns = feature_columns(observed_features(tall) if features is None else features)
     if not columns:
         return subjects
-    cells = tall.groupBy(key, FEATURE_NAME).agg(F.max(FEATURE_VALUE).alias(FEATURE_VALUE))
+    places = literal_table(tall.sparkSession, enumerate(columns), f"at int, {FEATURE_NAME} string")
+    placed = tall.join(F.broadcast(places), FEATURE_NAME)
+    cells = placed.groupBy(key, "at").agg(F.max(FEATURE_VALUE).alias("value"))
     # Stacked rather than joined, because a join would impose its own number of partitions.
-    described = subjects.select(key, F.struct("*").alias("_subject"))
-    subject = F.first("_subject", ignorenulls=True).over(Window.partitionBy(key))
-    wide = (
-        union_all([described, cells])
-        .repartition(_pivot_tasks(tall), key)
-        .withColumn("_subject", subject)
-        .where(F.col("_subject").isNotNull())
-        .withColumns({name: F.col("_subject")[name] for name in subjects.columns if name != key})
-        .groupBy(subjects.columns)
-        .pivot(FEATURE_NAME, list(columns))
-        .agg(F.max(FEATURE_VALUE))
+    stacked = union_all(
+        [
+            subjects.select(key, F.struct("*").alias("subject")),
+            cells.select(key, F.struct("at", "value").alias("cell")),
+        ]
     )
-    return wide.toDF(*subjects.columns, *columns.values())
+    return (
+        stacked.repartition(_pivot_tasks(tall), key)
+        .groupBy(key)
+        .agg(
+            F.first("subject", ignorenulls=True).alias("subject"),
+            F.sort_array(F.collect_list("cell")).alias("cells"),
+        )
+        .where(F.col("subject").isNotNull())
+        .select("subject", F.flatten(F.transform("cells", _with_gap_before)).alias("row"))
+        .selectExpr(
+            "subject.*",
+            *[f"get(row, {at}) AS {quoted(name)}" for at, name in enumerate(columns.values())],
+        )
+    )
+
+
+def _with_gap_before(cell: Column, number: Column) -> Column:
+    """A cell's value after one null for each feature since the cell before it."""
+    previous = F.coalesce(F.get("cells", number - 1)["at"], F.lit(-1))
+    gap = F.array_repeat(F.lit(None).cast("double"), cell["at"] - previous - 1)
+    return F.concat(gap, F.array(cell["value"]))
 
 
 def _pivot_tasks(tall: DataFrame) -> int:
@@ -90,11 +104,12 @@ def matrix_cells(wide: DataFrame, fixed: Sequence[str]) -> DataFrame:
     A row without any feature stays, once, with null name and value.
     """
     columns = [name for name in wide.columns if name not in fixed]
-    # The null after the last feature is the cell that a row without features keeps.
-    values = F.expr(f"array({', '.join([*map(quoted, columns), 'CAST(NULL AS DOUBLE)'])})")
-    packed = wide.select(*fixed, values.alias("_values"))
-    packed = packed.withColumn("_empty", F.array_max("_values").isNull())
-    cells = packed.select(*fixed, "_empty", F.posexplode("_values").alias("_at", FEATURE_VALUE))
-    kept = F.col(FEATURE_VALUE).isNotNull() | (F.col("_empty") & (F.col("_at") == len(columns)))
+    values = F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<double>")
+    every_place = constant(list(range(len(columns))), "array<int>")
+    filled = F.filter(every_place, lambda at: F.col("_values")[at].isNotNull())
     name = F.get(constant(list(map(feature_of, columns)), "array<string>"), "_at")
-    return cells.where(kept).select(*fixed, name.alias(FEATURE_NAME), FEATURE_VALUE)
+    return (
+        wide.select(*fixed, values.alias("_values"))
+        .withColumn("_at", F.explode_outer(filled))
+        .select(*fixed, name.alias(FEATURE_NAME), F.get("_values", "_at").alias(FEATURE_VALUE))
+    )

@@ -1,11 +1,10 @@
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortloom.operators import reshape
 from cohortloom.operators.frames import literal_table
 from cohortloom.scratch import materialize
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_rows, plan_of
 
 AWKWARD_NAMES = ["Hb", "HB", "hb", "Hb ", "a.b", "a%2Eb", "`q`", 'a "b"', "back\\", "Hb#2", "µ"]
 TALL_COLUMNS = "id bigint, feature_name string, feature_value double"
@@ -30,13 +29,13 @@ def test_awkward_names_survive_a_stored_matrix(spark):
 def test_wide_rows_are_never_shuffled(spark):
     tall = literal_table(spark, [(1, "a", 1.0)], TALL_COLUMNS)
     subjects = spark.range(3).selectExpr("id", "id * 2 AS age")
-    tree = plan_of(reshape.pivot_features(subjects, tall, "id")).partition("\n\n")[0]
-    above_last_shuffle = tree.partition("Exchange")[0]
-    assert above_last_shuffle.count("HashAggregate") == 4
+    plan = plan_of(reshape.pivot_features(subjects, tall, "id"))
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step.partition("\n")[0]]
+    assert " AS a#" in plan and shuffles and not any(" a#" in step for step in shuffles)
+    assert "Window" not in plan
 
 
-def test_too_many_features_fail_with_advice(spark):
-    tall = literal_table(spark, [(1, name, 1.0) for name in AWKWARD_NAMES], TALL_COLUMNS)
-    with settings(spark, {"spark.sql.pivotMaxValues": "3"}):
-        with pytest.raises(ValueError, match="tall form"):
-            reshape.pivot_features(spark.range(3), tall, "id")
+def test_a_matrix_of_over_ten_thousand_features_is_stored_and_read_back(spark):
+    cells = [(number % 3, f"feature {number}", float(number)) for number in range(10_050)]
+    wide = reshape.pivot_features(spark.range(3), literal_table(spark, cells, TALL_COLUMNS), "id")
+    assert_rows(reshape.matrix_cells(materialize(wide, "test"), ["id"]), cells)
