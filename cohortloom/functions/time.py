@@ -17,6 +17,6 @@ def in_window(time: Column, anchor: Column, days_before: int | None, days_after:
     return in_time if days_before is None else in_time & (time >= add_days(anchor, -days_before))
 
 
-def period(time: Column, days: int) -> Column:
+def period(time: Column, days: Column | int) -> Column:
     """Number of the calendar period, ``days`` days long, in which a time falls."""
     return F.floor(F.unix_date(time.cast("date")) / days)

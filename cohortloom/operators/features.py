@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.codesets import concept_names, valid_concepts, with_concept_name
+from cohortloom.operators.codesets import valid_concepts, with_concept_name
 from cohortloom.operators.frames import one_row_each
 from cohortloom.operators.joins import join_lookup
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, latest, latest_values, point_in_time_join
 from cohortloom.study import Lab
 
@@ -34,8 +35,8 @@ def prior_conditions(
     allowed = valid_concepts(concept).join(barred, "concept_id", "left_anti")
     occurrences = conditions.select("person_id", "condition_concept_id", "condition_start_date")
     earlier = point_in_time_join(occurrences, index, "person_id", "condition_start_date")
-    names = concept_names(allowed, conditions, "condition_concept_id", "concept_name")
-    return join_lookup(earlier, names, ["condition_concept_id"])
+    earlier = reusable(earlier, "conditions")
+    return with_concept_name(earlier, allowed, "condition_concept_id", "concept_name")
 
 
 def condition_features(
@@ -60,17 +61,16 @@ def measurement_features(
 ) -> DataFrame:
     """The last value of each valid concept up to the index date; same-named concepts stay apart.
 
-    Names are attached after the reduction, so that only numbers are sorted and shuffled.
+    Names are attached after the reduction, so that only numbers are sorted and shuffled, and
+    the concepts in use are found without another pass over the measurements.
     """
     key = "measurement_concept_id"
-    names = concept_names(valid_concepts(concept), measurements, key, "name")
-    wanted = join_lookup(_numeric(measurements), names, [key], "left_semi")
     last = (
-        point_in_time_join(wanted, index, "person_id", "measurement_date")
+        point_in_time_join(_numeric(measurements), index, "person_id", "measurement_date")
         .groupBy(*_carried(index), key)
         .agg(latest("measurement_date", F.col("value_as_number"))["value"].alias(FEATURE_VALUE))
     )
-    return join_lookup(last, names, [key]).select(
+    return with_concept_name(reusable(last, "last"), valid_concepts(concept), key, "name").select(
         *_carried(index),
         F.concat(F.lit(MEASUREMENT_PREFIX), "name").alias(FEATURE_NAME),
         FEATURE_VALUE,
@@ -88,7 +88,8 @@ def panel_measurements(
 ) -> DataFrame:
     """Numeric measurements of the valid concepts named exactly as a lab, with ``lab_name``."""
     panel = valid_concepts(concept).where(F.col("concept_name").isin([lab.name for lab in labs]))
-    return with_concept_name(_numeric(measurements), panel, "measurement_concept_id", "lab_name")
+    names = panel.selectExpr("concept_id AS measurement_concept_id", "concept_name AS lab_name")
+    return join_lookup(_numeric(measurements), names, ["measurement_concept_id"])
 
 
 def measurement_values(labs: Sequence[Lab]) -> dict[str, Column]:

@@ -9,11 +9,15 @@ so small that no choice can go wrong.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cohortloom.functions.text import quoted
+from cohortloom.functions.time import period
 from cohortloom.operators.frames import unused_name
 from cohortloom.operators.sizing import (
     fits_broadcast,
@@ -28,6 +32,7 @@ from cohortloom.scratch import materialize
 _KEY_SAMPLE_BYTES = 16 << 20
 _MIN_KEY_SAMPLE = 1e-6
 _SALTS_PER_PARTITION = 4
+_MAX_STRETCHES = 100
 
 
 def join_lookup(
@@ -57,17 +62,32 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(rows, keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
-def skip_outside(history: DataFrame, column: str, span: DataFrame) -> DataFrame:
-    """Spare a join the part of a long history that lies outside ``span``, one row of two ends.
+def skip_outside(history: DataFrame, column: str, spans: DataFrame) -> DataFrame:
+    """Spare a join the parts of a long history that lie outside ``spans``, rows of two ends.
 
-    Rows are usually stored in the order of their arrival, so a filter on time or id rules out most
-    files by their footers. It only saves work: a short history is returned whole.
+    The spans are merged into a bounded number of stretches, which become a filter on the scan. If
+    rows are stored in the order of ``column``, an id or a time, Parquet's statistics then rule out
+    most of them unread. It only saves work: a short history is returned whole.
     """
     if not is_large(history):
         return history
-    ends = span.toDF("first", "last").selectExpr("string(first)", "string(last)").first()
     kind = history.schema[column].dataType
-    return history.where(F.col(column).between(*[F.lit(end).cast(kind) for end in ends]))
+    number = F.col("first") if isinstance(kind, IntegralType) else period(F.col("first"), 1)
+    spans = spans.toDF("first", "last").dropna().withColumn("number", number.cast("double"))
+    low, high = spans.agg(F.min("number"), F.max("number")).first()
+    stretch = F.width_bucket("number", F.lit(low), F.lit(high), _MAX_STRETCHES)
+    ends = spans.groupBy(stretch).agg(F.min("first").cast("string"), F.max("last").cast("string"))
+    within = [
+        F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+        for _, first, last in ends.collect()
+    ]
+    return history.where(reduce(or_, within, F.lit(False)))
+
+
+def rows_for(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """``restrict_to`` the few keys of a batch, reading little of a history ordered by the first."""
+    leading = keys.columns[0]
+    return restrict_to(skip_outside(history, leading, keys.select(leading, leading)), keys)
 
 
 def entries_in_use(dictionary: DataFrame, rows: DataFrame, key: str) -> DataFrame:

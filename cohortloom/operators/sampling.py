@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.chance import portable_lot
+from cohortloom.functions.chance import LOT_BITS, portable_lot
 from cohortloom.operators.ranks import number_rows
+from cohortloom.operators.sizing import is_large
+from cohortloom.scratch import materialize
 
 # Up to this size each task keeps its own best rows and one task merges those.
 MAX_MERGED_SAMPLE = 50_000
@@ -18,7 +20,18 @@ def fixed_size_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFr
     The rows with the smallest lots are drawn, so a larger sample contains every smaller one.
     """
     rows = rows.withColumn("_lot", portable_lot(key, seed))
+    if is_large(rows):
+        rows = _contenders(rows, size)
     if size <= MAX_MERGED_SAMPLE:
         return rows.orderBy("_lot", key).limit(size).drop("_lot")
     numbered = number_rows(rows, [], key, F.col("_lot"))
     return numbered.where(F.col("position") < size).drop("position", "_lot")
+
+
+def _contenders(rows: DataFrame, size: int) -> DataFrame:
+    """A few more rows than ``size``, those with the smallest lots; all if chance leaves too few."""
+    share = (size + 6 * size**0.5 + 30) / max(rows.count(), 1)
+    if share >= 1:
+        return rows
+    lowest = materialize(rows.where(F.col("_lot") < int(share * 2**LOT_BITS)), "contenders")
+    return lowest if lowest.count() >= size else rows

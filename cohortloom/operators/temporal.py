@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.time import add_days, in_window, period
 from cohortloom.operators.frames import one_row_each, union_all
-from cohortloom.operators.joins import join_lookup, restrict_to, skip_outside
-from cohortloom.operators.sizing import reusable
+from cohortloom.operators.joins import hot_key_hashes, join_lookup, restrict_to, skip_outside
+from cohortloom.operators.sizing import is_large, reusable
 
 INDEX_DATE = "index_date"
 
@@ -55,9 +55,9 @@ def point_in_time_join(
 def skip_distant(
     events: DataFrame, time: str, anchors: DataFrame, days_before: int = 0, days_after: int = 0
 ) -> DataFrame:
-    """``skip_outside`` the span of time that the windows of all anchors cover."""
-    first, last = add_days(F.min(INDEX_DATE), -days_before), add_days(F.max(INDEX_DATE), days_after)
-    return skip_outside(events, time, anchors.agg(first, last))
+    """``skip_outside`` the stretches of time that the windows of the anchors cover."""
+    ends = [add_days(F.col(INDEX_DATE), days) for days in (-days_before, days_after)]
+    return skip_outside(events, time, anchors.select(ends))
 
 
 def latest_values(
@@ -92,17 +92,21 @@ def asof_join(
     Joining on the key alone would pair every anchor of a patient with every event. Instead the
     events are reduced to one row per moment, each anchor is placed in the calendar periods that
     its window touches, and values are carried forward within one key and period. The work is
-    linear in anchors plus events, and the history of a busy key is cut into its periods.
+    linear in anchors plus events, and the history of a key is cut into its periods. Those of a
+    key that would crowd a task are single days.
     """
+    hot = hot_key_hashes(events, [key]) if is_large(events) else []
+    is_hot = F.xxhash64(F.col(key).cast(events.schema[key].dataType)).isin(hot)
+    days = F.when(is_hot, 1).otherwise(period_days)
     anchor_time = F.col(INDEX_DATE)
     earliest = add_days(anchor_time, -lookback_days)
     moments = (
         events.where(F.col(time).isNotNull())
         .groupBy(key, F.col(time).alias("_time"))
         .agg(*[F.max(value).alias(name) for name, value in values.items()])
-        .withColumn("_period", period(F.col("_time"), period_days))
+        .withColumn("_period", period(F.col("_time"), days))
     )
-    touched = F.sequence(period(earliest, period_days), period(anchor_time, period_days))
+    touched = F.sequence(period(earliest, days), period(anchor_time, days))
     probes = anchors.select(
         "*",
         anchor_time.alias("_time"),
@@ -183,6 +187,7 @@ def anchors_near(
 ) -> DataFrame:
     """At least those anchors, some twice, whose ``activity_after`` these events can change."""
     busy = events.select(key, period(F.col(time), days).alias("_period")).distinct()
+    anchors = skip_outside(anchors, INDEX_DATE, events.select(add_days(F.col(time), -days), time))
     first = period(F.col(INDEX_DATE), days)
     probes = anchors.withColumn("_period", F.explode(F.array(first, first + 1)))
     return restrict_to(probes, busy).drop("_period")

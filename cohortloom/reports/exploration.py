@@ -50,10 +50,10 @@ def first_admission_measurements(
     This is for inspecting raw data, so deprecated concepts and missing values stay.
     """
     tables = open_tables(spark, source)
-    concept, measurements = tables["concept"], tables["measurement"]
-    tests = concept_names(concept, measurements, "measurement_concept_id", "measurement_name")
-    units = concept_names(concept, measurements, "unit_concept_id", "unit")
-    named = join_lookup(_early_measurements(tables, days), tests, ["measurement_concept_id"])
+    concept, early = tables["concept"], reusable(_early_measurements(tables, days), "early")
+    tests = concept_names(concept, early, "measurement_concept_id", "measurement_name")
+    units = concept_names(concept, early, "unit_concept_id", "unit")
+    named = join_lookup(early, tests, ["measurement_concept_id"])
     return (
         join_lookup(named, units, ["unit_concept_id"], "left")
         .select(

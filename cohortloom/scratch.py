@@ -8,11 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.sources.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# For each open ``expiring`` block, the folders of intermediate results that were made in it.
+_made: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that names none gets a temporary."""
@@ -32,12 +39,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cohortloom/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` for rows that are of no use once the job's results are stored."""
+    folder = new_folder(spark, purpose)
+    if _made:
+        _made[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def expiring(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate results that the process wrote during it.
+
+    Stores stay, but a DataFrame from within the block that was not stored may no longer be read.
+    """
+    _made.append([])
+    try:
+        yield
+    finally:
+        for folder in _made.pop():
+            Files(spark).remove(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts their lineage, and lets later plans prune their columns and see their true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = intermediate_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

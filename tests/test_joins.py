@@ -37,6 +37,21 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, skewed, lookup):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_any_number_of_hot_keys_is_found(spark):
+    rows = spark.range(6000).selectExpr("id % 600 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert len(joins.hot_key_hashes(rows, ["key"])) == 600
+
+
+def test_one_old_key_does_not_widen_what_is_read_to_all_history(spark):
+    spans = literal_table(spark, [(3, 3), (9000, 9001), (9990, 9990), (None, 5)], "a long, b long")
+    with settings(spark, AS_IF_HUGE):
+        read = joins.skip_outside(spark.range(10_000), "id", spans)
+        assert_rows(read, [(3,), (9000,), (9001,), (9990,)])
+        assert joins.skip_outside(spark.range(9), "id", spans.limit(1)).count() == 1
+        assert joins.skip_outside(spark.range(9), "id", spans.limit(0)).count() == 0
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, lookup):
     wordy = lookup.withColumn("name", F.repeat("name", 500))
     with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "50000"}):

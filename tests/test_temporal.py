@@ -38,7 +38,7 @@ def within(events, key, start, stop):
 
 
 @pytest.mark.parametrize("lookback, period", [(3, 2), (0, 5), (10, 90)])
-def test_asof_join(spark, timeline, lookback, period):
+def test_asof_join(spark, timeline, lookback, period, either_size):
     anchors, events = timeline
 
     def last(key, time, kind):
