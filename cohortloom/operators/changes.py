@@ -36,18 +36,22 @@ def change_set(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return changed.select(*columns, F.col("new").isNull().alias(DELETED))
 
 
-def apply_changes(
-    rows: DataFrame, change_sets: Sequence[DataFrame], key: Sequence[str]
-) -> DataFrame:
-    """``rows`` after change sets, given oldest first; the last change to a key wins."""
+def combine_changes(change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Change sets, given oldest first, as one; the last change to a key wins."""
+    if len(change_sets) == 1:
+        return change_sets[0]
     changes = union_all(
         change.withColumn("_order", F.lit(order)) for order, change in enumerate(change_sets)
     )
-    untouched = rows.join(changes.select(*key), list(key), "left_anti")
-    if len(change_sets) > 1:
-        values = [name for name in change_sets[0].columns if name not in key]
-        changes = changes.groupBy(*key).agg(
-            *[F.max_by(name, "_order").alias(name) for name in values]
-        )
-    kept = changes.where(~F.col(DELETED)).select(rows.columns)
+    columns = change_sets[0].columns
+    values = [F.max_by(name, "_order").alias(name) for name in columns if name not in key]
+    return changes.groupBy(*key).agg(*values).select(columns)
+
+
+def apply_changes(
+    rows: DataFrame, change_sets: Sequence[DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """``rows`` after change sets, given oldest first."""
+    untouched = rows.join(union_all(change_sets).select(*key), list(key), "left_anti")
+    kept = combine_changes(change_sets, key).where(~F.col(DELETED)).select(rows.columns)
     return kept.unionByName(untouched)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.operators.changes import DELETED, apply_changes
+from cohortloom.operators.changes import DELETED, apply_changes, combine_changes
 from cohortloom.operators.frames import literal_table
 from cohortloom.scratch import new_folder
 from cohortloom.session import run_together
@@ -30,7 +30,8 @@ from cohortloom.sources.files import Files
 
 VERSIONS = "_versions"
 
-# An upsert writes only the changed rows; after this many, the table is rewritten as one folder.
+# An upsert writes only the changed rows. Beyond this many such sets the newest are merged, and the
+# table itself is rewritten only once they rival it in size.
 MAX_CHANGE_SETS = 12
 
 # After this many appends their folders are gathered into one; no row is rewritten a second time.
@@ -87,17 +88,17 @@ class Snapshot:
             raise KeyError(f"no table {name!r} is stored in {self._root}")
         table = self._tables[name]
         rows = self._scan(StructType.fromJson(table.schema), table.parts.values())
-        if not table.changes:
-            return rows
-        flagged = StructType.fromJson(table.schema).add(DELETED, "boolean")
-        change_sets = [self._scan(flagged, [folder]) for folder in table.changes]
-        return apply_changes(rows, change_sets, table.key)
+        return apply_changes(rows, self._change_sets(table), table.key) if table.changes else rows
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.names:
             self.read(name).createOrReplaceTempView(name)
 
+    def _change_sets(self, table: _Table) -> list[DataFrame]:
+        flagged = StructType.fromJson(table.schema).add(DELETED, "boolean")
+        return [self._scan(flagged, [folder]) for folder in table.changes]
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._root}/{folder}" for folder in folders]
         if not paths:
@@ -122,13 +123,17 @@ class Update(Snapshot):
         """Replace several tables, writing them side by side."""
         run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return just those rows as stored."""
+    def append(self, name: str, rows: DataFrame, order: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return just those rows as stored.
+
+        With ``order``, files are sorted by that column, so that a search on it reads little.
+        """
         table = self._existing(name, rows)
-        folder = self._write(name, rows)
+        folder = self._write(name, rows.sortWithinPartitions(order) if order else rows)
         parts, loose = [*table.parts.values(), folder], table.loose + 1
         if loose >= MAX_LOOSE_APPENDS:
-            gathered = self._write(name, self._scan(rows.schema, parts[-loose:]))
+            appended = self._scan(rows.schema, parts[-loose:])
+            gathered = self._write(name, appended.orderBy(order) if order else appended)
             parts, loose = [*parts[:-loose], gathered], 0
         self._set(name, replace(table, parts={part: part for part in parts}, loose=loose))
         return self._scan(rows.schema, [folder])
@@ -137,21 +142,36 @@ class Update(Snapshot):
         """Insert or replace rows by ``key``, creating the table if need be.
 
         ``rows`` holds each key once. A row whose optional ``_deleted`` column is true removes
-        its key instead.
+        its key instead. Files are sorted by key, so that a search for a few keys reads little.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        table = self._existing(name, rows.drop(DELETED))
-        if name in self and len(table.changes) < MAX_CHANGE_SETS:
+        table = replace(self._existing(name, rows.drop(DELETED)), key=list(key))
+        rows = rows.sortWithinPartitions(*key)
+        if name in self:
             table = replace(table, changes=[*table.changes, self._write(name, rows)])
         else:
-            if name in self:
-                whole = apply_changes(self.read(name), [rows], key)
-            else:
-                whole = rows.where(~F.col(DELETED)).drop(DELETED)
-            folder = self._write(name, whole)
-            table = replace(table, parts={folder: folder}, loose=0, changes=[])
-        self._set(name, replace(table, key=list(key)))
+            folder = self._write(name, rows.where(~F.col(DELETED)).drop(DELETED))
+            table = replace(table, parts={folder: folder})
+        self._set(name, table)
+        if len(table.changes) > MAX_CHANGE_SETS:
+            self._merge_changes(name)
+
+    def _merge_changes(self, name: str) -> None:
+        """Merge the newest change sets, and with them whatever is at most twice their size."""
+        table, files = self._tables[name], Files(self.spark)
+        sizes = [files.size(f"{self._root}/{folder}") for folder in self.folders(name)]
+        layers = [sum(sizes[: len(table.parts)]), *sizes[len(table.parts) :]]
+        first = len(layers) - 2
+        while first > 0 and layers[first - 1] <= 2 * sum(layers[first:]):
+            first -= 1
+        if first == 0:
+            folder = self._write(name, self.read(name).orderBy(table.key))
+            self._set(name, replace(table, parts={folder: folder}, loose=0, changes=[]))
+        else:
+            merged = combine_changes(self._change_sets(table)[first - 1 :], table.key)
+            folder = self._write(name, merged.orderBy(table.key))
+            self._set(name, replace(table, changes=[*table.changes[: first - 1], folder]))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> set[str]:
         """Replace the rows for each date or number that ``column`` holds, and keep all others.

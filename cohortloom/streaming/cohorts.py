@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators import cohorts
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import restrict_to
-from cohortloom.operators.sizing import reusable
+from cohortloom.operators.joins import rows_for
+from cohortloom.operators.temporal import INDEX_DATE, latest
 from cohortloom.plans import hospital, omop
 from cohortloom.scratch import materialize
 from cohortloom.session import run_together
@@ -23,6 +23,7 @@ DIAGNOSIS_LABELS = "live_diagnosis_labels"
 
 _ADMISSIONS = f"{DIAGNOSIS_LABELS}_admissions"
 _BILLED = f"{DIAGNOSIS_LABELS}_billed"
+_TIMELINES = f"{DIAGNOSIS_LABELS}_timelines"
 
 
 def keep_patient_index(
@@ -41,8 +42,10 @@ def keep_patient_index(
     diagnoses = cohorts.outcome_diagnoses(feed.read(spark, "condition_occurrence"), codes)
     milestones = cohorts.person_milestones(feed.read(spark, "visit_occurrence"), diagnoses)
 
-    def merge(touched: DataFrame, update: Update) -> None:
-        index = cohorts.anchor_persons(touched.join(person, "person_id", "left"))
+    def merge(batch: DataFrame, update: Update) -> None:
+        touched = materialize(batch, "touched")
+        listed = rows_for(person, touched.select("person_id"))
+        index = cohorts.anchor_persons(touched.join(listed, "person_id", "left"))
         update.upsert(PATIENT_INDEX, index, ["person_id"])
 
     return maintain(store, PATIENT_INDEX, feed, milestones, merge, output_mode="update")
@@ -55,28 +58,63 @@ def keep_diagnosis_labels(
 
     A diagnosis may come any time before or after its admission, so neither can ever be forgotten.
     Both are kept, trimmed to what matters, in stored tables rather than in the stream's state.
+    A batch looks up only the admissions and patients that it names.
     """
     spark = store.spark
     stays = feed.read(spark, "admissions").select("subject_id", "hadm_id", "admittime")
     arriving = static.replacing(diagnoses_icd=feed.read(spark, "diagnoses_icd"))
-    billed = hospital.billed(arriving, [study.outcome])
+    billed = hospital.billed(arriving, [study.outcome]).select("subject_id", "hadm_id")
 
     def merge(batch: DataFrame, update: Update) -> None:
         is_stay = F.col("admittime").isNotNull()
+        arrived_stays = batch.where(is_stay).select(stays.columns)
+        arrived_billed = batch.where(~is_stay).select(billed.columns)
         new_stays, new_billed = run_together(
             spark,
             [
-                lambda: update.append(_ADMISSIONS, batch.where(is_stay).select(stays.columns)),
-                lambda: update.append(_BILLED, batch.where(~is_stay).select(billed.columns)),
+                lambda: update.append(_ADMISSIONS, arrived_stays, "hadm_id"),
+                lambda: update.append(_BILLED, arrived_billed, "hadm_id"),
+            ],
+        )
+        their_stays = rows_for(update.read(_ADMISSIONS), new_billed.select("hadm_id").distinct())
+        their_billed = rows_for(update.read(_BILLED), new_stays.select("hadm_id"))
+        onsets = [_onsets(new_billed, their_stays), _onsets(their_billed, new_stays)]
+        timelines = materialize(_timelines([new_stays, *onsets]), "touched")
+        touched = timelines.select("subject_id")
+        if _TIMELINES in update:
+            timelines = _timelines([timelines, rows_for(update.read(_TIMELINES), touched)])
+        known = rows_for(static["patients"].select("subject_id"), touched)
+        labels = timelines.where(is_stay).join(known, "subject_id", "left_semi").select(
+            "subject_id",
+            F.col("hadm_id").alias("index_visit_id"),
+            F.col("admittime").alias(INDEX_DATE),
+            F.when(F.col("onset") <= F.col("admittime"), 1).otherwise(0).alias(study.label),
+        )
+        run_together(
+            spark,
+            [
+                lambda: update.upsert(_TIMELINES, timelines, ["subject_id"]),
+                lambda: update.upsert(DIAGNOSIS_LABELS, labels, ["subject_id"]),
             ],
         )
-        all_stays, all_billed = update.read(_ADMISSIONS), update.read(_BILLED)
-        newly_dated = restrict_to(all_billed, new_stays.select("hadm_id"))
-        touched = union_all(r.select("subject_id") for r in (new_stays, new_billed, newly_dated))
-        known = restrict_to(static["patients"].select("subject_id"), touched.distinct())
-        patients = reusable(known, "affected")
-        index = cohorts.last_admissions(restrict_to(all_stays, patients), patients)
-        labels = cohorts.with_labels(index, restrict_to(all_billed, patients), all_stays)
-        update.upsert(DIAGNOSIS_LABELS, labels, ["subject_id"])
 
     return maintain(store, DIAGNOSIS_LABELS, feed, union_all([stays, billed]), merge)
+
+
+def _onsets(billed: DataFrame, stays: DataFrame) -> DataFrame:
+    """A diagnosis takes its time from the admission that it names, whoever's that is."""
+    times = stays.select("hadm_id", F.col("admittime").alias("onset"))
+    return billed.join(times, "hadm_id").select("subject_id", "onset")
+
+
+def _timelines(parts: list[DataFrame]) -> DataFrame:
+    """All that a patient's label depends on: the last admission and the first ``onset``."""
+    return (
+        union_all(parts)
+        .groupBy("subject_id")
+        .agg(
+            latest("admittime", F.col("hadm_id"))["value"].alias("hadm_id"),
+            F.max("admittime").alias("admittime"),
+            F.min("onset").alias("onset"),
+        )
+    )

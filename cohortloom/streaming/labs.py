@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators import features
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import restrict_to, skip_outside
+from cohortloom.operators.joins import rows_for, skip_outside
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
 from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import (
@@ -46,10 +46,10 @@ def _append_unseen(update: Update, table: str, batch: DataFrame) -> DataFrame:
     """
     fresh = batch.dropDuplicates(["labevent_id"])
     if table in update:
-        span = batch.agg(F.min("labevent_id"), F.max("labevent_id"))
-        seen = skip_outside(update.read(table).select("labevent_id"), "labevent_id", span)
+        ids = batch.select("labevent_id", "labevent_id")
+        seen = skip_outside(update.read(table).select("labevent_id"), "labevent_id", ids)
         fresh = fresh.join(seen, "labevent_id", "left_anti")
-    return update.append(table, fresh.select(batch.columns))
+    return update.append(table, fresh.select(batch.columns), "labevent_id")
 
 
 def keep_lab_results(store: TableStore, feed: Feed) -> StreamingQuery:
@@ -70,7 +70,7 @@ def keep_lab_features(
     carries its ``charttime``, against which later arrivals compete.
     """
     if _FIXED_INDEX not in store:
-        store.replace(_FIXED_INDEX, hospital.anchors(static))
+        store.replace(_FIXED_INDEX, hospital.anchors(static).orderBy("subject_id"))
     index, cell = store.read(_FIXED_INDEX), ["subject_id", FEATURE_NAME]
     name = F.coalesce(*[F.when(F.col("itemid") == lab.itemid, lab.name) for lab in study.labs])
     results = features.panel_results(feed.read(store.spark, "labevents"), study.labs).select(
@@ -78,10 +78,11 @@ def keep_lab_features(
     )
 
     def merge(batch: DataFrame, update: Update) -> None:
-        visible = point_in_time_join(batch, index, "subject_id", "charttime", study.lookback_days)
+        theirs = rows_for(index, batch.select("subject_id").distinct())
+        visible = point_in_time_join(batch, theirs, "subject_id", "charttime", study.lookback_days)
         rivals = reusable(visible.drop(INDEX_DATE), "results")
         if LAB_FEATURES in update:
-            stored = restrict_to(update.read(LAB_FEATURES), rivals.select(cell).distinct())
+            stored = rows_for(update.read(LAB_FEATURES), rivals.select(cell).distinct())
             rivals = union_all([rivals, stored])
         winners = latest_per_group(rivals, cell, ["charttime", FEATURE_VALUE])
         update.upsert(LAB_FEATURES, winners, cell)
@@ -146,7 +147,7 @@ def keep_early_admission_labs(store: TableStore, feed: Feed, days: int = 2) -> S
         new_stays, new_results = run_together(
             spark,
             [
-                lambda: update.append(_EARLY_STAYS, arrived_stays),
+                lambda: update.append(_EARLY_STAYS, arrived_stays, INDEX_DATE),
                 lambda: _append_unseen(update, _EARLY_RESULTS, arrived_results),
             ],
         )

@@ -108,6 +108,12 @@ def auc_by_ranks(scores: Iterable[float], labels: Iterable[int]) -> float:
     return (ranks[is_case].sum() - cases * (cases + 1) / 2) / (cases * controls)
 
 
+def file_traffic(spark: SparkSession) -> int:
+    """The bytes that the session's process has read from and written to files so far."""
+    systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(system.getBytesRead() + system.getBytesWritten() for system in systems)
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -7,6 +7,7 @@ from cohortloom import TableStore, scratch
 from cohortloom.operators.changes import change_set
 from cohortloom.operators.frames import literal_table
 from cohortloom.sources import store as store_module
+from cohortloom.sources.files import Files
 from tests.support import assert_rows
 
 
@@ -61,6 +62,26 @@ def test_upserts_insert_update_and_delete_across_a_rewrite(store, rows, monkeypa
     assert len(store.snapshot().folders("t")) == 1
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    store.replace("t", spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS name"))
+    (base,) = store.snapshot().folders("t")
+    for number, name in enumerate("abcde"):
+        with store.update() as update:
+            update.upsert("t", change_set(rows((number + 1, "")), rows((0, name)), ["id"]), ["id"])
+    assert store.snapshot().folders("t")[0] == base and len(store.snapshot().folders("t")) <= 3
+    assert_rows(store.read("t").where("id < 6"), [(0, "e")])
+
+
+def test_intermediate_results_expire_with_their_block_and_stores_stay(spark, rows):
+    earlier = scratch.materialize(rows((1, "earlier")), "test")
+    with scratch.expiring(spark):
+        step = scratch.materialize(rows((2, "step")), "test")
+        stored = TableStore(spark).replace("result", step)
+    assert not any(Files(spark).exists(path) for path in step.inputFiles())
+    assert_rows(earlier.union(stored), [(1, "earlier"), (2, "step")])
+
+
 def test_appends_are_gathered_and_compacted_without_loss(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_LOOSE_APPENDS", 2)
     for number in range(5):

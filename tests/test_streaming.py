@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortloom import TableStore, open_tables
+from cohortloom import Tables, TableStore, open_tables
+from cohortloom.operators.sizing import SMALL_INPUT_BYTES
+from cohortloom.scratch import materialize
+from cohortloom.sources.files import Files
 from cohortloom.streaming import cohorts, labs
 from cohortloom.streaming.feed import Feed
 from tests.examples import HOSPITAL, MCHC, RDW, STANDARD_MODEL, UREA, WBC, arrow_table, moment
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, file_traffic, settings
 
 
 @pytest.fixture
@@ -129,3 +132,25 @@ def test_results_and_admissions_meet_whichever_comes_first(store, feed, either_s
             (21, 2, 0, 0, None),
         ],
     )
+
+
+def test_a_batch_of_one_patient_reads_and_writes_little_of_a_large_state(spark, store, feed):
+    many = spark.range(0, 400_000, 1, 4).selectExpr("id AS subject_id", "id AS hadm_id")
+    stays = many.selectExpr(
+        "*", "timestampadd(SECOND, hash(hadm_id), TIMESTAMP_NTZ '2050-01-01') AS admittime"
+    )
+    stays.write.parquet(f"{feed.inbox}/admissions/first")
+    codes = spark.createDataFrame(arrow_table("d_icd_diagnoses", HOSPITAL["d_icd_diagnoses"]))
+    static = Tables(patients=materialize(many, "test"), d_icd_diagnoses=codes)
+
+    def bytes_moved():
+        before = file_traffic(spark)
+        with settings(spark, {SMALL_INPUT_BYTES: "200000", "parquet.page.row.count.limit": "1000"}):
+            cohorts.keep_diagnosis_labels(store, feed, static).awaitTermination()
+        return file_traffic(spark) - before
+
+    bytes_moved()
+    deliver(feed, admissions=[(7, 400_000, moment("01-01"))], diagnoses_icd=[(7, 7, "I480", 10)])
+    assert bytes_moved() < Files(spark).size(store.root) / 10
+    labelled = store.read(cohorts.DIAGNOSIS_LABELS).where("target_ecg_afib = 1")
+    assert_rows(labelled, [(7, 400_000, moment("01-01"), 1)])
