@@ -12,6 +12,7 @@ import logging
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -26,7 +27,7 @@ from cohortloom.functions.demographics import (
     female,
 )
 from cohortloom.functions.statistics import moments, sigmoid, standardized_difference
-from cohortloom.models.logistic import fit_logistic
+from cohortloom.models.logistic import fit_logistic_to_counts
 from cohortloom.operators import cohorts
 from cohortloom.operators.frames import collect_bounded, literal_table, one_row_each, union_all
 from cohortloom.operators.ranks import number_rows
@@ -43,26 +44,29 @@ log = logging.getLogger(__name__)
 MATCHED_PAIRS = "matched_pairs"
 MATCHING_BALANCE = "matching_balance"
 
-OMOP, EXTRACT = "omop", "extract"
+OMOP, EXTRACT = _COHORTS = "omop", "extract"
 MAX_STRATA = 100_000
 _COVARIATES = ["age", "female"]
 
 
-def comparable_members(tables: Tables, study: Study) -> DataFrame:
-    """``cohort``, ``member_id``, ``age``, ``female`` and ``label`` of all who have them.
+def comparable_members(tables: Tables, study: Study, labelled: bool = False) -> DataFrame:
+    """``cohort``, ``member_id``, ``age`` and ``female`` of all who have them.
 
     That is everyone with an index date, a plainly written gender and, in the hospital, an age
-    that is not negative.
+    that is not negative. Only if they are to be ``labelled`` are billed diagnoses read, and a
+    column ``label`` added.
     """
     persons = omop.described_persons(tables, omop.listed_index(tables, study), study)
-    patients = hospital.labelled(tables, hospital.anchors(tables), [study.outcome]).join(
-        cohorts.demographics(tables["patients"]).where(F.col("age") >= 0), "subject_id"
-    )
+    index, label = hospital.anchors(tables), []
+    if labelled:
+        index, label = hospital.labelled(tables, index, [study.outcome]), [study.label]
+    patients = index.join(cohorts.demographics(tables["patients"]).where("age >= 0"), "subject_id")
     sides = [
-        persons.select(F.lit(OMOP), "person_id", age_at_index(), female(OMOP_GENDERS), study.label),
-        patients.select(F.lit(EXTRACT), "subject_id", "age", female(HOSPITAL_GENDERS), study.label),
+        persons.select(F.lit(OMOP), "person_id", age_at_index(), female(OMOP_GENDERS), *label),
+        patients.select(F.lit(EXTRACT), "subject_id", "age", female(HOSPITAL_GENDERS), *label),
     ]
-    return union_all(s.toDF("cohort", "member_id", *_COVARIATES, "label") for s in sides).dropna()
+    members = union_all(side.toDF("cohort", "member_id", *_COVARIATES, *label) for side in sides)
+    return members.withColumnRenamed(study.label, "label").dropna()
 
 
 def _strata(members: DataFrame, columns: Sequence[str]) -> list[Row]:
@@ -70,23 +74,20 @@ def _strata(members: DataFrame, columns: Sequence[str]) -> list[Row]:
     return sorted(collect_bounded(sizes, MAX_STRATA, f"strata of {', '.join(columns)}"))
 
 
-def _propensity_model(spark: SparkSession, strata: list[Row]) -> tuple[Column, np.ndarray]:
+def _propensity_model(strata: list[Row]) -> tuple[Column, np.ndarray]:
     """Log odds of being in the standard-model cohort: as an expression, and for each stratum."""
-    counted = [(s.cohort == OMOP, s.age, s.female, s.size) for s in strata]
-    rows = literal_table(spark, counted, "in_omop boolean, age int, female int, size bigint")
-    covariates = [F.col(name) for name in _COVARIATES]
-    fit = fit_logistic(rows.coalesce(1), covariates, "in_omop", weight="size")
-    values = [fit.intercept + np.dot(fit.coefficients, [s.age, s.female]) for s in strata]
-    return fit.log_odds(covariates), np.array(values)
+    counted = np.array([(s.age, s.female, s.cohort == OMOP, s.size) for s in strata]).reshape(-1, 4)
+    values = counted[:, :2]
+    fit = fit_logistic_to_counts(values, counted[:, 2], counted[:, 3])
+    return fit.log_odds([F.col(c) for c in _COVARIATES]), fit.intercept + values @ fit.coefficients
 
 
 def cohort_propensity_scores(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Each member's probability, from age and gender, of being in the standard-model cohort."""
-    members = comparable_members(open_tables(spark, source), study).drop("label")
-    members = materialize(members, "members")
-    log_odds, _ = _propensity_model(spark, _strata(members, _COVARIATES))
+    members = materialize(comparable_members(open_tables(spark, source), study), "members")
+    log_odds, _ = _propensity_model(_strata(members, _COVARIATES))
     return members.withColumn("propensity", sigmoid(log_odds))
 
 
@@ -155,7 +156,7 @@ def match_members(members: DataFrame, seed: int, caliper_sds: float = 0.2) -> Da
     """
     spark, stratum = members.sparkSession, ["cohort", *_COVARIATES]
     strata = _strata(members, _COVARIATES)
-    log_odds, scores = _propensity_model(spark, strata)
+    log_odds, scores = _propensity_model(strata)
     runs = F.broadcast(_pair_numbers(spark, strata, scores, caliper_sds))
     position = F.col("position")
     run = F.get(F.filter("runs", lambda run: position < run["stop"]), 0)
@@ -194,22 +195,34 @@ def covariate_balance(members: DataFrame, pairs: DataFrame) -> DataFrame:
         for cohort, key in ((OMOP, "person_id"), (EXTRACT, "subject_id"))
     )
     matched = pairs.where(F.col("subject_id").isNotNull()).select(partners)
-    readings = one_row_each(
-        {"stage": stage, "variable_name": name, "value": F.when(counts, F.col(name))}
-        for stage, counts in (("before", F.lit(True)), ("after", F.col("matched")))
-        for name in _COVARIATES
+    stages = {"before": F.lit(True), "after": F.col("matched")}
+    totals = members.join(matched, ["cohort", "member_id"], "left").agg(
+        *[
+            measure
+            for name, (stage, counts), cohort in product(_COVARIATES, stages.items(), _COHORTS)
+            for measure in moments(
+                F.when(counts & (F.col("cohort") == cohort), F.col(name)),
+                f"{name}_{stage}_{cohort}_",
+            )
+        ]
     )
-    sides = [
-        measure
-        for cohort in (OMOP, EXTRACT)
-        for measure in moments(F.when(F.col("cohort") == cohort, F.col("value")), f"{cohort}_")
-    ]
-    return (
-        members.join(matched, ["cohort", "member_id"], "left")
-        .select("cohort", readings)
-        .groupBy("stage", "variable_name")
-        .agg(*sides)
-        .withColumn("std_difference", standardized_difference(f"{OMOP}_", f"{EXTRACT}_"))
+
+    def described(name: str, stage: str) -> dict[str, Column]:
+        columns = ["_".join(parts) for parts in product([stage], _COHORTS, ["mean", "sd"])]
+        difference = standardized_difference(*[f"{name}_{stage}_{cohort}_" for cohort in _COHORTS])
+        return {c: F.col(f"{name}_{c}") for c in columns} | {f"{stage}_std_difference": difference}
+
+    return totals.select(
+        one_row_each(
+            {
+                "variable_name": name,
+                **{f"{cohort}_n": F.col(f"{name}_before_{cohort}_n") for cohort in _COHORTS},
+                **described(name, "before"),
+                "pair_count": F.col(f"{name}_after_{OMOP}_n"),
+                **described(name, "after"),
+            }
+            for name in _COVARIATES
+        )
     )
 
 
@@ -217,16 +230,23 @@ def propensity_matched_cohort(
     spark: SparkSession, source: Source, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Match each standard-model person to a similar hospital patient; store pairs and balance."""
-    members = comparable_members(open_tables(spark, source), study).drop("label")
-    members = materialize(members, "members")
+    members = materialize(comparable_members(open_tables(spark, source), study), "members")
     with TableStore(spark, out_dir).update() as update:
         pairs = update.replace(MATCHED_PAIRS, match_members(members, study.seed))
         balance = update.replace(MATCHING_BALANCE, covariate_balance(members, pairs))
-    for row in balance.select("variable_name", "stage", "std_difference").collect():
-        log.info("standardised difference in %s %s matching: %s", *row)
+    for row in balance.select("variable_name", balance.colRegex("`.*std_difference`")).collect():
+        log.info("standardised difference in %s: %s before matching, %s after", *row)
     return pairs
 
 
+def matching_balance(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """How far age and gender differ between the cohorts before and after propensity matching."""
+    members = materialize(comparable_members(open_tables(spark, source), study), "members")
+    return covariate_balance(members, match_members(members, study.seed))
+
+
 def matched_cohort_comparison(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -235,7 +255,7 @@ def matched_cohort_comparison(
     A difference that remains here is not explained by age or gender, which are listed to show it.
     """
     tables = open_tables(spark, source)
-    members = materialize(comparable_members(tables, study).drop("label"), "members")
+    members = materialize(comparable_members(tables, study), "members")
     pairs = materialize(match_members(members, study.seed).dropna(), "pairs")
 
     def matched(cohort: str, key: str, matrix: DataFrame) -> DataFrame:
@@ -285,7 +305,7 @@ def cohort_raking_weights(
 
     They are null if the standard-model cohort is empty.
     """
-    members = comparable_members(open_tables(spark, source), study)
+    members = comparable_members(open_tables(spark, source), study, labelled=True)
     members = reusable(members.withColumn("age", decade(F.col("age"))), "members")
     variables = [*_COVARIATES, "label"]
     strata = _strata(members, variables)

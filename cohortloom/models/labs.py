@@ -26,7 +26,10 @@ PORTABLE_MODEL = "portable_model"
 PORTABLE_SCORES = "portable_scores"
 
 INTERCEPT = "intercept"
-_MODEL_COLUMNS = "term string, lab_mean double, lab_sd double, coefficient double, robust boolean"
+_MODEL_COLUMNS = (
+    "term string, lab_mean double, lab_sd double, coefficient double, robust boolean, "
+    "converged boolean"
+)
 _COHORT_MATRICES = {"omop": omop_lookback_lab_matrix, "extract": lab_feature_matrix}
 
 
@@ -35,7 +38,7 @@ class Term:
     """One row of a model: a lab with its standardisation and coefficient, or the intercept.
 
     A ``robust`` lab is taken on a log scale and its extremes are capped, so that a slipped
-    decimal point cannot decide a score.
+    decimal point cannot decide a score. ``converged`` tells whether the fit had settled.
     """
 
     term: str
@@ -43,6 +46,7 @@ class Term:
     lab_sd: float | None = None
     coefficient: float = 0.0
     robust: bool = False
+    converged: bool = True
 
     def feature(self, study: Study) -> Column:
         """The value that the coefficient multiplies; 0 for a missing lab."""
@@ -70,7 +74,8 @@ def fit_lab_model(matrix: DataFrame, study: Study, robust: bool = False) -> list
     fit = fit_logistic(matrix, [term.feature(study) for term in varying], study.label)
     for term, coefficient in zip(varying, fit.coefficients):
         terms[term.term] = replace(term, coefficient=coefficient)
-    return [*terms.values(), Term(INTERCEPT, coefficient=fit.intercept)]
+    model = [*terms.values(), Term(INTERCEPT, coefficient=fit.intercept)]
+    return [replace(term, converged=fit.converged) for term in model]
 
 
 def model_table(spark: SparkSession, model: list[Term]) -> DataFrame:
@@ -99,7 +104,8 @@ def lab_outcome_model(
         return model.select(F.lit(cohort).alias("cohort"), "*")
 
     models = run_together(spark, [partial(fitted, cohort) for cohort in _COHORT_MATRICES])
-    return TableStore(spark, out_dir).replace(LAB_MODELS, union_all(models)).drop("robust")
+    stored = TableStore(spark, out_dir).replace(LAB_MODELS, union_all(models))
+    return stored.drop("robust", "converged")
 
 
 def portable_model_validation(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,17 @@ _MAX_PASSES = 100
 _NEGLIGIBLE_GAIN = 1e-9
 _LOSS_NOISE = 1e-9
 
+# The loss at a point, and the slope and curvature of the log likelihood there.
+_Measures = tuple[float, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LogisticFit:
+    """``converged`` is false for a fit that was still moving when its passes ran out."""
+
     intercept: float
     coefficients: Sequence[float]
+    converged: bool = True
 
     def log_odds(self, features: Sequence[Column]) -> Column:
         terms = [value * weight for value, weight in zip(features, self.coefficients, strict=True)]
@@ -30,52 +36,68 @@ class LogisticFit:
 
 
 def fit_logistic(
-    rows: DataFrame,
-    features: Sequence[Column],
-    label: str,
-    weight: str | None = None,
-    start: LogisticFit | None = None,
+    rows: DataFrame, features: Sequence[Column], label: str, start: LogisticFit | None = None
 ) -> LogisticFit:
     """The unpenalised maximum-likelihood fit of a 0/1 label, with an intercept.
 
-    With ``weight``, a row stands for that many subjects. Each pass is one aggregate of loss, slope
-    and curvature, and Newton's method needs only a handful. A step that makes the fit worse is
-    halved: Spark's own Newton solver never does that, and a filler such as 999999 can make it
-    diverge. Coefficients that the rows leave open stay at their ``start``, by default 0.
+    Each pass is one aggregate of loss, slope and curvature, and Newton's method needs only a
+    handful. Coefficients that the rows leave open stay at their ``start``, by default 0.
     """
     names = [f"x{at}" for at in range(len(features))]
-    given = [*features, F.col(label), F.col(weight) if weight else F.lit(1)]
-    design = rows.select([value.cast("double") for value in given]).toDF(*names, "y", "w")
-    y, w, eta, risk, *inputs = map(F.col, ["y", "w", "eta", "risk", *names])
+    design = rows.select([value.cast("double") for value in [*features, F.col(label)]])
+    design = design.toDF(*names, "y")
+    y, eta, risk, *inputs = map(F.col, ["y", "eta", "risk", *names])
     terms, upper = [F.lit(1.0), *inputs], np.triu_indices(len(inputs) + 1)
     softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-    residual, variance = w * (y - risk), w * risk * (1 - risk)
     sums = [
-        F.sum(w * (softplus - y * eta)),
-        F.array([F.sum(residual * term) for term in terms]),
-        F.array([F.sum(variance * terms[i] * terms[j]) for i, j in zip(*upper)]),
+        F.sum(softplus - y * eta),
+        *[F.sum((y - risk) * term) for term in terms],
+        *[F.sum(risk * (1 - risk) * terms[i] * terms[j]) for i, j in zip(*upper)],
     ]
 
-    def as_fit(point: np.ndarray) -> LogisticFit:
-        return LogisticFit(float(point[0]), point[1:].tolist())
+    def measure(point: np.ndarray) -> _Measures:
+        scored = design.withColumn("eta", _as_fit(point).log_odds(inputs))
+        totals = scored.withColumn("risk", sigmoid(eta)).agg(F.array(sums)).collect()[0][0]
+        loss, *rest = (total or 0.0 for total in totals)
+        curvature = np.zeros((len(terms), len(terms)))
+        curvature[upper] = curvature.T[upper] = rest[len(terms) :]
+        return loss, np.array(rest[: len(terms)]), curvature
+
+    first = [start.intercept, *start.coefficients] if start else [0.0] * len(terms)
+    return _newton(measure, np.array(first))
+
+
+def fit_logistic_to_counts(
+    values: np.ndarray, labels: np.ndarray, sizes: np.ndarray
+) -> LogisticFit:
+    """The same fit to a few strata at hand: a row of ``values`` stands for so many subjects."""
+    design = np.column_stack([np.ones(len(values)), values])
 
-    step = np.zeros(len(terms))
-    best = np.array([start.intercept, *start.coefficients]) if start else step
-    best_loss = np.inf
+    def measure(point: np.ndarray) -> _Measures:
+        eta = design @ point
+        risk = np.exp(-np.logaddexp(0, -eta))
+        curvature = (design.T * (sizes * risk * (1 - risk))) @ design
+        loss = sizes @ (np.logaddexp(0, eta) - labels * eta)
+        return loss, design.T @ (sizes * (labels - risk)), curvature
+
+    return _newton(measure, np.zeros(design.shape[1]))
+
+
+def _as_fit(point: np.ndarray, converged: bool = True) -> LogisticFit:
+    return LogisticFit(float(point[0]), point[1:].tolist(), converged)
+
+
+def _newton(measure: Callable[[np.ndarray], _Measures], best: np.ndarray) -> LogisticFit:
+    """A step that worsens the fit is halved, or a filler such as 999999 could make it diverge."""
+    step, best_loss = np.zeros(len(best)), np.inf
     for _ in range(_MAX_PASSES):
-        scored = design.withColumn("eta", as_fit(best + step).log_odds(inputs))
-        loss, slope, triangle = scored.withColumn("risk", sigmoid(eta)).agg(*sums).collect()[0]
-        if loss is None:
-            break
+        loss, slope, curvature = measure(best + step)
         if loss > best_loss * (1 + _LOSS_NOISE):
             step = step / 2
             continue
         best, best_loss = best + step, loss
-        curvature = np.zeros((len(terms), len(terms)))
-        curvature[upper] = curvature.T[upper] = triangle
         step = np.linalg.lstsq(curvature, slope, rcond=1e-13)[0]
         if step @ slope < _NEGLIGIBLE_GAIN:
-            break
-    else:
-        log.warning("the fit of %s had not settled after %d passes", label, _MAX_PASSES)
-    return as_fit(best + step)
+            return _as_fit(best + step)
+    log.warning("a logistic fit had not settled after %d passes", _MAX_PASSES)
+    return _as_fit(best, converged=False)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.statistics import sigmoid
 from cohortloom.models.logistic import LogisticFit, fit_logistic
-from cohortloom.models.sparse import SparseMatrix
+from cohortloom.models.sparse import EVERYONE, SparseMatrix
 from cohortloom.operators.frames import literal_table, one_row_each
 from cohortloom.operators.ranks import area_under_curve
 from cohortloom.plans import omop
@@ -18,9 +18,7 @@ from cohortloom.scratch import materialize
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import DEFAULT_STUDY, Study
 
-_PANEL_COLUMNS = (
-    "rank int, feature_name string, person_count bigint, score_statistic double, coefficient double"
-)
+_PANEL_COLUMNS = "rank int, position bigint, score_statistic double, coefficient double"
 _REDUNDANT = 1e-9
 
 
@@ -33,28 +31,30 @@ def forward_selection(matrix: SparseMatrix, size: int) -> DataFrame:
     statistic on entry, its coefficient in the final model, and the ``auc`` of the panel up to it
     on the same persons.
     """
-    rows = materialize(matrix.rows.withColumn("values", matrix.scaling().values()), "scaled")
+    rows = materialize(matrix.rows.withColumn("values", F.col("values")[EVERYONE]), "scaled")
     persons, cases = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     fit = LogisticFit(float(np.log(max(cases, 1) / max(persons - cases, 1))), [])
     chosen: dict[int, float] = {}
     panels: list[Column] = []
     while len(chosen) < size and 0 < cases < persons:
-        statistics = _score_statistics(rows, list(chosen), fit, len(matrix.features))
-        statistics[list(chosen)] = 0
-        if not statistics.any():
+        statistics = _score_statistics(rows, list(chosen), fit, matrix.width)
+        if not (best := statistics.orderBy(F.desc("statistic"), "position").first()):
             break
-        chosen[int(statistics.argmax())] = float(statistics.max())
+        chosen[best.position] = best.statistic
         inputs = [_value_at(position) for position in chosen]
         extended = LogisticFit(fit.intercept, [*fit.coefficients, 0.0])
         fit = fit_logistic(rows, inputs, "label", start=extended)
         panels.append(fit.log_odds(inputs))
 
-    having = matrix.moments[0].sum(axis=0)
     panel = [
-        (rank, matrix.features[position], int(having[position]), chosen[position], coefficient)
+        (rank, position, chosen[position], coefficient)
         for rank, (position, coefficient) in enumerate(zip(chosen, fit.coefficients), 1)
     ]
-    report = literal_table(rows.sparkSession, panel, _PANEL_COLUMNS)
+    report = (
+        literal_table(rows.sparkSession, panel, _PANEL_COLUMNS)
+        .join(matrix.features, "position")
+        .select("rank", "feature_name", "person_count", "score_statistic", "coefficient")
+    )
     if not panel:
         return report.withColumn("auc", F.lit(None).cast("double"))
     scores = one_row_each({"rank": rank, "score": score} for rank, score in enumerate(panels, 1))
@@ -69,11 +69,11 @@ def _value_at(position: int) -> Column:
 
 def _score_statistics(
     rows: DataFrame, chosen: Sequence[int], fit: LogisticFit, width: int
-) -> np.ndarray:
-    """For each position, about twice the log likelihood that adding it to the model would gain."""
+) -> DataFrame:
+    """Each ``position`` that would add something, with about twice its gain in log likelihood."""
     inputs = [_value_at(position) for position in chosen]
     risk, value = F.col("risk"), F.col("values")
-    weight = risk * (1 - risk)
+    weight, terms = risk * (1 - risk), range(len(chosen) + 1)
     # A cell after the last feature stands for the intercept, so that the same sums also give the
     # information matrix of the current model.
     cells = (
@@ -85,20 +85,21 @@ def _score_statistics(
             F.array_append("values", 1.0).alias("values"),
         )
         .select("label", "risk", "inputs", F.inline(F.arrays_zip("positions", "values")))
-        .groupBy("positions")
+        .groupBy(F.col("positions").alias("position"))
         .agg(
-            F.sum(value * (F.col("label") - risk)),
-            F.sum(weight * value * value),
-            *[F.sum(weight * value * F.col("inputs")[at]) for at in range(len(chosen) + 1)],
+            F.sum(value * (F.col("label") - risk)).alias("gradient"),
+            F.sum(weight * value * value).alias("information"),
+            F.array([F.sum(weight * value * F.col("inputs")[at]) for at in terms]).alias("shared"),
         )
     )
-    sums = np.zeros((width + 1, len(chosen) + 3))
-    for position, *measures in cells.collect():
-        sums[position] = measures
-    gradient, information, shared = sums[:width, 0], sums[:width, 1], sums[:width, 2:]
-    explained = np.einsum("ij,jk,ik->i", shared, np.linalg.pinv(sums[[*chosen, width], 2:]), shared)
-    own = information - explained
-    return np.divide(gradient**2, own, out=np.zeros(width), where=own > _REDUNDANT * information)
+    sums, in_model = materialize(cells, "score-sums"), F.col("position").isin(*chosen, width)
+    known = dict(sums.where(in_model).select("position", "shared").collect())
+    inverse, shared = np.linalg.pinv([known[at] for at in (*chosen, width)]), F.col("shared")
+    explained = sum(shared[i] * shared[j] * float(inverse[i, j]) for i in terms for j in terms)
+    own = F.col("information") - explained
+    return sums.where(
+        ~in_model & (own > _REDUNDANT * F.col("information")) & (F.col("gradient") != 0)
+    ).select("position", (F.col("gradient") ** 2 / own).alias("statistic"))
 
 
 def informative_lab_selection(

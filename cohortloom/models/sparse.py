@@ -6,32 +6,26 @@ The matrix is never spread over columns here. Each person is one row with the fe
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortloom.functions.chance import uniform_choice
+from cohortloom.functions.chance import lot, uniform_choice
 from cohortloom.functions.statistics import sigmoid, signed_log, standardize
 from cohortloom.operators.features import feature_cells
-from cohortloom.operators.frames import (
-    collect_bounded,
-    constant,
-    literal_table,
-    one_row_each,
-    union_all,
-)
+from cohortloom.operators.frames import literal_table, one_row_each, union_all
 from cohortloom.operators.joins import join_lookup
-from cohortloom.operators.ranks import area_under_curve
+from cohortloom.operators.ranks import area_under_curve, number_rows
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE
+from cohortloom.operators.sizing import is_large
 from cohortloom.plans import omop
-from cohortloom.scratch import materialize
+from cohortloom.scratch import intermediate_folder, materialize
 from cohortloom.session import run_together
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, open_tables
@@ -43,37 +37,28 @@ OUTCOME_MODEL = "omop_outcome_model"
 OUTCOME_SCORES = "omop_outcome_scores"
 
 FOLDS = 5
-MAX_FEATURES = 200_000
+# A training set is named by the fold that it leaves out; this one leaves out nobody.
+EVERYONE = FOLDS
+TRAININGS = range(FOLDS + 1)
 
-_NEGLIGIBLE_SD = 1e-9
-
-
-@dataclass(frozen=True)
-class Scaling:
-    """Mean and deviation of each feature's log value, by position."""
-
-    mean: np.ndarray
-    sd: np.ndarray
-
-    def values(self) -> Column:
-        """The standardised ``values`` of a row of a ``SparseMatrix``."""
-        mean, sd = (constant(array.tolist(), "array<double>") for array in (self.mean, self.sd))
-        return F.zip_with(
-            "positions", "values", lambda at, value: standardize(value, mean[at], sd[at], True)
-        )
+# The solver caches its training set, so only so many fits run side by side on a large matrix.
+_LARGE_FITS_AT_ONCE = 2
+_TOLERANCE = 1e-4
+_WEIGHTS = ["presence_weight", "value_weight"]
 
 
 @dataclass(frozen=True)
 class SparseMatrix:
-    """Stored ``rows`` of ``person_id``, ``label``, ``fold``, ``positions`` and log ``values``.
+    """Stored ``rows`` of ``person_id``, ``label``, ``fold``, ``positions`` and ``values``.
 
-    A position is an index into ``features``. ``moments`` holds count, mean and variance of the
-    values, by fold and position.
+    ``features`` has ``width`` rows: each name with its ``position``, its ``person_count`` and the
+    ``mean`` and ``sd`` of its log values. These two, and the standardised ``values``, are arrays
+    by training set, so that a held-out fold shapes nothing that its model sees.
     """
 
     rows: DataFrame
-    features: list[str]
-    moments: np.ndarray
+    features: DataFrame
+    width: int
 
     @classmethod
     def build(cls, labels: DataFrame, cells: DataFrame, seed: int) -> SparseMatrix:
@@ -81,122 +66,150 @@ class SparseMatrix:
         fold = uniform_choice("person_id", FOLDS, seed).cast("int").alias("fold")
         value = signed_log(F.col(FEATURE_VALUE)).alias("value")
         cells = materialize(cells.select("person_id", FEATURE_NAME, value), "cells")
-        by_fold = cells.groupBy(FEATURE_NAME, fold).agg(
-            F.count("value"), F.avg("value"), F.var_pop("value")
+        seen = [F.when(fold != left_out, F.col("value")) for left_out in TRAININGS]
+        features = cells.groupBy(FEATURE_NAME).agg(
+            F.count("*").alias("person_count"),
+            F.array([F.avg(values) for values in seen]).alias("mean"),
+            F.array([F.when(F.min(v) < F.max(v), F.stddev_pop(v)) for v in seen]).alias("sd"),
         )
-        by_fold = collect_bounded(by_fold, MAX_FEATURES * FOLDS, "features times folds")
-        position = {name: at for at, name in enumerate(sorted({row[0] for row in by_fold}))}
-        moments = np.zeros((3, FOLDS, len(position)))
-        for name, in_fold, *measures in by_fold:
-            moments[:, in_fold, position[name]] = measures
+        features = materialize(features, "features")
+        features = number_rows(features, [], FEATURE_NAME, lot(FEATURE_NAME, seed))
+        features = materialize(features, "features")
 
-        places = literal_table(labels.sparkSession, position.items(), "feature_name string, at int")
+        scaled = F.zip_with("mean", "sd", lambda mean, sd: standardize(cells.value, mean, sd, True))
+        cell = F.struct("position", scaled.alias("z"))
         packed = (
-            join_lookup(cells, places, [FEATURE_NAME])
+            join_lookup(cells, features, [FEATURE_NAME])
             .groupBy("person_id")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells"))
+            .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         )
+
+        def values_for(training: int) -> Column:
+            return F.coalesce(F.transform("cells.z", lambda z: z[training]), F.array())
+
         rows = labels.join(packed, "person_id", "left").select(
             "person_id",
             "label",
             fold,
-            F.coalesce("cells.at", F.array()).alias("positions"),
-            F.coalesce("cells.value", F.array()).alias("values"),
+            F.coalesce("cells.position", F.array()).cast("array<int>").alias("positions"),
+            F.array([values_for(training) for training in TRAININGS]).alias("values"),
         )
-        return cls(materialize(rows, "sparse-matrix"), list(position), moments)
-
-    def scaling(self, folds: Collection[int] = range(FOLDS)) -> Scaling:
-        """The scaling that these folds alone give, so that a held-out fold shapes nothing."""
-        count, mean, variance = self.moments[:, list(folds)]
-        share = count / np.maximum(count.sum(axis=0), 1)
-        pooled = (share * mean).sum(axis=0)
-        sd = np.sqrt((share * (variance + (mean - pooled) ** 2)).sum(axis=0))
-        return Scaling(pooled, np.where(sd > _NEGLIGIBLE_SD, sd, 0.0))
+        return cls(materialize(rows, "sparse-matrix"), features, features.count())
+
+    def vectors(self) -> DataFrame:
+        """The persons with a column ``vector_<n>`` per training set, written once for all fits.
+
+        A vector has two entries per feature: one for having it at all, one for its value. Spark
+        SQL has no constructor for sparse vectors, but it can write their stored form.
+        """
+        spark, persons = self.rows.sparkSession, ["person_id", "label", "fold"]
+        indices = F.concat("positions", F.transform("positions", lambda at: at + self.width))
+        present = F.array_repeat(F.lit(1.0), F.size("positions"))
+        stored = {
+            f"vector_{training}": F.struct(
+                F.lit(0).cast("tinyint").alias("type"),
+                F.lit(2 * self.width).alias("size"),
+                indices.alias("indices"),
+                F.concat(present, F.col("values")[training]).alias("values"),
+            )
+            for training in TRAININGS
+        }
+        folder = intermediate_folder(spark, "vectors")
+        self.rows.withColumns(stored).select(*persons, *stored).write.parquet(folder)
+        schema = self.rows.select(persons).schema
+        for name in stored:
+            schema = schema.add(name, VectorUDT())
+        return spark.read.schema(schema).parquet(folder)
 
 
 @dataclass(frozen=True)
 class SparseModel:
-    """Two weights per feature: one for having it at all, one for its standardised value."""
+    """The model of one ``training`` set. Where there was nothing to learn, it is a base rate."""
 
-    scaling: Scaling
+    training: int
     intercept: float
-    presence_weights: np.ndarray
-    value_weights: np.ndarray
-
-    def risk(self) -> Column:
-        """The probability of the outcome for a row of a ``SparseMatrix``."""
-        presence = constant(self.presence_weights.tolist(), "array<double>")
-        slope = constant(self.value_weights.tolist(), "array<double>")
-        terms = F.zip_with(
-            "positions", self.scaling.values(), lambda at, value: presence[at] + slope[at] * value
-        )
-        return sigmoid(F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
+    coefficients: np.ndarray
+    iterations: int = 0
+
+    def weights(self, spark: SparkSession) -> DataFrame:
+        """Each ``position`` with its weight for being present and that for its value."""
+        presence, value = np.split(self.coefficients, 2)
+        columns = [np.arange(len(value)), presence, value]
+        return spark.createDataFrame(pa.table(columns, ["position", *_WEIGHTS]))
 
-    def table(self, spark: SparkSession, features: list[str]) -> DataFrame:
+    def table(self, matrix: SparseMatrix) -> DataFrame:
         """One row per feature; the row without a feature name holds the intercept."""
-        measures = (self.scaling.mean, self.scaling.sd, self.presence_weights, self.value_weights)
-        rows = [(None, 0.0, 0.0, self.intercept, 0.0), *zip(features, *measures)]
-        columns = "log_mean double, log_sd double, presence_weight double, value_weight double"
-        return literal_table(spark, rows, f"{FEATURE_NAME} string, {columns}").coalesce(1)
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark SQL has no constructor for sparse vectors, but it can read their stored form."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.cast("array<float>").alias("values"),
-    )
-    text = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+        spark = matrix.rows.sparkSession
+        terms = matrix.features.join(self.weights(spark), "position").select(
+            FEATURE_NAME,
+            *[F.col(name)[self.training].alias(f"log_{name}") for name in ("mean", "sd")],
+            *_WEIGHTS,
+        )
+        intercept = literal_table(spark, [(self.intercept,)], "presence_weight double")
+        return union_all([terms, intercept]).fillna(0.0)
 
 
-def fit_sparse_model(matrix: SparseMatrix, folds: Collection[int]) -> SparseModel:
-    """Elastic-net logistic regression on the persons of some folds.
+def fit_sparse_model(
+    matrix: SparseMatrix, vectors: DataFrame, training: int, max_iterations: int
+) -> SparseModel:
+    """Elastic-net logistic regression on the persons of one training set.
 
     The penalty is about as large as a chance association, so it silences most of the noise in a
     small cohort and fades as the cohort grows.
     """
-    scaling, width = matrix.scaling(folds), len(matrix.features)
-    rows = matrix.rows.where(F.col("fold").isin(list(folds)))
+    rows = vectors.where(F.col("fold") != training)
     persons, cases = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not (0 < cases < persons and width):
+    if not (0 < cases < persons and matrix.width):
         base_rate = float(np.log((cases + 0.5) / (persons - cases + 0.5)))
-        return SparseModel(scaling, base_rate, np.zeros(width), np.zeros(width))
-    vector = _sparse_vector(
-        2 * width,
-        F.concat("positions", F.transform("positions", lambda at: at + width)),
-        F.concat(F.array_repeat(F.lit(1.0), F.size("positions")), scaling.values()),
-    )
-    solver = LogisticRegression(regParam=persons**-0.5, elasticNetParam=0.5, maxIter=25, tol=1e-4)
-    training = rows.select("label", vector.alias("features")).persist()
-    try:
-        model = solver.fit(training)
-    finally:
-        training.unpersist()
-    return SparseModel(scaling, model.intercept, *np.split(model.coefficients.toArray(), 2))
-
-
-def cross_validate(matrix: SparseMatrix) -> tuple[DataFrame, SparseModel]:
-    """Each person's ``score`` from a model that never saw their fold, and a model of everyone."""
-    everyone = set(range(FOLDS))
-    trainings = [*(everyone - {fold} for fold in range(FOLDS)), everyone]
-    *held_out, final = run_together(
-        matrix.rows.sparkSession, [partial(fit_sparse_model, matrix, folds) for folds in trainings]
+        return SparseModel(training, base_rate, np.zeros(2 * matrix.width))
+    fitted = LogisticRegression(
+        featuresCol=f"vector_{training}",
+        regParam=persons**-0.5,
+        elasticNetParam=0.5,
+        maxIter=max_iterations,
+        tol=_TOLERANCE,
+    ).fit(rows)
+    coefficients = fitted.coefficients.toArray()
+    return SparseModel(training, fitted.intercept, coefficients, fitted.summary.totalIterations)
+
+
+def cross_validate(
+    matrix: SparseMatrix, max_iterations: int = 1000
+) -> tuple[DataFrame, list[SparseModel]]:
+    """Each person's ``score`` from a model that never saw their fold, and the models."""
+    vectors = matrix.vectors()
+    fits = [partial(fit_sparse_model, matrix, vectors, n, max_iterations) for n in TRAININGS]
+    at_once = _LARGE_FITS_AT_ONCE if is_large(vectors) else None
+    models = run_together(vectors.sparkSession, fits, at_once)
+    return _held_out_scores(matrix, models[:FOLDS]), models
+
+
+def _held_out_scores(matrix: SparseMatrix, models: list[SparseModel]) -> DataFrame:
+    spark, person = matrix.rows.sparkSession, ["person_id", "label", "fold"]
+    weights = union_all(m.weights(spark).withColumn("fold", F.lit(m.training)) for m in models)
+    own_values = F.col("values")[F.col("fold")]
+    cells = F.inline_outer(F.arrays_zip("positions", own_values)).alias("position", "value")
+    terms = F.coalesce(F.sum(F.expr("presence_weight + value_weight * value")), F.lit(0.0))
+    intercept = F.lit([model.intercept for model in models])[F.col("fold")]
+    return (
+        join_lookup(matrix.rows.select(*person, cells), weights, ["fold", "position"], "left")
+        .groupBy(person)
+        .agg(sigmoid(intercept + terms).alias("score"))
     )
-    scores = [F.when(F.col("fold") == fold, model.risk()) for fold, model in enumerate(held_out)]
-    scored = matrix.rows.withColumn("score", F.coalesce(*scores))
-    return scored.select("person_id", "label", "fold", "score"), final
 
 
 def omop_outcome_scores(
-    spark: SparkSession, source: Source, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Give every person a cross-validated risk from all their features, birth year and gender.
 
     The scores are stored together with a final model of everyone, whose notes hold the held-out
-    area under the ROC curve.
+    area under the ROC curve, the ``iterations`` of each fit, and whether all of them ``converged``
+    within ``max_iterations``.
     """
     tables, store = open_tables(spark, source), TableStore(spark, out_dir)
     persons = omop.described_persons(tables, omop.listed_index(tables, study), study)
@@ -211,15 +224,17 @@ def omop_outcome_scores(
     cells = union_all([feature_cells(history), persons.select("person_id", traits).dropna()])
     labels = persons.select("person_id", F.col(study.label).alias("label"))
     matrix = SparseMatrix.build(labels, cells, study.seed)
-    scores, final = cross_validate(matrix)
+    scores, models = cross_validate(matrix, max_iterations)
+    iterations = [model.iterations for model in models]
     with store.update() as update:
         update.replace_all(
             {
                 OUTCOME_SCORES: scores.withColumnRenamed("label", study.label),
-                OUTCOME_MODEL: final.table(spark, matrix.features),
+                OUTCOME_MODEL: models[EVERYONE].table(matrix),
             }
         )
         auc = area_under_curve(update.read(OUTCOME_SCORES), [], "score", study.label).first().auc
-        update.note(OUTCOME_MODEL, held_out_auc=auc)
+        converged = max(iterations) < max_iterations
+        update.note(OUTCOME_MODEL, held_out_auc=auc, iterations=iterations, converged=converged)
     log.info("held-out area under the ROC curve: %s", auc)
     return store.read(OUTCOME_SCORES)

@@ -38,12 +38,14 @@ def create_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent actions at once, so that one fills the cores that another leaves idle.
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
+    """Submit independent actions together, so that one fills the cores that another leaves idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(action) for action in actions]
     return [future.result() for future in running]

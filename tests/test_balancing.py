@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortloom import TableStore
+from cohortloom import Tables, TableStore, open_tables
 from cohortloom.models import balancing
 from cohortloom.operators.frames import literal_table
-from tests.support import data_dir, newton_fit, run_sql
+from cohortloom.plans import omop
+from tests.support import assert_rows, data_dir, newton_fit, run_sql
 
 
 def with_log_odds(members):
@@ -53,11 +54,30 @@ def test_matching_is_nearest_and_improves_balance(spark, members, tmp_path):
     pairs = balancing.propensity_matched_cohort(spark, data_dir("sf0.01"), str(tmp_path))
     assert_nearest_matching(members, pairs.collect())
     balance = TableStore(spark, tmp_path).read(balancing.MATCHING_BALANCE).collect()
-    age = {row.stage: row for row in balance if row.variable_name == "age"}
-    assert len(balance) == 4
-    assert age["after"].omop_n == age["after"].extract_n == pairs.dropna().count()
-    assert age["before"].omop_mean == pytest.approx(members.age[members.cohort == "omop"].mean())
-    assert abs(age["after"].std_difference) < abs(age["before"].std_difference)
+    assert_rows(balancing.matching_balance(spark, data_dir("sf0.01")), balance)
+    (age,), matched = [row for row in balance if row[0] == "age"], pairs.dropna().toPandas()
+    by_id = members.set_index(["cohort", "member_id"])
+    persons, pool = by_id.loc["omop"], by_id.loc["extract"]
+    one, other = persons.age[matched.person_id], pool.age[matched.subject_id]
+    difference = (one.mean() - other.mean()) / np.sqrt((one.var() + other.var()) / 2)
+    assert (age.omop_n, age.extract_n, age.pair_count) == (len(persons), len(pool), len(matched))
+    assert age.before_omop_mean == pytest.approx(persons.age.mean())
+    assert age[-5:] == pytest.approx((one.mean(), one.std(), other.mean(), other.std(), difference))
+    assert abs(age.after_std_difference) < abs(age.before_std_difference)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        balancing.cohort_propensity_scores,
+        balancing.propensity_matched_cohort,
+        balancing.matching_balance,
+    ],
+)
+def test_matching_needs_no_billed_diagnoses_or_results(spark, example, query):
+    given = open_tables(spark, example)
+    needed = {*omop.INPUT_COLUMNS, "patients", "admissions"} - {"measurement"}
+    assert query(spark, Tables(**{name: given[name] for name in needed})).collect()
 
 
 def test_matched_cohorts_are_compared_on_their_pairs_alone(spark):

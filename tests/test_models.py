@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from cohortloom import Study, TableStore
-from cohortloom.models import labs, selection, sparse
+from cohortloom.models import labs, logistic, selection, sparse
 from cohortloom.operators.frames import literal_table
 from tests.support import auc_by_ranks, data_dir, newton_fit, run_sql
 
@@ -65,6 +65,14 @@ def test_constant_absent_and_duplicate_labs_do_not_break_the_fit(spark, labels):
     assert sum(scores) == pytest.approx(sum(labels), abs=1e-3)
 
 
+@pytest.mark.parametrize("passes", [2, 100])
+def test_a_stored_model_tells_whether_its_fit_settled(spark, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", passes)
+    labs.portable_risk_scores(spark, data_dir("sf0.001"), str(tmp_path))
+    model = labs.read_model(TableStore(spark, tmp_path).read(labs.PORTABLE_MODEL))
+    assert {term.converged for term in model} == {passes == 100}
+
+
 def test_fillers_do_not_throw_the_fit_off(spark):
     # With this seed, unguarded Newton steps overshoot and diverge.
     rng = np.random.default_rng(22)
@@ -105,6 +113,7 @@ def test_held_out_scores_beat_every_single_feature(spark, tmp_path):
 
     stored = TableStore(spark, tmp_path).snapshot()
     assert stored.notes(sparse.OUTCOME_MODEL)["held_out_auc"] == pytest.approx(auc)
+    assert stored.notes(sparse.OUTCOME_MODEL)["converged"]
     assert {row.feature_name for row in stored.read(sparse.OUTCOME_MODEL).collect()} >= set(wide)
 
 
@@ -150,3 +159,8 @@ def test_selection_prefers_a_weaker_new_signal_to_a_copy_of_the_strongest(spark)
     assert first.coefficient > 0 > second.coefficient
     assert second.person_count == (~np.isnan(columns["weak"])).sum()
     assert second.auc > first.auc == pytest.approx(auc_by_ranks(strong, labels), abs=1e-4)
+
+
+def test_selection_finds_the_four_labs_of_the_panel(spark):
+    chosen = selection.informative_lab_selection(spark, data_dir("sf0.1")).collect()
+    assert {row.feature_name for row in chosen} == {f"measurement_{n}" for n in STUDY.lab_columns}
