@@ -11,10 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.catalog import QUERIES
-from cohortloom.plans.jobs import run_studies, study_inventory
+from cohortloom.plans.exports import STUDY_OUTPUTS, export_tables
+from cohortloom.plans.runs import BOTH, run_studies, study_inventory
+from cohortloom.scratch import expiring
 from cohortloom.session import create_session
 from cohortloom.sources.csv_files import write_csv_table
-from cohortloom.sources.release_files import read_releases
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import MissingInput, open_tables
 from cohortloom.streaming import cohorts, labs
@@ -45,17 +46,26 @@ def _show(rows: DataFrame, limit: int = 100) -> None:
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
-    results = run_studies(spark, args.input, args.store, args.study, args.sample)
+    which = [args.only] if args.only else BOTH
+    results = run_studies(spark, args.input, args.store, args.study, args.sample, which=which)
     _show(study_inventory(results.stored, args.study).orderBy("table_name"))
-    _show(results.omop_summary)
-    _show(results.lab_summary)
+    for name in which:
+        _show(results.summary(name))
 
 
 def _vocabulary(spark: SparkSession, args: argparse.Namespace) -> None:
-    publish_release(TableStore(spark, args.store), read_releases(spark, args.release))
+    publish_release(TableStore(spark, args.store), args.release)
     _show(table_row_counts(spark, args.store))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = TableStore(spark, args.store).snapshot()
+    names = args.table or [name for name in STUDY_OUTPUTS if name in stored]
+    if not names or not set(names) <= set(stored.names):
+        raise MissingInput(f"nothing of that name to export; {args.store} holds {stored.names}")
+    print(*export_tables(stored, names, args.folder), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = open_tables(spark, args.input)
     result = _call(QUERIES[args.name], spark, tables, study=args.study, out_dir=args.store)
@@ -90,15 +100,20 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         sub.add_argument("--store", required="store" in needs, help="folder of the stored tables")
-        if name != "vocabulary":
+        if name not in ("vocabulary", "export"):
             folders = "folder of input tables; may be given several times"
             sub.add_argument("--input", required="input" in needs, action="append", help=folders)
             parameters = "TOML file of study parameters"
             sub.add_argument("--study", type=_study_file, default=DEFAULT_STUDY, help=parameters)
         return sub
 
-    study = command("study", _study, "run or resume both studies", "input store")
+    study = command("study", _study, "run or resume the studies", "input store")
     study.add_argument("--sample", action="store_true", help="sample the hospital patients")
+    study.add_argument("--only", choices=BOTH, help="run one study, without the other's inputs")
+
+    export = command("export", _export, "write stored tables as plain Parquet", "store")
+    export.add_argument("folder", help="where each table becomes <name>.parquet")
+    export.add_argument("--table", action="append", help="by default, matrices and summaries")
 
     vocabulary = command("vocabulary", _vocabulary, "replace the stored vocabulary", "store")
     vocabulary.add_argument("release", help="folder with the nine tab-separated files")
@@ -123,8 +138,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = create_session(args.master)
     try:
-        args.run(create_session(args.master), args)
+        with expiring(spark):
+            args.run(spark, args)
     except (MissingInput, ReleaseRefused) as refusal:
         log.error("%s", refusal)
         return 1

@@ -21,6 +21,15 @@ def valid_concepts(concept: DataFrame) -> DataFrame:
     return concept.where(F.col("invalid_reason").isNull())
 
 
+def distinct_concepts(concept: DataFrame) -> DataFrame:
+    """A repeated concept once: valid if any of its rows is, under the first such name."""
+    preference = F.struct(
+        F.isnotnull("invalid_reason"), "concept_name", ~F.col("standard_concept").eqNullSafe("S")
+    )
+    chosen = F.min_by(F.struct(concept.columns), preference).alias("chosen")
+    return concept.groupBy("concept_id").agg(chosen).select("chosen.*")
+
+
 def descendants(concept_ancestor: DataFrame, root: int | None) -> DataFrame:
     """``concept_id`` of all that the hierarchy lists under ``root``; an id may repeat.
 

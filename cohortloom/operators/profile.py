@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from cohortloom.operators.frames import one_row_each, union_all
+from cohortloom.functions.text import quoted
+from cohortloom.operators.frames import constant, literal_table, one_row_each, union_all
+
+_MEASURES = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg}
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,6 +60,40 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def number_profile(rows: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Per column, under its title: rows, nulls and, for numbers, minimum, maximum and mean.
+
+    Only the cells that are not null become rows, so this suits a wide and almost empty table.
+    """
+    is_number = [isinstance(field.dataType, NumericType) for field in rows.schema]
+    cells = [
+        f"double({quoted(name)})" if number else f"nvl2({quoted(name)}, 0D, NULL)"
+        for name, number in zip(rows.columns, is_number)
+    ]
+    # One more cell, never null, counts the rows.
+    places = constant(list(range(len(cells) + 1)), "array<int>")
+    value = F.col("values")[F.col("at")]
+    totals = (
+        rows.selectExpr(f"array({', '.join(cells)}, 0D) AS values")
+        .withColumn("at", F.explode(F.filter(places, lambda at: F.col("values")[at].isNotNull())))
+        .groupBy("at")
+        .agg(F.count("*").alias("filled"), *[f(value).alias(name) for name, f in _MEASURES.items()])
+    )
+    headings = [*zip(count(), titles, is_number), (len(cells), None, False)]
+    row_count = F.coalesce(F.max("filled").over(Window.partitionBy()), F.lit(0))
+    return (
+        literal_table(rows.sparkSession, headings, "at int, column_name string, is_number boolean")
+        .join(totals, "at", "left")
+        .select(
+            "column_name",
+            row_count.alias("row_count"),
+            (row_count - F.coalesce("filled", F.lit(0))).alias("null_count"),
+            *[F.when(F.col("is_number"), F.col(name)).alias(name) for name in _MEASURES],
+        )
+        .where(F.col("column_name").isNotNull())
+    )
+
+
 def case_counts(index: DataFrame, labels: DataFrame, matrix: DataFrame, label: str) -> DataFrame:
     """One row with the number of cases in a person index, in its labels and in its matrix."""
     stages = {

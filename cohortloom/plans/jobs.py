@@ -7,22 +7,16 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from contextlib import suppress
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.frames import literal_table, union_all
+from cohortloom.operators.frames import union_all
 from cohortloom.operators.profile import case_counts, column_profile
 from cohortloom.operators.reshape import matrix_cells
-from cohortloom.operators.summary import in_report_order
-from cohortloom.plans import hospital, omop, stages
-from cohortloom.plans.stages import RunStopped, StudyRun, with_lab_columns
+from cohortloom.plans import omop, stages
+from cohortloom.plans.stages import StudyRun, with_lab_columns
 from cohortloom.plans.updates import store_lab_matrix
-from cohortloom.reports.summaries import summarize_lab_matrix, summarize_omop_matrix
-from cohortloom.session import run_together
 from cohortloom.sources.schemas import HOSPITAL_SCHEMAS
 from cohortloom.sources.store import Snapshot, TableStore
 from cohortloom.sources.tables import Source, open_tables
@@ -30,9 +24,6 @@ from cohortloom.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
 
-OMOP_SUMMARY = "omop_cohort_summary"
-LAB_SUMMARY = "lab_cohort_summary"
-
 
 def hospital_extract_ingest(
     spark: SparkSession, source: Source, out_dir: str | None = None
@@ -66,12 +57,29 @@ def omop_matrix_build(
 
 
 def _report_cases(stored: Snapshot, study: Study) -> None:
-    names = (stages.PATIENT_INDEX, stages.TARGET_LABELS, stages.WIDE_MATRIX)
-    counts = case_counts(*map(stored.read, names), study.label).first()
+    counts = stored_case_counts(stored, study).first()
     level = logging.INFO if len(set(counts)) == 1 else logging.WARNING
     log.log(level, "cases: %d in the index, %d in the labels, %d in the matrix", *counts)
 
 
+def stored_case_counts(stored: Snapshot, study: Study) -> DataFrame:
+    """One row with the cases in the stored index, labels and wide matrix."""
+    names = (stages.PATIENT_INDEX, stages.TARGET_LABELS, stages.WIDE_MATRIX)
+    return case_counts(*map(stored.read, names), study.label)
+
+
+def case_count_reconciliation(
+    spark: SparkSession, source: Source, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Count the cases in the stored index, labels and matrix, building those that are not current.
+
+    The matrix has fewer when diagnoses name persons whom the person table lacks.
+    """
+    store = TableStore(spark, out_dir)
+    StudyRun(open_tables(spark, source), store, study, resume=True).omop_matrix()
+    return stored_case_counts(store.snapshot(), study)
+
+
 def lab_matrix_build(
     spark: SparkSession, source: Source, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -94,86 +102,3 @@ def demographic_filter(
     if stages.LAB_MATRIX not in store:
         store_lab_matrix(store, tables, study)
     return with_lab_columns(StudyRun(tables, store, study).filtered_matrix(), study)
-
-
-@dataclass(frozen=True)
-class StudyResults:
-    """The stored tables of a finished run, those of them that it wrote, and both summaries."""
-
-    stored: Snapshot
-    built: list[str]
-    omop_summary: DataFrame
-    lab_summary: DataFrame
-
-
-def run_studies(
-    spark: SparkSession,
-    source: Source,
-    out_dir: str,
-    study: Study = DEFAULT_STUDY,
-    sampled: bool = False,
-    stop_before: Collection[str] = (),
-) -> StudyResults:
-    """Run both studies into one store, building only the tables that are absent or out of date.
-
-    Raises ``MissingInput`` before any work if a table or column is lacking, and ``RunStopped`` on
-    reaching a table in ``stop_before``.
-    """
-    tables, store = open_tables(spark, source), TableStore(spark, out_dir)
-    tables.require(omop.INPUT_COLUMNS | hospital.INPUT_COLUMNS)
-    run = StudyRun(tables, store, study, resume=True, stop_before=stop_before)
-
-    def omop_study() -> DataFrame:
-        persons = run.omop_matrix().select(omop.person_columns(study))
-        summary = summarize_omop_matrix(persons, tables["concept"], study)
-        return in_report_order(store.replace(OMOP_SUMMARY, summary))
-
-    def hospital_study() -> DataFrame:
-        run.lab_matrix(sampled)
-        summary = summarize_lab_matrix(with_lab_columns(run.filtered_matrix(), study), study)
-        return in_report_order(store.replace(LAB_SUMMARY, summary))
-
-    summaries = run_together(spark, [omop_study, hospital_study])
-    return StudyResults(store.snapshot(), run.built, *summaries)
-
-
-def study_run_with_restart(
-    spark: SparkSession,
-    source: Source,
-    out_dir: str | None = None,
-    study: Study = DEFAULT_STUDY,
-    stop_before: Collection[str] = (stages.WIDE_MATRIX, stages.LAB_MATRIX),
-) -> DataFrame:
-    """Rehearse recovery: stop a run of both studies partway, finish it, and list what is stored."""
-    tables, root = open_tables(spark, source), TableStore(spark, out_dir).root
-    with suppress(RunStopped):
-        run_studies(spark, tables, root, study, stop_before=stop_before)
-    return study_inventory(run_studies(spark, tables, root, study).stored, study)
-
-
-def study_inventory(stored: Snapshot, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Rows, distinct patients and, where there is a label, cases of each stored study table."""
-    names = [name for name in stages.STUDY_TABLES if name in stored]
-    headings, patients = [], []
-    for at, name in enumerate(names):
-        rows = stored.read(name)
-        key = "person_id" if "person_id" in rows.columns else "subject_id"
-        flag = next((c for c in ("is_target", study.label) if c in rows.columns), None)
-        headings.append((at, name, flag is not None))
-        patients.append(rows.selectExpr(f"{at} AS at", f"{key} AS patient", f"{flag or 0} AS flag"))
-    counts = (
-        union_all(patients)
-        .groupBy("at")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("patient").alias("patient_count"),
-            F.sum("flag").alias("case_count"),
-        )
-    )
-    return (
-        literal_table(stored.spark, headings, "at int, table_name string, labelled boolean")
-        .join(counts, "at", "left")
-        .fillna(0)
-        .withColumn("case_count", F.when(F.col("labelled"), F.col("case_count")))
-        .drop("at", "labelled")
-    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators import codesets, cohorts, features
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.profile import case_counts
 from cohortloom.operators.reshape import FEATURE_NAME, FEATURE_VALUE, pivot_features
 from cohortloom.operators.sizing import reusable
 from cohortloom.operators.temporal import INDEX_DATE, latest_values
@@ -179,24 +178,6 @@ def omop_wide_matrix(
     return pivot_features(persons, tall, "person_id", feature_names)
 
 
-def case_count_reconciliation(
-    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Count the cases in the index, in the labels and in the matrix, each from its own rows.
-
-    The matrix has fewer when diagnoses name persons whom the person table lacks. Its features
-    are kept as one map per person here, since spreading them over columns changes no row.
-    """
-    tables = open_tables(spark, source)
-    index = reusable(patient_index(spark, tables, study), "index")
-    cells = features.feature_cells(all_features(tables, index.drop("is_target"), study))
-    packed = cells.groupBy("person_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(FEATURE_NAME, FEATURE_VALUE))).alias("features")
-    )
-    matrix = described_persons(tables, index, study).join(packed, "person_id", "left")
-    return case_counts(index, cohorts.index_labels(index, study.label), matrix, study.label)
-
-
 def omop_lookback_lab_matrix(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -31,17 +31,9 @@ LAB_FEATURES = "p2_tall_features"
 LAB_MATRIX = "p2_final_ml_matrix"
 FILTERED_MATRIX = "p2_filtered_ml_matrix"
 
-STUDY_TABLES = (
-    PATIENT_INDEX,
-    TARGET_LABELS,
-    TALL_FEATURES,
-    WIDE_MATRIX,
-    ADMISSION_INDEX,
-    DIAGNOSIS_LABELS,
-    LAB_FEATURES,
-    LAB_MATRIX,
-    FILTERED_MATRIX,
-)
+OMOP_TABLES = (PATIENT_INDEX, TARGET_LABELS, TALL_FEATURES, WIDE_MATRIX)
+HOSPITAL_TABLES = (ADMISSION_INDEX, DIAGNOSIS_LABELS, LAB_FEATURES, LAB_MATRIX, FILTERED_MATRIX)
+STUDY_TABLES = OMOP_TABLES + HOSPITAL_TABLES
 
 
 class RunStopped(Exception):

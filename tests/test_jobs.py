@@ -1,15 +1,30 @@
 """Stored studies: stopping, resuming, changing parameters and merging deliveries."""
 
+import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortloom import Criteria, Study, Tables, TableStore, open_tables
-from cohortloom.plans import jobs, stages, updates
+from cohortloom.plans import conversion, exports, hospital, jobs, omop, runs, stages, updates
+from cohortloom.sources.files import Files
 from cohortloom.sources.store import Update
 from cohortloom.sources.tables import MissingInput
-from tests.examples import BOTH_STUDIES, HOSPITAL, MCHC, STANDARD_MODEL, arrow_table, day, moment
+from tests.examples import (
+    BOTH_STUDIES,
+    HOSPITAL,
+    MCHC,
+    STANDARD_MODEL,
+    arrow_table,
+    concept_line,
+    day,
+    file_lines,
+    header,
+    link_line,
+    moment,
+)
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -30,14 +45,14 @@ def test_a_run_rebuilds_only_what_is_unfinished_or_out_of_date(spark, folder_of,
     folder, root = folder_of(**BOTH_STUDIES), str(tmp_path)
 
     def built(**parameters):
-        return sorted(jobs.run_studies(spark, folder, root, Study(**parameters)).built)
+        return sorted(runs.run_studies(spark, folder, root, Study(**parameters)).built)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         fail_after_writing(patch, "replace", stages.LAB_FEATURES)
         built()
     after_labs = sorted([stages.LAB_FEATURES, stages.LAB_MATRIX, stages.FILTERED_MATRIX])
     assert built() == after_labs
-    inventory = jobs.study_inventory(TableStore(spark, root).snapshot())
+    inventory = runs.study_inventory(TableStore(spark, root).snapshot())
     assert_matches_sql(inventory, folder, "FROM $study_run_with_restart")
 
     assert built() == []
@@ -51,10 +66,107 @@ def test_a_run_refuses_to_start_without_a_needed_column(spark, folder_of, tmp_pa
     folder = folder_of(**BOTH_STUDIES)
     pq.write_table(arrow_table("labevents", []).drop(["valuenum"]), f"{folder}/labevents.parquet")
     with pytest.raises(MissingInput, match="labevents.valuenum"):
-        jobs.run_studies(spark, folder, str(tmp_path))
+        runs.run_studies(spark, folder, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
+def test_an_edit_that_keeps_every_size_still_rebuilds(spark, folder_of, tmp_path):
+    part = tmp_path / "patients.csv" / "part.csv"
+    part.parent.mkdir()
+    source = [tmp_path, folder_of(**HOSPITAL)]
+    for age in (17, 71):
+        part.write_text(f"subject_id,gender,anchor_age,anchor_year\n2,M,{age},2150\n")
+        os.utime(part.parent, (0, 0))
+        results = runs.run_studies(spark, source, str(tmp_path / "store"), which=[runs.HOSPITAL])
+        assert_rows(results.stored.read(stages.FILTERED_MATRIX).select("age"), [(age,)])
+
+
+@pytest.mark.parametrize(
+    ("which", "plan", "genders"), [(runs.OMOP, omop, 4), (runs.HOSPITAL, hospital, 1)]
+)
+def test_a_study_runs_alone_and_describes_what_it_stored(
+    spark, example, tmp_path, which, plan, genders
+):
+    given = open_tables(spark, example)
+    own = Tables(**{name: given[name] for name in plan.INPUT_COLUMNS})
+    own = own.replacing(patients=given["patients"].where("subject_id < 3"))
+    study = Study(sample_size=1)
+    summary = runs.run_studies(spark, own, str(tmp_path), study, True, which=[which]).summary(which)
+    counts = summary.where("variable_name = 'Gender'").select("metric_mean_or_count").collect()
+    assert sum(int(count) for (count,) in counts) == genders
+
+
+def test_reconciliation_sees_a_case_that_the_stored_matrix_lost(spark, example, tmp_path):
+    store = TableStore(spark, tmp_path)
+    assert_rows(jobs.case_count_reconciliation(spark, example, store.root), [(2, 2, 1)])
+    with store.update() as update:
+        case = update.read(stages.WIDE_MATRIX).where("person_id = 1")
+        update.upsert(stages.WIDE_MATRIX, case.selectExpr("*", "true AS _deleted"), ["person_id"])
+    assert_rows(jobs.case_count_reconciliation(spark, example, store.root), [(2, 2, 0)])
+
+
+def test_an_export_has_a_fixed_name_and_only_current_rows(spark, tmp_path, monkeypatch):
+    store, exported = TableStore(spark, tmp_path / "store"), tmp_path / "out" / "t.parquet"
+
+    def export():
+        exports.export_tables(store.snapshot(), ["t"], str(exported.parent))
+        return sorted(pq.read_table(exported)["id"].to_pylist())
+
+    store.replace("t", spark.range(3).selectExpr("id", "0 AS value"))
+    assert export() == [0, 1, 2]
+    with store.update() as update:
+        changes = spark.range(2, 4).selectExpr("id", "1 AS value", "id = 2 AS _deleted")
+        update.upsert("t", changes, ["id"])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Files, "rename", None)
+        export()
+    assert len(pq.read_table(exported)) == 3
+    assert export() == [0, 1, 3]
+
+
+def test_exported_studies_are_profiled_under_their_feature_names(spark, folder_of, tmp_path):
+    renamed = [(31, "hb", "S") if row[0] == 31 else row for row in STANDARD_MODEL["concept"]]
+    folder = folder_of(**BOTH_STUDIES | {"concept": renamed})
+    study = Study(criteria=Criteria(min_age=99))
+    report = {r[:2]: r[2:] for r in exports.study_export(spark, folder, tmp_path, study).collect()}
+    assert report[stages.WIDE_MATRIX, "measurement_Hb"] == (4, 2, 12.0, 13.0, 12.5)
+    assert report[stages.WIDE_MATRIX, "measurement_hb"] == (4, 3, 14.0, 14.0, 14.0)
+    assert report[stages.WIDE_MATRIX, "index_date"] == (4, 1, None, None, None)
+    assert report[stages.LAB_MATRIX, "RDW"] == (3, 1, 13.0, 15.0, 14.0)
+    assert report[stages.FILTERED_MATRIX, "age"] == (0, 0, None, None, None)
+    names = tmp_path / "exports" / f"{stages.WIDE_MATRIX}.parquet" / "_feature_names.json"
+    assert json.loads(names.read_text())["measurement_hb#2"] == "measurement_hb"
+
+
+def test_a_converted_extract_feeds_the_standard_model_study(spark, folder_of, tmp_path):
+    billed = concept_line(70, "Billed", system="ICD10", code="I48.0")
+    links = [header("concept_relationship"), *(link_line(70, to, "Maps to") for to in (11, 20))]
+    lines = file_lines(day("01-01"), "concept", header("concept"), billed)
+    lines += file_lines(day("01-01"), "concept_relationship", *links)
+    concepts = [*STANDARD_MODEL["concept"], (60, "RDW")]
+    folder = folder_of(**BOTH_STUDIES | {"concept": concepts, "vocabulary_lines": lines})
+    conversion.extract_to_omop(spark, folder, str(tmp_path))
+    assert_rows(
+        TableStore(spark, tmp_path).read(conversion.SET_ASIDE).drop("row"),
+        [
+            ("patients", 3, "no usable age"),
+            ("admissions", 3, "patient without a usable age"),
+            ("admissions", 7, "unknown patient"),
+            ("diagnoses_icd", 3, "patient without a usable age"),
+            ("labevents", 2, "no chart time"),
+        ],
+    )
+    assert_rows(
+        jobs.omop_matrix_build(spark, [tmp_path, folder]).drop("index_date", "year_of_birth"),
+        [
+            (1, "FEMALE", 1, "condition_Hypertension", 1.0),
+            (1, "FEMALE", 1, "measurement_RDW", 13.0),
+            (2, "MALE", 0, "measurement_RDW", 15.0),
+            (4, "MALE", 0, None, None),
+        ],
+    )
+
+
 def test_all_stages_hold_one_draw_and_filters_reuse_its_matrix(spark, example, tmp_path):
     store = TableStore(spark, tmp_path)
     matrix = jobs.lab_matrix_build(spark, example, store.root, Study(sample_size=2))

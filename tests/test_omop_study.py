@@ -67,10 +67,6 @@ def test_wide_matrix_takes_a_fixed_list_of_features(spark, example):
     )
 
 
-def test_a_case_missing_from_the_person_table_shows_in_the_reconciliation(spark, example):
-    assert_rows(omop.case_count_reconciliation(spark, example), [(2, 2, 1)])
-
-
 def test_another_outcome_changes_labels_and_barred_codes(spark, example):
     study = Study(outcome=Outcome("target_hypertension", "hypertension", 20))
     labels = omop.target_labels(spark, example, study)
