@@ -7,16 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cohortloom.models import balancing, labs, selection, sparse
-from cohortloom.plans import designs, hospital, jobs, omop
-from cohortloom.reports import audits, estimates, exploration, screening, summaries
+from cohortloom.models import balancing, imputation, labs, selection, sparse
+from cohortloom.plans import conversion, designs, exports, hospital, jobs, omop, runs
+from cohortloom.reports import audits, estimates, exploration, portability, screening, summaries
 from cohortloom.vocabulary import agreement, hierarchy, loads, releases
 
 _MODULES = (
     *(loads, releases, hierarchy, agreement),
-    *(omop, hospital, designs, jobs),
-    *(summaries, exploration, screening, audits, estimates),
-    *(labs, sparse, selection, balancing),
+    *(omop, hospital, designs, jobs, runs, exports, conversion),
+    *(summaries, exploration, screening, audits, estimates, portability),
+    *(labs, sparse, selection, balancing, imputation),
 )
 
 

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from cohortloom.functions.chance import LOT_BITS
 from cohortloom.operators.frames import join_null_safe
 from cohortloom.operators.sizing import shuffle_partitions
+from cohortloom.scratch import materialize
 
 _BANDS_PER_DOUBLING = 4096
 _BELOW_ANY_EXPONENT = 1100
 
 
-def _band(value: Column) -> Column:
-    """A slice number that never falls as the value rises; a slice spans 0.02% of its values."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _BELOW_ANY_EXPONENT) * _BANDS_PER_DOUBLING)
+def band(value: Column, per_doubling: int = _BANDS_PER_DOUBLING) -> Column:
+    """A slice number that never falls as the value rises; by default a slice spans 0.02%."""
+    magnitude = F.floor((F.log2(F.abs(value)) + _BELOW_ANY_EXPONENT) * per_doubling)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
@@ -38,7 +39,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)
         .count()
-        .withColumn("_band", _band(F.col(value)))
+        .withColumn("_band", band(F.col(value)))
     )
     total = F.sum("_size").over(Window.partitionBy(*group))
     middle_bands = (
@@ -79,7 +80,7 @@ def area_under_curve(rows: DataFrame, group: Sequence[str], score: str, label: s
             F.count_if(F.col(label) == 1).cast("double").alias("_cases"),
             F.count_if(F.col(label) == 0).cast("double").alias("_controls"),
         )
-        .withColumn("_band", _band(F.col(score)))
+        .withColumn("_band", band(F.col(score)))
     )
     beaten = sum_before("_controls", banded, score) + controls / 2
     by_band = (
@@ -113,3 +114,18 @@ def number_rows(rows: DataFrame, group: Sequence[str], key: str, lot: Column) ->
         .withColumn("position", F.col("_offset") + F.col("position"))
         .drop("_shard", "_offset")
     )
+
+
+def number_in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``position``, from 0 without gaps, in the order of a unique ``key``."""
+    ranges = rows.orderBy(key).withColumns(
+        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    )
+    ranges = materialize(ranges, "ranges")
+    shifts = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("count"), F.min("_serial").alias("first"))
+        .select("_range", (sum_before("count", [], "_range") - F.col("first")).alias("_shift"))
+    )
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return ranges.join(shifts, "_range").select(*rows.columns, position)

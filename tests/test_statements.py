@@ -6,13 +6,27 @@ from cohortloom.catalog import QUERIES
 from cohortloom.statements import has_statement
 from tests.dirty import DirtyTables
 from tests.examples import write_tables
-from tests.support import assert_matches_sql, data_dir, plan_of
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_sql,
+    assert_rows,
+    data_dir,
+    plan_of,
+    run_sql,
+    settings,
+)
+
+STATED = [name for name in QUERIES if has_statement(name)]
+
+# The queries whose solver stops at a tolerance, and so a little differently in another layout.
+SOLVED = ["omop_outcome_scores"]
 
 # The queries in which ties, nulls, repeats and cycles have most to decide.
 SENSITIVE_TO_DIRT = [
     "admission_lab_matrix",
     "cohort_comparison",
     "concept_closure_rebuild",
+    "extract_to_omop",
     "first_admission_measurement_profile",
     "inclusion_attrition",
     "lookahead_audit",
@@ -30,6 +44,7 @@ FIXED_ROWS = {
     "inclusion_attrition": 6,
     "lab_cohort_summary": 5,
     "lookback_window_coverage": 40,
+    "matching_balance": 2,
     "portable_model_validation": 2,
     "reference_integrity_audit": 12,
 }
@@ -40,7 +55,7 @@ def dirty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("dirty"), **DirtyTables(seed=1).all())
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, name):
     folder = data_dir("sf0.01")
     result = QUERIES[name](spark, folder)
@@ -55,6 +70,17 @@ def test_query_matches_its_statement_on_dirty_tables(spark, dirty, name):
     assert_matches_sql(QUERIES[name](spark, dirty), dirty, f"FROM ${name}")
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_plan_for_huge_tables_gives_the_same_rows(spark, name):
+    folder = data_dir("sf0.001")
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
+        rows = QUERIES[name](spark, folder).collect()
+    if name in STATED:
+        assert_rows(rows, run_sql(folder, f"FROM ${name}").fetchall())
+    else:
+        assert_rows(rows, QUERIES[name](spark, folder), tolerance=1e-2 if name in SOLVED else 1e-9)
+
+
 @pytest.mark.parametrize("name", FIXED_ROWS)
 def test_a_report_keeps_its_rows_when_there_are_no_patients(spark, folder_of, name):
     assert len(QUERIES[name](spark, folder_of()).collect()) == FIXED_ROWS[name]
