@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.llm.storage import create_file, open_file
 from cohortloom.llm.tasks import Batches, map_tasks, portions
-from cohortloom.scratch import materialize, new_folder
+from cohortloom.scratch import intermediate_folder, materialize
 
 _PORTION_BYTES = 2 << 20
 _PORTIONS_PER_BLOCK = 32
@@ -43,7 +43,7 @@ class Blocks:
         Each attempt of a task numbers its own blocks, and only those of the attempt that Spark
         commits are listed, so a lost executor neither drops nor doubles a row.
         """
-        folder = new_folder(rows.sparkSession, "blocks")
+        folder = intermediate_folder(rows.sparkSession, "blocks")
         text_at = rows.columns.index("text")
 
         def prepared(portion: pa.RecordBatch) -> pa.RecordBatch:
@@ -76,7 +76,8 @@ class Blocks:
                 totals = found.group_by(key, use_threads=False).aggregate(
                     [(name, "sum") for name in counts]
                 )
-                totals = totals.rename_columns({f"{name}_sum": name for name in counts})
+                # Sorted keys compress much better on their way through the shuffle.
+                totals = totals.rename_columns({f"{n}_sum": n for n in counts}).sort_by(key)
                 yield from totals.append_column("block", pa.repeat(block, len(totals))).to_batches()
 
         one_each = self.listing.repartition(max(self.count, 1))

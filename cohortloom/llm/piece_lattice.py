@@ -19,40 +19,50 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import join_lists
 from cohortloom.llm.blocks import Blocks
+from cohortloom.llm.expressions import let
 from cohortloom.llm.piece_model import PieceModel
 from cohortloom.llm.tasks import id_and_text, portions, supply_library
 from cohortloom.operators.frames import literal_table
 from cohortloom.operators.sizing import fits_broadcast, shuffle_partitions
 
-_PIECES = "piece string, id int, cost double, rank int, seams array<int>"
-_EMPTY_PATH = "array(named_struct('cost', 0D, 'edge', -1, 'ids', CAST(array() AS array<int>)))"
+_PIECES = "piece string, id int, cost double, rank int, seams array<int>, joint int"
+_EDGE = ("end", "start", "id", "cost", "rank", "seams", "joint")
+_EMPTY_PATH = "array(named_struct('cost', 0D, 'at', -1, 'ids', CAST(array() AS array<int>)))"
 
 
-def encode(docs: DataFrame, model: PieceModel, *carry: Column | str) -> DataFrame:
-    """Each row's ``doc_id``, any columns to ``carry`` along, and the ``ids`` of its whole text.
+def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+    """Each row's ``doc_id`` and the ``ids`` of its whole text.
 
-    A null or empty text has no ids. Repeated rows and rows without an id are encoded like others.
+    With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave the text
+    as the model normalises it. A null or empty text has no ids. Repeated rows and rows without an
+    id are encoded like others.
     """
-    rows = id_and_text(docs, *carry)
-    blocks = Blocks.write(rows, model.normalize)
+    blocks = Blocks.write(id_and_text(docs), model.normalize)
 
-    def words_of(portion: pa.RecordBatch) -> dict:
+    def words_of(rows: pa.RecordBatch) -> dict:
         # The empty word gives a block of empty texts an answer too.
-        words = pc.unique(model.words(portion["text"]).spellings.to_arrow())
+        words = pc.unique(model.words(rows["text"]).spellings.to_arrow())
         return {"word": pa.concat_arrays([words, pa.array([""])])}
 
-    def spell_out(portion: pa.RecordBatch, answers: pa.Table) -> dict:
-        words = model.words(portion["text"])
+    def spell_out(rows: pa.RecordBatch, answers: pa.Table) -> dict:
+        words = model.words(rows["text"])
         found = pc.index_in(words.spellings.to_arrow(), answers["word"])
         ids = join_lists(answers["ids"].chunk(0).take(found), words.offsets)
-        return {name: portion[name] for name in kept.names} | {"ids": ids}
-
-    kept = rows.drop("text").schema
-    # Words are tiny next to their lattices, so the number of tasks is not left to their size.
-    wanted = blocks.requests(words_of, "word string").repartition(shuffle_partitions(docs), "word")
-    answers = wanted.join(segment(wanted.select("word").distinct(), model), "word", "left")
+        columns = {"doc_id": rows["doc_id"], "ids": ids}
+        if verify:
+            texts = pc.utf8_slice_codeunits(rows["text"], len(model.prefix))
+            columns["round_trip"] = pc.equal(model.decode(ids), texts)
+        return columns
+
+    # Words are tiny next to their lattices, so the number of tasks is not left to their size. Both
+    # sides of the join take the same rows and columns from this shuffle, so it runs only once.
+    wanted = blocks.requests(words_of, "word string").where("word IS NOT NULL")
+    wanted = wanted.repartition(shuffle_partitions(docs), "word")
+    spelt = segment(wanted.dropDuplicates(["word"]), model).drop("block")
+    answers = wanted.join(spelt, "word", "left")
     answers = answers.withColumn("ids", F.coalesce("ids", _fallback(F.col("word"), model)))
-    return blocks.resolve(answers, spell_out, f"{kept.toDDL()}, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", round_trip boolean" if verify else "")
+    return blocks.resolve(answers, spell_out, schema)
 
 
 def with_decoded(
@@ -74,73 +84,75 @@ def with_decoded(
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each distinct ``word`` that ``model.words`` cut; none if no piece fits it."""
+    """Add ``ids`` to distinct rows with a ``word`` cut by the model, if any piece fits in it."""
     pieces = literal_table(words.sparkSession, model.pieces, _PIECES)
     if fits_broadcast(pieces):
         pieces = F.broadcast(pieces)
     longest = max(len(piece.piece) for piece in model.pieces)
     word, size, start, end = F.col("word"), F.col("size"), F.col("start"), F.col("end")
     substrings = (
-        words.select(word, F.length(word).alias("size"))
+        words.sortWithinPartitions(word)
+        .withColumn("size", F.length(word))
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", word.substr(start + 1, end - start))
     )
-    edge = F.struct(end, start, "id", "cost", "rank", "seams")
     lattices = (
         substrings.join(pieces, "piece")
-        .groupBy(word)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .withColumn("joint", start + F.coalesce("joint", F.lit(0)))
+        .groupBy(words.columns)
+        .agg(F.sort_array(F.collect_list(F.struct(*_EDGE))).alias("edges"))
     )
-    return lattices.select(word, _viterbi(F.col("edges")).alias("ids"))
+
+    def numbered(edge: Column, at: Column) -> Column:
+        return F.struct(*[edge[name].alias(name) for name in _EDGE], at.alias("at"))
+
+    ids = let(F.transform("edges", numbered), _viterbi)
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _viterbi(edges: Column) -> Column:
     """Fold edges, sorted by end and start, into the best path up to each position of the word."""
 
-    def relax(best: Column, at: Column) -> Column:
-        edge = edges[at]
+    def relax(best: Column, edge: Column) -> Column:
         before = best[edge["start"]]
         cost = before["cost"] + edge["cost"]
         path = F.struct(
             cost.alias("cost"),
-            at.alias("edge"),
+            edge["at"].alias("at"),
             F.concat(before["ids"], F.array(edge["id"])).alias("ids"),
         )
         # A single character comes last, and is taken unseen if no longer piece could end there.
-        is_long = edge["end"] - edge["start"] > 1
+        is_merged = edge["seams"].isNotNull() & (edge["start"] > 0)
         return (
             F.when(F.get(best, edge["end"])["cost"] <= cost, best)
-            .when(is_long & _merges_across(edges, before["edge"], at), best)
+            .when(is_merged & _merges_across(edges, before["at"], edge), best)
+            .when(F.size(best) == edge["end"], F.concat(best, F.array(path)))
             .otherwise(F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
         )
 
-    every_edge = F.sequence(F.lit(0), F.size(edges) - 1)
-    return F.aggregate(
-        every_edge, F.expr(_EMPTY_PATH), relax, lambda best: F.element_at(best, -1)["ids"]
-    )
+    return F.aggregate(edges, F.expr(_EMPTY_PATH), relax, lambda best: F.element_at(best, -1).ids)
 
 
-def _merges_across(edges: Column, left_at: Column, right_at: Column) -> Column:
-    """Whether some piece over the border of two edges would be merged while its ends are open.
+def _merges_across(edges: Column, left_at: Column, right: Column) -> Column:
+    """Whether a piece joined at the border of two edges would be merged while its ends are open.
 
     Of equal ranks the leftmost merges first. All such pieces lie between the two in the array.
     """
-    left, right = edges[left_at], edges[right_at]
+    left = edges[left_at]
 
     def comes_first(other: Column) -> Column:
         start_closed = F.get(left["seams"], other["start"] - left["start"] - 1)
         end_closed = F.get(right["seams"], other["end"] - right["start"] - 1)
         return (
-            (other["start"] < right["start"])
-            & (other["end"] > right["start"])
+            (other["joint"] == right["start"])
+            & (other["start"] < right["start"])
+            & F.coalesce(end_closed >= other["rank"], F.lit(True))
             & (other["start"] >= left["start"])
             & F.coalesce(start_closed > other["rank"], F.lit(True))
-            & F.coalesce(end_closed >= other["rank"], F.lit(True))
         )
 
-    between = F.slice(edges, left_at + 2, right_at - left_at - 1)
-    return (left_at >= 0) & right["rank"].isNotNull() & F.exists(between, comes_first)
+    return F.exists(F.slice(edges, left_at + 2, right["at"] - left_at - 1), comes_first)
 
 
 def _fallback(word: Column, model: PieceModel) -> Column:

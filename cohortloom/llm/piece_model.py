@@ -34,8 +34,9 @@ _PIECE, _PIECE_TYPE, _NORMAL, _USER_DEFINED = 1, 3, 1, 4
 class Piece(NamedTuple):
     """A row of the piece table; ``piece`` has plain spaces.
 
-    A unigram model gives each piece a ``cost``. A BPE model gives none, but a merge ``rank``, and
-    ``seams`` holds for each boundary inside the piece the rank of the merge that closes it.
+    A unigram model gives each piece a ``cost``. A BPE model gives none, but a merge ``rank``. Then
+    ``seams`` holds for each boundary inside the piece the rank of the merge that closes it, and
+    ``joint`` is the boundary that closes last.
     """
 
     piece: str
@@ -43,6 +44,7 @@ class Piece(NamedTuple):
     cost: float = 0.0
     rank: int | None = None
     seams: list[int] | None = None
+    joint: int | None = None
 
 
 class PieceModel:
@@ -56,7 +58,7 @@ class PieceModel:
         self._type = _field(dict(fields).get(_TRAINER, b""), _MODEL_TYPE, _UNIGRAM)
         if self._type not in (_UNIGRAM, _BPE) or _USER_DEFINED in types:
             raise ValueError("only unigram and BPE models without user-defined symbols are read")
-        self._adds_space = _field(dict(fields).get(_NORMALIZER, b""), _ADDS_DUMMY_PREFIX, True)
+        self.prefix = " " * _field(dict(fields).get(_NORMALIZER, b""), _ADDS_DUMMY_PREFIX, True)
         self._ids = {
             self._processor.id_to_piece(number).replace(_SPACE_MARK, " "): number
             for number, kind in enumerate(types)
@@ -84,9 +86,9 @@ class PieceModel:
         order = {score: at for at, score in enumerate(sorted(set(scores.values()), reverse=True))}
         ranks = {piece: order[score] for piece, score in scores.items()}
         return [
-            Piece(piece, self._ids[piece], rank=ranks[piece], seams=seams or None)
+            Piece(piece, self._ids[piece], 0.0, ranks[piece], *merges)
             for piece in usable
-            if (seams := _seams(piece, ranks)) is not None
+            if (merges := _merges(piece, ranks))
         ]
 
     def normalize(self, texts: pa.Array) -> pa.Array:
@@ -124,8 +126,7 @@ class PieceModel:
         surfaces = self._surfaces.take(np.where(is_piece, ids, self.unknown_id).astype(np.int32))
         surfaces = Texts.of(surfaces)
         joined = Texts(surfaces.data, surfaces.offsets[offsets]).to_arrow(pa.binary())
-        prefix = " " if self._adds_space else ""
-        texts = [text.decode(errors="replace").removeprefix(prefix) for text in joined.to_pylist()]
+        texts = [t.decode(errors="replace").removeprefix(self.prefix) for t in joined.to_pylist()]
         return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
 
     @cached_property
@@ -162,9 +163,9 @@ def _pair_cells(chars: np.ndarray) -> np.ndarray:
     return (chars[:-1] * _PAIR_FACTOR + chars[1:]) & (_PAIR_CELLS - 1)
 
 
-def _seams(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """Merge a piece's own characters by rank; ``None`` if that does not end in the piece."""
-    bounds, closed, latest = list(range(len(piece) + 1)), {}, 0
+def _merges(piece: str, ranks: dict[str, int]) -> tuple[list[int] | None, int | None] | None:
+    """Seams and joint from merging a piece's characters by rank; ``None`` if that gets stuck."""
+    bounds, closed, latest, seam = list(range(len(piece) + 1)), {}, 0, None
     while len(bounds) > 2:
         rank, seam = min(
             (ranks.get(piece[start:end], math.inf), seam)
@@ -174,7 +175,7 @@ def _seams(piece: str, ranks: dict[str, int]) -> list[int] | None:
             return None
         closed[seam] = latest = max(latest, rank)
         bounds.remove(seam)
-    return [closed[seam] for seam in sorted(closed)]
+    return [closed[place] for place in sorted(closed)] or None, seam
 
 
 def _field(message: bytes, number: int, default: int) -> int:

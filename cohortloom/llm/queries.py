@@ -118,15 +118,8 @@ def sentence_pieces(
 ) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.read(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    checksum = F.xxhash64(F.coalesce("text", F.lit("")))
-    docs = read_table(spark, folder, "documents")
-    encoded = piece_lattice.encode(docs, model, checksum.alias("checksum"))
-    return piece_lattice.with_decoded(encoded, model).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (checksum == F.col("checksum")).alias("round_trip"),
-    )
+    encoded = piece_lattice.encode(read_table(spark, folder, "documents"), model, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def packed_token_ids(

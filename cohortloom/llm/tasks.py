@@ -34,14 +34,6 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def supply_library(spark: SparkSession) -> None:
     """Send the library to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
@@ -58,8 +50,14 @@ def supply_library(spark: SparkSession) -> None:
 
 def map_tasks(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through ``task`` as a stream of Arrow batches."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker process lives on, and Arrow would keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
+
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(
