@@ -14,12 +14,50 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.expressions import let
+
 _SECTION_ENDS_BELOW = "2"
 
 
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``tree``: all that must be kept to tell later what has changed."""
+    return docs.select("doc_id", merkle_tree(F.col("text")).alias("tree"))
+
+
+def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How each ``doc_id`` differs between two tables of ``fingerprints``, such as two crawls.
+
+    ``change_type`` is ``inserted``, ``deleted``, ``updated`` or ``unchanged``. ``removed`` and
+    ``added`` hold numbers of old and of new paragraphs; they and ``likeness`` are null unless both
+    versions exist. Of several rows with one id, null included, that with the lowest root counts.
+    """
+    before, after = F.col("old"), F.col("new")
+    stacked = old.select("doc_id", F.col("tree").alias("old")).unionByName(
+        new.select("doc_id", F.col("tree").alias("new")), allowMissingColumns=True
+    )
+    sides = [F.min_by(side, f"{side}.root").alias(side) for side in ("old", "new")]
+    change_type = (
+        F.when(before.isNull(), "inserted")
+        .when(after.isNull(), "deleted")
+        .when(before["root"] == after["root"], "unchanged")
+        .otherwise("updated")
+    )
+    differences = {
+        "removed": edits(before, after)["number"],
+        "added": edits(after, before)["number"],
+        "likeness": likeness(before, after),
+    }
+    return (
+        stacked.groupBy("doc_id")
+        .agg(*sides)
+        .withColumns({"change_type": change_type, **differences})
+        .drop("old", "new")
+    )
+
+
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text. Null counts as the empty text, which has one empty paragraph."""
 
@@ -49,7 +87,7 @@ def merkle_tree(text: Column) -> Column:
 
     text = F.coalesce(text.cast("string"), F.lit(""))
     paragraphs = F.transform(F.split(text, "\n"), paragraph)
-    return _let(F.transform(_runs(paragraphs, ends_section), section), tree)
+    return let(F.transform(_runs(paragraphs, ends_section), section), tree)
 
 
 def edits(tree: Column, other: Column) -> Column:
@@ -76,20 +114,15 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _runs(items: Column, ends_run: Callable[[Column, Column], Column]) -> Column:
     """Cut an array after its last item and wherever ``ends_run(items, position)`` holds."""
 
     def cut(bound: Column) -> Column:
         places = F.transform(bound, lambda _, at: at)
         lasts = F.filter(places, lambda at: (at == F.size(bound) - 1) | ends_run(bound, at))
-        return _let(lasts, lambda ends: _slices(bound, ends))
+        return let(lasts, lambda ends: _slices(bound, ends))
 
-    return _let(items, cut)
+    return let(items, cut)
 
 
 def _slices(items: Column, lasts: Column) -> Column:
@@ -119,4 +152,4 @@ def _unmatched(nodes: Column, digests: Column) -> Column:
         places = F.transform(_runs(marks, ends_group), lambda group: surplus(group["at"]))
         return F.transform(F.flatten(places), lambda at: bound[at])
 
-    return _let(nodes, left_over)
+    return let(nodes, left_over)

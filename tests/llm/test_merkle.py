@@ -4,7 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from cohortloom.llm.merkle import edits, likeness, merkle_tree
+from cohortloom.llm.merkle import compare_versions, edits, fingerprints, likeness, merkle_tree
 from cohortloom.operators.frames import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_rows, plan_of
@@ -62,3 +62,18 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         [(*pair, plain(*pair)) for pair in pairs],
     )
     assert compared(spark, []).collect() == []
+
+
+def test_two_crawls_are_compared_by_their_fingerprints_alone(spark):
+    old = [(1, "a\nb\nc"), (2, "same"), (2, "same"), (3, "gone"), (None, None)]
+    new = [(1, "x\na\nc"), (2, "same"), (4, "new"), (None, "")]
+    assert_rows(
+        compare_versions(*(fingerprints(documents(spark, rows)) for rows in (old, new))),
+        [
+            (1, "updated", [1], [0], 2 / 3),
+            (2, "unchanged", [], [], 1.0),
+            (3, "deleted", None, None, None),
+            (4, "inserted", None, None, None),
+            (None, "unchanged", [], [], 1.0),
+        ],
+    )
