@@ -1,4 +1,4 @@
-"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded only once."""
+"""Token ids from a file of the ``tokenizers`` library, each distinct word encoded only once."""
 
 from __future__ import annotations
 

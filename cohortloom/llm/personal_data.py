@@ -76,7 +76,7 @@ def find_personal_data(
     """Search all whole texts. ``known`` may add seeds: a ``value`` of one token and its ``kind``.
 
     The graph has each pair of pattern and value once, so repeated texts carry no extra weight.
-    Values are hashed before anything is stored, and rows without an id are searched like others.
+    Rows without an id are searched like others.
     """
     rows = docs.select(_row_key().alias("row"), F.col("text").cast("string"))
     found = map_texts(rows, _mentions_in, _MENTIONS).select("row", "mention.*")
@@ -170,11 +170,10 @@ def _trusted_patterns(
 
 
 def _believed_values(edges: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each value takes kind and confidence from its best pattern, so belief fades with each step."""
+    """A value takes kind and confidence from its best pattern, so belief fades with each step."""
     best = F.max(F.struct("confidence", "kind")).alias("best")
-    return join_lookup(edges, patterns, ["pattern"]).groupBy("value").agg(best).select(
-        "value", "best.*"
-    )
+    vouched = join_lookup(edges, patterns, ["pattern"])
+    return vouched.groupBy("value").agg(best).select("value", "best.*")
 
 
 def _mask(text: str | None, spans: list[dict]) -> str | None:

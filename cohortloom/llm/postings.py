@@ -74,7 +74,7 @@ class Postings:
     def _in_order(
         self, phrases: np.ndarray, phrase: np.ndarray, latest: np.ndarray, slop: int
     ) -> tuple[np.ndarray, ...]:
-        """Try every start up to ``slop`` before the ``latest``, taking terms as early as possible."""
+        """Try each start up to ``slop`` before the ``latest``, taking terms as early as can be."""
         starts = np.maximum(latest[:, None] - np.arange(slop + 1), 0)
         tries = np.unique((phrase[:, None] << _POSITION_BITS) | starts)
         phrase, first = tries >> _POSITION_BITS, tries & _POSITION

@@ -69,7 +69,7 @@ def test_records_get_types_dates_digests_and_links(spark, crawl, tmp_path):
     assert by_url["http://a.example/inner"].payload == answer("http://x/", "19990101", b"")
     assert by_url["ftp://a.example/f"].payload == b"\x00\xff\n\n"
     assert by_url["ftp://a.example/f"].date == "1996-11-04T14:21:00Z"
-    assert gzip.decompress((tmp_path / "later/new.warc.gz").read_bytes()).startswith(b"WARC/1.1\r\n")
+    assert gzip.decompress((tmp_path / "later/new.warc.gz").read_bytes())[:10] == b"WARC/1.1\r\n"
 
 
 def test_precedence_chooses_the_original_and_runs_are_repeatable(spark, crawl, tmp_path):

@@ -78,10 +78,10 @@ def test_empty_tables(spark, rows, items):
 
 
 def test_overlap_in_the_synthetic_corpus(spark):
-    wanted = brute_force(given("documents", "doc_id", "text"), given("benchmark", "item_id", "text"))
+    rows, items = given("documents", "doc_id", "text"), given("benchmark", "item_id", "text")
     wanted = [
         (*counts, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), verdict)
-        for *counts, ids, verdict in wanted
+        for *counts, ids, verdict in brute_force(rows, items)
     ]
     assert any(row[-1] for row in wanted)
     assert_rows(queries.benchmark_overlap(spark, data_dir("sf0.001")), wanted)

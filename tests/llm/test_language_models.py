@@ -74,7 +74,8 @@ def test_code_lengths_are_those_of_the_textbook_recursion(spark, depth):
 
 
 def test_odd_rows_get_unigram_scores_and_folded_code_lengths(spark):
-    rows = [(1, "Bade  fi\n"), (3, "bade fi"), (5, prose(1, 50)), (7, "qq xz wv yq"), *odd_rows(1001)]
+    rows = [(1, "Bade  fi\n"), (3, "bade fi"), (5, prose(1, 50)), (7, "qq xz wv yq")]
+    rows += odd_rows(1001)
     corpus = split_corpus(documents(spark, rows), F.col("doc_id") % 2 == 0)
     assert_rows(
         unigram_scores(corpus).select("doc_id", "n_tokens", "n_known", "train_tokens", "score"),

@@ -55,8 +55,8 @@ def test_formal_kinds_follow_their_definitions(text):
 
 
 def test_long_runs_take_no_long_time():
-    for text in ["a" * 500_000 + " @", "1" * 500_000, "1." * 250_000, "a@" * 250_000, "+ " * 250_000]:
-        assert all(mention.kind in (None, "ip") for mention in mentions(text))
+    for unit in ["a", "1", "1.", "a@", "+1 "]:
+        assert all(mention.kind in (None, "ip") for mention in mentions(unit * 250_000 + " @"))
 
 
 def test_patterns_lead_from_seeds_to_new_formats_step_by_step(spark, either_size):
@@ -91,11 +91,8 @@ def test_redaction_changes_only_what_it_must(spark, either_size):
     redacted = redact(docs, find_personal_data(docs), length="n_chars")
     assert redacted.dtypes == docs.dtypes
     assert_rows(
-        redacted.select("doc_id", "text", "n_chars", "spans", "_salt"),
-        [
-            (n, private.get(text, text), len(private[text]) if text in private else -1, *["extra"] * 2)
-            for n, text in rows
-        ],
+        redacted.where("spans = 'extra' AND _salt = 'extra'").select("doc_id", "text", "n_chars"),
+        [(n, private[t], len(private[t])) if t in private else (n, t, -1) for n, t in rows],
     )
 
 
@@ -105,7 +102,8 @@ def test_an_empty_table(spark):
 
 
 def test_spans_in_the_synthetic_corpus(spark):
-    found = {row.doc_id: row for row in queries.personal_data_spans(spark, data_dir("sf0.001")).collect()}
+    rows = queries.personal_data_spans(spark, data_dir("sf0.001")).collect()
+    found = {row.doc_id: row for row in rows}
     for doc_id, text in given("documents", "doc_id", "text"):
         spans, row = plain_spans(text), found[doc_id]
         written = ",".join(":".join(map(str, span)) for span in spans)

@@ -83,7 +83,8 @@ def test_a_tie_allows_and_nothing_at_all_gives_the_default(spark):
     tied = literal_table(spark, [("a.org", None, "block"), ("A.org", "", "allow")], SITES)
     one = pages(spark, ["http://a.org"])
     assert url_rules.judge_urls(one, url_rules.site_rules(tied)).first().verdict == "allow"
-    assert url_rules.judge_urls(one, patterns(spark, []), default="block").first().verdict == "block"
+    unruled = url_rules.judge_urls(one, patterns(spark, []), default="block")
+    assert unruled.first().verdict == "block"
     assert url_rules.judge_urls(pages(spark, []), url_rules.site_rules(tied)).count() == 0
 
 
