@@ -20,12 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import changes, offsets_of, owners, ranges
+from cohortloom.llm.arrays import changes, offsets_of, ranges
 from cohortloom.llm.postings import Postings, invert
 from cohortloom.llm.tasks import Batches, id_and_text, map_tasks, portions, supply_library
 from cohortloom.llm.texts import ALPHANUMERIC, Texts, Words
 from cohortloom.operators.frames import union_all
-from cohortloom.scratch import new_folder
+from cohortloom.operators.joins import join_lookup
+from cohortloom.scratch import intermediate_folder
 
 # A row is either a term with its positions in the segment, or, where the term is null, a document
 # with the position of its first word.
@@ -57,7 +58,7 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> PhraseIndex:
         """Index every word of every row, repeated rows included, into a new folder."""
-        folder = folder or new_folder(docs.sparkSession, "phrase-index")
+        folder = folder or intermediate_folder(docs.sparkSession, "phrase-index")
         rows = map_tasks(id_and_text(docs), _index_segments, _SCHEMA)
         rows.write.option("parquet.enable.dictionary#positions", "false").parquet(
             folder, compression="zstd"
@@ -89,8 +90,8 @@ class PhraseIndex:
             self._search_block(texts.where(F.pmod("item", blocks) == block).toArrow(), search)
             for block in range(blocks)
         )
-        named = passages.join(items.select("item", "item_id").distinct(), "item").drop("item")
-        return self.documents().join(named, ["segment", "start"])
+        named = join_lookup(passages, items.select("item", "item_id").distinct(), ["item"])
+        return self.documents().join(named.drop("item"), ["segment", "start"])
 
     def _search_block(self, items: pa.Table, search: Search) -> DataFrame:
         spark = self.rows.sparkSession
