@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,8 @@ from cohortloom.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# For each open ``expiring`` block, the folders of intermediate results that were made in it.
-_made: list[list[str]] = []
+# The folders of intermediate results made so far in the innermost ``expiring`` block.
+_made: ContextVar[list[str]] = ContextVar("intermediate_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,22 +43,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def intermediate_folder(spark: SparkSession, purpose: str) -> str:
     """A ``new_folder`` for rows that are of no use once the job's results are stored."""
     folder = new_folder(spark, purpose)
-    if _made:
-        _made[-1].append(folder)
+    _made.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def expiring(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the intermediate results that the process wrote during it.
+    """At the end of the block, remove the intermediate results that were written within it.
 
     Stores stay, but a DataFrame from within the block that was not stored may no longer be read.
     """
-    _made.append([])
+    outer = _made.set(made := [])
     try:
         yield
     finally:
-        for folder in _made.pop():
+        _made.reset(outer)
+        for folder in made:
             Files(spark).remove(folder)
 
 

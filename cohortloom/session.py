@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,5 +48,5 @@ def run_together(
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
-        running = [pool.submit(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in running]

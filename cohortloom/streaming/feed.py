@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortloom.scratch import expiring
 from cohortloom.sources.files import Files
 from cohortloom.sources.schemas import SCHEMAS
 from cohortloom.sources.store import TableStore, Update
@@ -62,7 +63,7 @@ def maintain(
         raise RuntimeError(f"{table} was fed by a stream whose checkpoint {checkpoint} is gone")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with store.update() as update:
+        with expiring(store.spark), store.update() as update:
             if update.notes(table).get(_LAST_BATCH, -1) >= batch_id:
                 # Spark's own state only moves on if the batch is computed.
                 batch.write.format("noop").mode("append").save()
