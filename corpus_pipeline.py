@@ -17,7 +17,7 @@ from cohortloom.llm.contamination import drop_contaminated
 from cohortloom.llm.jaccard_join import drop_near_duplicates
 from cohortloom.llm.personal_data import find_personal_data, redact
 from cohortloom.llm.piece_model import PieceModel
-from cohortloom.scratch import materialize
+from cohortloom.scratch import expiring, intermediate_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder."""
+    """Apply all stages to ``documents``. Each leaves only its result in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = intermediate_folder(spark, name)
+        with expiring(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
