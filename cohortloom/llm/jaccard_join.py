@@ -5,11 +5,11 @@ bits of its upper nodes would be set. So Spark first deals the sets into cells o
 that any two similar sets meet in some cell, and each cell gets a tree:
 
 1. Documents with equal sets are replaced by one representative.
-2. Similar sets share one of their few rarest shingles (Chaudhuri et al., 2006). The holders of such
-   a shingle join the neighbourhood of the first of them, its leader.
+2. Similar sets are sure to share one of their ``meeting_keys``. The holders of a key join the
+   neighbourhood of the first of them, its leader.
 3. Small neighbourhoods share a cell. A large one is cut into tiles, and a cell is a pair of tiles.
 
-Shingles are compared by hashes of 54 bits and their length. Nothing else is approximate.
+Shingles are compared by their 64-bit hashes. Nothing else is approximate.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import offsets_of, ranges, to_lists
+from cohortloom.llm.arrays import to_lists
 from cohortloom.llm.components import component_roots
-from cohortloom.llm.shingles import frequency_levels, rarest_first, shingle_sets
+from cohortloom.llm.shingles import frequency_levels, meeting_keys, shingle_sets
 from cohortloom.llm.signature_tree import SignatureTree
 from cohortloom.llm.tasks import id_and_text, map_texts
 from cohortloom.operators.joins import join_lookup, restrict_to
@@ -174,37 +174,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: its set's size and digest, and so many rare shingles that no link misses all."""
+    """Per row: the size, the digest and the meeting keys of its set."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, similarity.words))
-    spare = 1 - similarity.fraction
 
     def profile(rows: pa.RecordBatch) -> dict:
         shingles, offsets = shingle_sets(rows["text"], similarity.words)
         sizes = np.diff(offsets)
         digests = [blake2b(s, digest_size=16).digest() for s in np.split(shingles, offsets[1:-1])]
         is_alone = (sizes == 0) | rows["doc_id"].is_null().to_numpy(zero_copy_only=False)
-        kept = np.minimum(sizes, sizes * spare.numerator // spare.denominator + 1)
-        rarest = rarest_first(shingles, offsets, levels.value)[ranges(offsets[:-1], kept)]
+        keys, key_offsets = meeting_keys(shingles, offsets, levels.value, similarity.fraction)
         return {
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary(), mask=is_alone),
-            "rarest": to_lists(rarest.view(np.int64), offsets_of(kept)),
+            "keys": to_lists(keys.view(np.int64), key_offsets),
         }
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, rarest array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
     return map_texts(docs, profile, schema)
 
 
 def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     """Rows of ``leader``, ``doc_id``, the set's ``weight`` and the neighbourhood's ``total``."""
     weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-    postings = profiles.select("doc_id", weight, F.explode("rarest").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(
+    postings = profiles.select("doc_id", weight, F.explode("keys").alias("key"))
+    holders = postings.groupBy("key").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
-    shared = materialize(holders.where("leader < last").drop("last"), "shared-shingles")
-    members = join_lookup(postings, shared, ["shingle"]).drop("shingle").distinct()
+    shared = materialize(holders.where("leader < last").drop("last"), "shared-keys")
+    members = join_lookup(postings, shared, ["key"]).drop("key").distinct()
     members = materialize(members, "neighbours")
     totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
     return materialize(join_lookup(members, totals, ["leader"]), "neighbourhoods")

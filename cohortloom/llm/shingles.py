@@ -1,36 +1,32 @@
-"""Texts as sets of word shingles, and a corpus-wide order of shingles from rare to common."""
+"""Texts as sets of word shingles, and keys of which any two similar sets share at least one."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortloom.llm.arrays import mix, sorted_sets
+from cohortloom.llm.arrays import mix, offsets_of, owners, ranges, sorted_sets
 from cohortloom.llm.counters import count_cells
 from cohortloom.llm.texts import Texts
 
-# A shingle is a 60-bit number: six bits that fall as its length rises, then a hash. Long shingles
-# tend to be rare, so ascending order is a first guess at rarity. The four bits left over on top
-# take the shingle's level of frequency.
-_HASH_BITS = 54
-_LEVEL_SHIFT = 60
-_LONGEST = 63
-_TOP_LEVEL = 15
-_CELLS = 1 << 20
+_CELL_BITS = 20
+# A key holds, from the top: four bits of frequency, four that fall as its part grows, and a hash.
+# So ascending keys go from the most telling to the least.
+_LEVEL_SHIFT, _SIZE_SHIFT, _FOUR_BITS = 60, 56, 15
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct runs of ``n`` words in ascending order, and their offsets.
+    """Each text's distinct runs of ``n`` words as ascending 64-bit hashes, and their offsets.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text of fewer
     words is one shingle, and one without words has none.
     """
     words = Texts.of(texts).lowered().words()
     hashes, offsets = words.ngrams(words.spellings.hashes(), n)
-    lengths, _ = words.ngrams(np.diff(words.spellings.offsets), n, factor=1)
-    shortness = np.maximum(_LONGEST - lengths, 0).view(np.uint64)
-    return sorted_sets((shortness << _HASH_BITS) | (mix(hashes) >> (64 - _HASH_BITS)), offsets)
+    return sorted_sets(mix(hashes), offsets)
 
 
 def frequency_levels(docs: DataFrame, n: int) -> np.ndarray:
@@ -39,18 +35,75 @@ def frequency_levels(docs: DataFrame, n: int) -> np.ndarray:
     Level 0 is within the noise of hashing; each further level stands for twice the excess.
     """
     counts = count_cells(
-        docs.select("text"), lambda rows: _cells(shingle_sets(rows["text"], n)[0]), _CELLS
+        docs.select("text"), lambda rows: _cells(shingle_sets(rows["text"], n)[0]), 1 << _CELL_BITS
     )
     usual = np.median(counts)
     excess = np.maximum(counts - usual, 0) / (4 * np.sqrt(usual) + 4)
-    return np.minimum(np.log2(1 + excess), _TOP_LEVEL).astype(np.uint8)
+    return np.minimum(np.log2(1 + excess), _FOUR_BITS).astype(np.uint8)
+
+
+def meeting_keys(
+    shingles: np.ndarray, offsets: np.ndarray, levels: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for each set, with offsets, such that sets that reach the threshold share one.
+
+    A set is hashed into parts, and each part that is not empty gives a key. A shingle that only
+    one of two sets has spoils one key on each side. So if they differ in at most ``d`` shingles,
+    their first common key in any fixed order is among the first ``d + 1`` of both. Unrelated sets
+    hardly ever agree on a whole part, and the order puts the parts made of boilerplate last.
+
+    The number of parts is a power of two that follows the smaller set of a pair, so a set is cut
+    in every way that a partner could call for. If neither set has more parts than ``d``, no key
+    need be common; such sets also make every shingle a part of its own.
+    """
+    sizes = np.diff(offsets)
+    shingle_levels = levels[_cells(shingles)]
+
+    def most_differences(size: np.ndarray) -> np.ndarray:
+        return size * threshold.denominator // threshold.numerator - size
+
+    def parts_for(size: np.ndarray) -> np.ndarray:
+        return 1 << np.frexp(2 * most_differences(size))[1].astype(np.int64)
+
+    def add_first_keys(
+        chosen: np.ndarray, n_parts: np.ndarray, part: np.ndarray, hashes: np.ndarray
+    ) -> np.ndarray:
+        taken = np.repeat(chosen, sizes)
+        part_offsets = offsets_of(n_parts * chosen)
+        part = (part + np.repeat(part_offsets[:-1], sizes))[taken]
+        keys, starts = _part_keys(hashes[taken], shingle_levels[taken], part, part_offsets)
+        kept = np.minimum(np.diff(starts), wanted)
+        found.append((owners(kept), keys[ranges(starts[:-1], kept)]))
+        return kept
+
+    wanted, found = most_differences(sizes) + 1, []
+    has_few_parts = np.zeros(len(sizes), bool)
+    n_parts = parts_for(-(-sizes * threshold.numerator // threshold.denominator))
+    while (chosen := n_parts <= parts_for(sizes)).any():
+        masks = np.repeat(n_parts - 1, sizes).view(np.uint64)
+        kept = add_first_keys(chosen, n_parts, (shingles & masks).view(np.int64), shingles + masks)
+        has_few_parts |= chosen & (kept < wanted)
+        n_parts *= 2
+    add_first_keys(has_few_parts, sizes, ranges(0, sizes), shingles)
+    holders, keys = map(np.concatenate, zip(*found))
+    counts = np.bincount(holders, minlength=len(sizes))
+    return keys[np.argsort(holders, kind="stable")], offsets_of(counts)
 
 
-def rarest_first(shingles: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The same sets with each shingle marked by its level, and sorted by that first."""
-    marked = shingles | (levels[_cells(shingles)].astype(np.uint64) << _LEVEL_SHIFT)
-    return sorted_sets(marked, offsets)[0]
+def _part_keys(
+    shingles: np.ndarray, levels: np.ndarray, part: np.ndarray, part_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys of each set's filled parts. A part is as rare as its rarest shingle."""
+    sizes = np.bincount(part, minlength=part_offsets[-1])
+    hashes, rarest = np.zeros(len(sizes), np.uint64), np.full(len(sizes), _FOUR_BITS, np.uint8)
+    np.add.at(hashes, part, shingles)
+    np.minimum.at(rarest, part, levels)
+    filled = np.flatnonzero(sizes)
+    keys = mix(hashes[filled]) >> (64 - _SIZE_SHIFT)
+    keys |= np.maximum(_FOUR_BITS - sizes[filled], 0).view(np.uint64) << _SIZE_SHIFT
+    keys |= rarest[filled].astype(np.uint64) << _LEVEL_SHIFT
+    return sorted_sets(keys, np.searchsorted(filled, part_offsets))
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
-    return shingles.view(np.int64) & (_CELLS - 1)
+    return (shingles >> (64 - _CELL_BITS)).view(np.int64)

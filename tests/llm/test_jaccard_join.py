@@ -2,13 +2,14 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from cohortloom.llm import queries
 from cohortloom.llm.components import component_roots
 from cohortloom.llm.jaccard_join import JaccardJoin, Similarity, drop_near_duplicates
-from cohortloom.llm.shingles import shingle_sets
+from cohortloom.llm.shingles import meeting_keys, shingle_sets
 from cohortloom.llm.signature_tree import SignatureTree
 from cohortloom.operators.frames import literal_table
 from tests.llm.corpus import documents, given, odd_rows, prose
@@ -22,8 +23,9 @@ def plain_set(text, n):
 
 def plain_links(sets, threshold):
     for (left, one), (right, other) in combinations(sorted(sets.items()), 2):
-        if one and Fraction(len(one & other), len(one) + len(other) - len(one & other)) >= threshold:
-            yield left, right, len(one & other) / len(one | other)
+        common = len(one & other)
+        if common and common >= threshold * (len(one) + len(other) - common):
+            yield left, right, common / len(one | other)
 
 
 def plain_roots(nodes, links):
@@ -51,7 +53,7 @@ def families(seed):
             words[at : at + chance.randrange(2)] = prose(len(texts), chance.randrange(2)).split()
         texts.append(words)
     chance.shuffle(texts)
-    return [(n, " ".join([*words, "All rights are reserved here"])) for n, words in enumerate(texts)]
+    return [(n, " ".join([*text, "All rights are reserved here"])) for n, text in enumerate(texts)]
 
 
 @pytest.mark.parametrize(
@@ -82,6 +84,16 @@ def test_an_empty_table(spark):
     assert join.classes().collect() == join.pairs().collect() == []
 
 
+@pytest.mark.parametrize("threshold", [Fraction(n, 30) for n in (6, 15, 20, 24, 27, 30)])
+def test_similar_sets_always_share_a_key(threshold):
+    texts = [prose(n, 1 + n % 25, 9) for n in range(300)] + [text for _, text in families(1)]
+    levels = np.random.default_rng(0).integers(0, 3, 1 << 20, np.uint8)
+    keys, offsets = meeting_keys(*shingle_sets(pa.array(texts), 1), levels, threshold)
+    keys = [set(some) for some in np.split(keys, offsets[1:-1])]
+    links = list(plain_links({n: plain_set(text, 1) for n, text in enumerate(texts)}, threshold))
+    assert len(links) > 500 and all(keys[left] & keys[right] for left, right, _ in links)
+
+
 def test_the_tree_prunes_nearly_all_unlike_pairs_and_no_like_one():
     texts = [prose(n, 100) for n in range(300)] + [f"{prose(n, 100)} more" for n in range(5)]
     tree = SignatureTree(*shingle_sets(pa.array(texts), 3))
