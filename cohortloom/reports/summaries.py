@@ -29,7 +29,7 @@ from cohortloom.operators.summary import (
     Variable,
 )
 from cohortloom.operators.temporal import INDEX_DATE
-from cohortloom.plans import hospital, omop
+from cohortloom.plans import hospital, omop, stages
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, open_tables
 from cohortloom.study import ATRIAL_FIBRILLATION, DEFAULT_STUDY, Criteria, Outcome, Study
@@ -91,19 +91,35 @@ def standard_concept_lookup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def omop_cohort_summary(
-    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """The profile of the standard-model cohort, against which other cohorts are matched."""
+    """The profile of the standard-model cohort, against which other cohorts are matched.
+
+    If ``out_dir`` is a store with the wide matrix, that matrix is what is described.
+    """
     tables = open_tables(spark, source)
-    persons = omop.described_persons(tables, omop.listed_index(tables, study), study)
+    if (persons := _stored(spark, out_dir, stages.WIDE_MATRIX)) is None:
+        persons = omop.described_persons(tables, omop.listed_index(tables, study), study)
+    persons = persons.select(omop.person_columns(study))
     return summarize_omop_matrix(persons, tables["concept"], study)
 
 
 def lab_cohort_summary(
-    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY, out_dir: str | None = None
 ) -> DataFrame:
-    """The profile of the hospital patients who meet the inclusion criteria."""
-    return summarize_lab_matrix(hospital.included_patients(spark, source, study), study)
+    """The profile of the hospital patients who meet the inclusion criteria.
+
+    If ``out_dir`` is a store with a filtered matrix, sampled or not, that is what is described.
+    """
+    if (matrix := _stored(spark, out_dir, stages.FILTERED_MATRIX)) is None:
+        matrix = hospital.included_patients(spark, source, study)
+    return summarize_lab_matrix(stages.with_lab_columns(matrix, study), study)
+
+
+def _stored(spark: SparkSession, out_dir: str | None, name: str) -> DataFrame | None:
+    if out_dir and name in (stored := TableStore(spark, out_dir).snapshot()):
+        return stored.read(name)
+    return None
 
 
 def multi_target_summary(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortloom.functions.parsing import parse_field
 from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.sizing import input_bytes
-from cohortloom.sources.files import files_by_header
+from cohortloom.sources.files import Files, files_by_header
 
 # Quotes are doubled inside quoted fields, and outer spaces are data.
 _DIALECT = {
@@ -32,8 +32,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     empty text becomes null. A ragged row, a value that does not fit its type, or a missing number
     or time in a required column fails the job that reads it, naming file, column and value.
     """
-    groups = files_by_header(spark, path)
-    if not groups:
+    if not Files(spark).exists(path):
+        raise FileNotFoundError(path)
+    if not (groups := files_by_header(spark, path)):
         return literal_table(spark, [], schema)
     shared = [field for field in schema if all(field.name in _names(line) for line in groups)]
     texts = union_all(_read_texts(spark, paths, line, shared) for line, paths in groups.items())

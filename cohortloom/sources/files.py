@@ -119,6 +119,8 @@ class Files:
 
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The text files at or below a path, by their first line. Empty files are left out."""
+    if not Files(spark).exists(path):
+        return {}
     listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
     paths = sorted(unquote(uri) for uri in listed)
     groups = defaultdict(list)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,10 @@ class Tables:
         """A value that changes when the table does, or ``None`` if that cannot be told."""
         return None
 
+    def releases(self) -> Mapping[date, str]:
+        """The folders of downloaded files behind ``vocabulary_lines``, if that is what it is."""
+        return {}
+
     def require(self, needed: Mapping[str, Iterable[str]]) -> None:
         """Raise ``MissingInput``, naming every needed table and column that is absent."""
         missing = []
@@ -76,6 +81,7 @@ class _Found:
 
     read: Callable[[], DataFrame]
     signature: Callable[[], list]
+    releases: Mapping[date, str] = field(default_factory=dict)
 
 
 class FolderTables(Tables):
@@ -95,6 +101,9 @@ class FolderTables(Tables):
     def signature(self, name: str) -> list:
         return self._find(name).signature()
 
+    def releases(self) -> Mapping[date, str]:
+        return self._find("vocabulary_lines").releases
+
     def _find(self, name: str) -> _Found:
         for folder in self._folders:
             if found := self._find_in(folder, name):
@@ -110,7 +119,7 @@ class FolderTables(Tables):
             return _Found(partial(stored.read, name), partial(stored.folders, name))
         if name == "vocabulary_lines" and (releases := release_folders(spark, folder)):
             read = partial(read_releases, spark, releases)
-            return _Found(read, partial(files.signature, folder))
+            return _Found(read, partial(files.signature, folder), releases)
         return None
 
 

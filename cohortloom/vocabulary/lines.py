@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cohortloom.functions.parsing import parse_field
-from cohortloom.operators.frames import collect_bounded, union_all
+from cohortloom.operators.frames import collect_bounded, literal_table, union_all
 from cohortloom.operators.joins import join_lookup
+from cohortloom.sources.files import files_by_header
 from cohortloom.sources.release_files import file_name
 from cohortloom.sources.schemas import VOCABULARY_LINES, VOCABULARY_SCHEMAS
 
@@ -45,11 +46,11 @@ def parse_lines(lines: DataFrame, table: str, only: Column | None = None) -> Dat
         )
     )
     wanted = lines if only is None else lines.where(only)
-    return _parse(join_lookup(wanted, headers, ["file_id"]), table, lines.columns)
+    return parse_fields(join_lookup(wanted, headers, ["file_id"]), table)
 
 
-def parse_files(spark: SparkSession, by_header: Mapping[str, list[str]], table: str) -> DataFrame:
-    """Like ``parse_lines``, in one pass straight from files that are grouped by their header.
+def file_lines(spark: SparkSession, by_header: Mapping[str, list[str]], table: str) -> DataFrame:
+    """The lines of files that are grouped by their header, for ``parse_fields``.
 
     Lines have their ``path`` but are not counted: ``line_no`` is 1 for any line that equals its
     file's header, and 2 for all others.
@@ -69,13 +70,31 @@ def parse_files(spark: SparkSession, by_header: Mapping[str, list[str]], table:
             ],
         )
 
-    lines = union_all(lines_under(header, paths) for header, paths in by_header.items())
-    return _parse(lines, table, ["path", "line_no", "line_text"])
+    return union_all(lines_under(header, paths) for header, paths in by_header.items())
 
 
-def _parse(lines: DataFrame, table: str, kept: list[str]) -> DataFrame:
-    """``lines`` carry the ``width`` of their header and the place of each column in it."""
+def repeated_headers(lines: DataFrame) -> DataFrame:
+    """Those ``file_lines`` that only look like their file's header, as the data that they are."""
+    alike = lines.where("line_no = 1")
+    return alike.exceptAll(alike.distinct()).withColumn("line_no", F.lit(2))
+
+
+def parse_releases(spark: SparkSession, releases: Mapping[date, str], table: str) -> DataFrame:
+    """Like ``parse_lines``, but straight from the folders of releases and without line numbers."""
+    found = []
+    for release, folder in releases.items():
+        if by_header := files_by_header(spark, f"{folder}/{file_name(table)}"):
+            lines = file_lines(spark, by_header, table).withColumn("release_date", F.lit(release))
+            found += [lines, repeated_headers(lines)]
+    if not found:
+        return parse_lines(literal_table(spark, [], VOCABULARY_LINES), table)
+    return parse_fields(union_all(found), table)
+
+
+def parse_fields(lines: DataFrame, table: str) -> DataFrame:
+    """Parse lines that carry the ``width`` of their header and the place of each column in it."""
     schema = VOCABULARY_SCHEMAS[table]
+    kept = lines.drop("width", *[f"{name}_at" for name in schema.names]).columns
     texts = [f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in schema.names]
     values = [parse_field(f"{f.name}_text", f.dataType).alias(f.name) for f in schema]
     return (

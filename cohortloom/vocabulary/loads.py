@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators.frames import literal_table, union_all
 from cohortloom.operators.profile import row_counts
 from cohortloom.session import run_together
-from cohortloom.sources.files import Files, files_by_header
+from cohortloom.sources.files import files_by_header
 from cohortloom.sources.release_files import file_name, line_number, release_folders
 from cohortloom.sources.schemas import SCHEMAS, VOCABULARY_SCHEMAS
 from cohortloom.sources.store import Snapshot, TableStore, Update
@@ -23,8 +23,11 @@ from cohortloom.vocabulary.lines import (
     IS_DATA,
     TOLERANT_TABLE,
     faulty_lines,
-    parse_files,
+    file_lines,
+    parse_fields,
     parse_lines,
+    parse_releases,
+    repeated_headers,
     sound_rows,
 )
 
@@ -89,19 +92,18 @@ def publish_release(store: TableStore, folder: str) -> None:
 
 def _write_checked(update: Update, folder: str, table: str) -> str | None:
     """Write one table of a release, and return what speaks against publishing it, if anything."""
-    spark, source = update.spark, f"{folder}/{file_name(table)}"
-    if not (Files(spark).exists(source) and (by_header := files_by_header(spark, source))):
+    spark = update.spark
+    if not (by_header := files_by_header(spark, f"{folder}/{file_name(table)}")):
         return f"{file_name(table)} is missing"
     fault = F.when(F.isnotnull("problem"), F.struct("path", "line_text", "problem"))
-    seen = Observation()
-    parsed = parse_files(spark, by_header, table)
-    observed = parsed.observe(seen, F.count_if(F.col("line_no") == 1), F.min(fault))
-    update.replace(table, sound_rows(observed, table))
+    lines, seen = file_lines(spark, by_header, table), Observation()
+    parsed = parse_fields(lines, table).observe(seen, F.expr("count_if(line_no = 1)"), F.min(fault))
+    update.replace(table, sound_rows(parsed, table))
     headers, first_fault = seen.get.values()
     if headers > sum(map(len, by_header.values())):
-        repeats = _repeated_headers(parsed)
+        repeats = parse_fields(repeated_headers(lines), table)
         if table == TOLERANT_TABLE:
-            update.append(table, repeats.select(VOCABULARY_SCHEMAS[table].names))
+            update.append(table, sound_rows(repeats, table))
         elif repeat := repeats.first():
             return f"{unquote(repeat.path)} repeats its header"
     if first_fault is None or table == TOLERANT_TABLE:
@@ -111,12 +113,6 @@ def _write_checked(update: Update, folder: str, table: str) -> str | None:
     return f"{path}, line {line_no}: {kind}" + (f" in {column}" if column else "")
 
 
-def _repeated_headers(parsed: DataFrame) -> DataFrame:
-    """The lines that only look like their file's header, and are in fact data."""
-    alike = parsed.where("line_no = 1")
-    return alike.exceptAll(alike.distinct())
-
-
 def try_release(store: TableStore, folder: str) -> bool:
     """Publish a release if it is fit, else log why not; returns whether it was."""
     try:
@@ -191,21 +187,26 @@ def by_release(table: str) -> str:
     return f"{table}_by_release"
 
 
-def load_tables(store: TableStore, lines: DataFrame, tables: Sequence[str]) -> Snapshot:
+def load_tables(store: TableStore, source: Source, tables: Sequence[str]) -> Snapshot:
     """Store the sound lines of some tables as typed rows, release by release.
 
-    The releases among ``lines`` replace earlier loads of themselves; others stay. The same pass
+    The releases in ``source`` replace earlier loads of themselves; others stay. The same pass
     marks releases with faulty lines as not fit to publish, which ``release_status`` shows.
     """
+    inputs = open_tables(store.spark, source)
+    if releases := inputs.releases():
+        parse = partial(parse_releases, store.spark, releases)
+    else:
+        parse = partial(parse_lines, inputs["vocabulary_lines"])
     with store.update() as update:
-        run_together(store.spark, [partial(_load, update, lines, table) for table in tables])
+        run_together(store.spark, [partial(_load, update, parse(table), table) for table in tables])
     return store.snapshot()
 
 
-def _load(update: Update, lines: DataFrame, table: str) -> None:
+def _load(update: Update, parsed: DataFrame, table: str) -> None:
     release, seen = F.col("release_date"), Observation()
     blocks_release = F.col("problem").isNotNull() & F.lit(table != TOLERANT_TABLE)
-    observed = parse_lines(lines, table).observe(
+    observed = parsed.observe(
         seen,
         F.collect_set(release).cast("array<string>").alias("loaded"),
         F.collect_set(F.when(blocks_release, release)).cast("array<string>").alias("faulty"),
@@ -233,8 +234,7 @@ def load_table(
     spark: SparkSession, source: Source, table: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load one table from the downloaded lines, and return its stored rows of every release."""
-    lines = open_tables(spark, source)["vocabulary_lines"]
-    return load_tables(TableStore(spark, out_dir), lines, [table]).read(by_release(table))
+    return load_tables(TableStore(spark, out_dir), source, [table]).read(by_release(table))
 
 
 def load_vocabulary(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -296,8 +296,7 @@ def load_lookup_tables(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Load the four small lists (code systems, domains, classes, link types) and stack them."""
-    lines = open_tables(spark, source)["vocabulary_lines"]
-    stored = load_tables(TableStore(spark, out_dir), lines, LOOKUP_TABLES)
+    stored = load_tables(TableStore(spark, out_dir), source, LOOKUP_TABLES)
 
     def entries(table: str) -> DataFrame:
         shared = {f"{table}_{part}": f"entry_{part}" for part in ("id", "name", "concept_id")}

@@ -9,6 +9,7 @@ import pytest
 
 from cohortloom import Criteria, Study, Tables, TableStore, open_tables
 from cohortloom.plans import conversion, exports, hospital, jobs, omop, runs, stages, updates
+from cohortloom.reports import summaries
 from cohortloom.sources.files import Files
 from cohortloom.sources.store import Update
 from cohortloom.sources.tables import MissingInput
@@ -103,6 +104,8 @@ def test_reconciliation_sees_a_case_that_the_stored_matrix_lost(spark, example,
         case = update.read(stages.WIDE_MATRIX).where("person_id = 1")
         update.upsert(stages.WIDE_MATRIX, case.selectExpr("*", "true AS _deleted"), ["person_id"])
     assert_rows(jobs.case_count_reconciliation(spark, example, store.root), [(2, 2, 0)])
+    described = summaries.omop_cohort_summary(spark, example, out_dir=store.root)
+    assert described.where("category_value = '0'").first().metric_sd_or_proportion == "100.0"
 
 
 def test_an_export_has_a_fixed_name_and_only_current_rows(spark, tmp_path, monkeypatch):
@@ -180,6 +183,8 @@ def test_all_stages_hold_one_draw_and_filters_reuse_its_matrix(spark, example, t
     for criteria, kept in ((Criteria(min_age=None), drawn), (Criteria(min_age=99), [])):
         filtered = jobs.demographic_filter(spark, example, store.root, Study(criteria=criteria))
         assert_rows(filtered.select("subject_id"), kept)
+        described = summaries.lab_cohort_summary(spark, [], out_dir=store.root)
+        assert_rows(described, summaries.summarize_lab_matrix(filtered, Study()))
     assert store.snapshot().folders(stages.LAB_MATRIX) == built.folders(stages.LAB_MATRIX)
 
 

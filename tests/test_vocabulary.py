@@ -90,8 +90,7 @@ def test_a_load_replaces_its_own_releases_and_marks_faulty_ones(spark, folder_of
 
     def load(*releases_with_lines):
         files = [file_lines(r, "domain", header("domain"), line) for r, line in releases_with_lines]
-        lines = open_tables(spark, folder_of(vocabulary_lines=sum(files, [])))["vocabulary_lines"]
-        stored = loads.load_tables(store, lines, ["domain"])
+        stored = loads.load_tables(store, folder_of(vocabulary_lines=sum(files, [])), ["domain"])
         return stored.read(loads.by_release("domain")), loads.release_status(stored)
 
     rows, status = load((SPRING, "A\ta\t1"), (AUTUMN, "B\tb\t2"))
@@ -137,10 +136,15 @@ def test_queries_read_a_folder_of_downloads_as_their_lines(spark, tmp_path):
 
 
 def test_a_flat_folder_is_one_release_and_an_empty_one_is_none(spark, tmp_path):
-    folder = write_release(tmp_path / "a download", domain=["A\ta\t1\r", "B\tb\t2"])
-    assert_rows(loads.load_domain(spark, folder).dropna().select("domain_id"), [("A",), ("B",)])
+    lines = ["1\tone\t2\r", header("concept_synonym"), "1\ttoo\tlong\t2"]
+    folder = write_release(tmp_path / "a download", concept_synonym=lines)
+    loaded = loads.load_concept_synonym(spark, folder)
+    release = loaded.first().release_date
+    assert_rows(loaded, [(release, 1, "one", 2), (release, None, "concept_synonym_name", None)])
+    faults = loads.vocabulary_line_faults(spark, folder)
+    assert_rows(faults.select("release_date", "line_no"), [(release, 4)])
     counts = loads.vocabulary_refresh(spark, folder).where("row_count > 0")
-    assert_rows(counts.drop("release_date"), [("domain", True, 2)])
+    assert_rows(counts, [(release, "concept_synonym", True, 2)])
     with pytest.raises(MissingInput, match="no vocabulary release"):
         loads.vocabulary_refresh(spark, tmp_path)
 
