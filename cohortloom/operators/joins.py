@@ -40,13 +40,22 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one or few rows per key, without overloading any task.
 
-    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and
-    keys that would crowd a partition are spread over many. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    This is ``join_measured``, except on inputs too small to matter. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
     if rows.isStreaming or _can_leave_to_spark(rows, lookup):
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup, list(keys), how)
+    return join_measured(rows, lookup, keys, how)
+
+
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast the lookup if its measured size allows.
+
+    Otherwise both sides are shuffled, and keys that would crowd a partition are spread over many.
+    """
+    keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, hot_key_hashes(rows, keys), how)

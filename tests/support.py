@@ -38,7 +38,8 @@ AS_IF_HUGE = {
 
 
 def start_session() -> SparkSession:
-    spark = create_session("local[*]", _SESSION_SETTINGS)
+    """A local session that, like a cluster, tries a failed task again."""
+    spark = create_session("local[*,2]", _SESSION_SETTINGS)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
