@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from cohortloom.llm import warc
 from cohortloom.llm.arc import ArcReader, ArcRecord
 from cohortloom.llm.storage import create_file, open_stream
-from cohortloom.llm.tasks import Batches, map_tasks
+from cohortloom.llm.tasks import Batches, batched, map_tasks
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import join_lookup
 from cohortloom.scratch import materialize
@@ -109,7 +109,7 @@ def _index(names: DataFrame, source: str) -> DataFrame:
 
     def scan(batches: Batches) -> Batches:
         found = chain.from_iterable(batch["name"].to_pylist() for batch in batches)
-        return warc.batched(chain.from_iterable(map(entries, found)), schema)
+        return batched(chain.from_iterable(map(entries, found)), schema)
 
     return map_tasks(names, scan, _INDEX)
 

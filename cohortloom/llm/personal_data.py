@@ -10,19 +10,22 @@ is found because it stands where phone numbers do.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortloom.llm.identifiers import lexical_patterns, mentions
-from cohortloom.llm.tasks import map_texts
+from cohortloom.llm.tasks import Batches, batched, map_tasks, portions
 from cohortloom.operators.frames import unused_name
 from cohortloom.operators.joins import join_lookup
 from cohortloom.scratch import materialize
 
-_MENTION = pa.struct(
+_MENTIONS = pa.schema(
     {
+        "row": pa.struct({"doc_id": pa.int64(), "digest": pa.int64()}),
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
@@ -30,10 +33,7 @@ _MENTION = pa.struct(
         "patterns": pa.list_(pa.string()),
     }
 )
-_MENTIONS = (
-    "row struct<doc_id: bigint, digest: bigint>, "
-    "mention struct<kind: string, start: int, end: int, value: string, patterns: array<string>>"
-)
+_MENTION_BYTES = 1000
 _INFERRED_SUFFIX = "_like"
 
 
@@ -79,7 +79,7 @@ def find_personal_data(
     Rows without an id are searched like others.
     """
     rows = docs.select(_row_key().alias("row"), F.col("text").cast("string"))
-    found = map_texts(rows, _mentions_in, _MENTIONS).select("row", "mention.*")
+    found = map_tasks(rows, _find_mentions, from_arrow_schema(_MENTIONS).toDDL())
     found = materialize(found.withColumn("value", F.xxhash64("value")), "mentions")
     seeds = found.select("value", "kind")
     if known is not None:
@@ -126,14 +126,15 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest.alias("digest"))
 
 
-def _mentions_in(rows: pa.RecordBatch) -> dict:
-    places, found = [], []
-    for place, text in enumerate(rows["text"].to_pylist()):
-        for kind, start, end in mentions(text or ""):
-            places.append(place)
-            found.append((kind, start, end, text[start:end], lexical_patterns(text, start, end)))
-    keys = rows["row"].take(pa.array(places, pa.int64()))
-    return {"row": keys, "mention": pa.array(found, _MENTION)}
+def _find_mentions(batches: Batches) -> Batches:
+    found = (
+        (row["row"], kind, start, end, text[start:end], lexical_patterns(text, start, end))
+        for portion in portions(batches)
+        for row in portion.to_pylist()
+        if (text := row["text"])
+        for kind, start, end in mentions(text)
+    )
+    return batched(zip(found, repeat(_MENTION_BYTES)), _MENTIONS)
 
 
 def _spread(

@@ -22,6 +22,7 @@ from cohortloom.sources.files import Files
 # Array code needs some tens of bytes for each byte of text, so a task takes little at a time.
 PORTION_BYTES = 1 << 20
 _ROW_BYTES = 32
+_BATCH_BYTES = 4 << 20
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -91,6 +92,18 @@ def portions(
         yield pa.concat_batches(held)
 
 
+def batched(rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Batches:
+    """Gather rows, each given with its size in bytes, into batches of bounded size."""
+    kind, held, size = pa.struct(schema), [], 0
+    for row, row_size in rows:
+        held.append(row)
+        size += row_size
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+            held, size = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return column.value_lengths().fill_null(0).to_numpy() * column.type.value_type.byte_width

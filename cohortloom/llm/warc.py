@@ -10,14 +10,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortloom.llm.storage import open_stream
-from cohortloom.llm.tasks import Batches, map_tasks
+from cohortloom.llm.tasks import Batches, batched, map_tasks
 
 _RECORDS = (
     "path string, headers map<string, string>, http_headers map<string, string>, payload binary, "
@@ -32,7 +31,6 @@ _NAMED_HEADERS = {
     "refers_to": "warc-refers-to",
 }
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_BATCH_BYTES = 4 << 20
 _GZIP_MEMBER = 31
 
 
@@ -79,18 +77,6 @@ def archive_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return reader.load(folder, pathGlobFilter=f"*.{{{suffix},{suffix}.gz}}").select("path")
 
 
-def batched(rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Batches:
-    """Gather rows, each given with its size in bytes, into batches of bounded size."""
-    kind, held, size = pa.struct(schema), [], 0
-    for row, row_size in rows:
-        held.append(row)
-        size += row_size
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
-            held, size = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
-
-
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of every ``.warc`` or ``.warc.gz`` file below a folder.
 
