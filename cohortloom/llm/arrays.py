@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +75,14 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(weights)]))
 
 
+def positions_in(many: pa.Array | pa.ChunkedArray, few: pa.Array) -> np.ndarray:
+    """Where each of a few distinct values lies among many, or -1. Only the few are hashed."""
+    met = pc.index_in(many, few).fill_null(-1).to_numpy()
+    places = np.full(len(few), -1)
+    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    return places
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -84,16 +84,21 @@ class Blocks:
         return map_tasks(one_each, gather, f"{schema}, block bigint")
 
     def resolve(
-        self, answers: DataFrame, apply: Callable[[pa.RecordBatch, pa.Table], dict], schema: str
+        self,
+        answers: DataFrame,
+        apply: Callable[[pa.RecordBatch, pa.Table], dict],
+        schema: str,
+        unpack: Callable[[pa.Table], pa.Table] | None = None,
     ) -> DataFrame:
         """The columns that ``apply`` makes from stored rows and the ``answers`` to their block.
 
-        Every block must have at least one answer.
+        Every block must have at least one answer. They are passed through ``unpack`` once.
         """
         folder = self.folder
 
         def apply_to_block(batches: Batches) -> Batches:
             table = pa.Table.from_batches(batches).combine_chunks()
+            table = unpack(table) if unpack else table
             for rows in _read(folder, table["block"][0].as_py()):
                 yield pa.record_batch(apply(rows, table))
 

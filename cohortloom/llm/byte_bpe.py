@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cohortloom.llm.arrays import from_lists, join_lists, to_lists
+from cohortloom.llm.arrays import from_lists, join_lists, positions_in, to_lists
 from cohortloom.llm.texts import Texts, Words, byte_set
 
 _MEMO_BYTES = 32 << 20
@@ -69,9 +69,7 @@ class _Encoder:
         words = self._cut(texts)
         encoded = words.spellings.to_arrow().dictionary_encode()
         distinct = encoded.dictionary
-        met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        places = positions_in(self._words, distinct)
         unmet = np.flatnonzero(places < 0)
         places[unmet] = len(self._words) + np.arange(len(unmet))
         self._remember(distinct.take(unmet))

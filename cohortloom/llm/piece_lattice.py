@@ -12,12 +12,13 @@ of over ``MAX_WORD_CHARS`` characters, where ids may differ but still decode to
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import join_lists
+from cohortloom.llm.arrays import join_lists, positions_in
 from cohortloom.llm.blocks import Blocks
 from cohortloom.llm.expressions import let
 from cohortloom.llm.piece_model import PieceModel
@@ -38,16 +39,19 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     id are encoded like others.
     """
     blocks = Blocks.write(id_and_text(docs), model.normalize)
+    # Every block asks for this word too, so that even one of empty texts gets an answer.
+    any_piece = min((piece.piece for piece in model.pieces), key=len)
 
     def words_of(rows: pa.RecordBatch) -> dict:
-        # The empty word gives a block of empty texts an answer too.
         words = pc.unique(model.words(rows["text"]).spellings.to_arrow())
-        return {"word": pa.concat_arrays([words, pa.array([""])])}
+        return {"word": pa.concat_arrays([words, pa.array([any_piece])])}
+
+    def with_words(answers: pa.Table) -> pa.Table:
+        return answers.append_column("word", model.spell(answers["ids"].chunk(0)).to_arrow())
 
     def spell_out(rows: pa.RecordBatch, answers: pa.Table) -> dict:
         words = model.words(rows["text"])
-        found = pc.index_in(words.spellings.to_arrow(), answers["word"])
-        ids = join_lists(answers["ids"].chunk(0).take(found), words.offsets)
+        ids = join_lists(_look_up(words.spellings.to_arrow(), answers, model), words.offsets)
         columns = {"doc_id": rows["doc_id"], "ids": ids}
         if verify:
             texts = pc.utf8_slice_codeunits(rows["text"], len(model.prefix))
@@ -59,10 +63,21 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     wanted = blocks.requests(words_of, "word string").where("word IS NOT NULL")
     wanted = wanted.repartition(shuffle_partitions(docs), "word")
     spelt = segment(wanted.dropDuplicates(["word"]), model).drop("block")
-    answers = wanted.join(spelt, "word", "left")
-    answers = answers.withColumn("ids", F.coalesce("ids", _fallback(F.col("word"), model)))
+    # Ids spell their word, so it need not travel back with them.
+    answers = wanted.join(spelt, "word").drop("word")
     schema = "doc_id bigint, ids array<int>" + (", round_trip boolean" if verify else "")
-    return blocks.resolve(answers, spell_out, schema)
+    return blocks.resolve(answers, spell_out, schema, with_words)
+
+
+def _look_up(words: pa.Array, answers: pa.Table, model: PieceModel) -> pa.ListArray:
+    """The ids of each word. One without an answer is a run of characters that the model lacks."""
+    encoded = words.dictionary_encode()
+    places = positions_in(answers["word"], encoded.dictionary)
+    unknown = np.flatnonzero(places < 0)
+    places[unknown] = len(answers) + np.arange(len(unknown))
+    fallbacks = map(model.fallback, encoded.dictionary.take(unknown).to_pylist())
+    ids = pa.concat_arrays([*answers["ids"].chunks, pa.array(fallbacks, answers["ids"].type)])
+    return ids.take(places).take(encoded.indices)
 
 
 def with_decoded(
@@ -120,15 +135,15 @@ def _viterbi(edges: Column) -> Column:
         path = F.struct(
             cost.alias("cost"),
             edge["at"].alias("at"),
-            F.concat(before["ids"], F.array(edge["id"])).alias("ids"),
+            F.array_append(before["ids"], edge["id"]).alias("ids"),
         )
         # A single character comes last, and is taken unseen if no longer piece could end there.
         is_merged = edge["seams"].isNotNull() & (edge["start"] > 0)
         return (
             F.when(F.get(best, edge["end"])["cost"] <= cost, best)
             .when(is_merged & _merges_across(edges, before["at"], edge), best)
-            .when(F.size(best) == edge["end"], F.concat(best, F.array(path)))
-            .otherwise(F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
+            .when(F.size(best) == edge["end"], F.array_append(best, path))
+            .otherwise(F.array_append(F.slice(best, 1, edge["end"]), path))
         )
 
     return F.aggregate(edges, F.expr(_EMPTY_PATH), relax, lambda best: F.element_at(best, -1).ids)
@@ -153,11 +168,3 @@ def _merges_across(edges: Column, left_at: Column, right: Column) -> Column:
         )
 
     return F.exists(F.slice(edges, left_at + 2, right["at"] - left_at - 1), comes_first)
-
-
-def _fallback(word: Column, model: PieceModel) -> Column:
-    """Ids for a run of characters that the model lacks: their bytes, or else the unknown id."""
-    if model.first_byte_id is None:
-        return F.array(F.lit(model.unknown_id))
-    digits = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
-    return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)

@@ -64,9 +64,9 @@ class PieceModel:
             for number, kind in enumerate(types)
             if kind == _NORMAL
         }
-        self.unknown_id = self._processor.unk_id()
+        self._unknown_id = self._processor.unk_id()
         first_byte = self._processor.piece_to_id("<0x00>")
-        self.first_byte_id = first_byte if self._processor.is_byte(first_byte) else None
+        self._first_byte_id = first_byte if self._processor.is_byte(first_byte) else None
 
     @classmethod
     def read(cls, path: str | Path) -> PieceModel:
@@ -119,13 +119,23 @@ class PieceModel:
             marks[inside[(texts.data[inside] & 0xC0) != 0x80][::MAX_WORD_CHARS]] = True
         return texts.cut(marks) if lengths.max(initial=0) > MAX_WORD_CHARS else words
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids. Broken byte sequences become U+FFFD."""
+    def fallback(self, unknown: str) -> list[int]:
+        """Ids for a run of characters that the model lacks: their bytes, or else the unknown id."""
+        if self._first_byte_id is None:
+            return [self._unknown_id]
+        return [self._first_byte_id + byte for byte in unknown.encode()]
+
+    def spell(self, id_lists: pa.ListArray) -> Texts:
+        """The bytes of the pieces in each list, one after the other."""
         ids, offsets = from_lists(id_lists)
         is_piece = (ids >= 0) & (ids < len(self._surfaces))
-        surfaces = self._surfaces.take(np.where(is_piece, ids, self.unknown_id).astype(np.int32))
+        surfaces = self._surfaces.take(np.where(is_piece, ids, self._unknown_id).astype(np.int32))
         surfaces = Texts.of(surfaces)
-        joined = Texts(surfaces.data, surfaces.offsets[offsets]).to_arrow(pa.binary())
+        return Texts(surfaces.data, surfaces.offsets[offsets])
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids. Broken byte sequences become U+FFFD."""
+        joined = self.spell(id_lists).to_arrow(pa.binary())
         texts = [t.decode(errors="replace").removeprefix(self.prefix) for t in joined.to_pylist()]
         return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
 
@@ -143,10 +153,10 @@ class PieceModel:
         surfaces = [b""] * self._processor.get_piece_size()
         for piece, number in self._ids.items():
             surfaces[number] = piece.encode()
-        if self.first_byte_id is not None:
+        if self._first_byte_id is not None:
             for value in range(256):
-                surfaces[self.first_byte_id + value] = bytes([value])
-        surfaces[self.unknown_id] = _UNKNOWN_TEXT.encode()
+                surfaces[self._first_byte_id + value] = bytes([value])
+        surfaces[self._unknown_id] = _UNKNOWN_TEXT.encode()
         return pa.array(surfaces, pa.binary())
 
 
