@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import one_row_each
-from cohortloom.operators.joins import join_lookup
+from cohortloom.operators.joins import join_lookup, join_measured
 from cohortloom.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    onward = join_lookup(edges, _lowest(edges).toDF("root", "lowest"), ["root"], "left")
+    onward = join_measured(edges, _lowest(edges).toDF("root", "lowest"), ["root"], "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -47,7 +47,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, and no root has one of its own."""
     ends = one_row_each([{"end": F.col("node"), "roots": 1}, {"end": F.col("root"), "roots": 0}])
-    degrees = edges.select(ends).groupBy("end").agg(
-        F.sum("roots").alias("roots"), F.count("*").alias("edges")
-    )
+    by_end = edges.select(ends).groupBy("end")
+    degrees = by_end.agg(F.sum("roots").alias("roots"), F.count("*").alias("edges"))
     return degrees.where("roots > 0 AND edges > 1").count() == 0

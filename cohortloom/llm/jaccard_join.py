@@ -30,7 +30,7 @@ from cohortloom.llm.components import component_roots
 from cohortloom.llm.shingles import frequency_levels, meeting_keys, shingle_sets
 from cohortloom.llm.signature_tree import SignatureTree
 from cohortloom.llm.tasks import id_and_text, map_texts
-from cohortloom.operators.joins import join_lookup, restrict_to
+from cohortloom.operators.joins import join_measured, restrict_to
 from cohortloom.scratch import materialize
 
 # A set weighs its shingles plus this much, so that a tile is bounded in sets as well as in bytes.
@@ -82,7 +82,7 @@ class JaccardJoin:
         # Rows without a digest take their id as one, so that they do not all meet in one task.
         spread = F.coalesce("digest", F.col("doc_id").cast("string").cast("binary"))
         rows = self._profiles.select("doc_id", "n_shingles", spread.alias("digest"))
-        return join_lookup(rows, self._representatives, ["digest"], "left").select(
+        return join_measured(rows, self._representatives, ["digest"], "left").select(
             "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
         )
 
@@ -145,7 +145,7 @@ class JaccardJoin:
         settled_tile = open_tiles + F.pmod(lot, tiles - open_tiles)
         partners = F.sequence(F.lit(0), F.when(settled, open_tiles).otherwise(tiles) - 1)
         paired = (
-            join_lookup(members, layout.where(open_tiles > 0), ["leader"])
+            join_measured(members, layout.where(open_tiles > 0), ["leader"])
             .withColumn("tile", F.when(settled, settled_tile).otherwise(F.pmod(lot, open_tiles)))
             .withColumn("partner", F.explode(partners))
         )
@@ -170,7 +170,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     copies = JaccardJoin(docs, similarity).classes().where("doc_id != component_id")
     copies = materialize(copies.select("doc_id"), "near-duplicates")
-    return join_lookup(docs, copies, ["doc_id"], "left_anti")
+    return join_measured(docs, copies, ["doc_id"], "left_anti")
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -202,10 +202,10 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
     shared = materialize(holders.where("leader < last").drop("last"), "shared-keys")
-    members = join_lookup(postings, shared, ["key"]).drop("key").distinct()
+    members = join_measured(postings, shared, ["key"]).drop("key").distinct()
     members = materialize(members, "neighbours")
     totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
-    return materialize(join_lookup(members, totals, ["leader"]), "neighbourhoods")
+    return materialize(join_measured(members, totals, ["leader"]), "neighbourhoods")
 
 
 def _placed(members: DataFrame, cell: Column) -> DataFrame:
@@ -213,7 +213,7 @@ def _placed(members: DataFrame, cell: Column) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
-    joined = join_lookup(rows, roots.toDF(key, "root"), [key], "left")
+    joined = join_measured(rows, roots.toDF(key, "root"), [key], "left")
     return joined.withColumn("label", F.coalesce("root", key)).drop("root")
 
 
@@ -221,7 +221,7 @@ def _mark_settled(members: DataFrame) -> DataFrame:
     """Flag the members that belong to the heaviest component of their neighbourhood."""
     weights = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
     heaviest = F.max(F.struct("weight", "label"))["label"].alias("heaviest")
-    marked = join_lookup(members, weights.groupBy("leader").agg(heaviest), ["leader"])
+    marked = join_measured(members, weights.groupBy("leader").agg(heaviest), ["leader"])
     return materialize(marked.withColumn("settled", F.expr("label = heaviest")), "settled")
 
 
