@@ -10,7 +10,8 @@ import numpy as np
 from cohortloom.llm.arrays import sums
 
 _TOLERANCE = 0.02
-_MAX_PASSES = 1000
+_MAX_PASSES = 5000
+_PASSES_PER_CHECK = 25
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
 
@@ -38,28 +39,31 @@ def fit_hinge(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise half their squared length plus ``cost`` times the hinge loss.
 
-    This is dual coordinate descent (Hsieh et al., 2008): each step solves for one row's
-    multiplier. A pass visits only the rows that break the conditions of the optimum, and the fit
-    ends when none does.
+    This is dual coordinate descent with shrinking (Hsieh et al., 2008): each step solves for one
+    row's multiplier, and a row whose multiplier rests at a bound is left out of further passes.
+    Every few passes all rows are checked, and the fit ends when none breaks the conditions of the
+    optimum.
     """
     signs = np.where(is_positive, 1.0, -1.0)
     curvatures = sums(rows.values * rows.values, rows.offsets) + 1.0
     multipliers, weights, bias = np.zeros(len(signs)), np.zeros(width, np.float32), 0.0
     chance = np.random.default_rng(0)
-    for _ in range(_MAX_PASSES):
-        slopes = signs * (rows.times(weights) + bias) - 1
-        can_move = np.where(slopes < 0, multipliers < cost, multipliers > 0)
-        unsettled = np.flatnonzero(can_move & (np.abs(slopes) > _TOLERANCE))
-        if not len(unsettled):
-            break
-        for at in chance.permutation(unsettled):
+    for number in range(_MAX_PASSES):
+        is_active = (multipliers > 0) & (multipliers < cost)
+        if number % _PASSES_PER_CHECK == 0:
+            slopes = signs * (rows.times(weights) + bias) - 1
+            can_move = np.where(slopes < 0, multipliers < cost, multipliers > 0)
+            is_active = can_move & (np.abs(slopes) > _TOLERANCE)
+            if not is_active.any():
+                break
+        for at in chance.permutation(np.flatnonzero(is_active)):
             features, values = rows.row(at)
             slope = signs[at] * (weights[features] @ values + bias) - 1
             moved = min(max(multipliers[at] - slope / curvatures[at], 0.0), cost)
-            step = float(signs[at] * (moved - multipliers[at]))
-            multipliers[at] = moved
-            weights[features] += step * values
-            bias += step
+            if step := float(signs[at] * (moved - multipliers[at])):
+                multipliers[at] = moved
+                weights[features] += step * values
+                bias += step
     else:
         _log.warning("the SVM has not settled after %d passes", _MAX_PASSES)
     return weights, bias
