@@ -17,6 +17,7 @@ from cohortloom.scratch import materialize
 SMALL_INPUT_BYTES = "spark.cohortloom.smallInputBytes"
 BROADCAST_BYTES = "spark.cohortloom.broadcastBytes"
 _DEFAULT_BYTES = {SMALL_INPUT_BYTES: 128 << 20, BROADCAST_BYTES: 64 << 20}
+_HASH_ENTRY_BYTES = 64
 
 
 def _setting(rows: DataFrame, key: str) -> int:
@@ -51,7 +52,7 @@ def looks_broadcastable(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, text and nested values included, against the broadcast limit."""
-    row_bytes = F.lit(8 * (len(rows.columns) + 1))
+    row_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * (len(rows.columns) + 1))
     for name, kind in rows.dtypes:
         if kind == "string":
             row_bytes += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
