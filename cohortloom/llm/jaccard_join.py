@@ -196,13 +196,16 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     """Rows of ``leader``, ``doc_id``, the set's ``weight`` and the neighbourhood's ``total``."""
-    weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-    postings = profiles.select("doc_id", weight, F.explode("keys").alias("key"))
+    postings = profiles.select("doc_id", F.explode("keys").alias("key"))
     holders = postings.groupBy("key").agg(
-        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("count")
     )
-    shared = materialize(holders.where("leader < last").drop("last"), "shared-keys")
-    members = join_measured(postings, shared, ["key"]).drop("key").distinct()
+    shared = materialize(holders.where("leader < last"), "shared-keys")
+    # Most shared keys have just two holders, which are known by now; only the rest are looked up.
+    ends = shared.select("leader", F.explode(F.array("leader", "last")).alias("doc_id"))
+    others = join_measured(postings, shared.where("count > 2").select("key", "leader"), ["key"])
+    weights = profiles.select("doc_id", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
+    members = ends.unionByName(others.drop("key")).distinct().join(weights.distinct(), "doc_id")
     members = materialize(members, "neighbours")
     totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
     return materialize(join_measured(members, totals, ["leader"]), "neighbourhoods")
