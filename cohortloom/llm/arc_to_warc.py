@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from cohortloom.llm import warc
 from cohortloom.llm.arc import ArcReader, ArcRecord
 from cohortloom.llm.storage import create_file, open_stream
-from cohortloom.llm.tasks import Batches, batched, map_tasks
+from cohortloom.llm.tasks import Batches, batched, map_tasks, spread
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import join_lookup
 from cohortloom.scratch import materialize
@@ -89,8 +89,7 @@ def convert_archives(
         report = _convert(source, target, rows["name"][0].as_py(), repeats, conversion.gzip_level)
         return pa.Table.from_pylist([report])
 
-    # The rows only describe the work, so Spark must not merge tasks by their size.
-    by_file = union_all(work).repartition(2 * names.count() + 1, "name").groupBy("name")
+    by_file = spread(union_all(work), names.count(), "name").groupBy("name")
     return materialize(by_file.applyInArrow(convert, _REPORT), "conversion")
 
 

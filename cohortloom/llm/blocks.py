@@ -18,11 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from cohortloom.llm.storage import create_file, open_file
-from cohortloom.llm.tasks import Batches, map_tasks, portions
+from cohortloom.llm.tasks import Batches, map_groups, map_tasks, portions, spread
 from cohortloom.scratch import intermediate_folder, materialize
 
-_PORTION_BYTES = 2 << 20
-_PORTIONS_PER_BLOCK = 32
+_PORTIONS_PER_BLOCK = 64
 _BLOCK_NUMBER_BITS = 20
 
 
@@ -52,7 +51,7 @@ class Blocks:
             return portion.set_column(text_at, "text", prepare(portion["text"]))
 
         def store(batches: Batches) -> Batches:
-            pending = map(prepared, portions(batches, limit=_PORTION_BYTES))
+            pending = map(prepared, portions(batches))
             first_block = TaskContext.get().taskAttemptId() << _BLOCK_NUMBER_BITS
             for block, head in enumerate(pending, first_block):
                 _write(folder, block, head, islice(pending, _PORTIONS_PER_BLOCK - 1))
@@ -80,8 +79,7 @@ class Blocks:
                 totals = totals.rename_columns({f"{n}_sum": n for n in counts}).sort_by(key)
                 yield from totals.append_column("block", pa.repeat(block, len(totals))).to_batches()
 
-        one_each = self.listing.repartition(max(self.count, 1))
-        return map_tasks(one_each, gather, f"{schema}, block bigint")
+        return map_tasks(spread(self.listing, self.count), gather, f"{schema}, block bigint")
 
     def resolve(
         self,
@@ -96,15 +94,12 @@ class Blocks:
         """
         folder = self.folder
 
-        def apply_to_block(batches: Batches) -> Batches:
-            table = pa.Table.from_batches(batches).combine_chunks()
+        def apply_to_block(table: pa.Table) -> Batches:
             table = unpack(table) if unpack else table
             for rows in _read(folder, table["block"][0].as_py()):
                 yield pa.record_batch(apply(rows, table))
 
-        # Answers are much smaller than the work they cause, so Spark must not merge their tasks.
-        spread = answers.repartition(2 * self.count + 1, "block")
-        return spread.groupBy("block").applyInArrow(apply_to_block, schema)
+        return map_groups(spread(answers, self.count, "block"), "block", apply_to_block, schema)
 
 
 def _write(folder: str, block: int, head: pa.RecordBatch, rest: Batches) -> None:

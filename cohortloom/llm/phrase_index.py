@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import changes, offsets_of, ranges
 from cohortloom.llm.postings import Postings, invert
-from cohortloom.llm.tasks import Batches, id_and_text, map_tasks, portions, supply_library
+from cohortloom.llm.tasks import Batches, id_and_text, map_groups, map_tasks, portions
 from cohortloom.llm.texts import ALPHANUMERIC, Texts, Words
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import join_lookup
@@ -80,7 +80,6 @@ class PhraseIndex:
         is 0 for exact ones. A passage runs from ``first_word`` up to ``end_word``, counted from 0,
         and comes with the columns of ``documents``. An item without words matches nothing.
         """
-        supply_library(items.sparkSession)
         text = F.col("text").cast("string")
         items = items.select("item_id", text, F.xxhash64(text).alias("item"))
         texts = items.select("item", "text").distinct()
@@ -98,13 +97,13 @@ class PhraseIndex:
         phrases = _Phrases.of(items, search.window)
         shared = spark.sparkContext.broadcast(phrases)
 
-        def search_segment(batches: Batches) -> Batches:
-            return _passages(pa.Table.from_batches(batches), shared.value, search.slop)
+        def search_segment(segment: pa.Table) -> Batches:
+            return _passages(segment, shared.value, search.slop)
 
         terms = spark.createDataFrame(pa.table({"term": phrases.terms}))
         lists = self.rows.join(F.broadcast(terms), "term", "left_semi")
         needed = lists.unionByName(self.rows.where(F.col("term").isNull())).drop("doc_id")
-        return needed.groupBy("segment").applyInArrow(search_segment, _MATCHES)
+        return map_groups(needed, "segment", search_segment, _MATCHES)
 
 
 def _words(texts: pa.Array) -> Words:

@@ -22,7 +22,7 @@ from cohortloom.llm.arrays import join_lists, positions_in
 from cohortloom.llm.blocks import Blocks
 from cohortloom.llm.expressions import let
 from cohortloom.llm.piece_model import PieceModel
-from cohortloom.llm.tasks import id_and_text, portions, supply_library
+from cohortloom.llm.tasks import id_and_text, portions, prepare_session
 from cohortloom.operators.frames import literal_table
 from cohortloom.operators.sizing import fits_broadcast, shuffle_partitions
 
@@ -73,11 +73,12 @@ def _look_up(words: pa.Array, answers: pa.Table, model: PieceModel) -> pa.ListAr
     """The ids of each word. One without an answer is a run of characters that the model lacks."""
     encoded = words.dictionary_encode()
     places = positions_in(answers["word"], encoded.dictionary)
-    unknown = np.flatnonzero(places < 0)
-    places[unknown] = len(answers) + np.arange(len(unknown))
-    fallbacks = map(model.fallback, encoded.dictionary.take(unknown).to_pylist())
-    ids = pa.concat_arrays([*answers["ids"].chunks, pa.array(fallbacks, answers["ids"].type)])
-    return ids.take(places).take(encoded.indices)
+    is_known = places >= 0
+    known = answers["ids"].chunk(0).take(places[is_known])
+    order = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+    fallbacks = map(model.fallback, encoded.dictionary.filter(~is_known).to_pylist())
+    ids = pa.concat_arrays([known, pa.array(fallbacks, known.type)])
+    return ids.take(order).take(encoded.indices)
 
 
 def with_decoded(
@@ -88,7 +89,7 @@ def with_decoded(
     Control ids spell nothing; the unknown id, and any id that is none of the model's, spell
     U+2047. Text comes back as the model normalised it, and U+2581 comes back as a space.
     """
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     @F.arrow_udf("string")
     def decoded(id_lists: pa.Array) -> pa.Array:

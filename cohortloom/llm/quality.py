@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortloom.llm.arrays import changes, from_lists, mix, owners, sums, to_lists
 from cohortloom.llm.counters import count_cells
 from cohortloom.llm.svm import SparseRows, fit_hinge, fit_sigmoid, sigmoid
-from cohortloom.llm.tasks import id_and_text, map_texts, portions, supply_library
+from cohortloom.llm.tasks import id_and_text, map_texts, portions, prepare_session, release_memory
 from cohortloom.llm.texts import Texts, Words
 from cohortloom.operators.frames import unused_name
 from cohortloom.operators.joins import join_lookup
@@ -78,10 +78,15 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample = map_texts(
         _sample(examples, training), _example_features, "lot bigint, label int, ngrams array<int>"
     )
-    sample = sample.toArrow().sort_by("lot")
+    model = _fit(sample.toArrow().sort_by("lot"), ratios, training.cost)
+    release_memory()
+    return model
+
+
+def _fit(sample: pa.Table, ratios: np.ndarray, cost: float) -> QualityModel:
     vectors = _vectors(*from_lists(sample["ngrams"].combine_chunks()), ratios)
     is_positive = sample["label"].to_numpy() == 1
-    weights, bias = fit_hinge(vectors, is_positive, _FEATURES, training.cost)
+    weights, bias = fit_hinge(vectors, is_positive, _FEATURES, cost)
     slope, intercept = fit_sigmoid(vectors.times(weights) + bias, is_positive)
     return QualityModel(ratios, (slope * weights).astype(np.float32), slope * bias + intercept)
 
@@ -91,7 +96,7 @@ def with_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> Da
 
     Equal texts score alike. A text without words gets the score of the model's bias.
     """
-    supply_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

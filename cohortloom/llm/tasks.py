@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import offsets_of
+from cohortloom.operators.sizing import shuffle_partitions
 from cohortloom.scratch import new_folder
 from cohortloom.sources.files import Files
 
@@ -23,6 +24,7 @@ from cohortloom.sources.files import Files
 PORTION_BYTES = 1 << 20
 _ROW_BYTES = 32
 _BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -35,8 +37,14 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once, so that it need not be installed on them."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send the library to the executors, once, so that it need not be installed on them.
+
+    Also lower the size of the batches that Spark hands to Python, unless the session sets one: by
+    default a task would hold ten thousand texts several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
         return
     content = io.BytesIO()
@@ -49,16 +57,42 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def map_tasks(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Pass each partition through ``task`` as a stream of Arrow batches."""
+def release_memory() -> None:
+    """Return freed memory to the system. Worker processes live on, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
+def _lean(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         yield from task(batches)
-        # The worker process lives on, and Arrow would keep its peak memory while it idles.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+    return run
+
+
+def map_tasks(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Pass each partition through ``task`` as a stream of Arrow batches."""
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(_lean(task), schema)
+
+
+def map_groups(
+    rows: DataFrame, key: str, task: Callable[[pa.Table], Batches], schema: str
+) -> DataFrame:
+    """Turn the rows of each ``key``, which must be bounded in size, into a stream of batches."""
+    prepare_session(rows.sparkSession)
+    on_group = _lean(lambda batches: task(pa.Table.from_batches(batches).combine_chunks()))
+    return rows.groupBy(key).applyInArrow(on_group, schema)
+
+
+def spread(rows: DataFrame, units: int, *key: str) -> DataFrame:
+    """Deal out rows that stand for so many ``units`` of work, such as files or blocks.
 
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    The rows are far smaller than the work they cause, so Spark must not merge their tasks.
+    """
+    most = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(min(2 * units if key else units, 2 * most) or 1, *key)
 
 
 def map_texts(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import slices, to_lists
 from cohortloom.llm.storage import create_file, open_file
-from cohortloom.llm.tasks import Batches, map_tasks, portions
+from cohortloom.llm.tasks import Batches, map_tasks, portions, spread
 from cohortloom.llm.texts import Texts
 from cohortloom.llm.token_shard import Shard, write_shard
 from cohortloom.operators.ranks import sum_before
@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: str | None = None
     manifest = read_manifest(spark, folder).select("file", "start")
     ids_type = "binary" if packed else "array<bigint>"
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}"
-    return map_tasks(manifest.repartition(max(manifest.count(), 1)), read, schema)
+    return map_tasks(spread(manifest, manifest.count()), read, schema)
 
 
 def _documents(shard: Shard, start: int, packed: str | None) -> Batches:

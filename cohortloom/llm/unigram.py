@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import sums
+from cohortloom.llm.arrays import positions_in, sums
 from cohortloom.llm.blocks import Blocks
 from cohortloom.llm.texts import Texts
 from cohortloom.scratch import materialize
@@ -36,7 +35,9 @@ def unigram_scores(corpus: Blocks) -> DataFrame:
     def score(rows: pa.RecordBatch, answers: pa.Table) -> dict:
         words = Texts.of(rows["text"]).lowered().words()
         spellings = pa.concat_arrays([words.spellings.to_arrow(), pa.array([_END])])
-        seen = answers["seen"].take(pc.index_in(spellings, answers["word"])).fill_null(0).to_numpy()
+        encoded = spellings.dictionary_encode()
+        seen = answers["seen"].take(positions_in(answers["word"], encoded.dictionary))
+        seen = seen.fill_null(0).take(encoded.indices).to_numpy()
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return sums(values[:-1], words.offsets) + values[-1]
