@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does, with a plan fit for a cluster."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortloom.catalog import QUERIES
@@ -55,12 +57,45 @@ def dirty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("dirty"), **DirtyTables(seed=1).all())
 
 
+def run_ahead(request, work):
+    """Do ``work`` for the query of each selected test of a fixture, several at a time.
+
+    Small queries mostly wait for planning, so this is much faster than one after the other.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def checked_plans(spark, request):
+    def checked_plan(name):
+        result = QUERIES[name](spark, data_dir("sf0.01"))
+        assert_matches_sql(result, data_dir("sf0.01"), f"FROM ${name}")
+        return result
+
+    return run_ahead(request, checked_plan)
+
+
+@pytest.fixture(scope="module")
+def rows_at_both_sizes(spark, request):
+    def rows(name):
+        return QUERIES[name](spark, data_dir("sf0.001")).collect()
+
+    def usual_rows(name):
+        if name in STATED:
+            return run_sql(data_dir("sf0.001"), f"FROM ${name}").fetchall()
+        return rows(name)
+
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
+        as_if_huge = run_ahead(request, rows)
+    return as_if_huge, run_ahead(request, usual_rows)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, name):
-    folder = data_dir("sf0.01")
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, f"FROM ${name}")
-    plan = plan_of(result)
+def test_query_matches_its_statement(checked_plans, name):
+    plan = plan_of(checked_plans[name].result())
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 
@@ -71,14 +106,9 @@ def test_query_matches_its_statement_on_dirty_tables(spark, dirty, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_the_plan_for_huge_tables_gives_the_same_rows(spark, name):
-    folder = data_dir("sf0.001")
-    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
-        rows = QUERIES[name](spark, folder).collect()
-    if name in STATED:
-        assert_rows(rows, run_sql(folder, f"FROM ${name}").fetchall())
-    else:
-        assert_rows(rows, QUERIES[name](spark, folder), tolerance=1e-2 if name in SOLVED else 1e-9)
+def test_the_plan_for_huge_tables_gives_the_same_rows(rows_at_both_sizes, name):
+    as_if_huge, usual = (rows[name].result() for rows in rows_at_both_sizes)
+    assert_rows(as_if_huge, usual, tolerance=1e-2 if name in SOLVED else 1e-9)
 
 
 @pytest.mark.parametrize("name", FIXED_ROWS)
