@@ -9,7 +9,8 @@ from pyspark.sql.types import DataType
 # A bare cast is too forgiving: it takes NaN, 1d and digits wrapped in control characters for
 # numbers. So each type has a test that the text must pass first.
 _INTEGER = """
-    IF(ascii({text}) BETWEEN ascii('+') AND ascii('9') AND right({text}, 1) BETWEEN '0' AND '9',
+    IF(contains('+-0123456789', substr({text}, 1, 1))
+       AND contains('0123456789', substr({text}, -1)),
        try_cast({text} AS {type}), NULL)"""
 _DOUBLE = r"""
     IF({text} RLIKE r'\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z'

@@ -6,7 +6,7 @@ import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from cohortloom.functions.parsing import parse_field
 from cohortloom.operators.frames import literal_table, union_all
@@ -88,4 +88,8 @@ def _typed(field: StructField) -> Column:
     message = f"%s: {field.name} needs a {field.dataType.simpleString()}, not '%s'"
     complaint = F.raise_error(F.format_string(message, "_file", F.coalesce(text, F.lit(""))))
     value = F.coalesce(parse_field(field.name, field.dataType, compact_dates=False), complaint)
-    return F.when(text.isNotNull(), value) if field.nullable else value
+    if field.nullable:
+        return F.when(text.isNotNull(), value)
+    # The 0 is never reached. It tells Spark that a join key needs no test for null, for which it
+    # would convert the text a second time.
+    return F.coalesce(value, F.lit(0)) if isinstance(field.dataType, IntegralType) else value
