@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from cohortloom.llm.storage import create_file, open_file
-from cohortloom.llm.tasks import Batches, map_groups, map_tasks, portions, spread
+from cohortloom.llm.tasks import Batches, map_groups, map_tasks, portions, release_memory, spread
 from cohortloom.scratch import intermediate_folder, materialize
 
 _PORTIONS_PER_BLOCK = 64
@@ -96,6 +96,7 @@ class Blocks:
 
         def apply_to_block(table: pa.Table) -> Batches:
             table = unpack(table) if unpack else table
+            release_memory()
             for rows in _read(folder, table["block"][0].as_py()):
                 yield pa.record_batch(apply(rows, table))
 

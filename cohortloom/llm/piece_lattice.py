@@ -27,6 +27,7 @@ from cohortloom.operators.frames import literal_table
 from cohortloom.operators.sizing import fits_broadcast, shuffle_partitions
 
 _PIECES = "piece string, id int, cost double, rank int, seams array<int>, joint int"
+_TASKS_PER_BLOCK, _TASKS_PER_PARTITION = 8, 3
 _EDGE = ("end", "start", "id", "cost", "rank", "seams", "joint")
 _EMPTY_PATH = "array(named_struct('cost', 0D, 'at', -1, 'ids', CAST(array() AS array<int>)))"
 
@@ -61,7 +62,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     # Words are tiny next to their lattices, so the number of tasks is not left to their size. Both
     # sides of the join take the same rows and columns from this shuffle, so it runs only once.
     wanted = blocks.requests(words_of, "word string").where("word IS NOT NULL")
-    wanted = wanted.repartition(shuffle_partitions(docs), "word")
+    tasks = min(_TASKS_PER_BLOCK * blocks.count, _TASKS_PER_PARTITION * shuffle_partitions(docs))
+    wanted = wanted.repartition(tasks or 1, "word")
     spelt = segment(wanted.dropDuplicates(["word"]), model).drop("block")
     # Ids spell their word, so it need not travel back with them.
     answers = wanted.join(spelt, "word").drop("word")
