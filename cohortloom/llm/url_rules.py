@@ -147,7 +147,7 @@ def judge_urls(
     strength = F.struct("rank", F.length("name"), F.col("verdict") == ALLOW, "name", "verdict")
     winners = fits.groupBy("target").agg(F.max(strength).alias("best"))
     winners = winners.select("target", "best.name", "best.rank", "best.verdict")
-    return join_lookup(urls, materialize(winners, "url-verdicts"), ["target"], "left").select(
+    return urls.join(materialize(winners, "url-verdicts"), "target", "left").select(
         F.col("key").alias(key),
         "host",
         "path",
