@@ -6,8 +6,7 @@ higher-order ``aggregate`` folds them into the Viterbi path.
 A unigram model's path is the cheapest one. A BPE model has no costs, but its encoding is the only
 path on which no two neighbours would have been broken up by an earlier merge across their border
 (Berglund and van der Merwe, 2023). The fold forbids such steps, so for either kind of model it
-gives the ids of the SentencePiece library. The one exception is next to the cuts in an unbroken run
-of over ``MAX_WORD_CHARS`` characters, where ids may differ but still decode to the same text.
+gives the ids of the SentencePiece library.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortloom.llm.arrays import join_lists, positions_in
 from cohortloom.llm.blocks import Blocks
 from cohortloom.llm.expressions import let
-from cohortloom.llm.piece_model import PieceModel
+from cohortloom.llm.piece_model import MAX_WORD_CHARS, PieceModel
 from cohortloom.llm.tasks import id_and_text, portions, prepare_session
 from cohortloom.operators.frames import literal_table
 from cohortloom.operators.sizing import fits_broadcast, shuffle_partitions
@@ -45,6 +44,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
 
     def words_of(rows: pa.RecordBatch) -> dict:
         words = pc.unique(model.words(rows["text"]).spellings.to_arrow())
+        # Only runs of unknown characters are longer, and no piece fits in those.
+        words = words.filter(pc.less_equal(pc.utf8_length(words), MAX_WORD_CHARS))
         return {"word": pa.concat_arrays([words, pa.array([any_piece])])}
 
     def with_words(answers: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from cohortloom.llm.arrays import from_lists, ranges
+from cohortloom.llm.arrays import from_lists, offsets_of, ranges
 from cohortloom.llm.texts import Texts, Words
 
 MAX_WORD_CHARS = 1024
@@ -29,6 +29,8 @@ _PAIR_FACTOR = 2053
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 _NORMALIZER, _ADDS_DUMMY_PREFIX = 3, 3
 _PIECE, _PIECE_TYPE, _NORMAL, _USER_DEFINED = 1, 3, 1, 4
+# Appended to a model file, this empties its character map and turns off its white-space rules.
+_NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class Piece(NamedTuple):
@@ -101,8 +103,8 @@ class PieceModel:
         """Cut texts between characters that no piece holds side by side.
 
         Every path through a text's lattice passes these points, so the words can be encoded one
-        by one. A run of unknown characters is a word of its own, and a run without any such point
-        is cut every ``MAX_WORD_CHARS`` characters.
+        by one. A run of unknown characters is a word of its own, however long. Any other run of
+        over ``MAX_WORD_CHARS`` characters is cut further, at points on its best path.
         """
         texts = Texts.of(normalized)
         is_known, is_pair = self._alphabet
@@ -116,9 +118,20 @@ class PieceModel:
         lengths = np.diff(words.spellings.offsets)
         for long_word in np.flatnonzero(lengths > MAX_WORD_CHARS):
             inside = ranges(words.spellings.offsets[long_word], lengths[[long_word]])
-            marks[inside[(texts.data[inside] & 0xC0) != 0x80][::MAX_WORD_CHARS]] = True
+            run = texts.data[inside].tobytes().decode()
+            if len(run) > MAX_WORD_CHARS and is_known[ord(run[0])]:
+                marks[inside[(texts.data[inside] & 0xC0) != 0x80][self._cuts(run)]] = True
         return texts.cut(marks) if lengths.max(initial=0) > MAX_WORD_CHARS else words
 
+    def _cuts(self, run: str) -> np.ndarray:
+        """Borders between the pieces of a long run, at most ``MAX_WORD_CHARS`` apart.
+
+        Where they lie can depend on all of the run, as in a row of equal letters, so no bounded
+        lattice could find them. The model's own processor is asked instead.
+        """
+        sizes = np.fromiter(map(len, self._verbatim.encode(run, out_type=str)), np.int64)
+        return offsets_of(sizes)[: -1 : MAX_WORD_CHARS // sizes.max()]
+
     def fallback(self, unknown: str) -> list[int]:
         """Ids for a run of characters that the model lacks: their bytes, or else the unknown id."""
         if self._first_byte_id is None:
@@ -139,6 +152,10 @@ class PieceModel:
         texts = [t.decode(errors="replace").removeprefix(self.prefix) for t in joined.to_pylist()]
         return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
 
+    @cached_property
+    def _verbatim(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._content + _NO_NORMALIZATION)
+
     @cached_property
     def _alphabet(self) -> tuple[np.ndarray, np.ndarray]:
         """Which characters pieces hold, and which pairs; a clash of cells only saves a cut."""

@@ -5,7 +5,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from cohortloom.llm import piece_lattice, queries
-from cohortloom.llm.piece_model import PieceModel
+from cohortloom.llm.piece_model import MAX_WORD_CHARS, PieceModel
 from cohortloom.operators.frames import literal_table
 from tests.llm.corpus import documents, given, odd_rows
 from tests.support import assert_rows, data_dir
@@ -50,6 +50,7 @@ def test_bpe_ids_equal_the_library_on_odd_and_tangled_texts(spark, bpe):
 def test_unigram_ids_equal_the_library(spark):
     chance = random.Random(2)
     texts = ["".join(chance.choices("aabbcc  é漢", k=chance.randrange(60))) for _ in range(300)]
+    texts += ["ab" + "漢" * 3000 + "c", "".join(chance.choices("abc", k=5000))]
     assert_encodes_like_the_library(spark, unigram_model(), list(enumerate(texts)))
 
 
@@ -58,10 +59,11 @@ def test_nothing_to_encode(spark, bpe, rows):
     assert_encodes_like_the_library(spark, bpe, rows)
 
 
-def test_very_long_unbroken_runs_come_back_whole(spark, bpe):
-    rows, model = [(1, "a" * 300_000), (2, "er" * 2000 + "😀" * 3000)], PieceModel(bpe)
-    encoded = piece_lattice.encode(documents(spark, rows), model)
-    assert_rows(piece_lattice.with_decoded(encoded, model).drop("ids"), rows)
+def test_very_long_unbroken_runs_equal_the_library(spark, bpe):
+    jumble = "".join(random.Random(3).choices("aeinrst", k=5000))
+    runs = ["a" * 300_000, "er" * 2000 + "😀" * 3000, "x" + " " * 3001 + "y", "то" * 700, jumble]
+    runs += ["=" * length for length in range(MAX_WORD_CHARS - 2, MAX_WORD_CHARS + 2)]
+    assert_encodes_like_the_library(spark, bpe, list(enumerate([*runs, "\U00010400" * 2000])))
 
 
 def test_decoding_odd_ids(spark, bpe):
