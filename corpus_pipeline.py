@@ -17,7 +17,9 @@ from cohortloom.llm.contamination import drop_contaminated
 from cohortloom.llm.jaccard_join import drop_near_duplicates
 from cohortloom.llm.personal_data import find_personal_data, redact
 from cohortloom.llm.piece_model import PieceModel
-from cohortloom.scratch import expiring, intermediate_folder
+from cohortloom.scratch import expiring
+from cohortloom.sources.files import Files
+from cohortloom.sources.store import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +69,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each leaves only its result in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+def _inputs(sf_dir: str) -> dict[str, list[str]]:
+    """The files that stages read besides their predecessor's result."""
+    return {
+        "quality_classifier": [f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet"],
+        "decontamination": [f"{sf_dir}/benchmark.parquet"],
+        "sentencepiece": [f"file:{queries.tokenizer_file(queries.PIECE_MODEL).resolve()}"],
+    }
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each result as a Parquet table of its name.
+
+    The tables go to the store ``out_dir``, or to a new one in the shared folder. Given the same
+    store again, a run begins at the first stage that did not finish or whose input has changed.
+    Changes to the stages' code are not noticed; those need a new store.
+    """
+    store, files, inputs = TableStore(spark, out_dir), Files(spark), _inputs(sf_dir)
+    docs, predecessor = queries.read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        folder = intermediate_folder(spark, name)
-        with expiring(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        made_from = [*predecessor, *map(files.signature, inputs.get(name, []))]
+        if store.snapshot().notes(name).get("made_from") != made_from:
+            with expiring(spark), store.update() as update:
+                update.replace(name, stage(spark, docs, sf_dir))
+                update.note(name, made_from=made_from)
+        docs, predecessor = store.read(name), store.snapshot().folders(name)
     return docs

@@ -1,5 +1,8 @@
 """The stages together, on a made-up corpus with one planted case for each."""
 
+import shutil
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -44,6 +47,32 @@ def test_every_planted_case_is_dealt_with_and_clean_documents_stay(spark, folder
     )
 
 
+def test_a_run_resumes_at_the_first_stage_that_is_not_current(spark, folder, tmp_path, monkeypatch):
+    names, tables = list(dict(corpus_pipeline.STAGES)), shutil.copytree(folder, tmp_path / "in")
+
+    def stages_run(stop_at=None):
+        started = []
+
+        def drop_one(name, spark, docs, sf_dir):
+            started.append(name)
+            if name == stop_at:
+                raise ConnectionError("cluster lost")
+            return docs.where(F.col("doc_id") != names.index(name))
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(drop_one, n)) for n in names])
+        kept = corpus_pipeline.run(spark, str(tables), str(tmp_path / "out"))
+        assert_rows(kept.where("doc_id < 100"), CLEAN[len(names) :])
+        return started
+
+    with pytest.raises(ConnectionError):
+        stages_run(stop_at="personal_data")
+    assert stages_run() == ["personal_data", "sentencepiece"]
+    assert stages_run() == []
+    more = literal_table(spark, [(2, prose(501, 20))], "item_id bigint, text string")
+    more.write.parquet(f"{tables}/benchmark.parquet", mode="append")
+    assert stages_run() == ["decontamination", "personal_data", "sentencepiece"]
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_any_rows_and_keeps_their_columns(spark, folder, name, rows):
