@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from cohortloom.functions.text import quoted
 from cohortloom.functions.time import period
@@ -84,12 +85,14 @@ def skip_outside(history: DataFrame, column: str, spans: DataFrame) -> DataFrame
     number = F.col("first") if isinstance(kind, IntegralType) else period(F.col("first"), 1)
     spans = spans.toDF("first", "last").dropna().withColumn("number", number.cast("double"))
     low, high = spans.agg(F.min("number"), F.max("number")).first()
-    stretch = F.width_bucket("number", F.lit(low), F.lit(high), _MAX_STRETCHES)
+    stretch = F.zeroifnull(F.width_bucket("number", F.lit(low), F.lit(high), _MAX_STRETCHES))
     ends = spans.groupBy(stretch).agg(F.min("first").cast("string"), F.max("last").cast("string"))
-    within = [
-        F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind))
-        for _, first, last in ends.collect()
-    ]
+    # Neighbours become one range: a long filter is slow to plan and to run, and skips little more.
+    within = []
+    for _, run in groupby(enumerate(sorted(ends.collect())), lambda at: at[1][0] - at[0]):
+        _, firsts, lasts = zip(*(row for _, row in run))
+        last = F.array_max(F.lit(list(lasts)).cast(ArrayType(kind)))
+        within.append(F.col(column).between(F.lit(firsts[0]).cast(kind), last))
     return history.where(reduce(or_, within, F.lit(False)))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators import joins
 from cohortloom.operators.frames import collect_bounded, literal_table
 from cohortloom.operators.sizing import BROADCAST_BYTES, looks_broadcastable
+from cohortloom.scratch import materialize
 from tests.support import AS_IF_HUGE, assert_rows, plan_of, settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -52,6 +53,17 @@ def test_one_old_key_does_not_widen_what_is_read_to_all_history(spark):
         assert joins.skip_outside(spark.range(9), "id", spans.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("key", ["{}", "timestampadd(HOUR, {}, TIMESTAMP_NTZ '2150-01-01')"])
+def test_neighbouring_spans_reach_the_scan_as_one_range(spark, key):
+    history = materialize(spark.range(3000).selectExpr(f"{key.format('id')} AS at"), "test")
+    ends = [(0, 5), (24, 1000), (48, 99), (2400, 2400)]
+    spans = literal_table(spark, ends, "a long, b long").selectExpr(*map(key.format, "ab"))
+    with settings(spark, AS_IF_HUGE):
+        read = joins.skip_outside(history, "at", spans)
+        assert read.count() == 1002
+        assert plan_of(read).count("LessThanOrEqual(at") == 2
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, lookup):
     wordy = lookup.withColumn("name", F.repeat("name", 500))
     with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "50000"}):
