@@ -134,23 +134,88 @@ def test_results_and_admissions_meet_whichever_comes_first(store, feed, either_s
     )
 
 
-def test_a_batch_of_one_patient_reads_and_writes_little_of_a_large_state(spark, store, feed):
-    many = spark.range(0, 400_000, 1, 4).selectExpr("id AS subject_id", "id AS hadm_id")
-    stays = many.selectExpr(
-        "*", "timestampadd(SECOND, hash(hadm_id), TIMESTAMP_NTZ '2050-01-01') AS admittime"
-    )
-    stays.write.parquet(f"{feed.inbox}/admissions/first")
-    codes = spark.createDataFrame(arrow_table("d_icd_diagnoses", HOSPITAL["d_icd_diagnoses"]))
-    static = Tables(patients=materialize(many, "test"), d_icd_diagnoses=codes)
+def many_patients(spark, *columns):
+    """A large table with one row per patient, whose ``moment`` lies anywhere in 136 years."""
+    somewhen = "timestampadd(SECOND, hash(id), TIMESTAMP_NTZ '2050-01-01') AS moment"
+    return spark.range(0, 400_000, 1, 4).selectExpr("id", somewhen).selectExpr(*columns)
+
 
-    def bytes_moved():
+def many_stays(spark):
+    return many_patients(spark, "id AS subject_id", "id AS hadm_id", "moment AS admittime")
+
+
+def assert_next_batch_is_cheap(store, feed, start, **delivery):
+    """Once the inbox is taken in, a delivery moves under a tenth of the bytes of the store."""
+    spark = store.spark
+    with settings(spark, {SMALL_INPUT_BYTES: "200000", "parquet.page.row.count.limit": "1000"}):
+        start().awaitTermination()
+        deliver(feed, **delivery)
         before = file_traffic(spark)
-        with settings(spark, {SMALL_INPUT_BYTES: "200000", "parquet.page.row.count.limit": "1000"}):
-            cohorts.keep_diagnosis_labels(store, feed, static).awaitTermination()
-        return file_traffic(spark) - before
+        start().awaitTermination()
+    assert file_traffic(spark) - before < Files(spark).size(store.root) / 10
+
 
-    bytes_moved()
-    deliver(feed, admissions=[(7, 400_000, moment("01-01"))], diagnoses_icd=[(7, 7, "I480", 10)])
-    assert bytes_moved() < Files(spark).size(store.root) / 10
+def test_labelling_one_patient_touches_little_of_a_large_state(spark, store, feed):
+    many_stays(spark).write.parquet(f"{feed.inbox}/admissions/first")
+    codes = spark.createDataFrame(arrow_table("d_icd_diagnoses", HOSPITAL["d_icd_diagnoses"]))
+    patients = materialize(many_patients(spark, "id AS subject_id"), "test")
+    static = Tables(patients=patients, d_icd_diagnoses=codes)
+    assert_next_batch_is_cheap(
+        store,
+        feed,
+        lambda: cohorts.keep_diagnosis_labels(store, feed, static),
+        admissions=[(7, 400_000, moment("01-01"))],
+        diagnoses_icd=[(7, 7, "I480", 10)],
+    )
     labelled = store.read(cohorts.DIAGNOSIS_LABELS).where("target_ecg_afib = 1")
     assert_rows(labelled, [(7, 400_000, moment("01-01"), 1)])
+
+
+def test_one_visit_touches_little_of_a_large_index(spark, example, store, feed):
+    person = materialize(spark.range(0, 2_000_000, 1, 4).toDF("person_id"), "test")
+    static = open_tables(spark, example).replacing(person=person)
+    first, *_, last = STANDARD_MODEL["visit_occurrence"]
+    deliver(feed, visit_occurrence=[first])
+    assert_next_batch_is_cheap(
+        store,
+        feed,
+        lambda: cohorts.keep_patient_index(store, feed, static),
+        visit_occurrence=[last],
+    )
+    visitors = arrow_table("visit_occurrence", [first, last])["person_id"].unique().to_pylist()
+    dated = store.read(cohorts.PATIENT_INDEX).where("index_date IS NOT NULL")
+    assert_rows(dated.select("person_id"), zip(visitors))
+
+
+def deliver_many_results(spark, feed):
+    columns = ["id AS labevent_id", "id AS subject_id", f"{RDW} AS itemid", "moment AS charttime"]
+    results = many_patients(spark, *columns, "double(id) AS valuenum")
+    results.write.parquet(f"{feed.inbox}/labevents/first")
+
+
+def test_one_result_touches_little_of_many_features(spark, store, feed):
+    stays = materialize(many_stays(spark), "test")
+    static = Tables(patients=stays.select("subject_id"), admissions=stays)
+    admitted = stays.where("subject_id = 7").first().admittime
+    deliver_many_results(spark, feed)
+    assert_next_batch_is_cheap(
+        store,
+        feed,
+        lambda: labs.keep_lab_features(store, feed, static),
+        labevents=[(400_000, 7, RDW, admitted, 99.0)],
+    )
+    features = store.read(labs.LAB_FEATURES).where("subject_id IN (7, 8)").drop("charttime")
+    assert_rows(features, [(7, "RDW", 99.0), (8, "RDW", 8.0)])
+
+
+def test_one_result_touches_little_of_many_admissions(spark, store, feed):
+    many_stays(spark).write.parquet(f"{feed.inbox}/admissions/first")
+    admitted = many_stays(spark).where("subject_id = 7").first().admittime
+    deliver_many_results(spark, feed)
+    assert_next_batch_is_cheap(
+        store,
+        feed,
+        lambda: labs.keep_early_admission_labs(store, feed),
+        labevents=[(400_000, 7, WBC, admitted, 1.0)],
+    )
+    assert_rows(store.read(labs.EARLY_LABS).where("result_count > 1"), [(7, 7, 2, 2, admitted)])
