@@ -81,6 +81,16 @@ class Blocks:
 
         return map_tasks(spread(self.listing, self.count), gather, f"{schema}, block bigint")
 
+    def map(self, task: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
+        """The batches that ``task`` makes from the number and the stored rows of each block."""
+        folder = self.folder
+
+        def read(batches: Batches) -> Batches:
+            for block in chain.from_iterable(batch["block"].to_pylist() for batch in batches):
+                yield from task(block, _read(folder, block))
+
+        return map_tasks(spread(self.listing, self.count), read, schema)
+
     def resolve(
         self,
         answers: DataFrame,

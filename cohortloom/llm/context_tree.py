@@ -6,23 +6,27 @@ is weighted half and half against the product of its children. That mixes all wa
 tree, each by how well it explains the training texts.
 
 The model is fixed after training, so a byte's code length depends only on its gram: the byte and
-its context. Spark counts the grams, builds the trees level by level as tables, and prices each
-distinct gram once.
+its context. Spark deals the grams into shards by their nearest context, each shard weighs its own
+subtrees, the trunks above them are built level by level as tables, and each distinct gram is priced
+once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortloom.llm.arrays import sums
+from cohortloom.llm.arrays import changes, sums
 from cohortloom.llm.blocks import Blocks
-from cohortloom.llm.tasks import id_and_text
+from cohortloom.llm.subtrees import TRUNK_DEPTH, Counts, add_up, decisions, low_bytes, pack, unpack
+from cohortloom.llm.tasks import Batches, batched, id_and_text, map_groups, spread
 from cohortloom.llm.texts import Texts
 from cohortloom.scratch import materialize
 
@@ -31,6 +35,12 @@ MAX_DEPTH = 6
 # A byte that UTF-8 never uses: it ends every text and fills the context before its first bytes.
 _BORDER = 0xFF
 _STIRLING_SHIFT = 8
+_SHARDS_PER_BLOCK = 8
+
+_PARCEL = {"block": pa.int64(), "size": pa.int64(), "grams": pa.binary()}
+_REQUESTS = pa.schema({**_PARCEL, "seen": pa.binary(), "shard": pa.int64()})
+_ANSWERS = pa.schema({**_PARCEL, "bits": pa.binary()})
+_ROOTS = "node bigint, zeros double, ones double, evidence double"
 
 
 def split_corpus(docs: DataFrame, training: Column) -> Blocks:
@@ -42,7 +52,7 @@ def split_corpus(docs: DataFrame, training: Column) -> Blocks:
     return Blocks.write(id_and_text(docs, flag, F.monotonically_increasing_id().alias("row")))
 
 
-def code_lengths(corpus: Blocks, depth: int = 3, fold: bool = False) -> DataFrame:
+def code_lengths(corpus: Blocks, depth: int = MAX_DEPTH, fold: bool = False) -> DataFrame:
     """Each ``row`` with ``doc_id``, ``n_bytes``, its code length in ``bits`` and ``bits_per_byte``.
 
     ``depth`` is the most bytes of context. The end of a text is coded as one more byte, so an
@@ -51,21 +61,26 @@ def code_lengths(corpus: Blocks, depth: int = 3, fold: bool = False) -> DataFram
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must lie between 0 and {MAX_DEPTH}")
+    shards = _SHARDS_PER_BLOCK * max(corpus.count, 1)
 
     def grams_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(rows["text"])
         return _grams(texts.lowered().words().spaced() if fold else texts, depth)
 
-    def count(rows: pa.RecordBatch) -> dict:
+    def count(rows: pa.RecordBatch) -> Counts:
         grams, offsets = grams_of(rows)
-        encoded = pa.array(grams).dictionary_encode()
         training = np.repeat(rows["training"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        seen = np.bincount(encoded.indices.to_numpy()[training], minlength=len(encoded.dictionary))
-        return {"gram": encoded.dictionary, "seen": seen}
+        flagged = np.sort(grams << 1 | training)
+        starts = np.flatnonzero(changes(flagged >> 1))
+        return flagged[starts] >> 1, np.add.reduceat(flagged & 1, starts)
+
+    def request(block: int, portions: Batches) -> Batches:
+        return _parcels(block, *add_up(map(count, portions)), shards)
 
     def measure(rows: pa.RecordBatch, answers: pa.Table) -> dict:
         grams, offsets = grams_of(rows)
-        bits = answers["bits"].take(pc.index_in(grams, answers["gram"])).to_numpy()
+        distinct, at = np.unique(grams, return_inverse=True)
+        bits = answers["bits"].to_numpy()[np.searchsorted(answers["gram"].to_numpy(), distinct)][at]
         return {
             "row": rows["row"],
             "doc_id": rows["doc_id"],
@@ -73,11 +88,9 @@ def code_lengths(corpus: Blocks, depth: int = 3, fold: bool = False) -> DataFram
             "bits": sums(bits, offsets),
         }
 
-    wanted = materialize(corpus.requests(count, "gram bigint, seen bigint"), "block-grams")
-    counts = materialize(wanted.groupBy("gram").agg(F.sum("seen").alias("seen")), "gram-counts")
-    prices = materialize(_gram_bits(counts, depth), "gram-bits")
+    wanted = materialize(corpus.map(request, from_arrow_schema(_REQUESTS).toDDL()), "block-grams")
     schema = "row bigint, doc_id bigint, n_bytes bigint, bits double"
-    lengths = corpus.resolve(wanted.drop("seen").join(prices, "gram"), measure, schema)
+    lengths = corpus.resolve(_gram_bits(wanted, depth, shards), measure, schema, _price_list)
     return lengths.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
 
@@ -90,37 +103,76 @@ def _grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     for known in range(1, depth + 1):
         near_start = offsets[:-1][np.diff(offsets) >= known] + known - 1
         grams[near_start] |= -1 << 8 * known
-    grams &= _low_bytes(depth + 1)
+    grams &= low_bytes(depth + 1)
     return grams, offsets
 
 
-def _low_bytes(count: int) -> int:
-    return (1 << 8 * count) - 1
+def _shard(context: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+    """A hash of the context within the trunk, the same for arrays and for columns."""
+    return context % (1 << 8 * TRUNK_DEPTH) * 2654435761 % 4294967291 % shards
+
+
+def _parcels(block: int, grams: np.ndarray, seen: np.ndarray, shards: int) -> Batches:
+    """A block's grams as one row per shard, in the order of the trees, which compresses best."""
+    shard = _shard(grams >> 8, shards)
+    order = np.lexsort(((grams >> 8).byteswap(), shard))
+    borders = [*np.flatnonzero(changes(shard[order])), len(order)]
+    parcels = (
+        ((block, len(at), pack(grams[at]), pack(seen[at]), int(shard[at[0]])), at.nbytes)
+        for at in (order[start:end] for start, end in pairwise(borders))
+    )
+    return batched(parcels, _REQUESTS)
 
 
-def _gram_bits(counts: DataFrame, depth: int) -> DataFrame:
-    """The code length of every ``gram``, given how often each was ``seen`` in training.
+def _gram_bits(wanted: DataFrame, depth: int, shards: int) -> DataFrame:
+    """The code length of every gram in the parcels, given how often it was ``seen`` in training.
 
     A ``node`` is a gram with its byte replaced by a 1 and the bits that are already decided.
     Dropping its highest byte gives its parent.
     """
-    decisions = counts.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(7)))).selectExpr(
-        "gram",
-        "seen",
-        "(gram & -256) | shiftright((gram & 255) | 256, place + 1) AS node",
-        "getbit(gram, place) = 1 AS is_one",
-    )
-    leaves = decisions.groupBy("node").agg(
-        F.sum(F.expr("if(is_one, 0, seen)")).alias("zeros"),
-        F.sum(F.expr("if(is_one, seen, 0)")).alias("ones"),
-    )
-    leaves = leaves.withColumns({"evidence": _log_estimate(), "weight": F.lit(1.0)})
-    levels = [materialize(leaves, "context-nodes")]
-    for context in reversed(range(depth)):
+    roots = map_groups(spread(wanted, shards, "shard"), "shard", partial(_roots, depth), _ROOTS)
+    # A root's own estimate is mixed in with its subtree, so the trunk leaves it all of the rest.
+    levels = [materialize(roots.withColumn("weight", F.lit(0.0)), "context-nodes")]
+    for context in reversed(range(min(depth, TRUNK_DEPTH))):
         levels.insert(0, materialize(_parents(levels[0], context), "context-nodes"))
-    chance = F.when(F.col("is_one"), F.col("one")).otherwise(F.col("zero"))
-    priced = decisions.join(_predictions(levels), "node")
-    return priced.groupBy("gram").agg(F.sum(-F.log2(chance)).alias("bits"))
+    trunk = _predictions(levels).withColumn("shard", _shard(F.shiftright("node", 8), shards))
+    both = spread(wanted.unionByName(trunk, allowMissingColumns=True), shards, "shard")
+    return map_groups(both, "shard", partial(_prices, depth), from_arrow_schema(_ANSWERS).toDDL())
+
+
+def _totals(parcels: pa.Table) -> Counts:
+    return add_up(zip(unpack(parcels, "grams"), unpack(parcels, "seen")))
+
+
+def _roots(depth: int, parcels: pa.Table) -> Batches:
+    return (pa.record_batch(decision.roots) for decision in decisions(*_totals(parcels), depth))
+
+
+def _prices(depth: int, shard: pa.Table) -> Batches:
+    """Answer a shard's parcels. Its other rows are the trunk's predictions at its roots."""
+    parcels = shard.filter(shard["node"].is_null())
+    trunk = shard.filter(shard["node"].is_valid()).sort_by("node")
+    nodes, zero, one, rest = (trunk[name].to_numpy() for name in ("node", "zero", "one", "rest"))
+    grams, seen = _totals(parcels)
+    bits = np.zeros(len(grams))
+    for roots, is_one, root_at, chance in decisions(grams, seen, depth):
+        at = np.searchsorted(nodes, roots["node"])[root_at]
+        bits -= np.log2(np.where(is_one, one[at], zero[at]) + rest[at] * chance)
+    asked = zip(parcels["block"].to_pylist(), parcels["grams"], unpack(parcels, "grams"))
+    answers = (
+        ((block, len(some), packed.as_py(), pack(bits[np.searchsorted(grams, some)])), some.nbytes)
+        for block, packed, some in asked
+    )
+    return batched(answers, _ANSWERS)
+
+
+def _price_list(answers: pa.Table) -> pa.Table:
+    """The parcels that came back to a block, as one row per gram in ascending order."""
+    grams = np.concatenate(list(unpack(answers, "grams")))
+    bits = np.concatenate(list(unpack(answers, "bits", np.float64)))
+    order = np.argsort(grams)
+    block = pa.repeat(answers["block"][0], len(grams))
+    return pa.table({"block": block, "gram": grams[order], "bits": bits[order]})
 
 
 def _parents(nodes: DataFrame, context: int) -> DataFrame:
@@ -129,7 +181,7 @@ def _parents(nodes: DataFrame, context: int) -> DataFrame:
     ``evidence`` is the log of the weighted probability of a node's training bits, and ``weight``
     the share of it that comes from the node's own estimate rather than from its children.
     """
-    parent = F.col("node").bitwiseAND(_low_bytes(context + 1)).alias("node")
+    parent = F.col("node").bitwiseAND(low_bytes(context + 1)).alias("node")
     totals = nodes.groupBy(parent).agg(
         F.sum("zeros").alias("zeros"),
         F.sum("ones").alias("ones"),
@@ -151,7 +203,7 @@ def _predictions(levels: list[DataFrame]) -> DataFrame:
     mixed = levels[0].withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "rest": F.lit(1.0)})
     mixed = _add_estimate(mixed)
     for context, level in enumerate(levels[1:], 1):
-        children = level.withColumn("parent", F.col("node").bitwiseAND(_low_bytes(context)))
+        children = level.withColumn("parent", F.col("node").bitwiseAND(low_bytes(context)))
         mixed = _add_estimate(children.join(mixed.withColumnRenamed("node", "parent"), "parent"))
     return mixed
 

@@ -62,7 +62,7 @@ def brute_force_unigrams(rows, is_training):
     ]
 
 
-@pytest.mark.parametrize("depth", [0, 3])
+@pytest.mark.parametrize("depth", [0, 3, 6])
 def test_code_lengths_are_those_of_the_textbook_recursion(spark, depth):
     training = ["abracadabra abracadabra", "abracadabra abracadabra", "a cab, a bar", "", "é"]
     rows = list(enumerate([*training, "abra cadabra", "zebra", *ODD_TEXTS[:6]]))
@@ -104,3 +104,9 @@ def test_scores_of_the_synthetic_corpus(spark):
     )
     held_out = sorted(row.bits_per_byte for row in scores if row.held_out)
     assert held_out[len(held_out) // 2] < 3 and all(row.score < 0 for row in scores)
+
+
+def test_held_out_texts_score_better_than_by_word_counts(spark):
+    scores = queries.language_model_scores(spark, data_dir("sf0.01")).where("held_out").collect()
+    assert sum(row.score for row in scores) > sum(row.base_score for row in scores)
+    assert sum(row.score > row.base_score for row in scores) > len(scores) / 2
