@@ -8,6 +8,8 @@ of them is said by each.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from cohortloom.llm.contamination import drop_contaminated
 from cohortloom.llm.jaccard_join import drop_near_duplicates
 from cohortloom.llm.personal_data import find_personal_data, redact
 from cohortloom.llm.piece_model import PieceModel
-from cohortloom.scratch import expiring
+from cohortloom.scratch import expiring, new_folder
 from cohortloom.sources.files import Files
-from cohortloom.sources.store import TableStore
+
+# Written last into the folder of a stage, so it also shows that the stage has finished.
+_MADE_FROM = "_made_from.json"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,19 +83,29 @@ def _inputs(sf_dir: str) -> dict[str, list[str]]:
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as a Parquet table of its name.
+    """Apply all stages to ``documents``, writing each result as a plain Parquet folder.
 
-    The tables go to the store ``out_dir``, or to a new one in the shared folder. Given the same
-    store again, a run begins at the first stage that did not finish or whose input has changed.
-    Changes to the stages' code are not noticed; those need a new store.
+    The folders are ``<out_dir>/<stage>/<number>``, by default in the shared folder; every write
+    takes the next number, so none is overwritten. Given the same ``out_dir`` again, a run begins at
+    the first stage that did not finish or whose input has changed. Changes to the stages' code are
+    not noticed; those need a new ``out_dir``.
     """
-    store, files, inputs = TableStore(spark, out_dir), Files(spark), _inputs(sf_dir)
+    root = str(out_dir or new_folder(spark, "corpus")).rstrip("/")
+    files, inputs = Files(spark), _inputs(sf_dir)
     docs, predecessor = queries.read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        made_from = [*predecessor, *map(files.signature, inputs.get(name, []))]
-        if store.snapshot().notes(name).get("made_from") != made_from:
-            with expiring(spark), store.update() as update:
-                update.replace(name, stage(spark, docs, sf_dir))
-                update.note(name, made_from=made_from)
-        docs, predecessor = store.read(name), store.snapshot().folders(name)
+        made_from = json.dumps([*predecessor, *map(files.signature, inputs.get(name, []))])
+        number = max(map(int, filter(str.isdecimal, files.names(f"{root}/{name}"))), default=0)
+        folder = f"{root}/{name}/{number}"
+        if _made_from(files, folder) != made_from:
+            folder = f"{root}/{name}/{number + 1}"
+            with expiring(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            files.create(f"{folder}/{_MADE_FROM}", made_from)
+        docs, predecessor = spark.read.parquet(folder), [files.signature(files.qualified(folder))]
     return docs
+
+
+def _made_from(files: Files, folder: str) -> str | None:
+    note = f"{folder}/{_MADE_FROM}"
+    return files.first_line(note) if files.exists(note) else None

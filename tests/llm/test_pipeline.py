@@ -73,6 +73,16 @@ def test_a_run_resumes_at_the_first_stage_that_is_not_current(spark, folder, tmp
     assert stages_run() == ["decontamination", "personal_data", "sentencepiece"]
 
 
+def test_stages_are_plain_parquet_folders(spark, folder, tmp_path, monkeypatch):
+    stages = [("few", lambda spark, docs, sf_dir: docs.where("doc_id < 3"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    unfinished = tmp_path / "few" / "1"
+    unfinished.mkdir(parents=True)
+    corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["few"] and unfinished.is_dir()
+    assert_rows(spark.read.parquet(f"{tmp_path}/few/2"), CLEAN[:3])
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_any_rows_and_keeps_their_columns(spark, folder, name, rows):
