@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -23,11 +23,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _DIGIT_RUN = re.compile(r"[0-9]+")
 _TOKEN = re.compile(r"[A-Za-z0-9]++(?:[._+@/-][A-Za-z0-9]++)*+")
+_GROUP_GAP = re.compile(r"(?:\)\.(?! )|[ \u00a0\u202f()/-])++")
+_BRACKET = re.compile(r"[()]")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _LEADING_LETTERS = re.compile(r"[A-Za-z]{2,4}")
 
 _CONTEXT_CHARS = 48
-_MIN_CANDIDATE_CHARS = 6
 _MIN_SECRET_CHARS = 16
 _MIN_SECRET_DIGIT_RUNS = 3
 
@@ -78,6 +79,8 @@ def mentions(text: str) -> list[Mention]:
 
     Each formal kind is matched on its own, leftmost first, and a match that fails its check is
     dropped whole. Of the other tokens, long jumbles of letters and digits count as secrets.
+    The rest are candidates, alone and, where only spaces, brackets, dashes or slashes part them,
+    together.
     """
     if not _DIGIT_OR_AT.search(text):
         return []
@@ -94,7 +97,42 @@ def mentions(text: str) -> list[Mention]:
         for token in _candidate_tokens(text)
         if reach[bisect_left(taken, (token.end(),))] <= token.start()
     ]
-    return formal + others
+    return formal + others + list(_grouped(text, others))
+
+
+def occurrences(text: str, values: Iterable[str]) -> Iterator[Mention]:
+    """Every place where one of the values stands, other than as a part of a word or number."""
+    for value in values:
+        start = -1
+        while (start := text.find(value, start + 1)) >= 0:
+            if not _splits_word(text, start) and not _splits_word(text, start + len(value)):
+                yield Mention(None, start, start + len(value))
+
+
+def _splits_word(text: str, at: int) -> bool:
+    """Scripts without case may be written without spaces, so there a word can end anywhere."""
+    around = text[at - 1 : at + 1]
+    return 0 < at < len(text) and all(c.isdigit() or c.islower() or c.isupper() for c in around)
+
+
+def _grouped(text: str, tokens: list[Mention]) -> Iterator[Mention]:
+    """Each whole run of candidates, with its own brackets and plus sign, if it is no mere token."""
+    runs: list[list[Mention]] = []
+    for token in (token for token in tokens if token.kind is None):
+        if not runs or not _GROUP_GAP.fullmatch(text, runs[-1][-1].end, token.start):
+            runs.append([])
+        runs[-1].append(token)
+    for run in runs:
+        start, end = run[0].start, run[-1].end
+        brackets = _BRACKET.findall(text, start, end)
+        if brackets[:1] == [")"] and text.endswith(("(", "(+"), 0, start):
+            start = text.rfind("(", 0, start)
+        if brackets[-1:] == ["("] and text.startswith(")", end):
+            end += 1
+        if text.endswith("+", 0, start):
+            start -= 1
+        if (whole := Mention(None, start, end)) != run[0]:
+            yield whole
 
 
 def _candidate_tokens(text: str) -> Iterator[re.Match]:
@@ -103,7 +141,7 @@ def _candidate_tokens(text: str) -> Iterator[re.Match]:
         start = max(text.rfind(" ", end, sign.start()), end)
         end = text.find(" ", sign.start()) % (len(text) + 1)
         for token in _TOKEN.finditer(text, start, end):
-            if len(token[0]) >= _MIN_CANDIDATE_CHARS and _DIGIT_OR_AT.search(token[0]):
+            if _DIGIT_OR_AT.search(token[0]):
                 yield token
 
 

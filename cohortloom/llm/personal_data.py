@@ -5,10 +5,14 @@ knows are the seeds. The words around them are patterns. Patterns and values for
 Spark alternates two steps: a pattern is trusted as far as its values are known to be of one kind,
 and a value is believed as far as trusted patterns hold it. So a phone number in an unknown format
 is found because it stands where phone numbers do.
+
+What patterns can find is a token with a digit or an at sign, or a run of such tokens. Values of
+letters alone, such as names, are found only if the caller knows them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortloom.llm.identifiers import lexical_patterns, mentions
+from cohortloom.llm.identifiers import lexical_patterns, mentions, occurrences
 from cohortloom.llm.tasks import Batches, batched, map_tasks, portions
 from cohortloom.operators.frames import unused_name
 from cohortloom.operators.joins import join_lookup
@@ -30,11 +34,16 @@ _MENTIONS = pa.schema(
         "start": pa.int32(),
         "end": pa.int32(),
         "value": pa.string(),
+        "is_short": pa.bool_(),
         "patterns": pa.list_(pa.string()),
     }
 )
 _MENTION_BYTES = 1000
 _INFERRED_SUFFIX = "_like"
+_WORD = r"[A-Za-z0-9]+|\S"
+
+# A shorter value means different things in different places, so each place is judged on its own.
+_DISTINCTIVE_CHARS = 6
 
 
 @dataclass(frozen=True)
@@ -62,7 +71,7 @@ class Findings:
         """Add or replace a column with each row's spans: ``start``, ``end`` and ``kind``, sorted.
 
         Positions count code points from 0, the end excluded. A kind that was inferred from
-        patterns ends in ``_like``. Spans of different kinds may overlap.
+        patterns ends in ``_like``. Spans may overlap.
         """
         key = unused_name(docs, "row")
         rows = docs.withColumn(key, _row_key()).drop(name)
@@ -73,28 +82,34 @@ class Findings:
 def find_personal_data(
     docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> Findings:
-    """Search all whole texts. ``known`` may add seeds: a ``value`` of one token and its ``kind``.
+    """Search all whole texts. ``known`` may add seeds: a ``value`` of any form and its ``kind``.
 
     The graph has each pair of pattern and value once, so repeated texts carry no extra weight.
-    Rows without an id are searched like others.
+    A believed value is found wherever it stands, but an unknown one of under six characters only
+    in the slot of a trusted pattern. Rows without an id are searched like others.
     """
     rows = docs.select(_row_key().alias("row"), F.col("text").cast("string"))
+    if known is not None:
+        known = known.select(F.col("value").cast("string"), "kind").dropna()
+        rows = join_lookup(rows, _sought_values(rows, known), ["row"], "left")
     found = map_tasks(rows, _find_mentions, from_arrow_schema(_MENTIONS).toDDL())
     found = materialize(found.withColumn("value", F.xxhash64("value")), "mentions")
     seeds = found.select("value", "kind")
     if known is not None:
-        seeds = seeds.union(known.select(F.xxhash64(F.col("value").cast("string")), "kind"))
+        seeds = seeds.union(known.select(F.xxhash64("value"), "kind"))
     seeds = seeds.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
-    edges = found.select("value", F.explode("patterns").alias("pattern")).distinct()
+    edges = _edges(found.where(~F.col("is_short")))
     values, patterns = _spread(seeds, materialize(edges, "pattern-graph"), bootstrap)
 
     name = F.concat("kind", F.when(F.col("step") > 0, _INFERRED_SUFFIX).otherwise(""))
     named = join_lookup(
         found.drop("patterns"), values.select("value", name.alias("name")), ["value"]
     )
+    in_slots = _in_trusted_slots(found.where("is_short"), patterns, bootstrap)
+    named = named.unionByName(in_slots, allowMissingColumns=True)
     span = F.struct("start", "end", F.coalesce("kind", "name").alias("kind"))
     spans = named.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return Findings(materialize(spans, "spans"), patterns)
+    return Findings(materialize(spans, "spans"), patterns.drop("mass", "size"))
 
 
 def redact(docs: DataFrame, findings: Findings, length: str | None = None) -> DataFrame:
@@ -126,17 +141,60 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest.alias("digest"))
 
 
+def _sought_values(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """For each row, the known values that it may hold because it has their longest word."""
+
+    def words(column: str) -> Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(_WORD), 0)))
+
+    longest = F.max_by("word", F.struct(F.length("word"), "word")).alias("word")
+    filed = known.withColumn("word", words("value")).groupBy("value").agg(longest)
+    met = join_lookup(rows.select("row", words("text").alias("word")), filed, ["word"])
+    return materialize(met.groupBy("row").agg(F.collect_set("value").alias("sought")), "sought")
+
+
 def _find_mentions(batches: Batches) -> Batches:
     found = (
-        (row["row"], kind, start, end, text[start:end], lexical_patterns(text, start, end))
+        (row["row"], *mention)
         for portion in portions(batches)
         for row in portion.to_pylist()
-        if (text := row["text"])
-        for kind, start, end in mentions(text)
+        if row["text"]
+        for mention in _describe(row["text"], row.get("sought") or [])
     )
     return batched(zip(found, repeat(_MENTION_BYTES)), _MENTIONS)
 
 
+def _describe(text: str, sought: list[str]) -> Iterator[tuple]:
+    found, known = mentions(text), set(occurrences(text, sought))
+    found += known - {(None, start, end) for _, start, end in found}
+    reached = 0
+    for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
+        kind, start, end = mention
+        is_short = kind is None and end - start < _DISTINCTIVE_CHARS and mention not in known
+        # A short group is judged with the run that it belongs to.
+        if not is_short or end > reached:
+            yield *mention, text[start:end], is_short, lexical_patterns(text, start, end)
+        reached = max(reached, end)
+
+
+def _edges(found: DataFrame) -> DataFrame:
+    return found.select("value", F.explode("patterns").alias("pattern")).distinct()
+
+
+def _in_trusted_slots(short: DataFrame, patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Name the short mentions in patterns that stay trusted when their short values count too."""
+    slots = short.select("row", "start", "end", "value", F.explode("patterns").alias("pattern"))
+    slots = materialize(join_lookup(slots, patterns, ["pattern"]), "slots")
+    size = F.col("size") + F.count_distinct("value")
+    scores = slots.groupBy("pattern", "kind", "mass", "size").agg(
+        (F.col("mass") / (size + 1)).alias("score")
+    )
+    trusted = scores.where(F.col("score") >= bootstrap.min_confidence).drop("mass", "size")
+    name = F.concat(F.max(F.struct("score", "kind"))["kind"], F.lit(_INFERRED_SUFFIX))
+    vouched = join_lookup(slots, trusted, ["pattern", "kind"])
+    return vouched.groupBy("row", "start", "end").agg(name.alias("name"))
+
+
 def _spread(
     seeds: DataFrame, edges: DataFrame, bootstrap: Bootstrap
 ) -> tuple[DataFrame, DataFrame]:
@@ -150,9 +208,9 @@ def _spread(
         fresh = _believed_values(unknown, patterns).withColumn("step", F.lit(step))
         fresh = materialize(fresh, "values")
         if fresh.count() == 0:
-            break
+            return values, patterns
         values = values.unionByName(fresh)
-    return values, _trusted_patterns(edges, sizes, values, bootstrap)
+    return values, materialize(_trusted_patterns(edges, sizes, values, bootstrap), "patterns")
 
 
 def _trusted_patterns(
@@ -166,7 +224,7 @@ def _trusted_patterns(
         .join(sizes, "pattern")
         .withColumn("confidence", F.col("mass") / (F.col("size") + 1))
         .where(F.col("confidence") >= bootstrap.min_confidence)
-        .select("pattern", "kind", "support", "confidence")
+        .select("pattern", "kind", "support", "confidence", "mass", "size")
     )
 
 

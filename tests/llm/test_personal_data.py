@@ -80,6 +80,30 @@ def test_known_values_are_seeds_of_their_own_kind(spark):
     assert "chart # <>" in {row.pattern for row in patterns.collect()}
 
 
+def test_trusted_patterns_find_grouped_and_short_numbers(spark):
+    # The numbers are made up for the test.
+    numbers = ["202 555 0143", "(202) 555-0144", "1 (202) 555 0145", "+49 30 12", "55 01 46", "147"]
+    texts = [f"{prose(n, 3)} tel: +1 202 555 01{n:02d} {prose(-n, 3)}" for n in range(1, 41)]
+    harmless = ["page 147 of 200", "sizes 38 40 42 (44)"]
+    rows = [*zip([0] * len(texts), texts), *((1, f"tel: {number}, ok") for number in numbers)]
+    docs = documents(spark, [*rows, *((1, text) for text in harmless)])
+    assert_rows(
+        redact(docs, find_personal_data(docs)).where("doc_id = 1").select("text"),
+        [("tel: [PHONE_LIKE], ok",)] * len(numbers) + list(zip(harmless)),
+    )
+
+
+def test_known_values_are_found_whatever_their_form(spark):
+    # The names and the bed are made up for the test.
+    known = [("Jo", "name"), ("Ann O'Néill", "name"), ("山田", "name"), ("B7", "bed"), ("", "bed")]
+    known = literal_table(spark, known, "value string, kind string")
+    docs = documents(spark, [(1, "Jo, not Joël or Ann, met Ann O'Néill at B7, B77. 山田さん")])
+    assert_rows(
+        redact(docs, find_personal_data(docs, known)).select("text"),
+        [("[NAME], not Joël or Ann, met [NAME] at [BED], B77. [NAME]さん",)],
+    )
+
+
 def test_redaction_changes_only_what_it_must(spark, either_size):
     private = {
         "é 😀 jo@mail.example, 192.0.2.1.": "é 😀 [EMAIL], [IP].",
