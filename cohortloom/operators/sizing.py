@@ -6,6 +6,8 @@ table before broadcasting it, or to write out a result that several branches rea
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, rows_per_task: float) -> int:
+    """Count a table to tell how many tasks it needs; never fewer than there are cores.
+
+    Spark sizes tasks by compressed bytes, which says little of the memory that narrow rows take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / rows_per_task))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Size of everything that a plan reads, from file sizes; very large where it is unknown."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

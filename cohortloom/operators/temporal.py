@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.time import add_days, in_window, period
 from cohortloom.operators.frames import one_row_each, union_all
-from cohortloom.operators.joins import hot_key_hashes, join_lookup, restrict_to, skip_outside
-from cohortloom.operators.sizing import is_large, reusable
+from cohortloom.operators.joins import hot_key_hashes, join_lookup, skip_outside
+from cohortloom.operators.sizing import fits_broadcast, is_large, task_count
 
 INDEX_DATE = "index_date"
 
+# Longer periods copy fewer events into the period before; shorter ones spread a busy key wider.
+_WINDOWS_PER_PERIOD = 8
+_EVENTS_PER_TASK = 1_000_000
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def latest(time: str, value: Column) -> Column:
     """Aggregate: the last non-null value as a struct of ``time`` and ``value``.
@@ -135,59 +140,84 @@ def asof_join(
     return carried.where("_is_anchor").groupBy(anchors.columns).agg(*map(newest_in_window, values))
 
 
+def _by_period(anchors: DataFrame, days: int) -> DataFrame:
+    """Anchors with the ``_period`` in which their window starts."""
+    return anchors.withColumn("_period", period(F.col(INDEX_DATE), _WINDOWS_PER_PERIOD * days))
+
+
+def _by_reach(events: DataFrame, time: str, days: int) -> DataFrame:
+    """Each event once for every ``_period``, one or two, in which a window over it can start."""
+    starts = [add_days(F.col(time), -days), F.col(time)]
+    periods = F.sequence(*[period(start, _WINDOWS_PER_PERIOD * days) for start in starts])
+    return events.withColumn("_period", F.explode(periods))
+
+
 def activity_after(
     anchors: DataFrame, events: DataFrame, key: str, time: str, kind: str, days: int
 ) -> DataFrame:
     """Distinct ``anchors`` with what happened to their key from then to ``days`` days later.
 
     Adds ``event_count``, ``kind_count`` (distinct values of ``kind``) and ``first_time``. Windows
-    may overlap freely, yet no event is paired with an anchor. Time is cut into periods as long as
-    the window, so each window is the end of one period plus the start of the next, and both parts
-    are read off running totals.
+    may overlap freely, yet no event is paired with an anchor, and one shuffle does all the work.
+    Within each key and calendar period a window slides back in time: an event enters it at its
+    own time and leaves it ``days`` days earlier. A kind enters and leaves with those of its events
+    that are alone of that kind in the window. Each anchor reads off the running totals.
     """
-    slot, start = [key, "_period"], F.col(INDEX_DATE)
-    edges = one_row_each(
-        [{"_opens": True, "_time": start}, {"_opens": False, "_time": add_days(start, days)}]
-    )
-    probes = anchors.select("*", edges).withColumn("_period", period(F.col("_time"), days))
-    timed = events.select(key, kind, time, period(F.col(time), days).alias("_period"))
-    timed = reusable(restrict_to(timed, probes.select(slot).distinct()), "events")
-
-    def inside_window(aggregate: Column) -> Column:
-        later, earlier = (Window.partitionBy(slot).orderBy(by("_time")) for by in (F.desc, F.asc))
-        return F.when(F.col("_opens"), aggregate.over(later)).otherwise(aggregate.over(earlier))
-
-    moments = timed.groupBy(*slot, time).count().withColumn("_time", F.col(time))
-    running = {"_count": inside_window(F.sum("count")), "_first": inside_window(F.min(time))}
-    totals = (
-        union_all([moments, probes])
-        .withColumns(running)
-        .where(F.col("_opens").isNotNull())
-        .select(*anchors.columns, "_count", "_first")
+    slot, at, step = [key, "_period"], F.col("_time"), F.col("_step")
+    probes = _by_period(anchors, days).select(
+        *slot, F.col(INDEX_DATE).alias("_time"), F.struct(anchors.columns).alias("_anchor")
     )
-    spans = timed.groupBy(*slot, kind).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
-    kinds = (
-        join_lookup(probes, spans, slot)
-        .where("IF(_opens, _to >= _time, _from <= _time)")
-        .select(*anchors.columns, kind)
+    timed = _by_reach(events.where(F.col(key).isNotNull()), time, days)
+    timed = timed.select(*slot, F.col(time).alias("_time"), F.col(kind).alias("_kind"))
+    if fits_broadcast(probes.select(slot)):
+        rows = union_all([timed.join(F.broadcast(probes.select(slot)), slot, "left_semi"), probes])
+    else:
+        rows = union_all([timed, probes]).repartition(task_count(events, _EVENTS_PER_TASK), *slot)
+
+    # Anchors sort first, which tells the periods that have none and can be left out.
+    is_event = F.col("_anchor").isNull()
+    by_kind = Window.partitionBy(slot).orderBy(is_event, "_kind", "_time")
+
+    def is_alone(offset: int) -> Column:
+        other_kind, other_time = (F.lag(name, offset).over(by_kind) for name in ("_kind", "_time"))
+        has_company = (other_kind == F.col("_kind")) & in_window(other_time, at, days, days)
+        return F.when(has_company | F.col("_kind").isNull(), 0).otherwise(1)
+
+    flags = {"_wanted": ~F.first(is_event).over(by_kind.rowsBetween(*_SO_FAR))}
+    flags |= {"_enters": is_alone(-1), "_leaves": is_alone(1)}
+    moves = one_row_each(
+        [
+            {"_time": at, "_step": is_event.cast("int"), "_kinds": F.col("_enters")},
+            {"_time": add_days(at, -days), "_step": -1, "_kinds": -F.col("_leaves")},
+        ]
     )
+    passed = Window.partitionBy(slot).orderBy(at.desc(), step.desc()).rowsBetween(*_SO_FAR)
+    event_count, last_in = F.sum(step).over(passed), F.min(F.when(step == 1, at)).over(passed)
+    totals = {
+        "event_count": event_count,
+        "kind_count": F.sum("_kinds").over(passed),
+        "first_time": F.when(event_count > 0, last_in).cast(events.schema[time].dataType),
+    }
     return (
-        union_all([totals, kinds])
-        .groupBy(anchors.columns)
-        .agg(
-            F.coalesce(F.sum("_count"), F.lit(0)).alias("event_count"),
-            F.size(F.collect_set(kind)).cast("bigint").alias("kind_count"),
-            F.min("_first").alias("first_time"),
-        )
+        rows.withColumns(flags)
+        .where("_wanted")
+        .select(*slot, "_anchor", moves)
+        .where(is_event | (step == 0))
+        .withColumns(totals)
+        .where(~is_event)
+        .select(*slot, "_anchor", *totals)
+        .distinct()
+        .select("_anchor.*", *totals)
     )
 
 
 def anchors_near(
     anchors: DataFrame, events: DataFrame, key: str, time: str, days: int
 ) -> DataFrame:
-    """At least those anchors, some twice, whose ``activity_after`` these events can change."""
-    busy = events.select(key, period(F.col(time), days).alias("_period")).distinct()
+    """At least those anchors whose ``activity_after`` these events can change."""
+    slot = [key, "_period"]
+    reached = _by_reach(events, time, days).select(slot)
+    # Measured with its repeats, since measuring the distinct rows would shuffle them twice.
+    busy = F.broadcast(reached.distinct()) if fits_broadcast(reached) else reached.distinct()
     anchors = skip_outside(anchors, INDEX_DATE, events.select(add_days(F.col(time), -days), time))
-    first = period(F.col(INDEX_DATE), days)
-    probes = anchors.withColumn("_period", F.explode(F.array(first, first + 1)))
-    return restrict_to(probes, busy).drop("_period")
+    return _by_period(anchors, days).join(busy, slot, "left_semi").select(anchors.columns)

@@ -1,6 +1,7 @@
 """The pair-free temporal operators against loops over all pairs."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators import temporal
 from cohortloom.operators.frames import literal_table
-from tests.support import assert_rows
+from tests.support import AS_IF_HUGE, assert_rows, file_traffic, plan_of, settings
 
 ANCHOR_COLUMNS = "anchor int, key int, index_date timestamp_ntz"
 EVENT_COLUMNS = "key int, at timestamp_ntz, kind int, value double"
@@ -74,3 +75,27 @@ def test_activity_after(spark, timeline, days, either_size):
     assert_rows(temporal.activity_after(*frames, "key", "at", "kind", days), expected)
     near = {row.anchor for row in temporal.anchors_near(*frames, "key", "at", days).collect()}
     assert near >= {row[0] for row in expected if row[3]}
+
+
+def test_activity_after_shuffles_a_huge_history_once_and_writes_no_copy(spark, timeline):
+    anchors = literal_table(spark, timeline[0], ANCHOR_COLUMNS)
+    events = literal_table(spark, timeline[1], EVENT_COLUMNS)
+    before = file_traffic(spark)
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(temporal.activity_after(anchors, events, "key", "at", "kind", 2))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert file_traffic(spark) == before
+
+
+def test_activity_after_matches_no_nulls_but_counts_events_without_a_kind(spark, either_size):
+    start, later = datetime(2150, 1, 1), datetime(2150, 1, 2)
+    anchors = [(1, 1, start), (2, None, start), (3, 1, None), (None, None, None)]
+    events = [(1, start, None), (1, later, 5), (1, later, 5), (None, start, 6), (1, None, 7)]
+    frames = (
+        literal_table(spark, anchors, ANCHOR_COLUMNS),
+        literal_table(spark, events, "key int, at timestamp_ntz, kind int"),
+    )
+    assert_rows(
+        temporal.activity_after(*frames, "key", "at", "kind", 2),
+        [(*anchors[0], 3, 1, start), *[(*anchor, 0, 0, None) for anchor in anchors[1:]]],
+    )
