@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import LongType, NumericType, StringType, StructField, StructType
 
 from cohortloom.functions.text import quoted
+from cohortloom.operators.chunks import map_chunks
 from cohortloom.operators.frames import constant, literal_table, one_row_each, union_all
+from cohortloom.operators.sizing import task_count
 
 _MEASURES = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg}
+_CELLS_PER_TASK = 2_000_000
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,19 +32,47 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The ``count`` of each value, null included, in the column at place ``at``.
+
+    Each value goes into a slot named after its type, so that values are told apart exactly without
+    being turned into text. There is always a slot ``string``.
+    """
+    kinds = [kind for _, kind in rows.dtypes]
+    slots = {"string": StringType()} | {k: field.dataType for k, field in zip(kinds, rows.schema)}
+    types = {"at": LongType(), "count": LongType(), **slots}
+    schema = StructType([StructField(*column) for column in types.items()])
+    names = schema.names
+
+    def counted(chunk: pa.Table) -> Iterator[pa.Table]:
+        slot_types = dict(zip([*kinds, "string"], chunk.schema.types))
+        for at, (kind, column) in enumerate(zip(kinds, chunk.columns)):
+            if pa.types.is_nested(column.type):
+                values, counts = column, pa.repeat(1, len(column))
+            else:
+                values, counts = column.value_counts().flatten()
+            cells = {slot: pa.nulls(len(values), held) for slot, held in slot_types.items()}
+            cells |= {"at": pa.repeat(at, len(values)), "count": counts, kind: values}
+            yield pa.table(cells).select(names)
+
+    with_text = rows.select("*", F.lit(None).cast("string"))
+    return (
+        map_chunks(with_text, counted, schema)
+        .repartition(task_count(rows, _CELLS_PER_TASK / len(kinds)), "at", *slots)
+        .groupBy("at", *slots)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per ``column_name``: rows, nulls, exact distinct values and, for text, total characters.
 
-    The table is read once. Each cell goes into a slot of its own type, so that values are told
-    apart exactly without being turned into text, and repeats collapse before the shuffle.
+    The table is counted, then read once. Repeats collapse chunk by chunk before the shuffle, and
+    the tasks after it grow in number with the table, so the memory of one task does not.
     """
     kinds = dict(rows.dtypes)
     slots = sorted({*kinds.values(), "string"})
-    cells = one_row_each(
-        {"at": at} | {s: F.col(name) if s == kind else F.lit(None).cast(s) for s in slots}
-        for at, (name, kind) in enumerate(kinds.items())
-    )
-    values = rows.select(cells).groupBy("at", *slots).count()
+    values = _value_counts(rows)
     is_null = F.least(F.lit(True), *[F.col(slot).isNull() for slot in slots])
     measures = ["row_count", "null_count", "distinct_count", "text_length"]
     per_value = values.select(

@@ -30,6 +30,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def chunk_bytes(rows: DataFrame) -> int:
+    """How many bytes of uncompressed rows a task may gather in memory."""
+    return _setting(rows, SMALL_INPUT_BYTES) // 2
+
+
 def task_count(rows: DataFrame, rows_per_task: float) -> int:
     """Count a table to tell how many tasks it needs; never fewer than there are cores.
 

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.operators.chunks import sort_within_chunks
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.profile import case_counts, column_profile
 from cohortloom.operators.reshape import matrix_cells
@@ -32,11 +33,11 @@ def hospital_extract_ingest(
 
     A gzip file cannot be split and has no column pruning, so it is worth reading only once.
     The five tables are replaced together; a bad value in any leaves the earlier five in place.
-    Lab results are ordered by test within each file, so that reading a few tests skips the rest.
+    Lab results are ordered by test in long runs, so that reading a few tests skips the rest.
     """
     delivery, store = open_tables(spark, source), TableStore(spark, out_dir)
     delivery.require({name: schema.names for name, schema in HOSPITAL_SCHEMAS.items()})
-    delivery = delivery.replacing(labevents=delivery["labevents"].sortWithinPartitions("itemid"))
+    delivery = delivery.replacing(labevents=sort_within_chunks(delivery["labevents"], "itemid"))
     with store.update() as update:
         update.replace_all({name: delivery[name] for name in HOSPITAL_SCHEMAS})
     stored = store.snapshot()

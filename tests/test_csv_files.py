@@ -2,9 +2,11 @@
 
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortloom import TableStore, open_tables
+from cohortloom.operators.sizing import SMALL_INPUT_BYTES
 from cohortloom.plans import hospital, jobs
 from cohortloom.sources.csv_files import read_csv_table, write_csv_table
 from cohortloom.sources.schemas import HOSPITAL_SCHEMAS
@@ -74,6 +76,16 @@ def test_ingest_keeps_every_value_and_fails_whole_on_a_bad_one(spark, folder_of,
     assert TableStore(spark, root).snapshot().folders("admissions") == stored.folders("admissions")
 
 
+def test_ingest_orders_a_long_file_one_chunk_at_a_time(spark, folder_of, tmp_path):
+    results = [(n, 1, 30 - n, moment("01-01")) for n in range(30)]
+    given = folder_of(**HOSPITAL | {"labevents": results})
+    ten_rows = {SMALL_INPUT_BYTES: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
+    with settings(spark, ten_rows):
+        jobs.hospital_extract_ingest(spark, given, str(tmp_path))
+    stored = pq.read_table(tmp_path / "labevents")["itemid"].to_pylist()
+    assert stored == [*range(21, 31), *range(11, 21), *range(1, 11)]
+
+
 def test_ingest_names_what_a_delivery_lacks(spark, tmp_path):
     (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_year\n1,F,2150\n")
     with pytest.raises(MissingInput, match="patients.anchor_age, admissions"):
