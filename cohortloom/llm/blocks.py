@@ -16,9 +16,11 @@ from itertools import chain, islice
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.llm.storage import create_file, open_file
-from cohortloom.llm.tasks import Batches, map_groups, map_tasks, portions, release_memory, spread
+from cohortloom.llm.tasks import Batches, map_tasks, portions, release_memory, spread
+from cohortloom.operators.frames import literal_table
 from cohortloom.scratch import intermediate_folder, materialize
 
 _PORTIONS_PER_BLOCK = 64
@@ -100,17 +102,28 @@ class Blocks:
     ) -> DataFrame:
         """The columns that ``apply`` makes from stored rows and the ``answers`` to their block.
 
-        Every block must have at least one answer. They are passed through ``unpack`` once.
+        Every block must have at least one answer. They are passed through ``unpack`` once. Each
+        block has a task of its own, so what a task holds does not grow with the corpus.
         """
         folder = self.folder
 
-        def apply_to_block(table: pa.Table) -> Batches:
+        def apply_to_block(batches: Batches) -> Batches:
+            if (head := next(batches, None)) is None:
+                return
+            table = pa.Table.from_batches(chain([head], batches)).combine_chunks()
             table = unpack(table) if unpack else table
             release_memory()
             for rows in _read(folder, table["block"][0].as_py()):
                 yield pa.record_batch(apply(rows, table))
 
-        return map_groups(spread(answers, self.count, "block"), "block", apply_to_block, schema)
+        return map_tasks(self._by_block(answers), apply_to_block, schema)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """One partition for each ``block``. Hashing would pile up several, to be sorted apart."""
+        places = enumerate(row.block for row in self.listing.collect())
+        places = literal_table(rows.sparkSession, places, "_place int, block bigint")
+        placed = rows.join(F.broadcast(places), "block")
+        return placed.repartitionById(self.count or 1, "_place").select(rows.columns)
 
 
 def _write(folder: str, block: int, head: pa.RecordBatch, rest: Batches) -> None:

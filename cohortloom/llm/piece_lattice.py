@@ -62,7 +62,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
 
     # Words are tiny next to their lattices, so the number of tasks is not left to their size. Both
     # sides of the join take the same rows and columns from this shuffle, so it runs only once.
-    wanted = blocks.requests(words_of, "word string").where("word IS NOT NULL")
+    wanted = blocks.requests(words_of, "word string")
+    wanted = wanted.where("word IS NOT NULL AND block IS NOT NULL")
     tasks = min(_TASKS_PER_BLOCK * blocks.count, _TASKS_PER_PARTITION * shuffle_partitions(docs))
     wanted = wanted.repartition(tasks or 1, "word")
     spelt = segment(wanted.dropDuplicates(["word"]), model).drop("block")

@@ -8,7 +8,7 @@ from cohortloom.llm import piece_lattice, queries
 from cohortloom.llm.piece_model import MAX_WORD_CHARS, PieceModel
 from cohortloom.operators.frames import literal_table
 from tests.llm.corpus import documents, given, odd_rows
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,14 @@ def test_very_long_unbroken_runs_equal_the_library(spark, bpe):
     assert_encodes_like_the_library(spark, bpe, list(enumerate([*runs, "\U00010400" * 2000])))
 
 
+def test_words_are_gathered_and_shuffled_once(spark):
+    docs = documents(spark, enumerate(["ab c", "cab", "b a"]))
+    encoded = piece_lattice.encode(docs, PieceModel(unigram_model()))
+    encoded.collect()
+    assert "ReusedExchange" in plan_of(encoded)
+    assert plan_of(encoded).partition("Initial Plan")[0].count("MapInArrow") == 2
+
+
 def test_decoding_odd_ids(spark, bpe):
     hello, broken_byte = SentencePieceProcessor(model_proto=bpe).encode("Hello"), 3 + 0xC3
     lists = [None, [], [1, *hello, 2], [*hello, 99_999, None], [broken_byte]]
