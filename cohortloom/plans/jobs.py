@@ -18,6 +18,7 @@ from cohortloom.operators.reshape import matrix_cells
 from cohortloom.plans import omop, stages
 from cohortloom.plans.stages import StudyRun, with_lab_columns
 from cohortloom.plans.updates import store_lab_matrix
+from cohortloom.session import setting
 from cohortloom.sources.schemas import HOSPITAL_SCHEMAS
 from cohortloom.sources.store import Snapshot, TableStore
 from cohortloom.sources.tables import Source, open_tables
@@ -25,6 +26,8 @@ from cohortloom.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
 
+_SORT_BEFORE_DEALING = "spark.sql.execution.sortBeforeRepartition"
+
 
 def hospital_extract_ingest(
     spark: SparkSession, source: Source, out_dir: str | None = None
@@ -38,7 +41,9 @@ def hospital_extract_ingest(
     delivery, store = open_tables(spark, source), TableStore(spark, out_dir)
     delivery.require({name: schema.names for name, schema in HOSPITAL_SCHEMAS.items()})
     delivery = delivery.replacing(labevents=sort_within_chunks(delivery["labevents"], "itemid"))
-    with store.update() as update:
+    # Before it deals out the rows of a large file, Spark would sort them all in one task, so that a
+    # repeated task deals them alike. A file is always read in the same order and needs no sort.
+    with setting(spark, _SORT_BEFORE_DEALING, "false"), store.update() as update:
         update.replace_all({name: delivery[name] for name in HOSPITAL_SCHEMAS})
     stored = store.snapshot()
     return union_all(

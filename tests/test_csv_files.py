@@ -86,6 +86,27 @@ def test_ingest_orders_a_long_file_one_chunk_at_a_time(spark, folder_of, tmp_pat
     assert stored == [*range(21, 31), *range(11, 21), *range(1, 11)]
 
 
+def test_ingest_deals_out_a_large_file_without_sorting_it(spark, example, tmp_path):
+    codes = [(f"{n // 2:04}", 9, "title" if n // 2 % 3 else None) for n in range(600)]
+    lines = [f"{code},{version},{title or ''}\n" for code, version, title in codes]
+    header = "icd_code,icd_version,long_title\n"
+    (tmp_path / "d_icd_diagnoses.csv").write_text("".join([header, *lines]))
+    store = TableStore(spark, tmp_path / "store")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        jobs.hospital_extract_ingest(spark, [tmp_path, example], store.root)
+    files = (tmp_path / "store" / "d_icd_diagnoses").rglob("*.parquet")
+    shares = [pq.read_table(file)["icd_code"].to_pylist() for file in files]
+    assert len(shares) > 1 and all(share == sorted(share) for share in shares)
+    assert_rows(store.read("d_icd_diagnoses"), codes)
+
+
+def test_a_failed_ingest_leaves_the_session_as_it_was(spark, example, tmp_path):
+    (tmp_path / "d_icd_diagnoses.csv").write_text("icd_code,icd_version,long_title\n1,nine,\n")
+    with pytest.raises(Exception, match="icd_version"):
+        jobs.hospital_extract_ingest(spark, [tmp_path, example])
+    assert spark.conf.get("spark.sql.execution.sortBeforeRepartition") == "true"
+
+
 def test_ingest_names_what_a_delivery_lacks(spark, tmp_path):
     (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_year\n1,F,2150\n")
     with pytest.raises(MissingInput, match="patients.anchor_age, admissions"):
