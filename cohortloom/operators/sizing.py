@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.text import quoted
 from cohortloom.scratch import materialize
+from cohortloom.sources.files import Files
 
 # Session settings, in bytes: the input that one task handles with ease, and the largest lookup
 # table that is sent to every executor.
@@ -36,12 +37,22 @@ def chunk_bytes(rows: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame, rows_per_task: float) -> int:
-    """Count a table to tell how many tasks it needs; never fewer than there are cores.
+    """How many tasks a table needs, by its number of rows; never fewer than there are cores.
 
     Spark sizes tasks by compressed bytes, which says little of the memory that narrow rows take.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / rows_per_task))
+    return max(cores, math.ceil(_most_rows(rows) / rows_per_task))
+
+
+def _most_rows(rows: DataFrame) -> int:
+    """An upper bound on a table's rows. For a plain scan of Parquet files, their footers tell."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
+        return Files(rows.sparkSession).parquet_rows(rows.inputFiles())
+    return rows.count()
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.time import add_days, in_window, period
 from cohortloom.operators.frames import one_row_each, union_all
 from cohortloom.operators.joins import hot_key_hashes, join_lookup, skip_outside
-from cohortloom.operators.sizing import fits_broadcast, is_large, task_count
+from cohortloom.operators.sizing import fits_broadcast, is_large, is_tiny, task_count
 
 INDEX_DATE = "index_date"
 
@@ -217,7 +217,9 @@ def anchors_near(
     """At least those anchors whose ``activity_after`` these events can change."""
     slot = [key, "_period"]
     reached = _by_reach(events, time, days).select(slot)
+    # Only few events are worth a pass to measure them; for more, Spark chooses from their shuffle.
     # Measured with its repeats, since measuring the distinct rows would shuffle them twice.
-    busy = F.broadcast(reached.distinct()) if fits_broadcast(reached) else reached.distinct()
+    are_few = is_tiny(events) and fits_broadcast(reached)
+    busy = F.broadcast(reached.distinct()) if are_few else reached.distinct()
     anchors = skip_outside(anchors, INDEX_DATE, events.select(add_days(F.col(time), -days), time))
     return _by_period(anchors, days).join(busy, slot, "left_semi").select(anchors.columns)

@@ -6,6 +6,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -93,6 +94,17 @@ class Files:
         schema = reader.readFooter(self._conf, entry).getFileMetaData().getSchema()
         return all(schema.containsField(column) for column in columns)
 
+    def parquet_rows(self, uris: Iterable[str]) -> int:
+        """The rows, by their footers, of the Parquet files that ``inputFiles`` lists."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+
+        def rows_of(uri: str) -> int:
+            with closing(reader.open(self._conf, self._path(unquote(uri)))) as file:
+                return file.getRecordCount()
+
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            return sum(pool.map(rows_of, uris))
+
     def create(self, path: str, content: str | bytes) -> None:
         """Write a small file that must not exist yet."""
         system, located = self._locate(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +46,21 @@ class Feed:
         )
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors' disks for the length of the block.
+
+    Otherwise every action on it reads all of its files again, even to get a few rows or one column.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Filled first, or actions that run side by side would each read the files.
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def maintain(
     store: TableStore,
     table: str,

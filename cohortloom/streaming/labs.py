@@ -24,7 +24,7 @@ from cohortloom.scratch import materialize
 from cohortloom.session import run_together
 from cohortloom.sources.store import TableStore, Update
 from cohortloom.sources.tables import Tables
-from cohortloom.streaming.feed import Feed, maintain
+from cohortloom.streaming.feed import Feed, maintain, read_once
 from cohortloom.study import DEFAULT_STUDY, Study
 
 LAB_RESULTS = "labevents"
@@ -144,15 +144,19 @@ def keep_early_admission_labs(store: TableStore, feed: Feed, days: int = 2) -> S
     def merge(batch: DataFrame, update: Update) -> None:
         arrived_stays = batch.where(F.col("hadm_id").isNotNull()).select(stays.columns)
         arrived_results = batch.where(F.col("hadm_id").isNull()).select(results.columns)
-        new_stays, new_results = run_together(
-            spark,
-            [
-                lambda: update.append(_EARLY_STAYS, arrived_stays, INDEX_DATE),
-                lambda: _append_unseen(update, _EARLY_RESULTS, arrived_results),
-            ],
-        )
-        near = anchors_near(update.read(_EARLY_STAYS), new_results, "subject_id", "charttime", days)
-        touched = materialize(union_all([new_stays, near]).distinct(), "admissions")
+        earlier_stays = update.read(_EARLY_STAYS) if _EARLY_STAYS in update else None
+        with read_once(batch):
+            new_stays, new_results = run_together(
+                spark,
+                [
+                    lambda: update.append(_EARLY_STAYS, arrived_stays, INDEX_DATE),
+                    lambda: _append_unseen(update, _EARLY_RESULTS, arrived_results),
+                ],
+            )
+        touched = new_stays
+        if earlier_stays is not None:
+            near = anchors_near(earlier_stays, new_results, "subject_id", "charttime", days)
+            touched = materialize(union_all([new_stays, near]), "admissions")
         history = skip_distant(update.read(_EARLY_RESULTS), "charttime", touched, days_after=days)
         counts = activity_after(touched, history, "subject_id", "charttime", "itemid", days).select(
             "hadm_id",

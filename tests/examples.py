@@ -59,7 +59,9 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
         | dict(zip(GIVEN_COLUMNS[name].split(), row))
         for row in rows
     ]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+    with_nulls = {column for record in records for column, cell in record.items() if cell is None}
+    fields = [f.with_nullable(f.nullable or f.name in with_nulls) for f in to_arrow_schema(schema)]
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortloom import Tables, TableStore, open_tables
 from cohortloom.operators.sizing import SMALL_INPUT_BYTES
@@ -134,6 +135,36 @@ def test_results_and_admissions_meet_whichever_comes_first(store, feed, either_s
     )
 
 
+def test_a_batch_of_admissions_and_results_is_read_once(
+    spark, store, feed, monkeypatch, either_size
+):
+    reads, read = spark.sparkContext.accumulator(0), Feed.read
+
+    @F.udf("boolean", useArrow=False)
+    def counted(_):
+        reads.add(1)
+        return True
+
+    monkeypatch.setattr(Feed, "read", lambda *given: read(*given).where(counted("subject_id")))
+    for n in (1, 2):
+        deliver(feed, admissions=[(1, n, moment("01-01"))], labevents=[(n, 1, n, moment("01-02"))])
+    labs.keep_early_admission_labs(store, feed).awaitTermination()
+    assert reads.value == 4
+    assert_rows(store.read(labs.EARLY_LABS), [(n, 1, 2, 2, moment("01-02")) for n in (1, 2)])
+
+
+def test_admissions_delivered_again_or_with_nulls_stay_one_row(store, feed, either_size):
+    admitted, charted = moment("01-01"), moment("01-02")
+    stays = [(1, 11, admitted), (None, 12, admitted), (1, 13, None), (1, None, admitted)]
+    deliver(feed, admissions=stays * 2, labevents=[(1, 1, RDW, charted)] * 2)
+    labs.keep_early_admission_labs(store, feed).awaitTermination()
+    unmatched = [(12, None, 0, 0, None), (13, 1, 0, 0, None)]
+    assert_rows(store.read(labs.EARLY_LABS), [(11, 1, 1, 1, charted), *unmatched])
+    deliver(feed, admissions=stays, labevents=[(2, 1, None, charted), (3, None, WBC, charted)])
+    labs.keep_early_admission_labs(store, feed).awaitTermination()
+    assert_rows(store.read(labs.EARLY_LABS), [(11, 1, 2, 1, charted), *unmatched])
+
+
 def many_patients(spark, *columns):
     """A large table with one row per patient, whose ``moment`` lies anywhere in 136 years."""
     somewhen = "timestampadd(SECOND, hash(id), TIMESTAMP_NTZ '2050-01-01') AS moment"
