extract_to_omop: convert and set aside rows in one pass

Symptom: Each hospital table was read and checked twice, once for the converted rows and once for the rows set aside.
Evidence: The event log showed the same 238 MB shuffle of 4.5 million lab results twice; on large input a full copy of them was written instead and read three times.
Fix: One write per table now stores both kinds of rows. Where patients are too many to broadcast, rows are joined to just the exceptional ids, so lab results need no copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1307 -> 1100 s, shuffle 2.90 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.01 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6407 -> 4212 s, shuffle 50.29 -> 19.80 GB, spill 11.76 -> 11.96 GB, read 31.90 -> 12.92 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1405 -> 1115 s, shuffle 3.32 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.27 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.codesets import BILLING_CODE, valid_concepts
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import join_lookup
-from cohortloom.operators.sizing import reusable
+from cohortloom.operators.sizing import fits_broadcast, is_large, reusable
 from cohortloom.scratch import materialize
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.tables import Source, Tables, open_tables
@@ -24,6 +24,19 @@ UNMAPPED = 0
 # The concept name of each gender as the hospital writes it.
 _GENDERS = {"F": "FEMALE", "M": "MALE"}
 
+_HAS_AGE = "coalesce(anchor_age >= 0, false)"
+
+# The table of the extract that each converted table is made from.
+_ORIGINS = {
+    "person": "patients",
+    "visit_occurrence": "admissions",
+    "condition_occurrence": "diagnoses_icd",
+    "measurement": "labevents",
+}
+
+# Why a row is set aside, and the row as JSON. Both are null for a row that can be converted.
+_FAULTS = ("reason", "row")
+
 # For each converted table, the columns that give its event date, source value and concept.
 _REPORTED = {
     "person": ("date(NULL)", "gender_source_value", "gender_concept_id"),
@@ -47,11 +60,10 @@ def extract_to_omop(
     cannot be converted are stored as ``unconverted_rows``, with the reason.
     """
     tables, store = open_tables(spark, source), TableStore(spark, out_dir)
-    checked = _checked_rows(tables)
+    converted = _converted(tables.replacing(**_checked_rows(tables)), study)
     with store.update() as update:
-        fit = {name: rows.where("reason IS NULL") for name, rows in checked.items()}
-        converted = _converted(tables.replacing(**fit), study)
-        update.replace_all(converted | {SET_ASIDE: _set_aside(checked, tables)})
+        unfit = update.replace_sound(converted, _FAULTS)
+        update.replace_all({SET_ASIDE: _set_aside(unfit)})
     listed = union_all(
         store.read(name).selectExpr(
             "*",
@@ -69,38 +81,65 @@ def extract_to_omop(
 
 
 def _checked_rows(tables: Tables) -> dict[str, DataFrame]:
-    """The distinct rows of the extract, each with the ``reason`` against it, if there is one."""
-    has_age = F.coalesce(F.col("anchor_age") >= 0, F.lit(False))
-    ages = tables["patients"].select("subject_id", has_age.alias("has_age"))
+    """The distinct rows of the extract, each with its ``_FAULTS``."""
+    ages, has_age = _age_lookup(tables)
 
     def of_patients(rows: DataFrame, time: str, if_undated: str) -> DataFrame:
         reason = (
-            F.when(F.isnull("has_age"), "unknown patient")
-            .when(~F.col("has_age"), "patient without a usable age")
+            F.when(has_age.isNull(), "unknown patient")
+            .when(~has_age, "patient without a usable age")
             .when(F.isnull(time), if_undated)
         )
-        joined = join_lookup(reusable(rows, "extract"), ages, ["subject_id"], "left")
-        return joined.withColumn("reason", reason)
+        return join_lookup(rows, ages, ["subject_id"], "left").withColumn("reason", reason)
 
     times = tables["admissions"].select("hadm_id", "admittime")
     diagnoses = join_lookup(tables["diagnoses_icd"], times, ["hadm_id"], "left").distinct()
-    return {
-        "patients": tables["patients"].withColumn("reason", F.when(~has_age, "no usable age")),
+    # Written out if large, so that no task holds this join and the two lookups after it at once.
+    diagnoses = reusable(diagnoses, "extract")
+    results = tables["labevents"].distinct()
+    if is_large(results) and not fits_broadcast(ages):
+        # A salted join reads its rows twice, the first time to find the hot keys.
+        results = reusable(results, "extract")
+    no_age = F.when(~F.expr(_HAS_AGE), "no usable age")
+    checked = {
+        "patients": tables["patients"].withColumn("reason", no_age),
         "admissions": of_patients(tables["admissions"], "admittime", "no admission time"),
         "diagnoses_icd": of_patients(diagnoses, "admittime", "unknown admission"),
-        "labevents": of_patients(tables["labevents"].distinct(), "charttime", "no chart time"),
+        "labevents": of_patients(results, "charttime", "no chart time"),
+    }
+    is_unfit = F.isnotnull("reason")
+    return {
+        name: rows.withColumn("row", F.when(is_unfit, F.to_json(F.struct(tables[name].columns))))
+        for name, rows in checked.items()
     }
 
 
-def _set_aside(checked: Mapping[str, DataFrame], tables: Tables) -> DataFrame:
+def _age_lookup(tables: Tables) -> tuple[DataFrame, Column]:
+    """A table to join by ``subject_id``, and the test of whether a joined row's patient has an age.
+
+    The test is null for an unknown patient. Where patients are too many to broadcast, the table
+    lists only the exceptions: ids that name no patient, several, or one without an age.
+    """
+    ages = tables["patients"].selectExpr("subject_id", f"{_HAS_AGE} AS has_age")
+    in_use = union_all(
+        tables[name].select("subject_id") for name in ("admissions", "diagnoses_icd", "labevents")
+    )
+    if not is_large(in_use) or fits_broadcast(ages):
+        return ages, F.col("has_age")
+    exceptions = (
+        in_use.distinct()
+        .join(ages, "subject_id", "left")
+        .withColumn("entries", F.count("*").over(Window.partitionBy("subject_id")))
+        .where("has_age IS NOT TRUE OR entries > 1")
+    )
+    is_ordinary = F.isnotnull("subject_id") & F.isnull("entries")
+    return reusable(exceptions, "patients"), is_ordinary | F.col("has_age")
+
+
+def _set_aside(unfit: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
-        rows.where("reason IS NOT NULL").select(
-            F.lit(name).alias("table_name"),
-            "subject_id",
-            "reason",
-            F.to_json(F.struct(tables[name].columns)).alias("row"),
-        )
-        for name, rows in checked.items()
+        rows.selectExpr(f"'{_ORIGINS[name]}' AS table_name", "person_id AS subject_id", *_FAULTS)
+        for name, rows in unfit.items()
     )
 
 
@@ -116,8 +155,10 @@ def _converted(tables: Tables, study: Study) -> dict[str, DataFrame]:
         return F.coalesce(*known, F.lit(UNMAPPED)).cast("bigint")
 
     codes = billing_code_map(newest_release(tables["vocabulary_lines"])).distinct()
-    codes = materialize(codes, "codes")
-    diagnoses = join_lookup(tables["diagnoses_icd"], codes, BILLING_CODE, "left")
+    # A diagnosis that is set aside stays one row, however many concepts its code has.
+    codes = materialize(codes, "codes").withColumn("is_fit", F.lit(True))
+    diagnoses = tables["diagnoses_icd"].withColumn("is_fit", F.isnull("reason"))
+    diagnoses = join_lookup(diagnoses, codes, [*BILLING_CODE, "is_fit"], "left")
     person, visit = F.col("subject_id"), F.col("hadm_id")
     admitted = F.col("admittime").cast("date")
     return {
@@ -164,4 +205,4 @@ def _converted(tables: Tables, study: Study) -> dict[str, DataFrame]:
 
 
 def _select(rows: DataFrame, **columns: Column) -> DataFrame:
-    return rows.select([value.alias(name) for name, value in columns.items()])
+    return rows.select(*[value.alias(name) for name, value in columns.items()], *_FAULTS)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from cohortloom.operators.changes import DELETED, apply_changes, combine_changes
 from cohortloom.operators.frames import literal_table
 from cohortloom.scratch import new_folder
-from cohortloom.session import run_together
+from cohortloom.session import run_together, setting
 from cohortloom.sources.files import Files
 
 VERSIONS = "_versions"
@@ -123,6 +123,29 @@ class Update(Snapshot):
         """Replace several tables, writing them side by side."""
         run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
+    def replace_sound(
+        self, tables: Mapping[str, DataFrame], faults: Sequence[str]
+    ) -> dict[str, DataFrame]:
+        """Replace tables by their rows whose ``faults`` columns are null, and return the others.
+
+        The rows are computed once, and each kind is written to a folder of its own. The stored
+        tables do not have those columns.
+        """
+
+        def sift(name: str, rows: DataFrame) -> DataFrame:
+            folder = self._write(name, rows.withColumn("ok", F.coalesce(*faults).isNull()), "ok")
+            written = Files(self.spark).names(f"{self._root}/{folder}")
+            sound = [f"{folder}/ok=true"] if "ok=true" in written else []
+            faulty = [f"{folder}/ok=false"] if "ok=false" in written else []
+            schema = rows.drop(*faults).schema.jsonValue()
+            self._set(name, _Table(schema, {part: part for part in sound}))
+            return self._scan(rows.schema, faulty)
+
+        # Unless a task may open more files than these two, it first sorts all its rows.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            others = run_together(self.spark, [partial(sift, *table) for table in tables.items()])
+        return dict(zip(tables, others))
+
     def append(self, name: str, rows: DataFrame, order: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return just those rows as stored.
 
